@@ -1,0 +1,15 @@
+-- What each current contact has spent, in all and in the web shop.
+WITH spent AS (
+    SELECT contact_id, sum(amount) AS revenue, sum(amount) FILTER (WHERE store_format = 'online') AS online_revenue
+    FROM crm_purchases
+    LEFT JOIN crm_stores USING (store_code)
+    GROUP BY contact_id
+),
+employers AS (
+    SELECT contact_id, max_by(account_id, revision) AS account_id
+    FROM contact_snapshots_latest
+    GROUP BY contact_id
+)
+SELECT contact_id, account_id, coalesce(revenue, 0) AS revenue, coalesce(online_revenue, 0) AS online_revenue
+FROM employers
+LEFT JOIN spent USING (contact_id);

@@ -1,0 +1,18 @@
+-- Revenue against support effort per industry. `ticket_load` comes from the service workflow.
+SELECT industry,
+       sum(n_contacts) AS n_contacts,
+       sum(revenue) AS revenue,
+       sum(online_revenue) AS online_revenue,
+       sum(n_tickets) AS n_tickets
+FROM (
+    SELECT account_id,
+           count(*) AS n_contacts,
+           sum(revenue) AS revenue,
+           sum(online_revenue) AS online_revenue,
+           coalesce(sum(n_tickets), 0) AS n_tickets
+    FROM contact_value
+    LEFT JOIN ticket_load USING (contact_id)
+    GROUP BY account_id
+) per_account
+LEFT JOIN crm_accounts USING (account_id)
+GROUP BY industry;

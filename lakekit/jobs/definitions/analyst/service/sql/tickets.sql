@@ -1,0 +1,4 @@
+SELECT contact_id, count(*) AS n_tickets, count_if(closed_at IS NULL) AS n_open
+FROM support_tickets
+WHERE contact_id IS NOT NULL
+GROUP BY contact_id;

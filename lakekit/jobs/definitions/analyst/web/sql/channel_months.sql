@@ -1,0 +1,3 @@
+SELECT year(received_at) AS year, month(received_at) AS month, channel, count(DISTINCT interaction_id) AS n_interactions
+FROM crm_interactions
+GROUP BY 1, 2, 3;
