@@ -1,4 +1,7 @@
-SELECT contact_id, count(*) AS n_tickets, count_if(closed_at IS NULL) AS n_open
-FROM support_tickets
+SELECT contact_id,
+       count(*) AS n_tickets,
+       count_if(closed_at IS NULL) AS n_open,
+       max(date_diff('hour', opened_at, closed_at)) AS "longest wait in hours"
+FROM "support_tickets"
 WHERE contact_id IS NOT NULL
 GROUP BY contact_id;

@@ -1,3 +1,8 @@
-SELECT year(received_at) AS year, month(received_at) AS month, channel, count(DISTINCT interaction_id) AS n_interactions
+SELECT date_format(received_at, '%Y-%m') AS "month",
+       channel,
+       json_extract_scalar(properties, '$.device.os') AS device_os,
+       approx_distinct(contact_id) AS n_contacts,
+       max(try_cast(json_extract_scalar(properties, '$.load_ms') AS bigint)) AS slowest_load_ms
 FROM crm_interactions
+WHERE contains(ARRAY['web', 'app'], channel)
 GROUP BY 1, 2, 3;

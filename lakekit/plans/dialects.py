@@ -1,0 +1,112 @@
+"""Lets queries that were written for Trino or Presto run on Spark without editing their files.
+
+Only spellings are exchanged, and functions that differ are supplied as SQL functions. What is not covered
+fails in Spark's parser, with three exceptions to check for: Spark does not round down when it divides whole
+numbers, it sorts nulls first in ascending order, and `date_add` and `date_trunc` turn dates into timestamps.
+"""
+
+import re
+
+from pyspark.sql import SparkSession
+
+from lakekit.functions.columns import quoted, sql_text
+
+SPARK = "spark"
+TRINO = "trino"
+DIALECTS = (SPARK, TRINO)
+
+# Trino functions that Spark has under another name.
+_RENAMED = {
+    "approx_distinct": "approx_count_distinct",
+    "arbitrary": "max",
+    "contains": "array_contains",
+    "day_of_month": "dayofmonth",
+    "day_of_year": "dayofyear",
+    "format": "format_string",
+    "from_iso8601_date": "date",
+    "from_unixtime": "timestamp_seconds",
+    "is_nan": "isnan",
+    "json_extract_scalar": "get_json_object",
+    "last_day_of_month": "last_day",
+    "levenshtein_distance": "levenshtein",
+    "starts_with": "startswith",
+    "strpos": "instr",
+    "to_hex": "hex",
+    "week": "weekofyear",
+}
+
+# Trino's date format codes, and Spark's.
+_FORMAT_CODES = {"%Y": "yyyy", "%y": "yy", "%m": "MM", "%b": "MMM", "%d": "dd", "%H": "HH", "%i": "mm", "%s": "ss"}
+
+
+def _spark_format(pattern: str) -> str:
+    for code, letters in _FORMAT_CODES.items():
+        pattern = f"replace({pattern}, '{code}', '{letters}')"
+    return f"if(contains({pattern}, '%'), raise_error('Unknown date format code'), {pattern})"
+
+
+# Trino functions that Spark lacks or defines differently: their parameters and their body.
+_DEFINED = {
+    "date_format": ("t TIMESTAMP, pattern STRING", f"date_format(t, {_spark_format('pattern')})"),
+    "date_parse": ("s STRING, pattern STRING", f"to_timestamp_ntz(s, {_spark_format('pattern')})"),
+    "day_of_week": ("d DATE", "weekday(d) + 1"),
+    "regexp_extract": (
+        "s STRING, pattern STRING, part INT DEFAULT 0",
+        "if(s RLIKE pattern, regexp_extract(s, pattern, part), NULL)",
+    ),
+    "split": ("s STRING, delimiter STRING", r"split(s, concat(r'\Q', delimiter, r'\E'))"),
+    "to_unixtime": ("t TIMESTAMP", "double(t)"),
+}
+
+_RESPELLED = {
+    r"\bas\s+varchar\s*\)": "AS STRING)",
+    r"\bas\s+varbinary\s*\)": "AS BINARY)",
+    r"\bdate_(add|diff)\s*\(\s*'(\w+)'": r"timestamp\1(\2",
+    r"(\bjoin|,)\s+unnest\s*\(": r"\1 LATERAL explode(",
+}
+
+_COMMENT_TEXT_OR_NAME = re.compile(r"""--[^\n]*|/\*.*?\*/|'((?:[^']|'')*+)'|"((?:[^"]|"")*+)\"""", re.DOTALL)
+_INNERMOST_BRACKETS = re.compile(r"([\w.]*+)\s*\[([^][]*)]")
+
+
+def _without_brackets(found: re.Match) -> str:
+    """`ARRAY[...]` builds an array. Other brackets take an element, counted from 1."""
+    before, inside = found.groups()
+    if before.lower() == "array":
+        return f"array({inside})"
+    if not before or before.startswith("."):
+        raise ValueError(f"Write element_at(..., {inside}) to take an element of an expression's result")
+    return f"element_at({before}, {inside})"
+
+
+def to_spark_sql(spark: SparkSession, text: str, dialect: str) -> str:
+    """The query in Spark's spelling. The functions that it needs are defined in the session."""
+    if dialect not in DIALECTS:
+        raise ValueError(f"The dialect must be one of {DIALECTS}, not {dialect!r}")
+    if dialect == SPARK:
+        return text
+    set_aside = []
+
+    def put_aside(found: re.Match) -> str:
+        literal, name = found.groups()
+        if literal is None and name is None:
+            return " " + "\n" * found[0].count("\n")
+        if literal and literal.isalpha():
+            return found[0]
+        set_aside.append(sql_text(literal.replace("''", "'")) if name is None else quoted(name.replace('""', '"')))
+        return f"_aside{len(set_aside) - 1}_"
+
+    def call(found: re.Match) -> str:
+        name = found[0].lower()
+        if name in _DEFINED:
+            parameters, body = _DEFINED[name]
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION trino_{name}({parameters}) RETURN {body}")
+            return f"trino_{name}"
+        return _RENAMED.get(name, found[0])
+
+    code = re.sub(r"\b\w+(?=\s*\()", call, _COMMENT_TEXT_OR_NAME.sub(put_aside, text))
+    for pattern, spelling in _RESPELLED.items():
+        code = re.sub(pattern, spelling, code, flags=re.IGNORECASE)
+    while _INNERMOST_BRACKETS.search(code):
+        code = _INNERMOST_BRACKETS.sub(_without_brackets, code)
+    return re.sub(r"_aside([0-9]+)_", lambda found: set_aside[int(found[1])], code)

@@ -11,6 +11,7 @@ from lakekit.functions.columns import quoted
 from lakekit.lake import Dataset, Lake, Table
 from lakekit.lake.lake import Groups
 from lakekit.lake.names import LATEST_SUFFIX, NAME_PATTERN, SPACE_PATTERN, SPACE_SEPARATOR
+from lakekit.plans.dialects import SPARK, to_spark_sql
 from lakekit.scratch import materialize
 from lakekit.sinks.files import export_csv
 
@@ -57,12 +58,13 @@ class Namespace:
         """Let bare names stand for these SQL names, ahead of all tiers."""
         self._bound.update(relations)
 
-    def query(self, text: str, params: Mapping[str, Any] | None = None) -> DataFrame:
+    def query(self, text: str, params: Mapping[str, Any] | None = None, dialect: str = SPARK) -> DataFrame:
         """Run one query. `params` are bound to its `:name` markers, never pasted into the text.
 
         Bare names are put in front of the query as common table expressions. That leaves the session's
         current database and views alone, so queries on different datasets can run side by side.
         """
+        text = to_spark_sql(self._lake.spark, text, dialect)
         code = code_of(text)
         words = set(re.findall(r"\w+", code))
         self._show_fully_named_tables(code)
@@ -103,14 +105,15 @@ def run_sql(
     params: Mapping[str, Any] | None = None,
     zone: str | None = None,
     groups: Groups = (),
+    dialect: str = SPARK,
 ) -> DataFrame:
-    """Run a Spark SQL query on the lake. Statements that would change something are refused.
+    """Run a query on the lake, in the `spark` or `trino` dialect. Statements that change something are refused.
 
     Bare table names, and `<table>_latest` for snapshot tables, resolve in `dataset`, preferring `zone`. Any
     other table is `<tenant>__<sector>__<space>__<dataset>__<zone>.<table>`.
     """
     names = Namespace.of_dataset(lake.dataset(dataset, groups), zone) if dataset else Namespace(lake)
-    return names.query(text, params)
+    return names.query(text, params, dialect)
 
 
 def preview_table(
