@@ -5,8 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import computed_once
-from lakekit.functions.json_values import json_field, json_object
+from lakekit.functions.json_values import with_json_fields
 from lakekit.functions.times import day_of
 from lakekit.lake import Table
 from lakekit.operators.joins import lookup
@@ -78,16 +77,9 @@ def last_click_attribution(purchases: DataFrame, interactions: DataFrame, span:
 
 def typed_properties(interactions: DataFrame) -> DataFrame:
     """One row per interaction with the page, device and load time from its JSON, and a `json_status`."""
-    document = F.col("document")
-    status = F.when(F.col("properties").isNull(), "missing").when(document.isNull(), "broken").otherwise("ok")
-    parsed = interactions.withColumn("document", computed_once(json_object(F.col("properties"))))
-    return parsed.select(
-        "interaction_id",
-        status.alias("json_status"),
-        json_field(document, "$.page", "string").alias("page"),
-        json_field(document, "$.device.os", "string").alias("device_os"),
-        json_field(document, "$.load_ms", "bigint").alias("load_ms"),
-    ).distinct()
+    fields = {"page": ("page", "string"), "device_os": ("device.os", "string"), "load_ms": ("load_ms", "bigint")}
+    parsed = with_json_fields(interactions, "properties", fields)
+    return parsed.select("interaction_id", "json_status", *fields).distinct()
 
 
 def refresh_daily_activity(summary: Table, interactions: DataFrame, is_new: Column, run_no: int) -> Table:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.text import matches
 from lakekit.jobs.workspace import DATASET, RAW, new_lake, read_input
-from lakekit.operators.profiling import per_table, value_counts
+from lakekit.operators.profiling import describe_dataset, per_table, value_counts
 from lakekit.plans.sql import run_sql
 from lakekit.scratch import scratch_folder
 from lakekit.sinks.files import write_files
@@ -40,6 +40,14 @@ def initialize_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(tables, value_counts) if tables else per_table({"": made.skipped}, value_counts).limit(0)
 
 
+def initialize_typed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the tree into storage, load that folder with inferred column types, and describe the new dataset."""
+    folder, lake = scratch_folder(spark, "delivery"), new_lake(spark)
+    write_files(read_input(spark, data_dir, "dataset_files"), folder)
+    directories.initialize_dataset(lake, DATASET, folder, zone=RAW, infer_types=True)
+    return describe_dataset(lake, DATASET).drop("zone")
+
+
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a type for every column of every table in the tree, from all values in all its files."""
     return directories.infer_table_schemas(read_input(spark, data_dir, "dataset_files"))

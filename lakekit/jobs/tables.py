@@ -72,6 +72,14 @@ def download_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(*files).select(*PURCHASE_COLUMNS, F.col("_metadata.file_name").alias("export_file"))
 
 
+def download_and_read_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a private copy of the purchases as numbered files, and read it as one table numbered in file order."""
+    lake, target = register_inputs(new_lake(spark), data_dir, "crm_purchases").lake, scratch_folder(spark, "download")
+    download_table(lake, DATASET, "crm_purchases", target=target)
+    creation.register_table(lake, "downloads", "crm_purchases", target)
+    return get_table(lake, "downloads", "crm_purchases", index="row_index").select("row_index", *PURCHASE_COLUMNS)
+
+
 def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the support tickets as CSV and read them back. A later export to the same place changes nothing."""
     tickets = read_input(spark, data_dir, "support_tickets")

@@ -35,6 +35,11 @@ def contact_extracts(spark: SparkSession, data_dir: str) -> Extracts:
     return Extracts(read_input(spark, data_dir, "contact_snapshots"), "contact_id")
 
 
+def real_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that are meant to load, as opposed to dry runs."""
+    return read_input(spark, data_dir, "csv_uploads").where("NOT dry_run")
+
+
 def new_lake(spark: SparkSession, user: str = JOB_USER, default_space: tuple[str, ...] = SHARED_SPACE) -> Lake:
     """An empty lake in the cluster's shared folder, with SQL names of its own."""
     tenant = unique_name("run")

@@ -56,8 +56,11 @@ class Catalog:
                     self._define(name, path, version)
                     self._define_latest(database, table, version)
                 self._shown[name] = version
-            if version.location:
-                self._rediscover_files(name, version)
+            # Files of a registered table come and go without the lake being told.
+            if version.location and version.details.partition_by:
+                self._spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+            elif version.location and shown == version:
+                self._spark.catalog.refreshTable(name)
 
     @staticmethod
     def _same_but_for_partitions(shown: TableVersion, version: TableVersion) -> bool:
@@ -69,9 +72,15 @@ class Catalog:
             self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(folder)}")
             self._databases.add(database)
 
+    def _kind(self, name: str) -> str | None:
+        if not self._spark.catalog.tableExists(name):
+            return None
+        return "VIEW" if self._spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+
     def _define(self, name: str, path: str, version: TableVersion) -> None:
         folders = version.folders(path)
-        self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if kind := self._kind(name):
+            self._spark.sql(f"DROP {kind} {name}")
         self._spark.sql(_create_statement(name, version.location or folders.get("", path), version))
         if version.details.partition_by:
             self._move_partitions(name, {}, folders)
@@ -89,16 +98,9 @@ class Catalog:
             self._spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
 
     def _define_latest(self, database: str, table: str, version: TableVersion) -> None:
-        if version.has_snapshots:
-            name, date = f"{quoted(database)}.{quoted(table)}", quoted(version.details.snapshot_column)
-            self._spark.sql(
-                f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(table + LATEST_SUFFIX)} AS "
-                f"SELECT * FROM {name} WHERE {date} = (SELECT max({date}) FROM {name})"
-            )
-
-    def _rediscover_files(self, name: str, version: TableVersion) -> None:
-        """Files of a registered table come and go without the lake being told."""
-        if version.details.partition_by:
-            self._spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-        else:
-            self._spark.catalog.refreshTable(name)
+        """A stored table that has the view's name takes its place."""
+        name, view = (f"{quoted(database)}.{quoted(table + suffix)}" for suffix in ("", LATEST_SUFFIX))
+        if version.has_snapshots and self._kind(view) != "TABLE":
+            date = quoted(version.details.snapshot_column)
+            newest = f"SELECT * FROM {name} WHERE {date} = (SELECT max({date}) FROM {name})"
+            self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {newest}")

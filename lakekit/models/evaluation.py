@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.columns import column
 from lakekit.models.model import REGRESSION, Model
 from lakekit.models.training import has_label
+from lakekit.scratch import cached
 
 THRESHOLD_PERCENTS = range(0, 100, 10)
 
@@ -24,7 +25,9 @@ def evaluate(model: Model, rows: DataFrame) -> dict:
     scored = model.score(labelled.withColumn("_actual", column(model.card.label)))
     if model.card.model_type == REGRESSION:
         return _regression_measures(model, scored)
-    return _classification_measures(model, scored)
+    score = F.col("score") if len(model.card.classes) == 2 else F.lit(0.0)
+    with cached(scored.select("_actual", "prediction", score.alias("score"))) as outcomes:
+        return _classification_measures(model, outcomes)
 
 
 def _regression_measures(model: Model, scored: DataFrame) -> dict:
@@ -51,9 +54,7 @@ def _regression_measures(model: Model, scored: DataFrame) -> dict:
 def _classification_measures(model: Model, scored: DataFrame) -> dict:
     """One aggregation counts rows by label, prediction and score band; all but `auc` follows from its cells."""
     card = model.card
-    is_binary = len(card.classes) == 2
-    label = F.col("_actual").cast("string")
-    score = F.col("score") if is_binary else F.lit(0.0)
+    label, score = F.col("_actual").cast("string"), F.col("score")
     # Labels that training never saw share one cell, so the number of cells is bounded by the model's classes.
     cells = (
         scored.groupBy(
@@ -78,7 +79,7 @@ def _classification_measures(model: Model, scored: DataFrame) -> dict:
         "baseline_accuracy": share(sum(cell.n for cell in cells if cell.label == card.naive_guess)),
         "confusion": [{"label": pair[0], "prediction": pair[1], "n_rows": n} for pair, n in confusion.most_common()],
     }
-    if not is_binary:
+    if len(card.classes) > 2:
         return measures
 
     def flagged(percent: int, positive: bool) -> int:

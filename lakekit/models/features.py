@@ -5,7 +5,6 @@ tokens that share one vocabulary. The rules are written as one SQL statement, so
 over the training rows however many columns there are, and is saved with the model as ordinary MLlib stages.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -61,22 +60,14 @@ def _finite(value: str) -> str:
     return f"if(abs(double({value})) < double('inf'), double({value}), NULL)"
 
 
-def _finite_entries(array: str) -> str:
-    return f"array_compact(transform({array}, entry -> {_finite('entry')}))"
-
-
-def _mean_entry(array: str) -> str:
-    entries = _finite_entries(array)
-    return f"try_divide(aggregate({entries}, 0D, (so_far, entry) -> so_far + entry), size({entries}))"
-
-
 def _statistics(field: T.StructField) -> str:
     name = quoted(field.name)
+    least = mean = most = _finite(name)
+    width = "1"
     if isinstance(field.dataType, T.ArrayType):
-        entries = _finite_entries(name)
-        least, mean, most, width = f"array_min({entries})", _mean_entry(name), f"array_max({entries})", f"size({name})"
-    else:
-        least, mean, most, width = _finite(name), _finite(name), _finite(name), "1"
+        entries = f"filter(CAST({name} AS array<double>), entry -> abs(entry) < double('inf'))"
+        mean = f"try_divide(aggregate({entries}, 0D, (so_far, entry) -> so_far + entry), size({entries}))"
+        least, most, width = f"array_min({entries})", f"array_max({entries})", f"size({name})"
     return f"struct(min({least}) AS least, avg({mean}) AS mean, max({most}) AS most, max({width}) AS width)"
 
 
@@ -87,25 +78,19 @@ def _terms(field: T.StructField, seen: Row) -> list[str]:
     """
     if seen.mean is None:
         return []
-    name = quoted(field.name)
-
-    def held(value: str) -> str:
-        return f"least(greatest(coalesce({value}, {seen.mean!r}D), {seen.least!r}D), {seen.most!r}D)"
-
-    if not isinstance(field.dataType, T.ArrayType):
-        value = held(_finite(name))
-        return [value, f"asinh({value})", f"double({_finite(name)} IS NULL)"]
     if seen.width > MAX_ARRAY_WIDTH:
         raise ValueError(f"{field.name} has up to {seen.width} entries; at most {MAX_ARRAY_WIDTH} can be features")
-    mean = held(_mean_entry(name))
-    return [mean, f"asinh({mean})", *(held(_finite(f"get({name}, {place})")) for place in range(seen.width))]
+    name = quoted(field.name)
+    is_array = isinstance(field.dataType, T.ArrayType)
+    values = [_finite(f"get({name}, {place})" if is_array else name) for place in range(seen.width)]
+    held = [f"least(greatest(coalesce({value}, {seen.mean!r}D), {seen.least!r}D), {seen.most!r}D)" for value in values]
+    return [*held, *(f"asinh({value})" for value in held), f"double({values[0]} IS NULL)"]
 
 
 def _tokens(field: T.StructField, place: int, is_text: bool) -> str:
     name = quoted(field.name)
     if is_text:
-        lowered = f"translate({name}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-        values = f"regexp_extract_all({lowered}, {_WORD}, 0)"
+        values = f"regexp_extract_all(lower({name}), {_WORD}, 0)"
     elif isinstance(field.dataType, T.ArrayType):
         values = name
     elif isinstance(field.dataType, _TIME_TYPES):
@@ -126,8 +111,8 @@ def fit_preparation(rows: DataFrame, features: Sequence[str], text_features: Seq
     tokens = [
         _tokens(field, place, field.name in text_features) for place, field in enumerate(fields) if field not in numeric
     ]
-    if not terms and not tokens:
-        raise ValueError("No feature has any value in the training rows")
+    # MLlib refuses empty vectors, which features without a single training value would give.
+    terms = terms or [(features[0], "0D")]
 
     inputs = [term_column(place) for place in range(len(terms))]
     added = [f"{term} AS {name}" for (_, term), name in zip(terms, inputs)]

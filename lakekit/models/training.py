@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from lakekit.functions.columns import column, constant, finite
 from lakekit.models.features import FEATURES, fit_preparation, is_usable
 from lakekit.models.model import CLASSIFICATION, ESTIMATE, PROBABILITIES, REGRESSION, Model, ModelCard
+from lakekit.scratch import cached
 from lakekit.session import concurrently
 
 MAX_CLASSES = 1000
@@ -84,7 +85,10 @@ class Task:
         label_type = schema[self.label].dataType
         if not isinstance(label_type, T.NumericType if self.model_type == REGRESSION else T.AtomicType):
             raise ValueError(f"A {label_type.simpleString()} label does not suit {self.model_type}")
-        return named or [each.name for each in schema if each.name != self.label and is_usable(each.dataType)]
+        features = named or [each.name for each in schema if each.name != self.label and is_usable(each.dataType)]
+        if not features:
+            raise ValueError("The table has no column that can be a feature")
+        return features
 
 
 def has_label(rows: DataFrame, label: str) -> Column:
@@ -140,5 +144,6 @@ def fit_models(rows: DataFrame, task: Task, learners: Sequence[Learner]) -> list
             **facts,
         )
 
-    fitted = concurrently(rows.sparkSession, lambda estimator: estimator.fit(prepared), estimators)
+    with cached(prepared):
+        fitted = concurrently(rows.sparkSession, lambda estimator: estimator.fit(prepared), estimators)
     return [Model(card(each), PipelineModel([*preparation.stages, fit])) for each, fit in zip(learners, fitted)]

@@ -40,7 +40,7 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         longer = _with_ancestor(walks.where(is_open), walks, "inner").select(
             "node", "ancestor.up", (F.col("depth") + F.col("ancestor.depth")).alias("depth"), "ancestor.status"
         )
-        walks, n_open_before = state.advance(walks.where(~is_open).union(longer)), n_open
+        walks, n_open_before = state.advance(walks.where(~is_open).union(longer).hint("rebalance")), n_open
     return walks.select(
         F.col("node").alias(key),
         F.coalesce("status", F.lit("loop")).alias("status"),

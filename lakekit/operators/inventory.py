@@ -93,9 +93,10 @@ def missing_files(objects: DataFrame) -> DataFrame:
     task; only its blocks are, to learn the greatest number before each.
     """
     key = F.col("object_key")
+    name = F.substring_index(key, "/", -1)
     numbered = data_files(objects).select(
-        F.regexp_replace(key, r"/[^/]*+\z", "").alias("folder"),
-        F.regexp_extract(key, r"\.([0-9]{1,9})\.parquet\z", 1).try_cast("long").alias("number"),
+        F.left(key, F.length(key) - F.length(name) - 1).alias("folder"),
+        computed_once(F.regexp_extract(name, r"\.([0-9]{1,9})\.parquet\z", 1).try_cast("long")).alias("number"),
     )
 
     def gap(before: Column, after: Column) -> Column:

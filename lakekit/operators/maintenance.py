@@ -7,8 +7,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from lakekit.functions.columns import all_of, column, small_frame, stack
+from lakekit.functions.columns import all_of, column, quoted, small_frame, sql_text, stack
 from lakekit.lake import Table
 from lakekit.lake.details import Metadata
 from lakekit.operators.joins import lookup
@@ -19,15 +20,16 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def touched_by(changes: DataFrame, partition_by: Sequence[str]) -> Column:
     """A filter for the partitions that `changes` fall in. It is a literal list, so it prunes folders."""
-    as_text = [column(name).cast("string") for name in partition_by]
-    touched = changes.select(*as_text).distinct().collect()
+    touched = changes.select(*map(column, partition_by)).distinct()
+    as_text = touched.select(*(column(name).cast("string") for name in partition_by)).collect()
 
-    def among(place: int) -> Column:
-        values = {row[place] for row in touched}
-        listed = as_text[place].isin(sorted(values - {None}))
-        return listed | as_text[place].isNull() if None in values else listed
+    def among(field: StructField) -> Column:
+        values = {row[field.name] for row in as_text}
+        listed = [f"CAST({sql_text(value)} AS {field.dataType.simpleString()})" for value in values - {None}]
+        is_listed = F.expr(f"{quoted(field.name)} IN ({', '.join(listed) or 'NULL'})")
+        return is_listed | column(field.name).isNull() if None in values else is_listed
 
-    return all_of(map(among, range(len(partition_by))))
+    return all_of(map(among, touched.schema))
 
 
 def merge_into(
@@ -41,6 +43,7 @@ def merge_into(
     """Replace the table's rows by `combine(stored, changes)` in one commit, creating the table if need be.
 
     If the table is partitioned by some of the `keys`, only the partitions with changes are read and written.
+    `changes` is read more than once, so it should be stored or cheap.
     """
     if not table.exists():
         return table.write(combine(changes.limit(0), changes), metadata, marks=marks)

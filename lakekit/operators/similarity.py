@@ -6,10 +6,11 @@ large dictionaries", 2007). So texts meet by equality on what is left of them, a
 compared pair by pair.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakekit.operators.joins import lookup
+from lakekit.scratch import materialize
 
 IDS_PER_TILE = 500
 
@@ -26,15 +27,21 @@ def _tiles(records: DataFrame, ids_per_tile: int) -> DataFrame:
 
 
 def _deletions(tiles: DataFrame) -> DataFrame:
-    """Each text whole (`cut` 0) and without each one character. A digest keeps long texts' rows short."""
+    """Each text whole (`cut` 0) and without each one character.
+
+    Block and rest travel as a 128-bit digest, which keeps the rows of long texts short and sorts quickly.
+    """
     text, cut = F.col("text"), F.col("cut")
-    rest = F.concat(F.left(text, cut - 1), F.substr(text, cut + 1))
     letter = text.substr(cut, F.lit(1))
     starts_run = (cut == 1) | (letter != text.substr(cut - 1, F.lit(1)))
-    return tiles.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        "block",
-        F.unhex(F.sha1(rest)).alias("rest"),
-        F.struct(cut, letter.alias("letter"), starts_run.alias("starts_run"), "tile", "ids").alias("side"),
+    return (
+        tiles.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("rest", F.concat(F.left(text, cut - 1), F.substr(text, cut + 1)))
+        .select(
+            F.xxhash64("block", "rest").alias("digest_1"),
+            F.xxhash64(F.lit(1), "rest", "block").alias("digest_2"),
+            F.struct(cut, letter.alias("letter"), starts_run.alias("starts_run"), "block", "tile", "ids").alias("side"),
+        )
     )
 
 
@@ -45,22 +52,26 @@ def near_duplicates(rows: DataFrame, key: str, block: str, text: str, ids_per_ti
     produced tile by tile across the cluster.
     """
     records = rows.select(key, block, text).toDF("id", "block", "text").dropna()
-    deletions = _deletions(_tiles(records, ids_per_tile))
+    digest = ["digest_1", "digest_2"]
+    # Few distinct texts can share a rest, and most share none, so little is left to store and join.
+    n_records = F.sum(F.size("side.ids")).over(Window.partitionBy(*digest))
+    counted = _deletions(_tiles(records, ids_per_tile)).withColumn("n_records", n_records)
+    shared = materialize(counted.where("n_records > 1").drop("n_records"))
+
     one, other = F.col("one"), F.col("other")
     is_equal = (one["cut"] == 0) & (other["cut"] == 0) & (one["tile"] <= other["tile"])
     # Deleting any letter of a run gives the same rest, so only the run's first letter counts.
     is_insertion = (one["cut"] == 0) & (other["cut"] > 0) & other["starts_run"]
     is_replacement = (one["cut"] > 0) & (one["cut"] == other["cut"]) & (one["letter"] < other["letter"])
-    # Spark's size estimate ignores that every text became many rows, so it must not choose a broadcast.
     tile_pairs = (
-        deletions.withColumnRenamed("side", "one")
-        .join(deletions.withColumnRenamed("side", "other").hint("merge"), ["block", "rest"])
+        shared.withColumnRenamed("side", "one")
+        .join(shared.withColumnRenamed("side", "other"), digest)
         .where(is_equal | is_insertion | is_replacement)
         .select(
-            "block",
+            "one.block",
             (~is_equal).cast("int").alias("distance"),
             (is_equal & (one["tile"] == other["tile"])).alias("same_tile"),
-            one["ids"].alias("ids"),
+            "one.ids",
             other["ids"].alias("other_ids"),
         )
     )

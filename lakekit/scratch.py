@@ -1,6 +1,8 @@
 """Intermediate results, kept in storage that all executors share so that losing one loses nothing."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return _written(df, scratch_folder(df.sparkSession, "result"))
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the length of a block. Lost parts are recomputed from its lineage."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 class LoopState:
     """Materializes the state of an iterative job, keeping only the newest copy in storage."""
 

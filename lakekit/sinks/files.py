@@ -60,8 +60,8 @@ def export_csv(rows: DataFrame, target: str, single_file: bool = False, null_val
         return False
     flat = with_flat_values(rows)
     options = {**CSV_WRITE_OPTIONS, "nullValue": null_value}
-    if len(rows.columns) == 1:
-        # A lone empty field would be an empty line, which readers skip.
+    if null_value or len(rows.columns) == 1:
+        # Spark reads a bare empty field as null, and a lone one is an empty line, which readers skip.
         options |= {"nullValue": null_value or '""', "emptyValue": '""'}
     with _staging(storage, posixpath.dirname(target)) as staging:
         (flat.repartition(1) if single_file else flat).write.options(**options).csv(staging)

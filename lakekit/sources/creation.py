@@ -5,11 +5,15 @@ from dataclasses import replace
 from typing import Any
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import StructType
+
 from lakekit.functions.columns import small_frame
 from lakekit.lake import Lake, Table, TableDetails
 from lakekit.lake.details import Metadata, declared_schema
 from lakekit.lake.lake import Groups
 from lakekit.sinks.files import CSV_READ_OPTIONS
+from lakekit.sources.parts import scan_schema
 from lakekit.sources.uploads import UploadError, upload_table
 
 SOURCE_KINDS = ("local_path", "storage_path", "s3_path", "clone")
@@ -21,6 +25,18 @@ def _partition_names(lake: Lake, folder: str) -> list[str]:
     return [unquote(below.partition("=")[0]), *_partition_names(lake, f"{folder}/{below}")] if below else []
 
 
+def _discovered_schema(lake: Lake, location: str, details: TableDetails, declared: StructType | None) -> StructType:
+    """The declared columns, or else those of all the files, followed by the partition columns."""
+    reader = lake.spark.read.options(**{"mergeSchema": "true", **details.options})
+    try:
+        return reader.load(location, details.format, declared).schema
+    except Py4JJavaError as error:
+        # Spark merges files with different columns, but not those with different widths of one column.
+        if details.format != "parquet" or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    return reader.load(location, details.format, scan_schema(lake.spark, location)).schema
+
+
 def register_table(
     lake: Lake,
     dataset: str,
@@ -49,8 +65,7 @@ def register_table(
     )
     schema = declared_schema(metadata)
     if schema is None or not set(details.partition_by) <= set(schema.names):
-        reader = lake.spark.read.options(**{"mergeSchema": "true", **options})
-        schema = reader.load(location, details.format, schema).schema
+        schema = _discovered_schema(lake, location, details, schema)
     return target if dry_run else target.point_at(location, schema, details)
 
 

@@ -8,9 +8,11 @@ Both readers here give one row per record, with the columns that identify its fi
 - `header`: the column names of the file; null if the file has no line,
 - `position`: the record's number, from 1. Every file also has one row at position 0, for its header,
 - `record`: the record's text,
-- `fields`: its fields, still quoted; read them with `field_value`.
+- `fields`: its fields, without their quoting.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,30 +22,43 @@ TEXT_COLUMN = "file_text"
 RECORDS_PER_CHUNK = 2000
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_CONVERSIONS_PER_METHOD = 3
+_WIDEST_COMPILED_TABLE = 90
+
 # A record runs up to the next LF or CRLF outside quotes. Empty lines match nothing and so are skipped.
 _RECORD = r'(?:[^"\r\n]++|\r(?!\n|\z)|"[^"]*+"?+)++'
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_BYTE_ORDER_MARK = "﻿"
+_QUOTING = r'\A"|"(")|"\z'
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def _split_fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    def unquoted(field: Column) -> Column:
+        return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
 
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(record, ","))
 
-def _unquoted(field: Column) -> Column:
-    is_quoted = field.startswith('"') & field.endswith('"') & (F.octet_length(field) > 1)
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_quoted, inner).otherwise(field)
 
+def field_at(place: Column | int | str) -> Column:
+    """A record's field by its place, from 0. It is null if it is empty, quoted or not, or if there is none."""
+    return F.nullif(F.get("fields", place), F.lit(""))
 
-def field_value(field: Column) -> Column:
-    """The text of one entry of `fields`. An empty field, quoted or not, is null."""
-    return F.when(~field.isin("", '""'), _unquoted(field))
 
+def with_typed_values(records: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add the struct `typed` of the named `values`, each evaluated once per record.
 
-def _names(header_record: Column) -> Column:
-    return F.transform(_split_fields(header_record), _unquoted)
+    Spark would compile the conversions of all columns into one method, which soon grows too long for the JVM
+    to optimise and then runs several times slower. So they are made a few at a time, unless the table is so
+    wide that Spark does not compile it.
+    """
+    names = list(values)
+    at_once = _CONVERSIONS_PER_METHOD if len(names) < _WIDEST_COMPILED_TABLE else len(names)
+    batches = {f"_typed_{start}": names[start : start + at_once] for start in range(0, len(names), at_once)}
+    for batch, members in batches.items():
+        records = records.withColumn(batch, computed_once(F.struct(*(values[name].alias(name) for name in members))))
+    typed = F.struct(*(F.col(batch)[name].alias(name) for batch, members in batches.items() for name in members))
+    return records.withColumn("typed", typed).drop(*batches)
 
 
 def _without_mark(text: Column) -> Column:
@@ -52,7 +67,7 @@ def _without_mark(text: Column) -> Column:
 
 def header_of(text: Column) -> Column:
     """The column names of a whole file's text; null if it has no line."""
-    return _names(F.regexp_substr(_without_mark(text), F.lit(_RECORD)))
+    return _split_fields(F.regexp_substr(_without_mark(text), F.lit(_RECORD)))
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
@@ -68,7 +83,7 @@ def _chunks(files: DataFrame) -> DataFrame:
     chunks = F.transform(starts, lambda start: F.slice(records, start, RECORDS_PER_CHUNK))
     return (
         files.select(*identity, computed_once(all_records).alias("_records"))
-        .withColumn("header", _names(F.get(records, 0)))
+        .withColumn("header", _split_fields(F.get(records, 0)))
         .select(*identity, "header", F.posexplode_outer(chunks).alias("_chunk_no", "_chunk"))
     )
 
@@ -147,5 +162,5 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         .groupBy("file_path", "position")
         .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
     )
-    headers = records.where("position = 0").select("file_path", _names(F.col("record")).alias("header"))
+    headers = records.where("position = 0").select("file_path", _split_fields(F.col("record")).alias("header"))
     return records.join(headers, "file_path")

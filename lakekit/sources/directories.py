@@ -3,16 +3,14 @@
 A directory is either a path in storage, or a frame with the `rel_path` and `file_text` of every file.
 """
 
-import posixpath
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakekit.functions.columns import small_frame
 from lakekit.functions.parsing import parse_as
 from lakekit.functions.text import has_hidden_segment
 from lakekit.lake import Lake, Table
@@ -20,10 +18,17 @@ from lakekit.lake.details import Metadata, as_schema, declared_schema
 from lakekit.lake.lake import Groups
 from lakekit.lake.names import name_from
 from lakekit.session import concurrently
-from lakekit.sources.csv_records import TEXT_COLUMN, field_value, header_of, records_of_files, records_of_texts
-from lakekit.sources.inference import collect_columns, infer_column_types
+from lakekit.sources.csv_records import (
+    TEXT_COLUMN,
+    field_at,
+    header_of,
+    records_of_files,
+    records_of_texts,
+    with_typed_values,
+)
+from lakekit.sources.inference import SPARK_TYPES, collect_columns, header_columns, infer_column_types
 from lakekit.sources.parts import union_parts
-from lakekit.storage import is_hidden
+from lakekit.storage import without_wildcards
 
 
 @dataclass(frozen=True)
@@ -34,17 +39,18 @@ class InitializedDataset:
     skipped: DataFrame
 
 
-def _skip_reason(path: Column, *extensions: str) -> Column:
-    is_data = path.rlike(rf"\.(?:{'|'.join(extensions)})\z")
-    return F.when(has_hidden_segment(path), "hidden").when(~is_data, "unknown_format")
+def _classified(files: DataFrame, *formats: str) -> DataFrame:
+    """Add each file's `table_name` and `format`, and a `reason` if it is not data in one of the `formats`."""
+    path = F.col("rel_path")
+    extension = F.regexp_extract(path, r"\.([^./]*)\z", 1)
+    stem = F.left(path, F.length(path) - F.length(extension) - 1)
+    reason = F.when(has_hidden_segment(path), "hidden").when(~extension.isin(*formats), "unknown_format")
+    return files.withColumns({"table_name": F.substring_index(stem, "/", 1), "format": extension, "reason": reason})
 
 
 def data_files(files: DataFrame) -> DataFrame:
     """The CSV files of a frame of files that are not hidden, each with the `table_name` it belongs to."""
-    path = F.col("rel_path")
-    name = F.when(path.contains("/"), F.substring_index(path, "/", 1))
-    name = name.otherwise(F.regexp_replace(path, r"\.csv\z", ""))
-    return files.where(_skip_reason(path, "csv").isNull()).select(name.alias("table_name"), path, TEXT_COLUMN)
+    return _classified(files, "csv").where("reason IS NULL").select("table_name", "rel_path", TEXT_COLUMN)
 
 
 def align_by_name(records: DataFrame, schema: T.StructType | str, *carried: str) -> DataFrame:
@@ -55,76 +61,66 @@ def align_by_name(records: DataFrame, schema: T.StructType | str, *carried: str)
     """
 
     def value(field: T.StructField) -> Column:
-        text = field_value(F.get("fields", (F.array_position("header", field.name) - 1).cast("int")))
+        text = field_at((F.array_position("header", field.name) - 1).cast("int"))
         if isinstance(field.dataType, T.StringType):
-            return text.alias(field.name)
+            return text
         complaint = F.concat(F.lit(f"{field.name} is declared {field.dataType.simpleString()} but holds "), text)
-        mistyped = F.when(text.isNotNull(), F.raise_error(complaint))
-        return F.coalesce(parse_as(text, field.dataType), mistyped).alias(field.name)
+        return F.coalesce(parse_as(text, field.dataType), F.when(text.isNotNull(), F.raise_error(complaint)))
 
-    return records.where(F.col("position") > 0).select(*carried, *map(value, as_schema(schema)))
+    values = {field.name: value(field) for field in as_schema(schema)}
+    return with_typed_values(records.where(F.col("position") > 0), values).select(*carried, "typed.*")
 
 
 def infer_table_schemas(files: DataFrame) -> DataFrame:
     """For a frame of files: the narrowest type of every column of every table, and how many files have it."""
-    records = records_of_texts(data_files(files))
-    return infer_column_types(records, ["table_name"]).drop("place")
+    return infer_column_types(records_of_texts(data_files(files)), ["table_name"]).drop("place")
 
 
-def _schema_of(names: list[str], metadata: Metadata | None) -> T.StructType:
-    """The declared columns, followed by all other columns of the files as text."""
+def _schema_of(columns: Sequence[Row], metadata: Metadata | None) -> T.StructType:
+    """The declared columns, followed by all other columns of the files."""
     declared = declared_schema(metadata) or T.StructType()
-    others = [T.StructField(name, T.StringType()) for name in names if name not in declared.names]
-    return T.StructType([*declared, *others])
-
-
-def _header_names(headers: DataFrame, *by: str) -> list:
-    names = headers.select(*by, F.posexplode("header").alias("place", "column_name"))
-    named = names.where(F.col("column_name") != "")
-    return collect_columns(named.groupBy(*by, "column_name").agg(F.min("place").alias("place")))
+    others = (row for row in columns if row.column_name not in declared.names)
+    return T.StructType([*declared, *(T.StructField(row.column_name, SPARK_TYPES[row.data_type]) for row in others)])
 
 
-def _tables_of_frame(files: DataFrame, details: Mapping[str, Metadata]) -> tuple[dict, DataFrame]:
+def _tables_of_frame(files: DataFrame, details: Mapping[str, Metadata], infer_types: bool) -> dict[str, DataFrame]:
     data = data_files(files)
+    if infer_types:
+        found = infer_column_types(records_of_texts(data), ["table_name"])
+    else:
+        found = header_columns(data.withColumn("header", header_of(F.col(TEXT_COLUMN))), ["table_name"])
     columns = defaultdict(list)
-    for row in _header_names(data.withColumn("header", header_of(F.col(TEXT_COLUMN))), "table_name"):
-        columns[row.table_name].append(row.column_name)
+    for row in collect_columns(found):
+        columns[row.table_name].append(row)
 
     def rows_of(name: str) -> DataFrame:
         # The first condition follows from the second, but only the first can be pushed into the scan.
         own = data.where(F.col("rel_path").startswith(name) & (F.col("table_name") == name))
         return align_by_name(records_of_texts(own), _schema_of(columns[name], details.get(name)))
 
-    skipped = files.select("rel_path", _skip_reason(F.col("rel_path"), "csv").alias("reason")).dropna()
-    return {name: rows_of(name) for name in columns}, skipped
-
-
-def _tables_of_folder(lake: Lake, folder: str, details: Mapping[str, Metadata]) -> tuple[dict, DataFrame]:
-    if not lake.storage.exists(folder):
-        raise FileNotFoundError(folder)
-    entries, skipped = defaultdict(set), []
-    for path in lake.storage.walk(folder):
-        stem, extension = posixpath.splitext(path)
-        if any(map(is_hidden, path.split("/"))):
-            skipped.append((path, "hidden"))
-        elif extension not in (".csv", ".parquet"):
-            skipped.append((path, "unknown_format"))
-        else:
-            entries[stem.partition("/")[0]].add((path.partition("/")[0], extension))
-    if clashes := sorted(name for name, sources in entries.items() if len(sources) > 1):
+    return {name: rows_of(name) for name in columns}
+
+
+def _tables_of_folder(
+    folder: str, listing: DataFrame, details: Mapping[str, Metadata], infer_types: bool
+) -> dict[str, DataFrame]:
+    spark = listing.sparkSession
+    top = F.substring_index("rel_path", "/", 1).alias("top")
+    entries = listing.where("reason IS NULL").select("table_name", top, "format").distinct().collect()
+    if clashes := sorted(name for name, n in Counter(entry.table_name for entry in entries).items() if n > 1):
         raise ValueError(f"More than one entry or file format would become the table {', '.join(clashes)}")
 
-    def rows_of(name: str) -> DataFrame | None:
-        [(entry, extension)] = entries[name]
-        if extension == ".parquet":
-            return union_parts(lake.spark, [f"{folder}/{entry}"], declared_schema(details.get(name)))
-        records = records_of_files(lake.spark, f"{folder}/{entry}", "*.csv")
-        names = [row.column_name for row in _header_names(records.where("position = 0"))]
-        return align_by_name(records, _schema_of(names, details.get(name))) if names else None
+    def rows_of(entry: Row) -> DataFrame | None:
+        path, metadata = without_wildcards(f"{folder}/{entry.top}"), details.get(entry.table_name)
+        if entry.format == "parquet":
+            return union_parts(spark, [path], declared_schema(metadata))
+        records = records_of_files(spark, path, "*.csv")
+        found = infer_column_types(records) if infer_types else header_columns(records.where("position = 0"))
+        columns = collect_columns(found)
+        return align_by_name(records, _schema_of(columns, metadata)) if columns else None
 
-    found = zip(entries, concurrently(lake.spark, rows_of, entries))
-    tables = {name: rows for name, rows in found if rows is not None}
-    return tables, small_frame(lake.spark, skipped, "rel_path string, reason string")
+    tables = zip(entries, concurrently(spark, rows_of, entries))
+    return {entry.table_name: rows for entry, rows in tables if rows is not None}
 
 
 def initialize_dataset(
@@ -134,20 +130,27 @@ def initialize_dataset(
     groups: Groups = (),
     table_details: Mapping[str, Metadata] | None = None,
     zone: str | None = None,
+    infer_types: bool = False,
 ) -> InitializedDataset:
     """Write one table for each top folder or top-level file of `directory`, from its files at any depth.
 
-    CSV files are stacked by column name. Their values stay text, except in columns that the table's entry in
-    `table_details` gives a `schema` for. Folders in storage may hold Parquet files instead. Names that are
-    not valid in the lake are made so. Clashing or taken names fail before anything is written.
+    CSV files are stacked by column name. A column has the type that the `schema` in its table's entry of
+    `table_details` declares; otherwise it is text, or with `infer_types` the narrowest type that fits.
+    Folders in storage may hold Parquet files instead; their hidden files are not even listed as skipped.
+    Names that are not valid in the lake are made so. Clashing or taken names fail before anything is written.
     """
     dataset, details = lake.dataset(name, groups), table_details or {}
     if isinstance(directory, DataFrame):
-        found, skipped = _tables_of_frame(directory, details)
+        listing = _classified(directory, "csv")
+        found = _tables_of_frame(directory, details, infer_types)
     else:
-        found, skipped = _tables_of_folder(lake, str(directory), details)
+        folder = lake.storage.qualified(str(directory))
+        files = lake.spark.read.option("recursiveFileLookup", True).load(without_wildcards(folder), "binaryFile")
+        paths = files.select(F.substr("path", F.lit(len(folder) + 2)).alias("rel_path"))
+        listing = _classified(paths, "csv", "parquet")
+        found = _tables_of_folder(folder, listing, details, infer_types)
     tables = {entry: dataset.table(name_from(entry), zone) for entry in sorted(found)}
     for table in tables.values():
         table.require_absent()
     concurrently(lake.spark, lambda entry: tables[entry].write(found[entry], details.get(entry)), tables)
-    return InitializedDataset(tables, skipped)
+    return InitializedDataset(tables, listing.select("rel_path", "reason").dropna())

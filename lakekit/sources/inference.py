@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakekit.functions.columns import computed_once
 from lakekit.functions.parsing import BOOLEAN_PATTERN, CLOCK_PATTERN, DATE_PATTERN
 from lakekit.functions.text import matches
-from lakekit.sources.csv_records import field_value
+from lakekit.sources.csv_records import field_at
 
 MAX_COLUMNS = 10_000
 
@@ -49,7 +49,7 @@ def infer_column_types(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     is_header = F.col("position") == 0
     cells = records.select(*by, "position", "fields", F.posexplode("header").alias("place", "column_name"))
-    value = F.when(~is_header, field_value(F.get("fields", "place")))
+    value = F.when(~is_header, field_at("place"))
     per_type = (
         cells.withColumn("value", computed_once(value))
         .groupBy(*by, "column_name", _narrowest_type(F.col("value")).alias("value_type"))
@@ -66,9 +66,15 @@ def infer_column_types(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def collect_columns(columns: DataFrame) -> list:
-    """Fetch a frame that has one row per column, in header order. Files without headers would flood it."""
-    found = columns.orderBy("place", "column_name").limit(MAX_COLUMNS + 1).collect()
+def header_columns(headers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like `infer_column_types` from the column `header` alone, so every `data_type` is `string`."""
+    names = headers.select(*by, F.posexplode("header").alias("place", "column_name"))
+    return names.groupBy(*by, "column_name").agg(F.lit("string").alias("data_type"), F.min("place").alias("place"))
+
+
+def collect_columns(columns: DataFrame) -> list[Row]:
+    """Fetch the columns that have a name, in header order. Files without headers would give a flood of them."""
+    found = columns.where("column_name <> ''").orderBy("place", "column_name").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The files name more than {MAX_COLUMNS} columns: do they all have a header?")
     return found

@@ -1,5 +1,6 @@
 """Reading the Parquet files of a table as one table: schemas that differ, and row numbers in stored order."""
 
+import posixpath
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -18,7 +19,7 @@ from lakekit.lake.lake import Groups
 from lakekit.lake.names import DEFAULT_SECTOR
 from lakekit.operators.joins import lookup
 from lakekit.operators.ranking import number_rows, sum_of_earlier
-from lakekit.storage import arrow_uri
+from lakekit.storage import arrow_uri, without_wildcards
 
 # Pairs of stored and wanted type that Spark's Parquet reader converts by itself.
 _WIDENED_IN_SCAN = {
@@ -66,22 +67,34 @@ def _scans_as(stored: T.StructType, wanted: T.StructType) -> bool:
     return all(a == b or (a.simpleString(), b.simpleString()) in _WIDENED_IN_SCAN for a, b in pairs)
 
 
-def union_parts(
-    spark: SparkSession, paths: Sequence[str], schema: T.StructType | str | None = None
-) -> DataFrame:
+def _example_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, T.StructType]:
+    """The first file of each distinct schema, in stored order, with that schema."""
+    first_file = F.min(F.struct(*stored_order(F.col("path"))))
+    firsts = sorted(first for _, first in _file_layouts(spark, paths).groupBy("layout").agg(first_file).collect())
+    if not firsts:
+        raise FileNotFoundError(f"No Parquet files under {list(paths)}")
+    return {first.path: spark.read.parquet(without_wildcards(first.path)).schema for first in firsts}
+
+
+def scan_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema under which one scan reads all Parquet files under `path`, although they differ."""
+    stored = list(_example_files(spark, [path]).values())
+    combined = _combined_schema(spark, stored)
+    if not all(_scans_as(each, combined) for each in stored):
+        raise ValueError(f"The files under {path} differ too much to be read in place: store `union_parts` of them")
+    return combined
+
+
+def union_parts(spark: SparkSession, paths: Sequence[str], schema: T.StructType | str | None = None) -> DataFrame:
     """All rows of the Parquet files under `paths`, with columns matched by name and missing ones null.
 
     The schema comes from the files unless it is given. `name=value` folders add partition columns. This is
     one scan where Spark's reader can widen the types itself, and otherwise one scan per distinct schema.
     """
-    layouts = _file_layouts(spark, paths).groupBy("layout")
-    first_file = F.min(F.struct(*stored_order(F.col("path")), "path")).alias("first")
-    examples = [row.first.path for row in sorted(layouts.agg(first_file).select("first").collect())]
-    if not examples:
-        raise FileNotFoundError(f"No Parquet files under {list(paths)}")
-    stored = [spark.read.parquet(example).schema for example in examples]
+    examples = _example_files(spark, paths)
+    stored = list(examples.values())
     wanted = as_schema(schema) if schema else _combined_schema(spark, stored)
-    has_partitions = len(paths) == 1 and "=" in examples[0].rpartition(paths[0])[2].rpartition("/")[0]
+    has_partitions = len(paths) == 1 and "=" in posixpath.dirname(min(examples).rpartition(paths[0])[2])
 
     def reader() -> DataFrameReader:
         option = ("basePath", paths[0]) if has_partitions else ("recursiveFileLookup", True)
@@ -91,7 +104,7 @@ def union_parts(
         return reader().schema(wanted).parquet(*paths)
     files_by_layout = defaultdict(list)
     for path, layout in _file_layouts(spark, paths).toLocalIterator():
-        files_by_layout[layout].append(path)
+        files_by_layout[layout].append(without_wildcards(path))
     scans = [reader().parquet(*files) for files in files_by_layout.values()]
     rows = stack([small_frame(spark, [], wanted), *scans])
     in_files = {name for each in (wanted, *stored) for name in each.names}
@@ -102,7 +115,7 @@ def union_parts(
 def stored_order(path: Column) -> list[Column]:
     """Sort keys for files: `<table>.<i>.parquet` by the number `i`, so 2 before 10, then all others by name."""
     number = F.regexp_extract(path, r"\.([0-9]{1,18})\.parquet\z", 1).try_cast("long")
-    return [F.coalesce(number, F.lit(10**18)), F.concat(path)]
+    return [F.coalesce(number, F.lit(10**18)), path]
 
 
 def with_row_index(scan: DataFrame, name: str) -> DataFrame:

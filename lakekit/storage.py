@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -22,6 +23,11 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take literally, even if a name in it holds `*` or brackets."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def arrow_uri(path: Column) -> Column:
     """A qualified Hadoop path as the URI under which a task opens it with Arrow's file systems."""
     uri = F.url_encode(F.regexp_replace(path, r"\As3[an]:", "s3:"))

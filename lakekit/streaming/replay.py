@@ -1,16 +1,26 @@
 """Plays a stored table to a streaming query in several deliveries, for backfills and rehearsals."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakekit.functions.columns import constant
 from lakekit.functions.times import as_instant
+from lakekit.operators.joins import estimated_bytes
 from lakekit.scratch import scratch_folder
 from lakekit.storage import Storage
 
-N_DELIVERIES = 3
+MIN_DELIVERIES = 3
+BYTES_PER_CORE = 256 * 1024 * 1024
+
+
+def _deliveries_for(rows: DataFrame) -> int:
+    """Enough deliveries that the cluster can hold one of them at a time."""
+    capacity = BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return max(MIN_DELIVERIES, math.ceil(estimated_bytes(rows) / capacity) if rows.inputFiles() else 0)
 
 
 class Replay:
@@ -27,16 +37,19 @@ class Replay:
         self._storage.make_folder(self._inbox)
 
     @classmethod
-    def in_order(cls, rows: DataFrame, time: str, n_deliveries: int = N_DELIVERIES) -> "Replay":
+    def in_order(cls, rows: DataFrame, time: str, n_deliveries: int | None = None) -> "Replay":
         """Deliveries of about equal size in the order of `time`. Undated rows come first."""
+        n_deliveries = n_deliveries or _deliveries_for(rows)
         second = as_instant(time).cast("long")
-        cuts = rows.agg(F.percentile_approx(second, [i / n_deliveries for i in range(n_deliveries)])).first()[0]
-        delivery = sum((F.when(second > cut, 1).otherwise(0) for cut in (cuts or [])[1:]), F.lit(0))
+        shares = [place / n_deliveries for place in range(1, n_deliveries + 1)]
+        ends = rows.agg(F.percentile_approx(second, shares)).first()[0] or []
+        delivery = F.size(F.filter(constant(ends[:-1], "array<bigint>"), lambda end: end < second))
         return cls(rows, delivery, n_deliveries)
 
     @classmethod
-    def shuffled(cls, rows: DataFrame, by: Sequence[Column | str], n_deliveries: int = N_DELIVERIES) -> "Replay":
+    def shuffled(cls, rows: DataFrame, by: Sequence[Column | str], n_deliveries: int | None = None) -> "Replay":
         """Deliveries in no meaningful order. Rows that are equal in `by` arrive together."""
+        n_deliveries = n_deliveries or _deliveries_for(rows)
         return cls(rows, F.pmod(F.xxhash64(*by), F.lit(n_deliveries)), n_deliveries)
 
     def stream(self) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakekit.lake import Table
 from lakekit.lake.details import Metadata
 from lakekit.operators.maintenance import merge_into, upsert
+from lakekit.scratch import cached
 from lakekit.session import using_settings
 
 BATCH_MARK = "stream_batch"
@@ -32,13 +33,11 @@ def for_each_batch(
     """
 
     def run(batch: DataFrame, number: int) -> None:
-        # Stateful operators must run once and to the end, however `apply` uses the batch.
-        batch.persist().count()
-        try:
+        with cached(batch):
+            # Stateful operators must run once and to the end, however `apply` uses the batch.
+            batch.count()
             if number > table.mark(BATCH_MARK, -1):
                 apply(batch, number)
-        finally:
-            batch.unpersist()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
