@@ -13,8 +13,12 @@ def moment(value: date | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def interval_sql(span: timedelta) -> str:
+    return f"INTERVAL '{span.total_seconds():f}' SECOND"
+
+
 def duration(span: timedelta) -> Column:
-    return F.expr(f"INTERVAL '{span.total_seconds():f}' SECOND")
+    return F.expr(interval_sql(span))
 
 
 def day_of(time: Column | str) -> Column:

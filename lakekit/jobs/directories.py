@@ -43,6 +43,7 @@ def initialize_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def initialize_typed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the tree into storage, load that folder with inferred column types, and describe the new dataset."""
     folder, lake = scratch_folder(spark, "delivery"), new_lake(spark)
+    lake.storage.make_folder(folder)
     write_files(read_input(spark, data_dir, "dataset_files"), folder)
     directories.initialize_dataset(lake, DATASET, folder, zone=RAW, infer_types=True)
     return describe_dataset(lake, DATASET).drop("zone")

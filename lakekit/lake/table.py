@@ -60,7 +60,7 @@ class Table:
         return Journal(self.lake.storage, f"{self.path}/_versions")
 
     def exists(self) -> bool:
-        return self._journal.last_number() > 0
+        return self._journal.exists()
 
     def _find_version(self) -> TableVersion | None:
         entry = self._journal.last()

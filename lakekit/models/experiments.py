@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import column, small_frame, stack
+from lakekit.functions.columns import column, constant, small_frame, stack
 from lakekit.functions.times import moment
 from lakekit.lake import Table
 from lakekit.models.evaluation import evaluate
 from lakekit.models.model import CLASSIFICATION, REGRESSION, Model
 from lakekit.models.registry import Models
 from lakekit.models.training import Learner, Task, fit_models, has_label
+from lakekit.scratch import divided
 from lakekit.session import concurrently
 
 MAX_MODELS_PER_RUN = 1000
@@ -130,6 +131,12 @@ def retrain_over_time(
     return [models.get(task.name, version) for version in versions]
 
 
+def _by_segment(rows: DataFrame, segment: str, values: Sequence[str]) -> list[DataFrame]:
+    """The rows with none of the `values`, followed by those with each of them."""
+    place = F.array_position(constant(values, "array<string>"), column(segment))
+    return divided(rows, F.zeroifnull(place), len(values) + 1)
+
+
 @dataclass(frozen=True)
 class SegmentModels:
     """A model for each large value of the text column `segment`, and an overall one for all other rows."""
@@ -150,26 +157,24 @@ class SegmentModels:
         is_enough = (F.count("*") >= min_rows) & (F.min(label) < F.max(label))
         sizes = labelled.dropna(subset=segment).groupBy(segment).agg(is_enough.alias("_enough"))
         values = sorted(row[0] for row in _one_row_per_model(sizes.where("_enough")))
+        _, *parts = _by_segment(labelled, segment, values)
+        names = [task.name, *(f"{task.name}/{value}" for value in values)]
 
-        def train(value: str | None) -> Model:
-            own_task = task if value is None else replace(task, name=f"{task.name}/{value}")
-            own_rows = labelled if value is None else labelled.where(column(segment) == value)
-            with models.experiment(own_task.name) as findings:
-                [model] = fit_models(own_rows, own_task, [Learner()])
+        def train(name: str, own_rows: DataFrame) -> Model:
+            with models.experiment(name) as findings:
+                [model] = fit_models(own_rows, replace(task, name=name), [Learner()])
                 findings.update(n_train=model.card.n_train, version=models.save(model))
             return model
 
-        overall, *own = concurrently(rows.sparkSession, train, [None, *values])
+        overall, *own = concurrently(rows.sparkSession, lambda job: train(*job), zip(names, [labelled, *parts]))
         return cls(segment, overall, dict(zip(values, own)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score each row with its segment's model, adding `has_own_model` and that model's `n_train`."""
-        segment = column(self.segment)
-        shares = [(model, segment == value) for value, model in self.by_value.items()]
-        shares.append((self.overall, segment.isNull() | ~segment.isin(list(self.by_value))))
+        parts = _by_segment(rows, self.segment, list(self.by_value))
         return stack(
-            model.score(rows.where(is_own)).withColumns(
+            model.score(part).withColumns(
                 {"has_own_model": F.lit(model is not self.overall), "n_train": F.lit(model.card.n_train).cast("long")}
             )
-            for model, is_own in shares
+            for model, part in zip([self.overall, *self.by_value.values()], parts)
         )

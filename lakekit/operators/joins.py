@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,22 @@ def frequent_values(value: Column, k: int) -> Column:
     return F.call_function("approx_top_k", value, F.lit(k), F.lit(max(10_000, 10 * k)))
 
 
-def _slices_of_hot_keys(rows: DataFrame, key_hash: Column, rows_per_slice: int) -> dict[int, int]:
-    commonest = rows.agg(frequent_values(key_hash, MAX_HOT_KEYS)).first()[0]
-    return {
-        item: min(math.ceil(count / rows_per_slice), MAX_SLICES)
-        for item, count in commonest
-        if count > rows_per_slice
-    }
+@dataclass(frozen=True)
+class HotKeys:
+    """`is_hot` tells the rows of keys that are too large for one task; the largest needs `n_slices` tasks."""
+
+    is_hot: Column
+    n_slices: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> "HotKeys":
+        """One pass over the keys, without a shuffle. A key beyond the hottest 1000 holds under 0.1% of the rows."""
+        key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
+        commonest = rows.agg(frequent_values(key_hash, MAX_HOT_KEYS)).first()[0]
+        sizes = {item: count for item, count in commonest if count > rows_per_slice}
+        if not sizes:
+            return cls(F.lit(False), 1)
+        return cls(key_hash.isin(list(sizes)), min(math.ceil(max(sizes.values()) / rows_per_slice), MAX_SLICES))
 
 
 def _row_hash(rows: DataFrame) -> Column:
@@ -61,10 +71,8 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
     added = [name for name in entries.columns if name not in keys] if how in ("left", "inner") else []
-    key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
-    slices = {} if fits_broadcast(entries) else _slices_of_hot_keys(rows, key_hash, rows_per_slice)
-    if slices:
-        n_slices = F.when(key_hash.isin(list(slices)), max(slices.values())).otherwise(1)
+    if not fits_broadcast(entries) and (hot := HotKeys.of(rows, keys, rows_per_slice)).n_slices > 1:
+        n_slices = F.when(hot.is_hot, hot.n_slices).otherwise(1)
         dealt = rows.withColumn("_slice", F.pmod(_row_hash(rows), n_slices).cast("int"))
         repeated = entries.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
         joined = dealt.join(repeated, [*keys, "_slice"], how)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField
 from lakekit.functions.columns import all_of, column, quoted, small_frame, sql_text, stack
 from lakekit.lake import Table
 from lakekit.lake.details import Metadata
+from lakekit.lake.table import LOAD_COLUMN
 from lakekit.operators.joins import lookup
 from lakekit.session import concurrently
 
@@ -112,6 +113,16 @@ def compact(table: Table, unique_by: Sequence[str] = (), file_bytes: int = TARGE
     return table.write(placed.select(*map(column, rows.columns)), rebalance=False)
 
 
+def merge_loads(table: Table) -> Table:
+    """Put all loads of an appended table into the oldest, so that a long-running stream leaves few folders.
+
+    The newest load keeps its number, because its writer may still repeat it. Run this between the writer's runs.
+    """
+    rows, load = table.read(), F.col(LOAD_COLUMN)
+    oldest, newest = rows.agg(F.min(load), F.max(load)).first()
+    return table.write(rows.withColumn(LOAD_COLUMN, F.when(load == newest, load).otherwise(oldest)))
+
+
 def erase_keys(tables: Sequence[Table], keys: DataFrame, ledger: Table) -> DataFrame:
     """Delete from every table all rows whose key is in the one-column frame `keys`, and report per table.
 

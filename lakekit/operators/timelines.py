@@ -1,17 +1,20 @@
 """Operators over each key's events in time order.
 
-A window over all events of a key would put a busy key in one task. Here events are first aggregated by
-time slot, so what a key's window holds is bounded by the calendar and not by the key's traffic.
+A window over all events of a key would put a busy key in one task. Here time is cut into slots, and a
+window holds either one row per slot or the events of one slot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import stack
-from lakekit.functions.times import duration, time_slot
+from lakekit.functions.columns import quoted, stack
+from lakekit.functions.times import duration, interval_sql, time_slot
+from lakekit.operators.joins import ROWS_PER_SLICE, HotKeys
+
+SLOTS_PER_SPAN = 168
 
 
 def activity_spans(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *measures: Column) -> DataFrame:
@@ -41,6 +44,32 @@ def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta
     return merge_spans(spans, keys, gap, F.min("first").alias("first_event"), F.max("last").alias("last_event"))
 
 
+def _events_by_slot(
+    events: DataFrame, key: str, time: str, span: timedelta, slot_of: Callable[[Column], Column]
+) -> list[DataFrame]:
+    """What each slot must know of the events: the ones that reach part of it, and summaries of the others.
+
+    An event counts for probes from its time until `span` later. It goes by itself to the slots where that
+    stretch begins and ends. For all probes in the slots between, it is enough to know how many such events
+    there are and which was the last.
+    """
+    at = F.col(time)
+    event = F.struct(at, *(name for name in events.columns if name not in (key, time)))
+    reach = events.dropna(subset=[key, time]).select(
+        key, event.alias("_event"), slot_of(at).alias("first"), slot_of(at + duration(span)).alias("last")
+    )
+    at_the_ends = reach.withColumn("_slot", F.explode(F.array_distinct(F.array("first", "last"))))
+    in_between = (
+        reach.where("last - first > 1")
+        .groupBy(key, "first", "last")
+        .agg(F.max("_event").alias("_event"), F.count("*").alias("_weight"))
+        .withColumn("_slot", F.explode(F.sequence(F.col("first") + 1, F.col("last") - 1)))
+        .groupBy(key, "_slot")
+        .agg(F.max("_event").alias("_event"), F.sum("_weight").alias("_weight"))
+    )
+    return [at_the_ends.select(key, "_slot", "_event", F.lit(1).alias("_weight")), in_between]
+
+
 def look_back(
     probes: DataFrame,
     events: DataFrame,
@@ -48,46 +77,35 @@ def look_back(
     probe_time: str,
     event_time: str,
     span: timedelta,
-    slot: timedelta = timedelta(hours=1),
+    rows_per_key: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """For each of the distinct `probes`: its key's events from `span` before its time up to it, inclusive.
+    """For each probe: its key's events from `span` before its time up to it, both ends included.
 
     Adds `n_events` and `last_event`, a struct of the event's time and further columns, which break ties.
-    Probes and events are never paired. Both ends of each span are marked on the key's timeline, and the
-    count is the difference between the running counts of events at the two marks.
+
+    Probes and events are never paired: they share one timeline per key, on which the count is the difference
+    of two running counts. The timeline of a key with over `rows_per_key` rows is cut into independent slots.
     """
-    opening, during, closing = -1, 0, 1
     is_placed = F.col(key).isNotNull() & F.col(probe_time).isNotNull()
-    event = F.struct(event_time, *(name for name in events.columns if name not in (key, event_time)))
-    event_marks = events.dropna(subset=[key, event_time]).select(
-        key, F.col(event_time).alias("at"), F.lit(during).alias("side"), event.alias("event")
-    )
-    both_ends = F.array(
-        F.struct((F.col(probe_time) - duration(span)).alias("at"), F.lit(opening).alias("side")),
-        F.struct(F.col(probe_time).alias("at"), F.lit(closing).alias("side")),
-    )
-    probe_marks = probes.where(is_placed).select(key, F.inline(both_ends), F.struct(*probes.columns).alias("probe"))
-    marks = stack([event_marks, probe_marks]).withColumn("slot", time_slot("at", slot))
-
-    earlier_slots = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        marks.groupBy(key, "slot")
-        .agg(F.count("event").alias("n"), F.max("event").alias("last"))
-        .select(
-            key,
-            "slot",
-            F.coalesce(F.sum("n").over(earlier_slots), F.lit(0)).alias("n_before"),
-            F.max("last").over(earlier_slots).alias("last_before"),
-        )
-    )
-    so_far = Window.partitionBy(key, "slot").orderBy("at", "side").rowsBetween(Window.unboundedPreceding, 0)
-    readings = (
-        marks.withColumns({"n": F.count("event").over(so_far), "last": F.max("event").over(so_far)})
-        .where(F.col("side") != during)
-        .join(carried_in, [key, "slot"])
+    hot = HotKeys.of(probes.where(is_placed).select(key).union(events.select(key)), [key], rows_per_key)
+    width = max(span / SLOTS_PER_SPAN, timedelta(seconds=1))
+
+    def slot_of(time: Column) -> Column:
+        return F.when(hot.is_hot, time_slot(time, width)).otherwise(0)
+
+    placed = probes.where(is_placed).withColumn("_slot", slot_of(F.col(probe_time)))
+    timeline = stack([placed, *_events_by_slot(events, key, event_time, span, slot_of)])
+
+    def up_to(aggregate: str, ago: timedelta) -> Column:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {interval_sql(ago)} PRECEDING"
+        return F.expr(f"{aggregate} OVER (PARTITION BY {quoted(key)}, _slot ORDER BY _at {frame})")
+
+    now, too_old = timedelta(0), span + timedelta.resolution
+    n_events = F.zeroifnull(up_to("sum(_weight)", now)) - F.zeroifnull(up_to("sum(_weight)", too_old))
+    answered = (
+        timeline.withColumn("_at", F.coalesce(probe_time, F.col("_event")[event_time]))
+        .withColumns({"n_events": n_events, "_last": up_to("max(_event)", now)})
+        .where("_event IS NULL")
+        .select(*probes.columns, "n_events", F.when(F.col("n_events") > 0, F.col("_last")).alias("last_event"))
     )
-    n_events = F.sum(F.col("side") * (F.col("n_before") + F.col("n")))
-    last_event = F.when(n_events > 0, F.max(F.coalesce("last", "last_before")))
-    answered = readings.groupBy("probe").agg(n_events.alias("n_events"), last_event.alias("last_event"))
-    unplaced = probes.where(~is_placed).withColumn("n_events", F.lit(0))
-    return stack([answered.select("probe.*", "n_events", "last_event"), unplaced])
+    return stack([answered, probes.where(~is_placed).withColumn("n_events", F.lit(0))])

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakekit.storage import OwnFolders, Storage, unique_name
 
@@ -26,8 +26,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _written(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -36,6 +36,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return _written(df, scratch_folder(df.sparkSession, "result"))
 
 
+def divided(df: DataFrame, part: Column, n_parts: int) -> list[DataFrame]:
+    """The rows for each value of `part` from 0, stored apart so that reading one part does not scan the others."""
+    stored = _written(df.withColumn("_part", part), scratch_folder(df.sparkSession, "parts"), "_part")
+    return [stored.where(f"_part = {number}").drop("_part") for number in range(n_parts)]
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block. Lost parts are recomputed from its lineage."""

@@ -1,4 +1,4 @@
-"""Exports to files. Each is written under a hidden name first and never replaces anything."""
+"""Exports to files. None of them ever replaces a file."""
 
 import posixpath
 import re
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakekit.functions.columns import small_frame
 from lakekit.functions.json_values import with_flat_values
 from lakekit.lake import Lake
 from lakekit.lake.lake import Groups
@@ -19,6 +20,8 @@ from lakekit.lake.names import DEFAULT_SECTOR
 from lakekit.session import concurrently
 from lakekit.storage import OwnFolders, Storage, arrow_uri, is_hidden
 
+MANY_FILES = 200
+
 # RFC 4180 with a header. Spark's defaults would escape with backslashes, trim text and drop microseconds.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -52,20 +55,23 @@ def export_csv(rows: DataFrame, target: str, single_file: bool = False, null_val
 
     `target` becomes a folder of files written in parallel, or with `single_file`, which is meant for small
     results, one file. Nested values become JSON. Null and empty text are both an empty field, unless
-    `null_value` gives null a spelling of its own. A failed export leaves no target, so it can be repeated.
+    `null_value` gives null a spelling of its own. The empty folder of a failed export does not count.
     """
     storage = Storage(rows.sparkSession)
     target = storage.qualified(str(target))
-    if storage.exists(target):
+    if set(storage.names(target)) - {"_temporary"}:
         return False
     flat = with_flat_values(rows)
     options = {**CSV_WRITE_OPTIONS, "nullValue": null_value}
     if null_value or len(rows.columns) == 1:
         # Spark reads a bare empty field as null, and a lone one is an empty line, which readers skip.
         options |= {"nullValue": null_value or '""', "emptyValue": '""'}
-    with _staging(storage, posixpath.dirname(target)) as staging:
-        (flat.repartition(1) if single_file else flat).write.options(**options).csv(staging)
-        storage.rename(_parts(storage, staging)[0] if single_file else staging, target)
+    if single_file:
+        with _staging(storage, posixpath.dirname(target)) as staging:
+            flat.repartition(1).write.options(**options).csv(staging)
+            storage.rename(_parts(storage, staging)[0], target)
+    else:
+        flat.write.options(**options).mode("append").csv(target)
     return True
 
 
@@ -77,6 +83,27 @@ def read_csv_export(
     return spark.read.schema(schema).options(**options).csv(str(path))
 
 
+def _rename_all(lake: Lake, sources: list[str], targets: list[str]) -> None:
+    """An object store renames by copying, so the executors share the work once there are many files."""
+    if len(sources) < MANY_FILES:
+        concurrently(lake.spark, lambda move: lake.storage.rename(*move), zip(sources, targets))
+        return
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for move in batch.to_pylist():
+                filesystem, source = pyarrow.fs.FileSystem.from_uri(move["source"])
+                _, target = pyarrow.fs.FileSystem.from_uri(move["target"])
+                # A task that is run again finds some of its files already in place.
+                if not filesystem.get_file_info(target).is_file:
+                    filesystem.move(source, target)
+            yield batch
+
+    moves = small_frame(lake.spark, zip(sources, targets), "source string, target string")
+    moves = moves.withColumns({name: arrow_uri(F.col(name)) for name in moves.columns})
+    moves.repartition(lake.spark.sparkContext.defaultParallelism).mapInArrow(rename, moves.schema).count()
+
+
 def download_table(
     lake: Lake,
     dataset: str,
@@ -96,11 +123,12 @@ def download_table(
     target = str(target or dataset).rstrip("/")
     if any(re.fullmatch(rf"{table}\.[0-9]+\.parquet", name) for name in lake.storage.names(target)):
         raise FileExistsError(f"{target} already holds files of {table}")
-    with _staging(lake.storage, lake.storage.qualified(target)) as staging:
+    folder = lake.storage.qualified(target)
+    with _staging(lake.storage, folder) as staging:
         rows.write.option("maxRecordsPerFile", max_rows_per_file).parquet(staging)
         parts = _parts(lake.storage, staging)
         names = [f"{target}/{table}.{i}.parquet" for i in range(len(parts))]
-        concurrently(lake.spark, lambda move: lake.storage.rename(*move), zip(parts, names))
+        _rename_all(lake, parts, [f"{folder}/{posixpath.basename(name)}" for name in names])
     return names
 
 

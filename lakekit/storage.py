@@ -154,6 +154,9 @@ class Journal:
     def _entry_path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
 
+    def exists(self) -> bool:
+        return self._storage.exists(self._entry_path(1))
+
     def last_number(self) -> int:
         """The number of entries. They have no gaps, so a few probes find it however long the journal is."""
         present, absent = 0, 1

@@ -5,9 +5,11 @@ feed has reached some time, no on-time row can come that occurred more than `tol
 that is older can be closed.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lakekit.functions.columns import stack
 from lakekit.functions.times import as_instant, duration, hour_of, moment, month_of, time_slot
 from lakekit.lake import Table
+from lakekit.operators.joins import lookup
 from lakekit.operators.timelines import activity_spans, merge_spans
+from lakekit.scratch import cached
 from lakekit.streaming.writers import BATCH_MARK, append_stream, for_each_batch, upsert_stream
 
 TOLERANCE = timedelta(hours=24)
@@ -28,10 +32,25 @@ def is_on_time(tolerance: timedelta = TOLERANCE) -> Column:
     return F.coalesce(F.abs(F.col("received_at") - F.col("occurred_at")) <= duration(tolerance), F.lit(False))
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together. A stream's `dropDuplicates` would send them all to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _without_copies(interactions: DataFrame, *columns: str) -> DataFrame:
     """Copies have their original's `received_at`, so its id is remembered only until the feed has moved on."""
-    clocked = interactions.select("interaction_id", "received_at", *columns, as_instant("received_at").alias("_clock"))
-    return clocked.withWatermark("_clock", "1 hour").dropDuplicates(["interaction_id", "_clock"]).drop("_clock")
+    return (
+        _thinned(interactions.select("interaction_id", "received_at", *columns))
+        .withColumn("_clock", as_instant("received_at"))
+        .withWatermark("_clock", "1 hour")
+        .dropDuplicates(["interaction_id", "_clock"])
+        .drop("_clock")
+    )
 
 
 def _reached(table: Table, mark: str, newest: str | None) -> str:
@@ -48,9 +67,9 @@ def count_hourly(
     rows, so the watermark trails by the sum of all three and never drops an on-time row.
     """
     delay = 2 * tolerance + timedelta(hours=1)
+    on_time = interactions.where(is_on_time(tolerance))
     hourly = (
-        interactions.where(is_on_time(tolerance))
-        .select("interaction_id", hour_of("occurred_at").alias("hour_start"), "channel", "activity")
+        _thinned(on_time.select("interaction_id", hour_of("occurred_at").alias("hour_start"), "channel", "activity"))
         .withColumn("_clock", as_instant("hour_start"))
         .withWatermark("_clock", f"{int(delay.total_seconds())} seconds")
         .dropDuplicates(["interaction_id", "_clock"])
@@ -142,26 +161,23 @@ class CartWatch:
     def _unanswered(self, carts: DataFrame, slots: DataFrame) -> DataFrame:
         keys, at = ["contact_id", "slot"], F.col("occurred_at")
         is_answered = (F.col("last_at") >= at) | (F.col("first_at") <= at + duration(self.patience))
-        return (
-            carts.withColumn("slot", time_slot(at, self.patience))
-            .join(slots.select(*keys, "last_at"), keys, "left")
-            .join(slots.select("contact_id", (F.col("slot") - 1).alias("slot"), "first_at"), keys, "left")
-            .where(~is_answered.eqNullSafe(True))
-            .select(*carts.columns)
-        )
+        next_slots = slots.select("contact_id", (F.col("slot") - 1).alias("slot"), "first_at")
+        answers = stack([slots.drop("first_at"), next_slots]).groupBy(*keys)
+        answers = answers.agg(F.max("last_at").alias("last_at"), F.min("first_at").alias("first_at"))
+        met = lookup(carts.withColumn("slot", time_slot(at, self.patience)), answers, keys)
+        return met.where(~is_answered.eqNullSafe(True)).select(*carts.columns)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         feeds = ["received_at", "purchased_at"]
         newest = batch.agg(*(F.max(time).cast("string") for time in feeds)).first()
         reached = {time: _reached(self.waiting, time, value) for time, value in zip(feeds, newest)}
         rows = stack([batch, self.waiting.read()]) if self.waiting.exists() else batch
-        slots = self._purchase_slots(rows)
-        unanswered = self._unanswered(self._carts(rows), slots)
-
         is_due = F.col("occurred_at") + duration(self.patience) < moment(reached["purchased_at"])
-        may_answer = F.col("last_at") >= moment(reached["received_at"]) - duration(self.tolerance)
+        may_answer = F.col("purchased_at") >= moment(reached["received_at"]) - duration(self.tolerance)
         both_ends = F.explode(F.array_distinct(F.array("first_at", "last_at"))).alias("purchased_at")
-        # The state is written last: after a stop in between, the batch runs again on the same state.
-        self.abandoned.write_load(unanswered.where(is_due), number)
-        state = stack([unanswered.where(~is_due), slots.where(may_answer).select("contact_id", both_ends)])
-        self.waiting.write(state, marks={BATCH_MARK: number, **reached})
+        kept_purchases = self._purchase_slots(rows.where(may_answer)).select("contact_id", both_ends)
+        with cached(self._unanswered(self._carts(rows), self._purchase_slots(rows))) as unanswered:
+            # The state is written last: after a stop in between, the batch runs again on the same state.
+            self.abandoned.write_load(unanswered.where(is_due), number)
+            state = stack([unanswered.where(~is_due), kept_purchases])
+            self.waiting.write(state, marks={BATCH_MARK: number, **reached})

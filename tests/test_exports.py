@@ -55,16 +55,18 @@ def test_an_export_can_be_uploaded_again_with_all_its_types(lake, frame, tmp_pat
     assert_rows(get_table(lake, "crm", "t"), rows)
 
 
-def test_an_existing_export_is_untouched_and_a_failed_one_leaves_no_target(spark, tmp_path):
+def test_an_existing_export_is_untouched_and_a_failed_one_can_be_repeated(spark, tmp_path):
     with pytest.raises(SparkRuntimeException):
         export_csv(failing_rows(spark), tmp_path / "t")
-    assert list(tmp_path.iterdir()) == []
+    assert not any(path.is_file() for path in tmp_path.rglob("*"))
     assert export_csv(spark.range(1), tmp_path / "t")
     assert not export_csv(failing_rows(spark), tmp_path / "t")
     assert_rows(read_csv_export(spark, tmp_path / "t", "id long"), [(0,)])
 
 
-def test_a_download_is_numbered_without_gaps_and_never_mixed_with_an_earlier_one(spark, lake, tmp_path):
+@pytest.mark.parametrize("many_files", [5, 200])
+def test_a_download_has_no_gaps_and_never_mixes_with_an_earlier_one(spark, lake, tmp_path, monkeypatch, many_files):
+    monkeypatch.setattr("lakekit.sinks.files.MANY_FILES", many_files)
     rows = spark.range(24).selectExpr("id", "id < 4 AS early")
     lake.table("crm", "t").write(rows, {"partition_by": ["early"]})
     names = download_table(lake, "crm", "t", target=tmp_path / "out", max_rows_per_file=2)

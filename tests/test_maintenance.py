@@ -3,7 +3,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lakekit import Table
-from lakekit.operators.maintenance import compact, erase_keys, partition_sizes, upsert
+from lakekit.operators.maintenance import compact, erase_keys, merge_loads, partition_sizes, upsert
 from tests.support import assert_rows, local, reopened
 
 SCHEMA = "region string, id int, value string"
@@ -54,6 +54,14 @@ def test_unpartitioned_and_empty_tables_can_be_compacted(spark, lake):
     assert compact(lake.table("crm", "empty").write(spark.range(0))).read().isEmpty()
 
 
+def test_old_loads_merge_and_the_newest_can_still_be_repeated(lake, frame):
+    table = lake.table("crm", "t")
+    for number in range(3):
+        table.write_load(frame("id int", [number]), number)
+    merge_loads(table).write_load(frame("id int", [7]), 2)
+    assert_rows(table.read(), [(0, 0), (1, 0), (7, 2)])
+
+
 def test_a_restarted_erasure_finishes_the_same_deletions_in_every_file(lake, frame):
     people, orders = (lake.table("crm", name).write(frame("id int", [1], [1], [2], [None])) for name in ("people", "orders"))
     ledger = lake.table("crm", "erased")

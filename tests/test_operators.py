@@ -87,9 +87,10 @@ def test_sessions_split_only_at_longer_gaps(frame, chance):
     )
 
 
-def test_looking_back_counts_both_ends_of_the_span(frame, chance):
+@pytest.mark.parametrize("rows_per_key", [100, 10_000])
+def test_looking_back_counts_both_ends_of_the_span(frame, chance, rows_per_key):
     def rows(count: int) -> list[tuple]:
-        times = [None, *(START + timedelta(minutes=20 * step) for step in range(150))]
+        times = [None, *(START + timedelta(minutes=20 * step, seconds=s) for step in range(40) for s in (0, 1))]
         return [(chance.choice([1, 1, 1, 2, 3, None]), chance.choice(times), n) for n in range(count)]
 
     def seen_by(key: int, time: datetime) -> list[tuple]:
@@ -97,7 +98,7 @@ def test_looking_back_counts_both_ends_of_the_span(frame, chance):
 
     span, probes, events = timedelta(hours=3), rows(200), rows(200)
     schema = "key int, at timestamp_ntz, n int"
-    found = look_back(frame(schema, *probes), frame(schema, *events), "key", "at", "at", span)
+    found = look_back(frame(schema, *probes), frame(schema, *events), "key", "at", "at", span, rows_per_key)
     expected = [(n, len(seen := seen_by(key, at)), seen[-1][1] if seen else None) for key, at, n in probes]
     assert_rows(found.select("n", "n_events", "last_event.n"), expected)
 
