@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.functions.columns import small_frame
 from lakekit.functions.text import matches
 from lakekit.jobs.workspace import DATASET, RAW, new_lake, read_input
 from lakekit.operators.profiling import describe_dataset, per_table, value_counts
@@ -13,6 +14,7 @@ from lakekit.sources import directories
 from lakekit.sources.creation import register_table
 from lakekit.sources.csv_records import records_of_texts
 
+COLUMN_COUNTS_SCHEMA = "table_name string, column_name string, n_rows long, n_filled long, n_distinct long"
 ANSWER_SCHEMA = (
     "answer_id bigint, contact_id bigint, score double, comment string, fax string, answered_on date, channel string"
 )
@@ -36,8 +38,9 @@ def initialize_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     made = directories.initialize_dataset(lake, DATASET, read_input(spark, data_dir, "dataset_files"), zone=RAW)
     lake.table(DATASET, "skipped_files", "audit").write(made.skipped)
-    tables = {name: table.read() for name, table in made.tables.items()}
-    return per_table(tables, value_counts) if tables else per_table({"": made.skipped}, value_counts).limit(0)
+    if not made.tables:
+        return small_frame(spark, [], COLUMN_COUNTS_SCHEMA)
+    return per_table({name: table.read() for name, table in made.tables.items()}, value_counts)
 
 
 def initialize_typed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,10 +86,8 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     models, _ = open_leads(spark, data_dir)
     train_conversion(models, TESTED_LEADS)
     measures = models.status(CONVERSION.name)
-    lines = [
-        (line["percent"], measures["n_positive"], measures["n_negative"], line["true_positives"], line["false_positives"])
-        for line in measures["thresholds"]
-    ]
+    totals = measures["n_positive"], measures["n_negative"]
+    lines = [(at["percent"], *totals, at["true_positives"], at["false_positives"]) for at in measures["thresholds"]]
     counts = "n_positive long, n_negative long, true_positives long, false_positives long"
     return small_frame(spark, lines, f"threshold_percent int, {counts}")
 

@@ -1,8 +1,11 @@
 WITH leads AS (
-    SELECT *, created_at < '2024-10-01' AS is_training FROM crm_leads WHERE created_at >= '2024-10-01' OR converted IS NOT NULL
+    SELECT *, created_at < '2024-10-01' AS is_training
+    FROM crm_leads
+    WHERE created_at >= '2024-10-01' OR converted IS NOT NULL
 ),
 counts AS (
-    SELECT feature, feature_value, count(*) FILTER (is_training) AS n_train, count(*) FILTER (NOT is_training) AS n_scored
+    SELECT feature, feature_value,
+           count(*) FILTER (is_training) AS n_train, count(*) FILTER (NOT is_training) AS n_scored
     FROM (
         SELECT is_training, unnest(['lead_source', 'industry', 'region_name']) AS feature,
                unnest([lead_source, industry, region_name]) AS feature_value

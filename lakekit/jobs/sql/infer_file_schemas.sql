@@ -3,7 +3,8 @@ SELECT table_name, column_name,
             WHEN bool_and(regexp_full_match(cell, '-?(0|[1-9]\d{0,17})')) THEN 'bigint'
             WHEN bool_and(regexp_full_match(cell, '-?(0|[1-9]\d{0,17})(\.\d+)?')) THEN 'double'
             WHEN bool_and(cell = coalesce(strftime(try_cast(cell AS TIMESTAMP), '%Y-%m-%d'), '')) THEN 'date'
-            WHEN bool_and(cell = coalesce(strftime(try_cast(cell AS TIMESTAMP), '%Y-%m-%d %H:%M:%S'), '')) THEN 'timestamp'
+            WHEN bool_and(cell = coalesce(strftime(try_cast(cell AS TIMESTAMP), '%Y-%m-%d %H:%M:%S'), ''))
+                THEN 'timestamp'
             ELSE 'string' END AS data_type,
        count(DISTINCT rel_path) AS n_files
 FROM @directory_cells

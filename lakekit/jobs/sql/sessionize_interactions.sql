@@ -7,7 +7,8 @@ SELECT contact_id, session_no, min(occurred_at) AS started_at, max(occurred_at)
        first(activity ORDER BY occurred_at, interaction_id) AS first_activity,
        last(activity ORDER BY occurred_at, interaction_id) AS last_activity
 FROM (
-    SELECT *, (sum(opens::INT) OVER (PARTITION BY contact_id ORDER BY occurred_at, interaction_id))::BIGINT AS session_no
+    SELECT *,
+           (sum(opens::INT) OVER (PARTITION BY contact_id ORDER BY occurred_at, interaction_id))::BIGINT AS session_no
     FROM flagged
 )
 GROUP BY contact_id, session_no

@@ -13,7 +13,7 @@ records AS (
 ),
 cells AS (
     SELECT * EXCLUDE (f), CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END AS text
-    FROM (SELECT rel_path, table_name, position, generate_subscripts(fields, 1) AS place, unnest(fields) AS f FROM records)
+    FROM (SELECT *, generate_subscripts(fields, 1) AS place, unnest(fields) AS f FROM records)
 )
 SELECT c.rel_path, c.table_name, c.position, h.text AS column_name,
        CASE WHEN c.position > 0 THEN nullif(c.text, '') END AS cell

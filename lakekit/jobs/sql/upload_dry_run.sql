@@ -4,7 +4,8 @@ WITH headers AS (
     WHERE position = 0
 ),
 counts AS (
-    SELECT upload_id, count(*) AS n, count(*) FILTER (NOT is_valid) AS bad, min(position) FILTER (NOT is_valid) AS first_bad
+    SELECT upload_id, count(*) AS n, count(*) FILTER (NOT is_valid) AS bad,
+           min(position) FILTER (NOT is_valid) AS first_bad
     FROM @upload_records
     GROUP BY upload_id
 )

@@ -1,7 +1,7 @@
 WITH records AS (
     SELECT fields,
-           [purchase_id IS NULL, contact_id IS NULL, store_code IS NULL, amount IS NULL, purchased_at IS NULL, note IS NULL]
-               AS unread
+           [purchase_id IS NULL, contact_id IS NULL, store_code IS NULL,
+            amount IS NULL, purchased_at IS NULL, note IS NULL] AS unread
     FROM @upload_records
 )
 SELECT column_name,

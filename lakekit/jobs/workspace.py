@@ -1,5 +1,7 @@
 """Where the jobs find their inputs and keep what they write."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakekit.lake import Dataset, Lake
@@ -18,6 +20,8 @@ JOB_USER = "jobs"
 
 DATABASE_URL_SETTING = "spark.lakekit.dashboard.url"
 
+log = logging.getLogger(__name__)
+
 
 def input_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -43,7 +47,9 @@ def real_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_lake(spark: SparkSession, user: str = JOB_USER, default_space: tuple[str, ...] = SHARED_SPACE) -> Lake:
     """An empty lake in the cluster's shared folder, with SQL names of its own."""
     tenant = unique_name("run")
-    return Lake(spark, f"{shared_folder(spark)}/{tenant}", user, default_space, tenant)
+    lake = Lake(spark, f"{shared_folder(spark)}/{tenant}", user, default_space, tenant)
+    log.info("This run writes its tables under %s", lake.root)
+    return lake
 
 
 def register_inputs(lake: Lake, data_dir: str, *tables: str, dataset: str = DATASET) -> Dataset:

@@ -16,22 +16,23 @@ from lakekit.functions.columns import small_frame
 from lakekit.operators.joins import lookup
 from lakekit.operators.ranking import top_per_group
 from lakekit.scratch import materialize
+from lakekit.session import shuffle_partitions
 
 ITEMS_PER_TILE = 128
 MAX_BIT_BUYERS = 8
 
 
 def _common_buyers(bought: DataFrame, large_baskets: DataFrame, items_per_tile: int) -> DataFrame:
-    """`n_both` for every `item` and `other` that share a buyer in `bought`, in both directions."""
+    """For every `item` and `other` that share a buyer in `bought`: `n_both`, which includes their common bits."""
     n_tiles = F.coalesce(F.ceil(F.col("count") / items_per_tile), F.lit(1))
     tiles = (
         lookup(bought, large_baskets, ["buyer"])
         .groupBy("buyer", n_tiles.alias("n_tiles"), F.pmod(F.xxhash64("item"), n_tiles).alias("tile"))
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_list(F.struct("item", "bits")).alias("items"))
     )
     meeting = F.struct("buyer", F.least("tile", "partner"), F.greatest("tile", "partner"))
     # A fixed number of partitions: by their bytes, tiles would be merged into too few tasks.
-    n_partitions = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(bought.sparkSession)
     tile_pairs = (
         tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .select(meeting.alias("meeting"), "items")
@@ -39,12 +40,14 @@ def _common_buyers(bought: DataFrame, large_baskets: DataFrame, items_per_tile:
         .groupBy("meeting")
         .agg(F.collect_list("items").alias("sides"))
     )
+    common_bits = F.bit_count(F.col("a_bits").bitwiseAND(F.col("b_bits")))
     counts = (
-        tile_pairs.withColumn("a", F.explode(F.element_at("sides", 1)))
-        .withColumn("b", F.explode(F.element_at("sides", -1)))
+        tile_pairs.select("sides", F.inline(F.element_at("sides", 1)).alias("a", "a_bits"))
+        .select("*", F.inline(F.element_at("sides", -1)).alias("b", "b_bits"))
         .where((F.size("sides") == 2) | (F.col("a") < F.col("b")))
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.count("*").alias("n_both"))
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), common_bits.alias("n_bits"))
+        .count()
+        .withColumn("n_both", F.col("count") + F.col("n_bits"))
     )
     return counts.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "other"), "n_both")
 
@@ -55,7 +58,7 @@ def _best_by_bits_alone(items: DataFrame, k: int) -> DataFrame:
     A companion that no other buyer links to an item can only be among its best if it is among these. Items
     with the same bits are alike, so the first `k + 1` of each of the at most 255 patterns stand for all.
     """
-    marked = items.where("bits <> 0").select("item", "bits")
+    marked = items.where("bits <> 0")
     firsts = top_per_group(marked, ["bits"], ["item"], k + 1).collect()
     best = [
         (bits, other, -negated)
@@ -84,13 +87,10 @@ def top_companions(
         enough = candidates.where(F.col("n_both") >= max(min_both, 1))
         return top_per_group(enough, ["item"], [F.desc("n_both"), "other"], k)
 
-    pairs = _common_buyers(bought.where(bit == 0), large_baskets, items_per_tile)
+    popular = items.where(F.col("n_buyers") >= min_both).select("item", "bits")
+    pairs = _common_buyers(lookup(bought.where(bit == 0), popular, ["item"], "inner"), large_baskets, items_per_tile)
     if bit_buyers:
-        bits = items.select("item", "bits")
-        with_bits = lookup(lookup(pairs, bits.toDF("other", "other_bits"), ["other"]), bits, ["item"])
-        n_both = F.col("n_both") + F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
-        linked = best(with_bits.select("item", "other", n_both.alias("n_both"))).drop("place")
-        candidates = linked.union(_best_by_bits_alone(items, k))
+        candidates = best(pairs).drop("place").union(_best_by_bits_alone(popular, k))
         pairs = candidates.groupBy("item", "other").agg(F.max("n_both").alias("n_both"))
     ranked = best(pairs).join(items, "item").select("item", "place", "other", "n_both", "n_buyers")
     return ranked.withColumnsRenamed({"item": item, "other": f"other_{item}"})

@@ -80,10 +80,10 @@ def layout_problems(objects: DataFrame) -> DataFrame:
         .when(~is_part, "bad_file")
         .when(F.col("size_bytes") <= 0, "empty_file")
     )
-    judged = objects.withColumn("segments", F.split("object_key", "/")).select(
+    checked = objects.withColumn("segments", F.split("object_key", "/")).select(
         "object_key", computed_once(problem).alias("problem"), "size_bytes"
     )
-    return judged.where(F.col("problem").isNotNull())
+    return checked.where(F.col("problem").isNotNull())
 
 
 def missing_files(objects: DataFrame) -> DataFrame:

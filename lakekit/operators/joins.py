@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakekit.functions.columns import column
 
@@ -13,6 +14,8 @@ MAX_HOT_KEYS = 1000
 ROWS_PER_SLICE = 100_000
 MAX_SLICES = 4096
 
+_EXACT_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a frame's size. No job is run for it."""
@@ -49,9 +52,12 @@ class HotKeys:
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """Differs between rows, and between copies in different input partitions, but not between task attempts."""
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(F.spark_partition_id(), *map(column, hashable))
+    """Differs between rows, and between copies in different input partitions, but not between task attempts.
+
+    Floating sums and collected arrays may differ when they are computed again, so they take no part.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    return F.xxhash64(F.spark_partition_id(), *map(column, exact))
 
 
 def lookup(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakekit.operators.joins import lookup
 from lakekit.scratch import materialize
+from lakekit.session import shuffle_partitions
 
 IDS_PER_TILE = 500
 
@@ -76,7 +77,7 @@ def near_duplicates(rows: DataFrame, key: str, block: str, text: str, ids_per_ti
         )
     )
     # A fixed number of partitions: by their bytes, tile pairs would be merged into too few tasks.
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(rows.sparkSession)
     return (
         tile_pairs.repartition(n_partitions, F.array_min("ids"), F.array_min("other_ids"))
         .withColumn("id", F.explode("ids"))

@@ -1,7 +1,7 @@
 """Lets queries that were written for Trino or Presto run on Spark without editing their files.
 
-Only spellings are exchanged, and functions that differ are supplied as SQL functions. What is not covered
-fails in Spark's parser, with three exceptions to check for: Spark does not round down when it divides whole
+Only spellings are exchanged, and functions that differ are supplied as SQL functions. Most of what is not
+covered fails in Spark's parser. Known silent differences: Spark keeps the fraction when it divides whole
 numbers, it sorts nulls first in ascending order, and `date_add` and `date_trunc` turn dates into timestamps.
 """
 

@@ -28,6 +28,7 @@ from lakekit.sources.csv_records import (
 )
 from lakekit.sources.inference import SPARK_TYPES, collect_columns, header_columns, infer_column_types
 from lakekit.sources.parts import union_parts
+from lakekit.sources.uploads import within_reach
 from lakekit.storage import without_wildcards
 
 
@@ -144,7 +145,7 @@ def initialize_dataset(
         listing = _classified(directory, "csv")
         found = _tables_of_frame(directory, details, infer_types)
     else:
-        folder = lake.storage.qualified(str(directory))
+        folder = within_reach(lake, directory)
         files = lake.spark.read.option("recursiveFileLookup", True).load(without_wildcards(folder), "binaryFile")
         paths = files.select(F.substr("path", F.lit(len(folder) + 2)).alias("rel_path"))
         listing = _classified(paths, "csv", "parquet")

@@ -16,11 +16,12 @@ from lakekit.lake import Lake, Table
 from lakekit.lake.details import Metadata, declared_schema
 from lakekit.lake.lake import Groups
 from lakekit.operators.ranking import latest_per_key
-from lakekit.scratch import materialize
+from lakekit.scratch import materialize, scratch_folder
 from lakekit.session import concurrently
 from lakekit.sources.csv_records import records_of_files
 from lakekit.sources.inference import infer_schema
 from lakekit.sources.validation import CheckedRecords, rejects
+from lakekit.storage import without_wildcards
 
 
 class UploadError(ValueError):
@@ -38,6 +39,16 @@ def _required_schema(metadata: Metadata) -> StructType:
     return schema
 
 
+def within_reach(lake: Lake, path: str) -> str:
+    """A path that the executors can read. If the lake is remote, this machine's files are copied there first."""
+    path = lake.storage.qualified(str(path))
+    if lake.root.startswith("file:") or not path.startswith("file:"):
+        return path
+    copy = f"{scratch_folder(lake.spark, 'upload')}/{posixpath.basename(path)}"
+    lake.storage.copy(path, copy)
+    return lake.storage.qualified(copy)
+
+
 def upload_table(
     lake: Lake,
     dataset: str,
@@ -53,13 +64,13 @@ def upload_table(
 
     The table is named after the file unless `table` is given, and types are inferred unless `metadata`
     declares a `schema`. Any fault raises `UploadError` and loads nothing. A dry run only returns the verdicts.
-    On a cluster the path must be one that the executors can read.
+    On a cluster, name a file of the submitting machine by a `file:` URI.
     """
     name = table or posixpath.splitext(posixpath.basename(str(local_path).rstrip("/")))[0]
     target = lake.table(dataset, name, zone, groups)
     if not replace:
         target.require_absent()
-    records = records_of_files(lake.spark, str(local_path))
+    records = records_of_files(lake.spark, without_wildcards(within_reach(lake, local_path)))
     schema = declared_schema(metadata) or infer_schema(records)
     if not schema.fields:
         raise UploadError(f"{local_path} holds no CSV header")

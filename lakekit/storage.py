@@ -1,4 +1,4 @@
-"""File operations on any storage that Spark can reach. Only names and small documents pass through here."""
+"""File operations on any storage that Spark can reach. Stored tables never pass through here."""
 
 import json
 import posixpath
@@ -112,7 +112,7 @@ class Storage:
             raise OSError(f"Could not rename {source} to {target}")
 
     def copy(self, source: str, target: str) -> None:
-        """Copy a small folder, such as a saved model, to a path that is not taken yet."""
+        """Copy a file or folder through this process, to a path that is not taken yet."""
         if self.exists(target):
             raise FileExistsError(target)
         file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")

@@ -11,16 +11,22 @@ from lakekit.functions.columns import constant
 from lakekit.functions.times import as_instant
 from lakekit.operators.joins import estimated_bytes
 from lakekit.scratch import scratch_folder
+from lakekit.session import shuffle_partitions, using_settings
 from lakekit.storage import Storage
 
 MIN_DELIVERIES = 3
 BYTES_PER_CORE = 256 * 1024 * 1024
+BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 
 def _deliveries_for(rows: DataFrame) -> int:
     """Enough deliveries that the cluster can hold one of them at a time."""
     capacity = BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return max(MIN_DELIVERIES, math.ceil(estimated_bytes(rows) / capacity) if rows.inputFiles() else 0)
+    return max(MIN_DELIVERIES, math.ceil(_stored_bytes(rows) / capacity))
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    return estimated_bytes(rows) if rows.inputFiles() else 0
 
 
 class Replay:
@@ -28,9 +34,11 @@ class Replay:
 
     def __init__(self, rows: DataFrame, delivery: Column, n_deliveries: int):
         """`delivery` numbers the delivery of each row, from 0 to `n_deliveries - 1`."""
+        self.spark = rows.sparkSession
+        self.delivery_bytes = _stored_bytes(rows) // n_deliveries
         self._no_rows = rows.limit(0)
-        self._storage = Storage(rows.sparkSession)
-        folder = scratch_folder(rows.sparkSession, "feed")
+        self._storage = Storage(self.spark)
+        folder = scratch_folder(self.spark, "feed")
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
         self._due = list(range(n_deliveries))
         rows.withColumn("_delivery", delivery).write.partitionBy("_delivery").parquet(self._waiting)
@@ -53,7 +61,7 @@ class Replay:
         return cls(rows, F.pmod(F.xxhash64(*by), F.lit(n_deliveries)), n_deliveries)
 
     def stream(self) -> DataFrame:
-        reader = self._no_rows.sparkSession.readStream.schema(self._no_rows.schema)
+        reader = self.spark.readStream.schema(self._no_rows.schema)
         return reader.option("recursiveFileLookup", True).parquet(self._inbox)
 
     def deliver(self) -> bool:
@@ -72,10 +80,16 @@ class Replay:
 def play(start: Callable[..., StreamingQuery | Sequence[StreamingQuery]], *feeds: Replay) -> None:
     """After each delivery, call `start` with the feeds' streams and wait until its queries have caught up.
 
-    So the queries stop between batches and go on from their saved progress, as scheduled runs do.
+    So the queries stop between batches and go on from their saved progress, as scheduled runs do. Every
+    shuffle partition of a stateful query is a state store to commit, so they get no more than a delivery needs.
     """
+    spark = feeds[0].spark
+    batch_bytes = sum(feed.delivery_bytes for feed in feeds)
+    needed = max(spark.sparkContext.defaultParallelism, batch_bytes // BYTES_PER_PARTITION)
+    settings = {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))}
     while any([feed.deliver() for feed in feeds]):
-        started = start(*(feed.stream() for feed in feeds))
+        with using_settings(spark, settings):
+            started = start(*(feed.stream() for feed in feeds))
         queries = [started] if isinstance(started, StreamingQuery) else started
         try:
             for query in queries:

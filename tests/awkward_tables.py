@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 HEADER = "purchase_id,contact_id,store_code,amount,purchased_at,note"
+POINTS_HEADER = "entry_id,contact_id,store_code,points"
 NOON = datetime(2024, 11, 5, 12)
 TICK = timedelta(microseconds=1)
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
@@ -53,15 +54,15 @@ def _uploads() -> list[dict]:
 def _files() -> list[dict]:
     texts = {
         "only_header.csv": "a,b.c,`d`\n",
-        "Odd Name/x/ü.csv": '"x,y",flag,zip,big,day,time\n1,TRUE,007,1234567890123456789,2024-02-30,2024-01-01 10:00:00',
+        "Odd Name/x/ü.csv": f'"x,y",flag,zip,big,day,time\n1,TRUE,007,{10**18},2024-02-30,{NOON}',
         "Odd Name/more.csv": 'flag,"x,y",mixed,none\nfalse,-0.5,2024-01-01,\n,0,2024-01-01 10:00:00,""',
         "Odd Name/_hidden/x.csv": "secret\n1",
         "nothing/empty.csv": "",
         "upper.CSV": "a\n1",
         "survey_answers/deep/x.csv": '\ufeff\nother,comment,score\r\n1," a\n\nb ",-1\r\n\r\n,,\r\n',
-        "loyalty_points/month=2023-12/a b.csv": '\ufeffentry_id,contact_id,store_code,points\r\n1,,"",\r\n2,,007,-5\r\n',
+        "loyalty_points/month=2023-12/a b.csv": f'\ufeff{POINTS_HEADER}\r\n1,,"",\r\n2,,007,-5\r\n',
         "loyalty_points/month=2023-11/empty.csv": "",
-        "loyalty_points/month=2023-12/_old.csv": "entry_id,contact_id,store_code,points\n1,1,1,1\n",
+        "loyalty_points/month=2023-12/_old.csv": f"{POINTS_HEADER}\n1,1,1,1\n",
     }
     return [{"rel_path": path, "modified_at": NOON, "file_text": text} for path, text in texts.items()]
 
@@ -69,11 +70,12 @@ def _files() -> list[dict]:
 def _objects() -> list[dict]:
     table = "lake/a__b/my_CRM/raw/t"
     sound = "lake/a__b/crm/raw/t"
+    days = ["01-01", "02-30", "2-01", "03-01", "09-30", "10-01"]
     keys = [
         *("", "/", "_SUCCESS", f"{sound}/", f"{sound}//t.0.parquet", f"{sound}/t.0.parquet\n", f"{sound}/.t.1.parquet"),
-        *(f"{sound}/t.{number}.parquet" for number in ("3", "03", "32767", "32768", "32770", "999999999", "1234567890")),
+        *(f"{sound}/t.{number}.parquet" for number in (3, "03", 32767, 32768, 32770, 10**9 - 1, 10**9)),
         *(f"{sound}/{name}" for name in ("tt.0.parquet", "t..parquet", "t.1.2.parquet", "x/y/t.1.parquet")),
-        *(f"{table}/snapshot_date=2024-{day}/t.0.parquet" for day in ("01-01", "02-30", "2-01", "03-01", "09-30", "10-01")),
+        *(f"{table}/snapshot_date=2024-{day}/t.0.parquet" for day in days),
         *(f"{sound}/snapshot_date=2024-{day}/t.0.parquet" for day in ("02-29", "02-30")),
         *(f"lake/{space}/crm/raw/t/t.0.parquet" for space in ("a___b", "a__", "a_b__c")),
         "lake/a/c__d/raw/t/t.0.parquet",
@@ -114,10 +116,10 @@ def _interactions() -> list[dict]:
         *("{'page':'a'}", '{"page":5,"device":"x","load_ms":"7"}', '{"Page":"a","device":{"os":["x"]},"load_ms":-3}'),
         '{"page":"\\u00e9\\n\\"","device":{"os":"5"},"load_ms":true}',
     ]
-    click = {"activity": "click", "campaign_code": "c"}
+    cart, click = {"activity": "cart"}, {"activity": "click", "campaign_code": "c"}
     events = [
         *({"properties": text} for text in documents),
-        *({"contact_id": 2, "occurred_at": NOON + after} for after in (0 * HOUR, 30 * MINUTE, HOUR + TICK, HOUR + TICK)),
+        *({"contact_id": 2, "occurred_at": NOON + gap} for gap in (0 * HOUR, 30 * MINUTE, HOUR + TICK, HOUR + TICK)),
         *({"contact_id": 3, "occurred_at": NOON + step * 29 * MINUTE, "activity": "view"} for step in range(120)),
         *({"contact_id": 4, "activity": activity} for activity in ("view", "cart", "checkout")),
         {"contact_id": 4, "activity": "cart", "occurred_at": NOON + TICK},
@@ -125,8 +127,8 @@ def _interactions() -> list[dict]:
         *({"contact_id": 8, "occurred_at": NOON - ago, **click} for ago in (7 * DAY + TICK, 7 * DAY, TICK * 0, -TICK)),
         {"contact_id": 8, **click, "campaign_code": "tied"},
         {"contact_id": 8, **click, "occurred_at": None},
-        *({"contact_id": 9, "activity": "cart", "occurred_at": NOON + off} for off in (DAY, -DAY, DAY + TICK, -DAY - TICK)),
-        *({"contact_id": 8, "activity": "cart", "occurred_at": NOON - ago} for ago in (HOUR, HOUR + TICK, 0 * TICK, -TICK)),
+        *({"contact_id": 9, **cart, "occurred_at": NOON + off} for off in (DAY, -DAY, DAY + TICK, -DAY - TICK)),
+        *({"contact_id": 8, **cart, "occurred_at": NOON - ago} for ago in (HOUR, HOUR + TICK, 0 * TICK, -TICK)),
         *({"contact_id": contact, "activity": "cart"} for contact in (5, 6, 7)),
         {"contact_id": 7, "activity": "unsubscribe", "occurred_at": None},
         *({"activity": "cart", "received_at": datetime(2024, *day)} for day in ((10, 15), (12, 1))),
@@ -138,6 +140,7 @@ def _interactions() -> list[dict]:
 
 def _purchases() -> list[dict]:
     most = Decimal("9999999999.99")
+    file_names = ["x", "p.02.parquet", "p.2.parquet", f"p.{10**18}.parquet"]
     purchases = [
         {},
         {"contact_id": 8, "purchased_at": NOON},
@@ -145,7 +148,7 @@ def _purchases() -> list[dict]:
         *({"contact_id": 3, "purchased_at": datetime(2024, 12, 1) - early} for early in (0 * TICK, TICK)),
         *({"store_code": "007", "amount": most, "purchased_at": datetime(2025, 1, 1) - i * TICK} for i in range(3)),
         {"contact_id": 2, "store_code": "7", "amount": Decimal("-1"), "purchased_at": datetime(2023, 10, 31)},
-        *({"file_name": name, "row_in_file": 5} for name in ("x", "p.02.parquet", "p.2.parquet", f"p.{'9' * 19}.parquet")),
+        *({"file_name": name, "row_in_file": 5} for name in file_names),
         *({"note": text} for text in AWKWARD_TEXTS),
         *(
             {"contact_id": 50 + buyer, "sku": f"S{item}", "amount": Decimal(1), "store_code": "new"}
@@ -153,7 +156,8 @@ def _purchases() -> list[dict]:
             for item in range(size)
         ),
     ]
-    return [{"purchase_id": i, "file_name": "purchases.1.parquet", "row_in_file": 0, **p} for i, p in enumerate(purchases)]
+    usual = {"file_name": "purchases.1.parquet", "row_in_file": 0}
+    return [{"purchase_id": i, **usual, **purchase} for i, purchase in enumerate(purchases)]
 
 
 def _accounts() -> list[dict]:
@@ -167,7 +171,8 @@ def _leads() -> list[dict]:
         {},
         {"budget": float("nan"), "weekly_minutes": [], "topics": [], "deal_value": float("nan")},
         {"budget": float("inf"), "weekly_minutes": [None, float("nan")], "topics": [None], "deal_value": float("inf")},
-        {"lead_source": " Search", "employees": -5, "weekly_minutes": [1.0] * 6, "converted": True, "plan_tier": "team"},
+        {"lead_source": " Search", "employees": -5, "weekly_minutes": [1.0] * 6, "converted": True},
+        {"plan_tier": "team"},
     ]
     times = [datetime(2024, 10, 1) - TICK, datetime(2024, 10, 1)]
     rows = [{"created_at": time, **oddity} for time in times for oddity in oddities]

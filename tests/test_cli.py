@@ -21,16 +21,18 @@ def run(spark, tmp_path, capsys):
 
 
 def test_from_an_upload_through_a_workflow_to_a_download(run, tmp_path):
+    step = "{name: totals, query: SELECT sum(amount) AS total FROM sales}"
     files = {
         "sales.csv": "store,amount\n007,5\n007,7",
-        "flows/totals.yml": "dataset: crm\ntasks: [steps: [{name: totals, query: SELECT sum(amount) AS total FROM sales}]]",
+        "flows/totals.yml": f"dataset: crm\ntasks: [steps: [{step}]]",
     }
     write_tree(tmp_path, files)
     assert "ok" in run("upload", "crm", tmp_path / "sales.csv", "--zone", "raw")
     assert "TableExistsError" in run("upload", "crm", tmp_path / "sales.csv", "--zone", "raw", status=1)
     assert json.loads(run("deploy", "--path", tmp_path / "flows")) == {"totals": {"totals": "SUCCEEDED"}}
     assert "24" in run("sql", "crm", "SELECT total * :factor FROM totals", "--params", "{factor: 2}")
-    assert json.loads(run("download", "crm", "totals", "--target", tmp_path / "out")) == [f"{tmp_path}/out/totals.0.parquet"]
+    downloaded = json.loads(run("download", "crm", "totals", "--target", tmp_path / "out"))
+    assert downloaded == [f"{tmp_path}/out/totals.0.parquet"]
 
 
 def test_a_jobs_result_can_be_stored_and_trained_on(run, data_dir):

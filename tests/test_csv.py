@@ -42,7 +42,8 @@ def numbered(files: dict) -> list[tuple]:
 
 def test_texts_are_cut_into_the_records_that_were_written(frame):
     files = {seed: random_csv(seed, size) for seed, size in enumerate([0, 1, 50, 50, 2 * RECORDS_PER_CHUNK])}
-    records = records_of_texts(frame("file int, file_text string", *((name, text) for name, (text, _) in files.items())))
+    texts = frame("file int, file_text string", *((name, text) for name, (text, _) in files.items()))
+    records = records_of_texts(texts)
     assert_rows(records.select("file", "header", "position", "fields"), numbered(files))
 
 

@@ -78,7 +78,8 @@ def test_a_download_has_no_gaps_and_never_mixes_with_an_earlier_one(spark, lake,
 
 
 def test_a_preview_saves_the_rows_it_returns_unless_the_file_exists(spark, lake, tmp_path):
-    lake.table("crm", "t").write(spark.range(1200).selectExpr("id", "make_date(2024, 1, 1 + id div 600) AS snapshot_date"))
+    two_extracts = spark.range(1200).selectExpr("id", "make_date(2024, 1, 1 + id div 600) AS snapshot_date")
+    lake.table("crm", "t").write(two_extracts)
     rows = preview_table(lake, "crm", "t", folder=tmp_path / "data")
     assert rows.where("id >= 600").distinct().count() == rows.count() == 500
     first_two = preview_table(lake, "crm", "t", limit=2, folder=tmp_path / "data", order_by=["id"])

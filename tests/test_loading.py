@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lakekit import (
+    Lake,
     TableExistsError,
     UploadError,
     create_table,
@@ -41,6 +42,17 @@ def test_an_upload_is_named_after_its_file_and_typed_by_its_values(lake, tmp_pat
     assert_rows(get_table(lake, "crm", "people"), [(1,)])
 
 
+def test_local_files_load_into_a_lake_on_another_file_system(spark, lake, tmp_path):
+    (tmp_path / "remote").mkdir()
+    mount = f"fs.viewfs.mounttable.{lake.tenant.replace('_', '')}.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, (tmp_path / "remote").as_uri())
+    remote = Lake(spark, f"viewfs://{lake.tenant.replace('_', '')}/data/lake", lake.user, tenant=lake.tenant)
+    write_tree(tmp_path, {"sent [1].csv": "n,part\n1,a"})
+    upload_table(remote, "crm", tmp_path / "sent [1].csv", "t", metadata={"partition_by": ["part"]})
+    assert_rows(run_sql(remote, "TABLE t", "crm"), [(1, "a")])
+    assert all(file.startswith("viewfs:") for file in get_table(remote, "crm", "t").inputFiles())
+
+
 @pytest.mark.parametrize("faulty", ["a,b\nx,2", "a,b\n1", "b,a\n1,2"])
 def test_one_faulty_file_fails_the_whole_upload(lake, tmp_path, faulty):
     source = {"local_path": write_tree(tmp_path / "in", {"good.csv": "a,b\n1,2", "faulty.csv": faulty})}
@@ -95,10 +107,10 @@ def test_routing_stores_accepted_files_unchanged_and_nothing_else(lake, frame):
     }
 
 
-@pytest.mark.parametrize("source", [{"local_path": "a", "s3_path": "b"}, {"clone": {}, "local_path": "a"}, {"url": "a"}])
-def test_conflicting_and_unknown_sources_are_refused(lake, source):
+@pytest.mark.parametrize("kinds", [["local_path", "s3_path"], ["clone", "local_path"], ["url"]])
+def test_conflicting_and_unknown_sources_are_refused(lake, kinds):
     with pytest.raises(ValueError, match="at most one source"):
-        create_table(lake, "crm", "t", source=source)
+        create_table(lake, "crm", "t", source=dict.fromkeys(kinds, "somewhere"))
 
 
 @pytest.mark.parametrize("partition_by", [[], ["v"]])
@@ -140,7 +152,8 @@ def test_a_clone_keeps_everything_but_shares_no_files(lake, frame):
 
 def test_registering_copies_nothing_and_sees_folders_added_later(lake, tmp_path):
     folder = write_tree(tmp_path / "points", {"month=01/a.csv": 'code,note\n007,"a\nb"'})
-    register_table(lake, "crm", "t", folder, metadata={"format": "csv", "schema": "code string, note string, month string"})
+    metadata = {"format": "csv", "schema": "code string, note string, month string"}
+    register_table(lake, "crm", "t", folder, metadata=metadata)
     assert_rows(run_sql(lake, "TABLE t", "crm"), [("007", "a\nb", "01")])
     assert {path.suffix for path in local(lake.root).rglob("*.*")} <= {".json", ".crc"}
     assert [path.name for path in (tmp_path / "points").rglob("*.*")] == ["a.csv"]

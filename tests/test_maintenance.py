@@ -63,7 +63,8 @@ def test_old_loads_merge_and_the_newest_can_still_be_repeated(lake, frame):
 
 
 def test_a_restarted_erasure_finishes_the_same_deletions_in_every_file(lake, frame):
-    people, orders = (lake.table("crm", name).write(frame("id int", [1], [1], [2], [None])) for name in ("people", "orders"))
+    rows = frame("id int", [1], [1], [2], [None])
+    people, orders = (lake.table("crm", name).write(rows) for name in ("people", "orders"))
     ledger = lake.table("crm", "erased")
     erase_keys([people], people.read().where("id = 1"), ledger)
     report = erase_keys([people, orders], people.read().where("id = 1"), ledger)

@@ -28,7 +28,9 @@ def test_conversion_scores_rank_later_leads(conversions, data_dir):
     assert area_under_curve([(row.converted, row.score) for row in conversions]) >= 0.70
 
 
-@pytest.mark.parametrize(("job", "leads"), [(jobs.score_table_with_saved_model, "FROM crm_leads"), (stream_score_leads, LATER)])
+@pytest.mark.parametrize(
+    ("job", "leads"), [(jobs.score_table_with_saved_model, "FROM crm_leads"), (stream_score_leads, LATER)]
+)
 def test_saved_models_score_like_the_trained_one(spark, data_dir, conversions, job, leads):
     scored = job(spark, data_dir).collect()
     assert_rows([row[:2] for row in scored], duck(data_dir, f"SELECT lead_id, created_at {leads}"))
@@ -142,7 +144,8 @@ def test_churn_features_are_exact_and_predict_churn(spark, data_dir):
                (SELECT count(DISTINCT interaction_id) FROM crm_interactions i
                 WHERE i.contact_id = p.contact_id AND DATE '2024-10-01' - received_at::DATE BETWEEN 1 AND 90),
                NOT EXISTS (FROM crm_purchases l
-                           WHERE l.contact_id = p.contact_id AND l.purchased_at::DATE - DATE '2024-10-01' BETWEEN 0 AND 89)
+                           WHERE l.contact_id = p.contact_id
+                               AND l.purchased_at::DATE - DATE '2024-10-01' BETWEEN 0 AND 89)
         FROM crm_purchases p
         WHERE contact_id IS NOT NULL AND purchased_at < '2024-10-01'
         GROUP BY contact_id

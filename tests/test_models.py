@@ -58,7 +58,7 @@ def test_versions_are_kept_and_the_name_leads_to_the_newest(lake, examples):
     models = Models(lake)
     lake.table("crm", "t").write(examples)
     for features in (["x"], ["x", "kind"]):
-        source = DataSource("crm", "t", features=features, train_where="day < '2024-01-06'", test_where="day > '2024-01-05'")
+        source = DataSource("crm", "t", features=features, train_where="day(day) < 6", test_where="day(day) >= 6")
         models.train("m", source, "value", "REGRESSION")
     assert models.get("m", 1)["r2"] < 0.8 < 0.95 < models.get("m")["r2"]
     assert models.load("m").card.features == ["x", "kind"]

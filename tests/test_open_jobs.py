@@ -4,7 +4,6 @@ import math
 import re
 from bisect import bisect_left, bisect_right
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lakekit.jobs import directories, profiling, snapshots, tables, workflows
@@ -21,7 +20,7 @@ def test_the_description_covers_every_column(spark, awkward_dir):
     for name in [*profiling.LINKED_TABLES, "crm_leads"]:
         table = pq.read_table(f"{awkward_dir}/{name}.parquet")
         for field, values in zip(table.schema, table.columns):
-            is_number = any(test(field.type) for test in (pa.types.is_integer, pa.types.is_floating, pa.types.is_decimal))
+            is_number = str(field.type).startswith(("int", "double", "decimal"))
             numbers = [float(v) for v in values.drop_null().to_pylist() if not math.isnan(v)] if is_number else []
             bounds = min(numbers, default=None), max(numbers, default=None)
             expected.append((name, field.name, len(table), values.null_count, *bounds))
@@ -38,8 +37,8 @@ def test_cardinality_estimates_are_close(spark, data_dir):
 
 
 def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, data_dir):
-    stores = duck(data_dir, "SELECT store_code, list(amount ORDER BY amount) FROM crm_purchases WHERE amount NOTNULL GROUP BY 1")
-    amounts = dict(zip(*stores.to_pydict().values()))
+    ordered = "SELECT store_code, list(amount ORDER BY amount) FROM crm_purchases WHERE amount IS NOT NULL GROUP BY 1"
+    amounts = dict(zip(*duck(data_dir, ordered).to_pydict().values()))
     for store, n, *estimates in profiling.approx_amount_quantiles(spark, data_dir).collect():
         values = amounts.pop(store)
         assert n == len(values)

@@ -36,7 +36,8 @@ def chance():
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(frame, chance, how):
-    rows = frame("key int, n int", *((chance.choice([1, 1, 2, None, chance.randrange(50)]), n // 2) for n in range(400)))
+    keys = [chance.choice([1, 1, 2, None, chance.randrange(50)]) for _ in range(400)]
+    rows = frame("key int, n int", *((key, n // 2) for n, key in enumerate(keys)))
     entries = frame("key long, name string", (1, "a"), (1, "b"), (None, "c"), *((key, "d") for key in range(20, 60)))
     assert_rows(lookup(rows, entries, ["key"], how, rows_per_slice=10), rows.join(entries, "key", how))
 
@@ -94,7 +95,8 @@ def test_looking_back_counts_both_ends_of_the_span(frame, chance, rows_per_key):
         return [(chance.choice([1, 1, 1, 2, 3, None]), chance.choice(times), n) for n in range(count)]
 
     def seen_by(key: int, time: datetime) -> list[tuple]:
-        return sorted((at, n) for own, at, n in events if key and time and at and own == key and time - span <= at <= time)
+        dated = [(at, n) for own, at, n in events if key and time and at and own == key]
+        return sorted((at, n) for at, n in dated if time - span <= at <= time)
 
     span, probes, events = timedelta(hours=3), rows(200), rows(200)
     schema = "key int, at timestamp_ntz, n int"
@@ -138,7 +140,8 @@ def test_hierarchies_with_chains_loops_and_lost_parents(frame, chance):
     nodes = frame("id long, parent long, value long", *((node, parent, node) for node, parent in parents.items()))
     members = {node: [other for other, path in paths.items() if node in path] for node in parents}
     assert_rows(find_roots(nodes, "id", "parent"), [(node, *root(path)) for node, path in paths.items()])
-    assert_rows(roll_up(nodes, "id", "parent", "value"), [(n, n, len(group), sum(group)) for n, group in members.items()])
+    groups = [(node, node, len(group), sum(group)) for node, group in members.items()]
+    assert_rows(roll_up(nodes, "id", "parent", "value"), groups)
 
 
 def test_near_duplicates_are_all_pairs_within_one_edit(frame, chance):

@@ -75,7 +75,7 @@ def test_statements_that_change_tables_are_refused(spark, lake):
         ("SELECT x FROM (SELECT split('a|b', '|') AS parts) CROSS JOIN UNNEST(parts) AS t(x)", [("a",), ("b",)]),
         ("SELECT CAST(12 AS varchar), strpos('abc', 'c'), json_extract_scalar('{\"a\": 1}', '$.a')", [("12", 3, "1")]),
         ("SELECT date_diff('day', DATE '2024-01-01', DATE '2024-01-08'), day_of_week(DATE '2024-01-07')", [(7, 7)]),
-        ("SELECT date_format(date_add('hour', 1, TIMESTAMP '2024-01-31 23:05:00'), '%Y-%m %H:%i')", [("2024-02 00:05",)]),
+        ("SELECT date_format(date_add('hour', 1, TIMESTAMP '2024-01-31 23:05:00'), '%m %H:%i')", [("02 00:05",)]),
         ("SELECT date_parse('31/01/2024', '%d/%m/%Y')", [(datetime(2024, 1, 31),)]),
         ("SELECT regexp_extract('a12', '[a-z](\\d)'), regexp_extract('a', '(\\d)', 1)", [("a1", None)]),
     ],
