@@ -49,7 +49,7 @@ def checkout_funnel(interactions: DataFrame) -> DataFrame:
         .agg(F.min(time_of("view")).alias("first_view"), F.max(time_of("checkout")).alias("last_checkout"))
         .dropna(subset="first_view")
     )
-    carts = steps.where(F.col("activity") == "cart").select(*visit, "occurred_at")
+    carts = steps.where(F.col("activity") == "cart").select(*visit, "occurred_at").distinct()
     carted = (
         lookup(carts, visits, visit, "inner")
         .where(F.col("occurred_at") > F.col("first_view"))

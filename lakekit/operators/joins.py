@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from lakekit.functions.columns import column
 
 MAX_HOT_KEYS = 1000
-ROWS_PER_SLICE = 100_000
+HOT_ROWS = 100_000
 MAX_SLICES = 4096
 
 _EXACT_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -35,20 +35,22 @@ def frequent_values(value: Column, k: int) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """`is_hot` tells the rows of keys that are too large for one task; the largest needs `n_slices` tasks."""
+    """`is_hot` tells the rows of keys that are too large for one task; each is to be cut into `n_slices`."""
 
     is_hot: Column
     n_slices: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> "HotKeys":
+    def of(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> "HotKeys":
         """One pass over the keys, without a shuffle. A key beyond the hottest 1000 holds under 0.1% of the rows."""
         key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
         commonest = rows.agg(frequent_values(key_hash, MAX_HOT_KEYS)).first()[0]
-        sizes = {item: count for item, count in commonest if count > rows_per_slice}
+        sizes = {item: count for item, count in commonest if count > hot_rows}
         if not sizes:
             return cls(F.lit(False), 1)
-        return cls(key_hash.isin(list(sizes)), min(math.ceil(max(sizes.values()) / rows_per_slice), MAX_SLICES))
+        # Slices are hashed to tasks, so there must be several per task for the shares to even out.
+        n_slices = 16 * math.ceil(max(sizes.values()) / hot_rows)
+        return cls(key_hash.isin(list(sizes)), min(n_slices, MAX_SLICES))
 
 
 def _row_hash(rows: DataFrame) -> Column:
@@ -65,7 +67,7 @@ def lookup(
     entries: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Join `rows` to `entries`, which has few rows per key. `how` is left, inner, left_semi or left_anti.
 
@@ -77,7 +79,7 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
     added = [name for name in entries.columns if name not in keys] if how in ("left", "inner") else []
-    if not fits_broadcast(entries) and (hot := HotKeys.of(rows, keys, rows_per_slice)).n_slices > 1:
+    if not fits_broadcast(entries) and (hot := HotKeys.of(rows, keys, hot_rows)).n_slices > 1:
         n_slices = F.when(hot.is_hot, hot.n_slices).otherwise(1)
         dealt = rows.withColumn("_slice", F.pmod(_row_hash(rows), n_slices).cast("int"))
         repeated = entries.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.columns import quoted, stack
 from lakekit.functions.times import duration, interval_sql, time_slot
-from lakekit.operators.joins import ROWS_PER_SLICE, HotKeys
+from lakekit.operators.joins import HOT_ROWS, HotKeys
 
 SLOTS_PER_SPAN = 168
 
@@ -77,17 +77,17 @@ def look_back(
     probe_time: str,
     event_time: str,
     span: timedelta,
-    rows_per_key: int = ROWS_PER_SLICE,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """For each probe: its key's events from `span` before its time up to it, both ends included.
 
     Adds `n_events` and `last_event`, a struct of the event's time and further columns, which break ties.
 
     Probes and events are never paired: they share one timeline per key, on which the count is the difference
-    of two running counts. The timeline of a key with over `rows_per_key` rows is cut into independent slots.
+    of two running counts. The timeline of a key with over `hot_rows` rows is cut into independent slots.
     """
     is_placed = F.col(key).isNotNull() & F.col(probe_time).isNotNull()
-    hot = HotKeys.of(probes.where(is_placed).select(key).union(events.select(key)), [key], rows_per_key)
+    hot = HotKeys.of(probes.where(is_placed).select(key).union(events.select(key)), [key], hot_rows)
     width = max(span / SLOTS_PER_SPAN, timedelta(seconds=1))
 
     def slot_of(time: Column) -> Column:

@@ -20,6 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and restarted streams repeat their plans. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

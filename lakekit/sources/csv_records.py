@@ -119,8 +119,9 @@ def records_of_files(
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     small = reader().text(path, wholetext=True).where(is_small)
     texts = small.select("_metadata.file_path", F.col("value").alias(TEXT_COLUMN))
+    records = _records_of_chunks(_chunks(texts))
     lines = reader().text(path, lineSep="\n").where(~is_small)
-    return _with_fields(_records_of_chunks(_chunks(texts)).unionByName(_records_of_lines(lines)))
+    return _with_fields(records if lines.isEmpty() else records.unionByName(_records_of_lines(lines)))
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:

@@ -39,12 +39,12 @@ def test_a_salted_lookup_equals_a_plain_join(frame, chance, how):
     keys = [chance.choice([1, 1, 2, None, chance.randrange(50)]) for _ in range(400)]
     rows = frame("key int, n int", *((key, n // 2) for n, key in enumerate(keys)))
     entries = frame("key long, name string", (1, "a"), (1, "b"), (None, "c"), *((key, "d") for key in range(20, 60)))
-    assert_rows(lookup(rows, entries, ["key"], how, rows_per_slice=10), rows.join(entries, "key", how))
+    assert_rows(lookup(rows, entries, ["key"], how, hot_rows=10), rows.join(entries, "key", how))
 
 
 def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
     rows = spark.range(30_000).selectExpr("if(id < 15000, 0, id) AS key", "id")
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"], rows_per_slice=200)
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"], hot_rows=200)
     sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
     assert max(size for _, size in sizes) < 0.25 * 30_000
 
@@ -88,8 +88,8 @@ def test_sessions_split_only_at_longer_gaps(frame, chance):
     )
 
 
-@pytest.mark.parametrize("rows_per_key", [100, 10_000])
-def test_looking_back_counts_both_ends_of_the_span(frame, chance, rows_per_key):
+@pytest.mark.parametrize("hot_rows", [100, 10_000])
+def test_looking_back_counts_both_ends_of_the_span(frame, chance, hot_rows):
     def rows(count: int) -> list[tuple]:
         times = [None, *(START + timedelta(minutes=20 * step, seconds=s) for step in range(40) for s in (0, 1))]
         return [(chance.choice([1, 1, 1, 2, 3, None]), chance.choice(times), n) for n in range(count)]
@@ -100,7 +100,7 @@ def test_looking_back_counts_both_ends_of_the_span(frame, chance, rows_per_key):
 
     span, probes, events = timedelta(hours=3), rows(200), rows(200)
     schema = "key int, at timestamp_ntz, n int"
-    found = look_back(frame(schema, *probes), frame(schema, *events), "key", "at", "at", span, rows_per_key)
+    found = look_back(frame(schema, *probes), frame(schema, *events), "key", "at", "at", span, hot_rows)
     expected = [(n, len(seen := seen_by(key, at)), seen[-1][1] if seen else None) for key, at, n in probes]
     assert_rows(found.select("n", "n_events", "last_event.n"), expected)
 
