@@ -10,6 +10,7 @@ from lakekit.functions.times import day_of
 from lakekit.lake import Table
 from lakekit.operators.joins import lookup
 from lakekit.operators.maintenance import touched_by
+from lakekit.operators.sizing import over_all_cores
 from lakekit.operators.timelines import look_back, sessionize
 
 SESSION_GAP = timedelta(minutes=30)
@@ -78,7 +79,7 @@ def last_click_attribution(purchases: DataFrame, interactions: DataFrame, span:
 def typed_properties(interactions: DataFrame) -> DataFrame:
     """One row per interaction with the page, device and load time from its JSON, and a `json_status`."""
     fields = {"page": ("page", "string"), "device_os": ("device.os", "string"), "load_ms": ("load_ms", "bigint")}
-    parsed = with_json_fields(interactions, "properties", fields)
+    parsed = with_json_fields(over_all_cores(interactions), "properties", fields)
     return parsed.select("interaction_id", "json_status", *fields).distinct()
 
 

@@ -17,6 +17,7 @@ from lakekit.models.model import CLASSIFICATION, REGRESSION, Model
 from lakekit.models.registry import DataSource, Models
 from lakekit.models.training import Learner, Task
 from lakekit.operators.profiling import category_drift
+from lakekit.operators.sizing import over_all_cores
 from lakekit.scratch import scratch_folder
 
 CUT = date(2024, 10, 1)
@@ -78,7 +79,8 @@ def train_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Models(lake).train(
         "ticket_routing", tickets, "queue_name", description="The queue for a ticket", learner=Learner("naive_bayes")
     )
-    return model.score(tickets.read(lake).where(~is_early)).select("ticket_id", "queue_name", "prediction")
+    later = over_all_cores(tickets.read(lake).where(~is_early))
+    return model.score(later).select("ticket_id", "queue_name", "prediction")
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,7 @@ def explain_lead_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each later lead, the three features that raised and the three that lowered its score most."""
     models, leads = open_leads(spark, data_dir)
     training = leads.where(EARLY_LEADS).dropna(subset=CONVERSION.label)
-    reasons = explain_scores(train_conversion(models), leads.where(LATER_LEADS), training)
+    reasons = explain_scores(train_conversion(models), over_all_cores(leads.where(LATER_LEADS)), training)
     return reasons.select("lead_id", "score", "direction", "place", "feature", "feature_value", "contribution")
 
 

@@ -1,6 +1,7 @@
 """Mirrors lake tables in Spark's catalog. All entries are external, so dropping one never touches a file."""
 
 import threading
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -33,74 +34,79 @@ def _create_statement(name: str, location: str, version: TableVersion) -> str:
     return " ".join([*clauses, f"LOCATION {sql_text(location)}", f"COMMENT {sql_text(details.description)}"])
 
 
+def _differ_only_in_partitions(one: TableVersion, other: TableVersion) -> bool:
+    stored_by_partition = bool(one.details.partition_by) and not (one.location or other.location)
+    return stored_by_partition and (one.schema, one.details) == (other.schema, other.details)
+
+
 class Catalog:
     """Remembers which version of each table Spark's catalog shows, and sends only the difference."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._shown: dict[str, TableVersion] = {}
+        self._shown: dict[str, tuple[str, TableVersion]] = {}
         self._databases: set[str] = set()
         self._lock = threading.Lock()
 
+    @classmethod
+    @cache
+    def of(cls, spark: SparkSession) -> "Catalog":
+        """All lakes of a session share one, so that each notices when another has taken over a name."""
+        return cls(spark)
+
     def show(self, database: str, table: str, path: str, version: TableVersion) -> None:
         """Make `database.table`, and `database.table_latest` for a snapshot table, read `version`."""
         name = f"{quoted(database)}.{quoted(table)}"
         with self._lock:
-            shown = self._shown.get(name)
-            if shown != version:
+            shown_path, shown = self._shown.pop(name, (None, None))
+            if shown_path == path and _differ_only_in_partitions(shown, version):
+                self._move_partitions(name, shown.folders(path), version.folders(path))
+            elif (shown_path, shown) != (path, version):
                 self._ensure_database(database, path.rpartition("/")[0])
-                self._shown.pop(name, None)
-                if shown and self._same_but_for_partitions(shown, version):
-                    self._move_partitions(name, shown.folders(path), version.folders(path))
-                else:
-                    self._define(name, path, version)
-                    self._define_latest(database, table, version)
-                self._shown[name] = version
-            # Files of a registered table come and go without the lake being told.
+                self._define(name, path, version)
+                self._define_latest(database, table, version)
+            elif version.location:
+                # The files of a registered table come and go without the lake being told.
+                self._spark.catalog.refreshTable(name)
             if version.location and version.details.partition_by:
                 self._spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-            elif version.location and shown == version:
-                self._spark.catalog.refreshTable(name)
-
-    @staticmethod
-    def _same_but_for_partitions(shown: TableVersion, version: TableVersion) -> bool:
-        stored_by_partition = version.details.partition_by and not (shown.location or version.location)
-        return bool(stored_by_partition) and (shown.schema, shown.details) == (version.schema, version.details)
+            self._shown[name] = path, version
 
-    def _ensure_database(self, database: str, folder: str) -> None:
+    def _ensure_database(self, database: str, zone_path: str) -> None:
+        """The database gets a folder of its own, because whoever drops a database deletes its folder."""
         if database not in self._databases:
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(folder)}")
+            location = sql_text(f"{zone_path}/_catalog")
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
             self._databases.add(database)
 
     def _kind(self, name: str) -> str | None:
         if not self._spark.catalog.tableExists(name):
             return None
-        return "VIEW" if self._spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        return self._spark.catalog.getTable(name).tableType
 
     def _define(self, name: str, path: str, version: TableVersion) -> None:
         folders = version.folders(path)
-        if kind := self._kind(name):
-            self._spark.sql(f"DROP {kind} {name}")
+        kind = self._kind(name)
+        if kind == "MANAGED":
+            raise FileExistsError(f"{name} is a managed table in the catalog, and dropping it would delete its files")
+        if kind:
+            self._spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
         self._spark.sql(_create_statement(name, version.location or folders.get("", path), version))
         if version.details.partition_by:
             self._move_partitions(name, {}, folders)
 
     def _move_partitions(self, name: str, before: dict[str, str], after: dict[str, str]) -> None:
-        gone = [_partition_clause(part) for part, folder in before.items() if after.get(part) != folder]
-        new = [
-            f"{_partition_clause(part)} LOCATION {sql_text(folder)}"
-            for part, folder in after.items()
-            if before.get(part) != folder
-        ]
-        if gone:
-            self._spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
-        if new:
-            self._spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+        changed = {part: _partition_clause(part) for part in before | after if before.get(part) != after.get(part)}
+        added = [f"{clause} LOCATION {sql_text(after[part])}" for part, clause in changed.items() if part in after]
+        if before and changed:
+            self._spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(changed.values())}")
+        if added:
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
 
     def _define_latest(self, database: str, table: str, version: TableVersion) -> None:
         """A stored table that has the view's name takes its place."""
         name, view = (f"{quoted(database)}.{quoted(table + suffix)}" for suffix in ("", LATEST_SUFFIX))
-        if version.has_snapshots and self._kind(view) != "TABLE":
+        if version.has_snapshots and self._kind(view) in (None, "VIEW"):
             date = quoted(version.details.snapshot_column)
             newest = f"SELECT * FROM {name} WHERE {date} = (SELECT max({date}) FROM {name})"
             self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {newest}")

@@ -38,7 +38,7 @@ class Lake:
         self.user = user
         self.default_space = default_space
         self.tenant = checked_name(tenant, "tenant")
-        self.catalog = Catalog(spark)
+        self.catalog = Catalog.of(spark)
         self.own_folders = OwnFolders(self.storage)
 
     def space(self, groups: Groups = ()) -> str:

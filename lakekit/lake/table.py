@@ -148,7 +148,9 @@ class Table:
         kept = {part: write for part, write in base.writes.items() if part not in cleared}
         return self._store(rows.to(base.schema), details, base, kept, marks, rebalance)
 
-    def write_load(self, rows: DataFrame, number: int, metadata: Metadata | None = None) -> Table:
+    def write_load(
+        self, rows: DataFrame, number: int, metadata: Metadata | None = None, *, marks: Mapping[str, Any] | None = None
+    ) -> Table:
         """Append `rows` as the partition `load_no=<number>`. Repeating a load replaces its earlier rows."""
         details = TableDetails.of(metadata)
         details = replace(details, partition_by=[*details.partition_by, LOAD_COLUMN])
@@ -156,7 +158,8 @@ class Table:
         leaf = f"{LOAD_COLUMN}={number}"
         earlier = [part for part in (base.writes if base else ()) if part.rpartition("/")[2] == leaf]
         numbered = rows.withColumn(LOAD_COLUMN, F.lit(number).cast("long"))
-        return self.write_partitions(numbered, details, clear=earlier, rebalance=len(details.partition_by) > 1)
+        has_other_partitions = len(details.partition_by) > 1
+        return self.write_partitions(numbered, details, clear=earlier, marks=marks, rebalance=has_other_partitions)
 
     def superseded_folders(self) -> list[str]:
         """Folders that are still in storage although the current version no longer reads them."""

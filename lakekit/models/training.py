@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from lakekit.functions.columns import column, constant, finite
 from lakekit.models.features import FEATURES, fit_preparation, is_usable
 from lakekit.models.model import CLASSIFICATION, ESTIMATE, PROBABILITIES, REGRESSION, Model, ModelCard
+from lakekit.operators.sizing import over_all_cores
 from lakekit.scratch import cached
 from lakekit.session import concurrently
 
@@ -128,6 +129,7 @@ def fit_models(rows: DataFrame, task: Task, learners: Sequence[Learner]) -> list
         target = F.array_position(classes, column(task.label).cast("string")) - 1
     else:
         facts, target = _number_facts(training, task.label), column(task.label)
+    training = over_all_cores(training)
     preparation = fit_preparation(training, features, task.text_features)
     prepared = preparation.apply(training).select(FEATURES, target.cast("double").alias(_TARGET))
 

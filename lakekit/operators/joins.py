@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakekit.functions.columns import column
+from lakekit.operators.sizing import fits_broadcast
 
 MAX_HOT_KEYS = 1000
 HOT_ROWS = 100_000
@@ -17,17 +18,6 @@ MAX_SLICES = 4096
 _EXACT_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size. No job is run for it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
 def frequent_values(value: Column, k: int) -> Column:
     """An aggregate: the `k` commonest values as (item, count), from a mergeable sketch of fixed size."""
     return F.call_function("approx_top_k", value, F.lit(k), F.lit(max(10_000, 10 * k)))
@@ -63,11 +53,7 @@ def _row_hash(rows: DataFrame) -> Column:
 
 
 def lookup(
-    rows: DataFrame,
-    entries: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot_rows: int = HOT_ROWS,
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left", hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Join `rows` to `entries`, which has few rows per key. `how` is left, inner, left_semi or left_anti.
 

@@ -144,7 +144,7 @@ class UploadBacklog:
     metadata: Metadata
 
     def _load_no(self) -> int:
-        return self.ledger.version().number + 1 if self.ledger.exists() else 1
+        return self.ledger.mark("finished_runs", 0) + 1
 
     def write_pending(self, uploads: DataFrame) -> DataFrame | None:
         """Write the records of all unfinished uploads and return their ids; None if there are none."""
@@ -163,5 +163,6 @@ class UploadBacklog:
         """Load what is pending and note it as finished. Returns whether there was anything to load."""
         pending = self.write_pending(uploads)
         if pending is not None:
-            self.ledger.write_load(pending, self._load_no())
+            load_no = self._load_no()
+            self.ledger.write_load(pending, load_no, marks={"finished_runs": load_no})
         return pending is not None

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakekit.functions.columns import constant
 from lakekit.functions.times import as_instant
-from lakekit.operators.joins import estimated_bytes
+from lakekit.operators.sizing import estimated_bytes
 from lakekit.scratch import scratch_folder
 from lakekit.session import shuffle_partitions, using_settings
 from lakekit.storage import Storage

@@ -1,12 +1,16 @@
+import re
+
 import pytest
 
 from lakekit.jobs.catalog import all_jobs
 from lakekit.jobs.expected import expected_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 EXPECTED = expected_sql()
 
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_returns_what_its_sql_states(spark, awkward_dir, name):
-    assert_matches_sql(all_jobs()[name](spark, awkward_dir), awkward_dir, EXPECTED[name])
+    result = all_jobs()[name](spark, awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, awkward_dir, EXPECTED[name])

@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
-from lakekit import run_sql
+from lakekit import Lake, run_sql
 from tests.support import assert_rows, plan_of, reopened
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 29)
@@ -35,6 +35,22 @@ def test_full_names_reach_tables_that_another_application_wrote(lake, frame):
     assert_rows(run_sql(later, f"SELECT id FROM {later.table('crm', 't', 'raw', ['a']).sql_name}_latest"), [(2,)])
 
 
+def test_two_lakes_with_one_tenant_name_never_read_each_others_tables(spark, lake, frame, tmp_path):
+    lakes = [lake, Lake(spark, tmp_path / "other", lake.user, tenant=lake.tenant)]
+    for number, each in enumerate(lakes):
+        each.table("crm", "t").write(frame("n int", [number]))
+    assert [run_sql(each, "TABLE t", "crm").first().n for each in lakes] == [0, 1]
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, lake):
+    lake.table("crm", "first").write(spark.range(1))
+    table = lake.table("crm", "t")
+    spark.range(2).write.saveAsTable(table.sql_name)
+    with pytest.raises(FileExistsError, match="managed"):
+        table.write(spark.range(5))
+    assert spark.table(table.sql_name).count() == 2
+
+
 def test_the_latest_relation_follows_new_extracts_and_prunes_the_others(lake, frame):
     table = lake.table("crm", "t").write(frame(SNAPSHOTS, (1, JANUARY), (2, None)), {"partition_by": ["snapshot_date"]})
     assert_rows(run_sql(lake, "SELECT id FROM t_latest", "crm"), [(1,)])
