@@ -62,6 +62,11 @@ def _datasets(lake: lakekit.Lake, args: argparse.Namespace) -> DataFrame:
     return lakekit.list_datasets(lake, args.filter)
 
 
+def _tables(lake: lakekit.Lake, args: argparse.Namespace) -> list[dict]:
+    """List a dataset's tables with their columns and metadata."""
+    return lake.dataset(args.dataset).details()
+
+
 def _describe(lake: lakekit.Lake, args: argparse.Namespace) -> DataFrame:
     """Profile every column of a dataset."""
     return lakekit.describe_dataset(lake, args.dataset)
@@ -132,6 +137,7 @@ _COMMANDS = {
     _register: "dataset table source --zone --metadata",
     _initialize: "dataset source --zone --infer-types",
     _datasets: "--filter",
+    _tables: "dataset",
     _describe: "dataset --into",
     _sql: "dataset query --params --zone --dialect --into",
     _preview: "dataset table --zone --limit --target",

@@ -89,8 +89,10 @@ def refresh_daily_activity(summary: Table, interactions: DataFrame, is_new: Colu
     The summary counts interactions and contacts per day and channel. The files of other days are untouched.
     """
     dated = interactions.dropna(subset="occurred_at").withColumn("day", day_of("occurred_at"))
+    # Implied by the list of days, but only this bound lets the scan skip old row groups.
+    is_recent = F.col("occurred_at") >= dated.where(is_new).agg(F.min("day").cast("timestamp_ntz")).scalar()
     counts = (
-        dated.where(touched_by(dated.where(is_new), ["day"]))
+        dated.where(is_recent & touched_by(dated.where(is_new), ["day"]))
         .select("interaction_id", "day", "channel", "contact_id")
         .distinct()
         .groupBy("day", "channel")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
@@ -104,6 +104,17 @@ class Dataset:
         )
         return [table for table in addresses if table.exists()]
 
+    def details(self) -> list[dict]:
+        """The address, columns and metadata of every table. No data file is opened."""
+
+        def entry(table: Table) -> dict:
+            version = table.version()
+            address = {"zone": table.zone, "table": table.name, "sql_name": table.sql_name}
+            columns = {field.name: field.dataType.simpleString() for field in version.schema}
+            return {**address, "version": version.number, "columns": columns, **asdict(version.details)}
+
+        return [entry(table) for table in self.tables()]
+
     def find(self, name: str, zone: str | None = None) -> Table:
         """A table to read. Without a zone: the one in the default zone, or else the only one of that name."""
         table = self.table(name, zone)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import Any
 
@@ -14,9 +15,13 @@ from lakekit.lake import Table
 from lakekit.lake.details import Metadata
 from lakekit.lake.table import LOAD_COLUMN
 from lakekit.operators.joins import lookup
+from lakekit.operators.ranking import range_ends, range_number
+from lakekit.operators.sizing import estimated_bytes
 from lakekit.session import concurrently
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+KEY_RANGE_BYTES = 8 * TARGET_FILE_BYTES
+MAX_KEY_RANGES = 4096
 
 
 def touched_by(changes: DataFrame, partition_by: Sequence[str]) -> Column:
@@ -73,6 +78,30 @@ def upsert(
     return merge_into(table, changes, keys, replace_rows, metadata, marks)
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that is stored in ranges of a whole-number `key`, so that an upsert rewrites only the ranges it hits."""
+
+    table: Table
+    key: str
+
+    def create(self, rows: DataFrame, metadata: Metadata | None = None, range_bytes: int = KEY_RANGE_BYTES) -> None:
+        """Store a scan of rows. The ranges are chosen from them, and kept in the table's properties."""
+        ends = range_ends(rows, column(self.key), min(estimated_bytes(rows) // range_bytes + 1, MAX_KEY_RANGES))
+        layout = {"partition_by": ["key_range"], "key_range_ends": ends}
+        self.table.write(self._with_range(rows, ends), {**(metadata or {}), **layout})
+
+    def upsert(self, changes: DataFrame) -> None:
+        ends = self.table.version().details.properties["key_range_ends"]
+        upsert(self.table, self._with_range(changes, ends), ["key_range", self.key])
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("key_range")
+
+    def _with_range(self, rows: DataFrame, ends: list[int]) -> DataFrame:
+        return rows.withColumn("key_range", range_number(column(self.key), ends))
+
+
 def partition_sizes(table: Table) -> DataFrame:
     """The `n_rows`, `n_files` and `n_bytes` of each partition that has rows, or of an unpartitioned table."""
     partition = [column(name) for name in table.version().details.partition_by]

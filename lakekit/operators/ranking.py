@@ -38,6 +38,23 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def range_ends(rows: DataFrame, value: Column, n_ranges: int) -> list[int]:
+    """The last values of all but the last of `n_ranges` ranges that hold about equally many rows."""
+    shares = [place / n_ranges for place in range(1, n_ranges)]
+    ends = rows.agg(F.percentile_approx(value, shares)).first()[0] if shares else None
+    return ends or []
+
+
+def range_number(value: Column, ends: Sequence[int]) -> Column:
+    """The range of a whole number, counted from 0, by a binary search of `ends`. Null is in the first."""
+    steps = constant([1 << bit for bit in reversed(range(len(ends).bit_length()))], "array<int>")
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(constant(ends, "array<bigint>"), place + step - 1) < value, place + step).otherwise(place)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def _sum_of_earlier_ranges(ranged: DataFrame, weight: Column) -> Column:
     """For each row, the weight of all ranges before its own. One number per shuffle partition is collected."""
     totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakekit.functions.columns import constant
 from lakekit.functions.times import as_instant
+from lakekit.operators.ranking import range_ends, range_number
 from lakekit.operators.sizing import estimated_bytes
 from lakekit.scratch import scratch_folder
 from lakekit.session import shuffle_partitions, using_settings
@@ -49,10 +49,7 @@ class Replay:
         """Deliveries of about equal size in the order of `time`. Undated rows come first."""
         n_deliveries = n_deliveries or _deliveries_for(rows)
         second = as_instant(time).cast("long")
-        shares = [place / n_deliveries for place in range(1, n_deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(second, shares)).first()[0] or []
-        delivery = F.size(F.filter(constant(ends[:-1], "array<bigint>"), lambda end: end < second))
-        return cls(rows, delivery, n_deliveries)
+        return cls(rows, range_number(second, range_ends(rows, second, n_deliveries)), n_deliveries)
 
     @classmethod
     def shuffled(cls, rows: DataFrame, by: Sequence[Column | str], n_deliveries: int | None = None) -> "Replay":

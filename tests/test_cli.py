@@ -29,6 +29,7 @@ def test_from_an_upload_through_a_workflow_to_a_download(run, tmp_path):
     write_tree(tmp_path, files)
     assert "ok" in run("upload", "crm", tmp_path / "sales.csv", "--zone", "raw")
     assert "TableExistsError" in run("upload", "crm", tmp_path / "sales.csv", "--zone", "raw", status=1)
+    assert json.loads(run("tables", "crm"))[0]["columns"] == {"store": "string", "amount": "bigint"}
     assert json.loads(run("deploy", "--path", tmp_path / "flows")) == {"totals": {"totals": "SUCCEEDED"}}
     assert "24" in run("sql", "crm", "SELECT total * :factor FROM totals", "--params", "{factor: 2}")
     downloaded = json.loads(run("download", "crm", "totals", "--target", tmp_path / "out"))

@@ -3,7 +3,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lakekit import Table
-from lakekit.operators.maintenance import compact, erase_keys, merge_loads, partition_sizes, upsert
+from lakekit.operators.maintenance import KeyedTable, compact, erase_keys, merge_loads, partition_sizes, upsert
+from lakekit.operators.sizing import estimated_bytes
 from tests.support import assert_rows, local, reopened
 
 SCHEMA = "region string, id int, value string"
@@ -25,6 +26,18 @@ def test_an_upsert_rewrites_only_touched_partitions_and_can_be_repeated(lake, fr
     assert northern < set(table.read().inputFiles())
 
 
+def test_an_upsert_by_key_rewrites_only_the_key_ranges_it_hits(spark, lake, frame):
+    scan = lake.table("crm", "source").write(spark.range(1000).selectExpr("id", "'old' AS value")).read()
+    keyed = KeyedTable(lake.table("crm", "t"), "id")
+    keyed.create(scan, range_bytes=estimated_bytes(scan) // 5)
+    before = keyed.table.version().writes
+    keyed.upsert(frame("id long, value string", (0, "new"), (5000, "new")))
+    assert_rows(keyed.read(), [(0, "new"), *((key, "old") for key in range(1, 1000)), (5000, "new")])
+    rewritten = {part for part, write in keyed.table.version().writes.items() if write != before[part]}
+    assert rewritten == {"key_range=0", "key_range=5"}
+    assert all(150 < row.n_rows < 180 for row in partition_sizes(keyed.table).collect())
+
+
 def test_a_key_may_move_to_another_partition(lake, frame):
     table = lake.table("crm", "t").write(frame(SCHEMA, ("north", 1, "a")), {"partition_by": ["region"]})
     assert_rows(upsert(table, frame(SCHEMA, ("south", 1, "a")), ["id"]).read(), [("south", 1, "a")])

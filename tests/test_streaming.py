@@ -63,6 +63,18 @@ def test_a_replay_in_order_delivers_every_row_once(lake, frame):
     assert [row.load_no for row in table.read().orderBy("at").collect()] == [0, 0, 0, 0, 1, 2, 2]
 
 
+def test_a_running_query_picks_up_deliveries_without_a_restart(lake, feed):
+    table, numbers = lake.table("crm", "t"), feed("n int", [(1,)], [(2,)])
+    query = append_stream(numbers.stream(), table, every="100 milliseconds")
+    try:
+        while numbers.deliver():
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(table.read().select("n"), [(1,), (2,)])
+
+
 def test_a_copy_in_a_later_batch_is_not_landed_again(lake, feed):
     table = lake.table("crm", "t")
     events = feed("id int, month string", [(1, "may"), (1, "may"), (2, None)], [(1, "may"), (2, None), (3, "may")])
