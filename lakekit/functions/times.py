@@ -42,8 +42,11 @@ def time_slot(time: Column | str, width: timedelta) -> Column:
 
 
 def as_instant(time: Column | str) -> Column:
-    """A UTC wall-clock time as a `TIMESTAMP` of whole seconds, which is the type that watermarks need."""
-    return F.timestamp_seconds((as_column(time) - moment("1970-01-01")).cast("long"))
+    """A UTC wall-clock time as a `TIMESTAMP` of whole seconds, which is the type that watermarks need.
+
+    A watermark starts in 1970 and would drop all earlier rows, so earlier times become its first second.
+    """
+    return F.timestamp_seconds(F.greatest((as_column(time) - moment("1970-01-01")).cast("long"), F.lit(1)))
 
 
 def each_day(first: date, last: date) -> Column:

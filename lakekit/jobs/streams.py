@@ -19,8 +19,8 @@ from lakekit.streaming.replay import Replay, play
 from lakekit.streaming.writers import append_stream
 
 
-def _interaction_feed(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.in_order(read_input(spark, data_dir, "crm_interactions"), "received_at")
+def _interaction_feed(spark: SparkSession, data_dir: str, *unused: str) -> Replay:
+    return Replay.in_order(read_input(spark, data_dir, "crm_interactions").drop(*unused), "received_at")
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,8 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the sessions of each contact and channel, joining two when a late row bridges them."""
     table = new_dataset(spark).table("channel_sessions", DERIVED)
-    play(lambda rows: activity.track_sessions(rows, table, SESSION_GAP), _interaction_feed(spark, data_dir))
+    feed = _interaction_feed(spark, data_dir, "properties")
+    play(lambda rows: activity.track_sessions(rows, table, SESSION_GAP), feed)
     return table.read().drop("closed_in")
 
 
@@ -95,8 +96,8 @@ def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the carts that no purchase followed within an hour, from the interaction and the purchase feed."""
     crm = new_dataset(spark)
     watch = activity.CartWatch(crm.table("abandoned_carts", DERIVED), crm.table("waiting_carts", DERIVED))
-    purchases = Replay.in_order(read_input(spark, data_dir, "crm_purchases"), "purchased_at")
-    play(watch.start, _interaction_feed(spark, data_dir), purchases)
+    purchases = read_input(spark, data_dir, "crm_purchases").select("contact_id", "purchased_at")
+    play(watch.start, _interaction_feed(spark, data_dir, "properties"), Replay.in_order(purchases, "purchased_at"))
     watch.finish()
     return watch.abandoned.read().drop(LOAD_COLUMN)
 

@@ -30,7 +30,7 @@ def name_from(text: str) -> str:
     if is_name(text):
         return text
     digest = hashlib.sha256(text.encode()).hexdigest()[:8]
-    return "_".join([*re.findall("[a-z0-9]+", text.lower()), digest])
+    return "_".join([*re.findall("[a-z0-9]+", text[:100].lower()), digest])
 
 
 def resolve_groups(user: str, default_space: Sequence[str] | None, groups: Sequence[str] | None) -> list[str]:

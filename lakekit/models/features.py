@@ -20,6 +20,8 @@ TOKENS = "_tokens"
 VOCABULARY_SIZE = 1 << 16
 MAX_ARRAY_WIDTH = 1024
 
+# NaN, infinity and numbers whose squares could not be summed all count as missing.
+_TOO_LARGE = "1e100D"
 _WORD = sql_text(r"[\p{L}\p{N}]+")
 _CATEGORY_TYPES = (T.StringType, T.BooleanType)
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -57,7 +59,7 @@ def is_usable(data_type: T.DataType) -> bool:
 
 
 def _finite(value: str) -> str:
-    return f"if(abs(double({value})) < double('inf'), double({value}), NULL)"
+    return f"if(abs(double({value})) < {_TOO_LARGE}, double({value}), NULL)"
 
 
 def _statistics(field: T.StructField) -> str:
@@ -65,7 +67,7 @@ def _statistics(field: T.StructField) -> str:
     least = mean = most = _finite(name)
     width = "1"
     if isinstance(field.dataType, T.ArrayType):
-        entries = f"filter(CAST({name} AS array<double>), entry -> abs(entry) < double('inf'))"
+        entries = f"filter(CAST({name} AS array<double>), entry -> abs(entry) < {_TOO_LARGE})"
         mean = f"try_divide(aggregate({entries}, 0D, (so_far, entry) -> so_far + entry), size({entries}))"
         least, most, width = f"array_min({entries})", f"array_max({entries})", f"size({name})"
     return f"struct(min({least}) AS least, avg({mean}) AS mean, max({most}) AS most, max({width}) AS width)"

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import all_of, computed_once
+from lakekit.functions.columns import all_of, computed_once, stack
 from lakekit.functions.parsing import DATE_PATTERN
 from lakekit.functions.text import ascii_lower, matches
 from lakekit.lake import Lake
@@ -138,15 +138,18 @@ def storage_rollup(objects: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES)
         .agg(F.min_by(F.struct(*_DATASET), F.struct("modified_at", "object_key")).alias("home"))
         .select("home.*", (-size).alias("copy_bytes"))
     )
-    levels = counted.unionByName(originals, allowMissingColumns=True).rollup(*_DATASET)
+    # A rollup of no rows has no total, so a row without a file or an address stands for the lake itself.
+    the_lake = objects.sparkSession.range(1).select(F.lit(0).alias("copy_bytes"))
+    levels = stack([counted, originals, the_lake]).rollup(*_DATASET)
     totals = levels.agg(
         (len(_DATASET) - F.bit_count(F.grouping_id())).alias("depth"),
         F.count("n_bytes").alias("n_files"),
-        F.sum("n_bytes").alias("n_bytes"),
+        F.zeroifnull(F.sum("n_bytes")).alias("n_bytes"),
         F.count_if(F.col("n_bytes") < small_file_bytes).alias("n_small_files"),
         F.sum("copy_bytes").alias("copy_bytes"),
     )
-    return totals.select("depth", *_DATASET, "n_files", "n_bytes", "n_small_files", "copy_bytes")
+    occupied = totals.where("depth = 0 OR n_files > 0")
+    return occupied.select("depth", *_DATASET, "n_files", "n_bytes", "n_small_files", "copy_bytes")
 
 
 def expired_snapshots(objects: DataFrame, keep: int, cutoff: date) -> DataFrame:

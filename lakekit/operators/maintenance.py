@@ -88,7 +88,7 @@ class KeyedTable:
     def create(self, rows: DataFrame, metadata: Metadata | None = None, range_bytes: int = KEY_RANGE_BYTES) -> None:
         """Store a scan of rows. The ranges are chosen from them, and kept in the table's properties."""
         ends = range_ends(rows, column(self.key), min(estimated_bytes(rows) // range_bytes + 1, MAX_KEY_RANGES))
-        layout = {"partition_by": ["key_range"], "key_range_ends": ends}
+        layout = {"partition_by": ["key_range"] if ends else [], "key_range_ends": ends}
         self.table.write(self._with_range(rows, ends), {**(metadata or {}), **layout})
 
     def upsert(self, changes: DataFrame) -> None:

@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakekit.functions.times import as_instant
+from lakekit.functions.times import time_slot
 from lakekit.operators.ranking import range_ends, range_number
 from lakekit.operators.sizing import estimated_bytes
 from lakekit.scratch import scratch_folder
@@ -48,7 +49,7 @@ class Replay:
     def in_order(cls, rows: DataFrame, time: str, n_deliveries: int | None = None) -> "Replay":
         """Deliveries of about equal size in the order of `time`. Undated rows come first."""
         n_deliveries = n_deliveries or _deliveries_for(rows)
-        second = as_instant(time).cast("long")
+        second = time_slot(time, timedelta(seconds=1))
         return cls(rows, range_number(second, range_ends(rows, second, n_deliveries)), n_deliveries)
 
     @classmethod

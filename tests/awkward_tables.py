@@ -132,6 +132,7 @@ def _interactions() -> list[dict]:
         *({"contact_id": contact, "activity": "cart"} for contact in (5, 6, 7)),
         {"contact_id": 7, "activity": "unsubscribe", "occurred_at": None},
         *({"activity": "cart", "received_at": datetime(2024, *day)} for day in ((10, 15), (12, 1))),
+        {"contact_id": 9, **cart, "occurred_at": datetime(1970, 1, 1), "received_at": datetime(1970, 1, 1)},
         {"contact_id": 9, "occurred_at": datetime(1969, 12, 31, 23, 59, 59, 500000)},
     ]
     rows = [{"interaction_id": i, "occurred_at": NOON, "received_at": NOON, **event} for i, event in enumerate(events)]
@@ -172,7 +173,7 @@ def _leads() -> list[dict]:
         {"budget": float("nan"), "weekly_minutes": [], "topics": [], "deal_value": float("nan")},
         {"budget": float("inf"), "weekly_minutes": [None, float("nan")], "topics": [None], "deal_value": float("inf")},
         {"lead_source": " Search", "employees": -5, "weekly_minutes": [1.0] * 6, "converted": True},
-        {"plan_tier": "team"},
+        {"plan_tier": "team", "budget": 1.7e308, "converted": False},
     ]
     times = [datetime(2024, 10, 1) - TICK, datetime(2024, 10, 1)]
     rows = [{"created_at": time, **oddity} for time in times for oddity in oddities]
