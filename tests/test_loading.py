@@ -63,6 +63,13 @@ def test_one_faulty_file_fails_the_whole_upload(lake, tmp_path, faulty):
     assert not local(lake.root).exists()
 
 
+@pytest.mark.parametrize("text", ["", "\r\n"])
+def test_a_file_without_a_line_makes_no_table(lake, tmp_path, text):
+    with pytest.raises(UploadError):
+        upload_table(lake, "crm", write_tree(tmp_path / "t", {"t.csv": text}), metadata=NUMBERS)
+    assert not lake.table("crm", "t").exists()
+
+
 def test_many_uploads_fail_singly_and_a_dry_run_writes_nothing(lake, frame):
     uploads = frame(UPLOADS, (1, "n\n1\n1"), (2, "n\n2\nx"), (3, "m\n3"))
     failures = [(2, "bad_records", 2, 1, 2), (3, "bad_header", None, None, None)]
