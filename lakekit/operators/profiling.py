@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakekit.functions.columns import column, small_frame, stack
+from lakekit.functions.columns import column, quoted, small_frame, sql_text, stack
 from lakekit.lake import Lake, TableNotFoundError
 from lakekit.lake.lake import Groups
 from lakekit.operators.ranking import top_per_group
@@ -19,28 +19,29 @@ def per_table(tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], Da
 
 
 def per_column(
-    rows: DataFrame, fields: Iterable[T.StructField], measures: Callable[[T.StructField], list[Column]]
+    rows: DataFrame, fields: Iterable[T.StructField], measures: Callable[[T.StructField], dict[str, str]]
 ) -> DataFrame:
-    """One row of aggregates per field, led by its `column_name`, from a single scan."""
-    entries = [F.struct(F.lit(field.name).alias("column_name"), *measures(field)) for field in fields]
-    return rows.agg(F.array(*entries).alias("profile")).select(F.inline("profile"))
+    """One row per field from a single scan: its `column_name`, and its `measures`, which are SQL aggregates by name."""
+
+    def entry(field: T.StructField) -> str:
+        named = {"column_name": sql_text(field.name), **measures(field)}
+        return f"struct({', '.join(f'{measure} AS {name}' for name, measure in named.items())})"
+
+    return rows.selectExpr(f"array({', '.join(map(entry, fields))}) AS profile").select(F.inline("profile"))
 
 
 def describe_table(rows: DataFrame) -> DataFrame:
     """Per top-level column: its type, rows and nulls, and for numbers the range without NaN."""
 
-    def measures(field: T.StructField) -> list[Column]:
-        least = greatest = F.lit(None).cast("double")
-        if isinstance(field.dataType, T.NumericType):
-            number = F.nanvl(column(field.name).cast("double"), F.lit(None))
-            least, greatest = F.min(number), F.max(number)
-        return [
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(column(field.name).isNull()).alias("n_null"),
-            least.alias("min_value"),
-            greatest.alias("max_value"),
-        ]
+    def measures(field: T.StructField) -> dict[str, str]:
+        name, is_number = quoted(field.name), isinstance(field.dataType, T.NumericType)
+        return {
+            "data_type": sql_text(field.dataType.simpleString()),
+            "n_rows": "count(*)",
+            "n_null": f"count_if({name} IS NULL)",
+            "min_value": f"min(nanvl(double({name}), NULL))" if is_number else "double(NULL)",
+            "max_value": f"max(nanvl(double({name}), NULL))" if is_number else "double(NULL)",
+        }
 
     return per_column(rows, rows.schema, measures)
 

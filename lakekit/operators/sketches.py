@@ -18,16 +18,16 @@ from lakekit.operators.profiling import per_column
 REGISTER_BITS = 14
 
 
-def _distinct_sketch(name: str) -> Column:
-    return F.hll_sketch_agg(F.when(column(name).isNotNull(), F.xxhash64(column(name))), REGISTER_BITS)
+def _distinct_sketch(name: str) -> str:
+    return f"hll_sketch_agg(if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})), {REGISTER_BITS})"
 
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """Per column that is not nested: the exact number of filled rows and an estimate of distinct values."""
 
-    def measures(field: T.StructField) -> list[Column]:
-        estimate = F.hll_sketch_estimate(_distinct_sketch(field.name))
-        return [F.count(column(field.name)).alias("n_filled"), estimate.alias("approx_distinct")]
+    def measures(field: T.StructField) -> dict[str, str]:
+        estimate = f"hll_sketch_estimate({_distinct_sketch(field.name)})"
+        return {"n_filled": f"count({quoted(field.name)})", "approx_distinct": estimate}
 
     plain = [field for field in rows.schema if not isinstance(field.dataType, NESTED_TYPES)]
     return per_column(rows, plain, measures)
@@ -65,7 +65,7 @@ def rolling_distinct(
     reach = max(spans.values())
     start, end = moment(first - timedelta(reach - 1)), moment(last + timedelta(1))
     in_reach = rows.where((F.col(time) >= start) & (F.col(time) < end) & F.col(key).isNotNull())
-    daily = in_reach.groupBy(day_of(time).alias("active_on")).agg(_distinct_sketch(key).alias("sketch"))
+    daily = in_reach.groupBy(day_of(time).alias("active_on")).agg(F.expr(_distinct_sketch(key)).alias("sketch"))
     ages = daily.select("*", F.explode(F.sequence(F.lit(0), F.lit(reach - 1))).alias("age"))
     counted_on = ages.select(F.date_add("active_on", "age").alias("day"), "age", "sketch")
     calendar = rows.sparkSession.range(1).select(each_day(first, last).alias("day"))

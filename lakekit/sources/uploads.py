@@ -66,6 +66,8 @@ def upload_table(
     declares a `schema`. Any fault raises `UploadError` and loads nothing. A dry run only returns the verdicts.
     On a cluster, name a file of the submitting machine by a `file:` URI.
     """
+    if (metadata or {}).get("options"):
+        raise ValueError("Uploads are RFC 4180 CSV. Register files that need reader `options`, then clone that table")
     name = table or posixpath.splitext(posixpath.basename(str(local_path).rstrip("/")))[0]
     target = lake.table(dataset, name, zone, groups)
     if not replace:

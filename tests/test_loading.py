@@ -9,6 +9,7 @@ from lakekit import (
     Lake,
     TableExistsError,
     UploadError,
+    clone_table,
     create_table,
     get_table,
     initialize_dataset,
@@ -70,6 +71,16 @@ def test_a_file_without_a_line_makes_no_table(lake, tmp_path, text):
     assert not lake.table("crm", "t").exists()
 
 
+def test_other_csv_dialects_load_by_registering_and_cloning(lake, tmp_path):
+    folder = write_tree(tmp_path / "t", {"t.csv": "a;b\n1,5;2"})
+    metadata = {"format": "csv", "options": {"sep": ";"}}
+    with pytest.raises(ValueError, match="options"):
+        upload_table(lake, "crm", folder, metadata=metadata)
+    loaded = clone_table(register_table(lake, "crm", "sent", folder, metadata=metadata), lake.table("crm", "t"))
+    assert_rows(loaded.read(), [("1,5", "2")])
+    assert loaded.version().details.format == "parquet"
+
+
 def test_many_uploads_fail_singly_and_a_dry_run_writes_nothing(lake, frame):
     uploads = frame(UPLOADS, (1, "n\n1\n1"), (2, "n\n2\nx"), (3, "m\n3"))
     failures = [(2, "bad_records", 2, 1, 2), (3, "bad_header", None, None, None)]

@@ -24,6 +24,7 @@ def test_bare_names_resolve_in_the_dataset_without_touching_the_session(spark, l
 def test_order_parameters_and_registered_functions_work(spark, lake):
     lake.table("crm", "t").write(spark.range(20))
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION twice(n BIGINT) RETURN 2 * n")
+    # An injection attempt, made up for the test.
     text = "'; DROP TABLE t; --"
     rows = run_sql(lake, "SELECT twice(id) AS n, :text FROM t ORDER BY id DESC", "crm", {"text": text}).collect()
     assert [tuple(row) for row in rows] == [(2 * i, text) for i in reversed(range(20))]
