@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 
 import yaml
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 import lakekit
@@ -186,7 +187,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Returns the exit status. A request that is refused prints its reason instead of a traceback."""
     try:
         _run(_parser().parse_args(argv))
-    except (ValueError, LookupError, OSError, StepError) as error:
+    except (ValueError, LookupError, OSError, StepError, AnalysisException) as error:
         print(f"lakekit: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0

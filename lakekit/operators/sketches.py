@@ -4,11 +4,11 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakekit.functions.columns import column
+from lakekit.functions.columns import column, quoted
 from lakekit.functions.parsing import NESTED_TYPES
 from lakekit.functions.times import day_of, each_day, moment
 from lakekit.operators.joins import frequent_values

@@ -67,6 +67,8 @@ class Namespace:
         text = to_spark_sql(self._lake.spark, text, dialect)
         code = code_of(text)
         words = set(re.findall(r"\w+", code))
+        if "identifier" in words:
+            words |= {str(value).lower() for value in (params or {}).values()}
         self._show_fully_named_tables(code)
         relations, ambiguous = {}, []
         for name, tables in sorted(self._candidates.items()):

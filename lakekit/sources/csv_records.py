@@ -105,6 +105,12 @@ def records_of_texts(files: DataFrame) -> DataFrame:
     return _with_fields(_records_of_chunks(chunks.repartition(*identity, "_chunk_no")))
 
 
+def _as_utf8(text: Column) -> Column:
+    """Text from the file at `file_path`. Spark's string functions would silently garble another encoding."""
+    refusal = F.raise_error(F.concat(F.lit("Not UTF-8 text: "), "file_path"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(refusal)
+
+
 def records_of_files(
     spark: SparkSession, path: str, names: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
@@ -117,8 +123,8 @@ def records_of_files(
         return spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
 
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = reader().text(path, wholetext=True).where(is_small)
-    texts = small.select("_metadata.file_path", F.col("value").alias(TEXT_COLUMN))
+    small = reader().text(path, wholetext=True).where(is_small).select("_metadata.file_path", "value")
+    texts = small.select("file_path", _as_utf8(F.col("value")).alias(TEXT_COLUMN))
     records = _records_of_chunks(_chunks(texts))
     lines = reader().text(path, lineSep="\n").where(~is_small)
     return _with_fields(records if lines.isEmpty() else records.unionByName(_records_of_lines(lines)))
@@ -161,7 +167,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         .withColumn("position", position)
         .where(F.col("filled") | ~outside_quotes)
         .groupBy("file_path", "position")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+        .agg(F.regexp_replace(_as_utf8(text), r"\r\z", "").alias("record"))
     )
     headers = records.where("position = 0").select("file_path", _split_fields(F.col("record")).alias("header"))
     return records.join(headers, "file_path")

@@ -151,6 +151,8 @@ def get_table(
     rows = lake.dataset(dataset, groups, sector).find(table, zone).read()
     if index is None:
         return rows
+    if index in rows.columns:
+        raise ValueError(f"The table already has a column {index}")
     if not origin:
         return with_row_index(rows, index)
     order = [*stored_order(column(origin[0])), *map(column, origin[1:])]

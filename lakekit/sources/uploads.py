@@ -42,6 +42,8 @@ def _required_schema(metadata: Metadata) -> StructType:
 def within_reach(lake: Lake, path: str) -> str:
     """A path that the executors can read. If the lake is remote, this machine's files are copied there first."""
     path = lake.storage.qualified(str(path))
+    if not lake.storage.exists(path):
+        raise FileNotFoundError(path)
     if lake.root.startswith("file:") or not path.startswith("file:"):
         return path
     copy = f"{scratch_folder(lake.spark, 'upload')}/{posixpath.basename(path)}"

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -58,6 +59,13 @@ def test_files_give_the_same_records_whether_read_whole_or_in_splits(spark, tmp_
         assert_rows(records.select(name, "header", "position", "fields"), numbered(files))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_another_encoding_is_refused_rather_than_garbled(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "t.csv").write_bytes("name\ncafé".encode("latin-1"))
+    with pytest.raises(SparkRuntimeException, match="Not UTF-8 text: .*t.csv"):
+        records_of_files(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).collect()
+
+
 @pytest.mark.parametrize(
     ("data_type", "read", "refused"),
     [

@@ -28,6 +28,7 @@ def test_order_parameters_and_registered_functions_work(spark, lake):
     text = "'; DROP TABLE t; --"
     rows = run_sql(lake, "SELECT twice(id) AS n, :text FROM t ORDER BY id DESC", "crm", {"text": text}).collect()
     assert [tuple(row) for row in rows] == [(2 * i, text) for i in reversed(range(20))]
+    assert run_sql(lake, "SELECT * FROM IDENTIFIER(:name)", "crm", {"name": "t"}).count() == 20
 
 
 def test_full_names_reach_tables_that_another_application_wrote(lake, frame):
