@@ -13,13 +13,15 @@ Both readers here give one row per record, with the columns that identify its fi
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import column, computed_once
+from lakekit.scratch import materialize
 
 TEXT_COLUMN = "file_text"
 RECORDS_PER_CHUNK = 2000
+LINES_PER_BLOCK = 1000
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _CONVERSIONS_PER_METHOD = 3
@@ -27,6 +29,7 @@ _WIDEST_COMPILED_TABLE = 90
 
 # A record runs up to the next LF or CRLF outside quotes. Empty lines match nothing and so are skipped.
 _RECORD = r'(?:[^"\r\n]++|\r(?!\n|\z)|"[^"]*+"?+)++'
+_REST_OF_QUOTED_RECORD = r'\A[^"]*+"?+(?:[^"\n]++|"[^"]*+"?+)*+\n?'
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _QUOTING = r'\A"|"(")|"\z'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -130,44 +133,75 @@ def records_of_files(
     return _with_fields(records if lines.isEmpty() else records.unionByName(_records_of_lines(lines)))
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join up the lines of split files into records.
+def _joined_in_order(order: str, text: str, separator: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)
+
+
+def _earlier_in_file(order: str) -> WindowSpec:
+    return Window.partitionBy("file_path").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive lines as one `text` each, with what is needed to mend the records that they cut.
+
+    `n_continuing` is how much of the text would belong to an earlier record if the text began inside quotes.
+    """
+    text = F.col("text")
+    block = F.struct(F.col("split"), F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("run"))
+    n_continuing = F.length(F.regexp_extract(text, _REST_OF_QUOTED_RECORD, 0))
+    return (
+        lines.select("_metadata.file_path", F.col("_metadata.file_block_start").alias("split"), "value")
+        .withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("file_path", block.alias("block"))
+        .agg(_joined_in_order("line_no", "value", "\n").alias("lines"))
+        .select("file_path", "block", F.concat(_as_utf8(F.col("lines")), F.lit("\n")).alias("text"))
+        .withColumn("n_quotes", F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'))))
+        .withColumn("n_continuing", n_continuing)
+        .withColumn("has_more", F.col("n_continuing") < F.length(text))
+    )
 
-    A line starts a record if an even number of quotes precedes it in its file. Each split counts its
-    quotes, and its record starts for both cases of what precedes it; a running sum over a file's splits
-    then says which case holds and how many records came before.
+
+def _whole_pieces(blocks: DataFrame) -> DataFrame:
+    """The same text in pieces that hold whole records.
+
+    A block begins inside quotes if an odd number of them precedes it in its file. Its beginning then moves to
+    the last earlier block in which a record starts.
     """
-    split = ["file_path", "split"]
-    line = F.col("value")
-    so_far = Window.partitionBy(*split).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    counted = lines.select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("n_quotes"),
-        (~line.isin("", "\r")).alias("filled"),
-        line,
-    ).withColumn("parity", (F.sum("n_quotes").over(so_far) - F.col("n_quotes")) % 2)
-
-    def before_split(count: Column) -> Column:
-        return F.sum(count).over(Window.partitionBy("file_path").orderBy("split")) - count
-
-    starts_by_parity = F.array(*(F.count_if(F.col("filled") & (F.col("parity") == case)) for case in (0, 1)))
-    splits = (
-        counted.groupBy(*split)
-        .agg(F.sum("n_quotes").alias("n_quotes"), starts_by_parity.alias("n_starts"))
-        .withColumn("opening", (before_split(F.col("n_quotes")) % 2).cast("int"))
-        .select(*split, "opening", before_split(F.get("n_starts", "opening")).alias("n_before"))
+    is_inside, text = F.col("is_inside"), F.col("text")
+    starts_a_record = ~is_inside | F.col("has_more")
+    owners = (
+        blocks.withColumn("is_inside", F.zeroifnull(F.sum("n_quotes").over(_earlier_in_file("block"))) % 2 == 1)
+        .withColumn("owner", F.max(F.when(starts_a_record, F.col("block"))).over(_earlier_in_file("block")))
+        .where(is_inside)
+        .select("file_path", "block", "owner")
     )
-    outside_quotes = F.col("parity") == F.col("opening")
-    position = F.col("n_before") + F.count_if(outside_quotes & F.col("filled")).over(so_far) - 1
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))["value"], "\n")
-    records = (
-        counted.join(splits, split)
-        .withColumn("position", position)
-        .where(F.col("filled") | ~outside_quotes)
-        .groupBy("file_path", "position")
-        .agg(F.regexp_replace(_as_utf8(text), r"\r\z", "").alias("record"))
+    cut = F.when(F.col("owner").isNotNull(), F.col("n_continuing")).otherwise(0)
+    halves = F.stack(F.lit(2), "owner", F.left(text, cut), "block", F.substr(text, cut + 1)).alias("piece", "half")
+    return (
+        blocks.join(owners, ["file_path", "block"], "left")
+        .select("file_path", "block", halves)
+        .where("half <> ''")
+        .groupBy("file_path", "piece")
+        .agg(_joined_in_order("block", "half", "").alias("text"))
+    )
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """The records of files that were read in splits. They are stored, so further passes do not mend them again."""
+    pieces = _whole_pieces(materialize(_blocks(lines)))
+    cut_up = pieces.select("file_path", "piece", F.regexp_extract_all("text", F.lit(_RECORD), 0).alias("records"))
+    pieces = materialize(cut_up.withColumns({"n_records": F.size("records"), "first": F.get("records", 0)}))
+
+    # The header is handed to every piece here, because a join on the file alone would send it all to one task.
+    earlier = _earlier_in_file("piece")
+    places = pieces.where("n_records > 0").select(
+        "file_path",
+        "piece",
+        F.zeroifnull(F.sum("n_records").over(earlier)).alias("n_before"),
+        F.coalesce(F.first("first").over(earlier), "first").alias("header"),
+    )
+    return (
+        pieces.join(places.withColumn("header", _split_fields(F.col("header"))), ["file_path", "piece"])
+        .select("file_path", "header", "n_before", F.posexplode("records").alias("offset", "record"))
+        .select("file_path", "header", (F.col("n_before") + F.col("offset")).alias("position"), "record")
     )
-    headers = records.where("position = 0").select("file_path", _split_fields(F.col("record")).alias("header"))
-    return records.join(headers, "file_path")

@@ -48,7 +48,9 @@ def test_texts_are_cut_into_the_records_that_were_written(frame):
     assert_rows(records.select("file", "header", "position", "fields"), numbered(files))
 
 
-def test_files_give_the_same_records_whether_read_whole_or_in_splits(spark, tmp_path):
+@pytest.mark.parametrize("lines_per_block", [1, 3, 1000])
+def test_files_give_the_same_records_whether_read_whole_or_in_splits(spark, tmp_path, monkeypatch, lines_per_block):
+    monkeypatch.setattr("lakekit.sources.csv_records.LINES_PER_BLOCK", lines_per_block)
     files = {f"{seed}.csv": random_csv(seed, size) for seed, size in enumerate([0, 5, 200, 200, 300])}
     long_field = "line\n" * 400
     files["long.csv"] = f'h\n"{long_field}"\nlast', [["h"], [long_field], ["last"]]
@@ -59,6 +61,19 @@ def test_files_give_the_same_records_whether_read_whole_or_in_splits(spark, tmp_
         assert_rows(records.select(name, "header", "position", "fields"), numbered(files))
 
 
+def test_the_records_of_one_large_file_are_shared_by_the_tasks(spark, tmp_path):
+    folder = write_tree(tmp_path, {"t.csv": "h\n" + '"a\nb"\n' * 30_000})
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with using_settings(spark, as_if_large):
+        records = records_of_files(spark, folder, whole_file_bytes=0)
+        sizes = [size for _, size in records.groupBy(F.spark_partition_id()).agg(F.count("header")).collect()]
+    assert sum(sizes) == 30_001
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, 1000])
 def test_another_encoding_is_refused_rather_than_garbled(spark, tmp_path, whole_file_bytes):
     (tmp_path / "t.csv").write_bytes("name\ncafé".encode("latin-1"))
