@@ -1,35 +1,35 @@
 """Connected components of records that are linked by shared keys.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Every pass removes a constant share of the nodes in expectation and never adds an edge,
-so chains of any length take a logarithmic number of passes.
+analysis", 2020) until no edge is left. Every pass removes a constant share of the nodes in expectation and
+never adds an edge, so chains of any length take a logarithmic number of passes, and a hub takes one.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.operators.joins import lookup
 from lakekit.scratch import LoopState, materialize
 
-# 16 MB of node ids: below this, one task is quicker than the shuffles of another pass.
-EDGES_PER_TASK = 1_000_000
-
 
 def _distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     ends = [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
     return pairs.where(F.col(one) != F.col(other)).select(*ends).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node the one, among itself and its neighbours, that comes first in a pseudo-random order."""
+def _leaders(edges: DataFrame, choices: LoopState, seed: int) -> DataFrame:
+    """Each node chooses its first neighbour in a pseudo-random order. The first of that one and its choice leads."""
 
-    def rank(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+    def rank(node: str) -> Column:
+        # For one seed, the hash of a 64-bit number is a permutation, so ranks are never tied.
+        return F.xxhash64(F.lit(seed), node)
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    ways = [F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour")) for one, other in ("ab", "ba")]
+    neighbours = edges.select(F.inline(F.array(*ways)))
+    chosen = choices.advance(neighbours.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("near")))
+    followed = lookup(chosen, chosen.toDF("near", "far"), ["near"], "inner")
+    leader = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
+    return followed.select("node", leader.alias("leader"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -38,33 +38,26 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _distinct_edges(edges, "leader_a", "leader_b")
 
 
-def _labels_of_remainder(edges: DataFrame) -> DataFrame:
-    def label(table: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-        return pa.table({"node": nodes, "label": nodes[roots]})
-
-    return edges.groupBy().applyInArrow(label, "node long, label long")
-
-
-def connected_components(pairs: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For every `node` linked to another by `pairs` of ids: its `component`, the least id in it, and `size`."""
-    state = LoopState(pairs.sparkSession)
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """For every `node` linked to another by `pairs` of ids: a `label`, the id of some node of its component."""
+    state, choices = LoopState(pairs.sparkSession), LoopState(pairs.sparkSession)
     ids = pairs.toDF("one", "other").select(F.col("one").cast("long"), F.col("other").cast("long"))
     edges = state.advance(_distinct_edges(ids, "one", "other"))
     passes = []
-    while edges.count() > edges_per_task:
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
+    while edges.count():
+        passes.append(materialize(_leaders(edges, choices, seed=len(passes))))
         edges = state.advance(_contracted(edges, passes[-1]))
 
-    labels = state.advance(_labels_of_remainder(edges))
+    labels = (passes.pop() if passes else edges).toDF("node", "label")
     for leaders in reversed(passes):
         expanded = lookup(leaders, labels.toDF("leader", "label"), ["leader"])
         labels = state.advance(expanded.select("node", F.coalesce("label", "leader").alias("label")))
+    return labels
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """For every `node` linked to another by `pairs` of ids: its `component`, the least id in it, and `size`."""
+    labels = component_labels(pairs)
     summaries = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, summaries, ["label"], "inner").drop("label")
 

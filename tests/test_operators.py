@@ -8,6 +8,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
+from lakekit.operators import components
 from lakekit.operators.companions import top_companions
 from lakekit.operators.components import connected_components
 from lakekit.operators.hierarchy import find_roots, roll_up
@@ -15,6 +16,7 @@ from lakekit.operators.joins import lookup
 from lakekit.operators.ranking import latest_per_key, number_rows, top_per_group, with_quantile_scores
 from lakekit.operators.similarity import near_duplicates
 from lakekit.operators.timelines import look_back, sessionize
+from lakekit.scratch import materialize
 from lakekit.session import using_settings
 from tests.support import assert_rows, plan_of
 
@@ -105,18 +107,25 @@ def test_looking_back_counts_both_ends_of_the_span(frame, chance, hot_rows):
     assert_rows(found.select("n", "n_events", "last_event.n"), expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [40, 10_000])
-def test_components_hold_long_chains_and_hubs_together(frame, chance, edges_per_task):
+def test_components_hold_long_chains_and_hubs_together(frame, chance):
     ids = chance.sample(range(-1000, 1000), 700)
     pairs = [*zip(ids[:300], ids[1:300]), *((ids[300], other) for other in ids[300:450])]
     pairs += [tuple(chance.sample(ids[450:], 2)) for _ in range(120)]
     groups = {node: {node} for pair in pairs for node in pair}
     for one, other in pairs:
         groups.update(dict.fromkeys(merged := groups[one] | groups[other], merged))
-    found = connected_components(frame("a long, b long", *pairs), edges_per_task)
+    found = connected_components(frame("a long, b long", *pairs))
     assert_rows(found, [(node, min(group), len(group)) for node, group in groups.items()])
 
 
+def test_a_hub_is_contracted_in_one_distributed_pass(frame, monkeypatch):
+    plans = []
+    monkeypatch.setattr(components, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    found = connected_components(frame("a long, b long", *((7, leaf) for leaf in range(500))))
+    assert_rows(found.select("component", "size").distinct(), [(0, 500)])
+    assert len(plans) == 1 and "SinglePartition" not in plans[0]
+
+
 def test_no_links_give_no_components(frame):
     assert connected_components(frame("a long, b long", (1, 1))).isEmpty()
 
