@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import column, finite
+from lakekit.llm.carried import Carried
 from lakekit.llm.links import CHUNK_SIZE, NO_CLIQUE, spanning_roots, tiled_self_join, with_components
 from lakekit.llm.texts import uniform
 from lakekit.operators.joins import lookup
@@ -181,15 +182,15 @@ class EmbeddingDedup:
         """
         values = column(vector)
         is_usable = F.forall(values, lambda x: finite(x).isNotNull()) & F.exists(values, lambda x: x != 0)
-        names = {f"column_{place}": name for place, name in enumerate(rows.columns)}
-        keyed = rows.select("*", column(row_id), F.when(is_usable, values)).toDF(*names, "id", "vector")
-        numbered = keyed.withColumns({"serial": F.monotonically_increasing_id(), "place": self._placement(keyed)})
-        stored = materialize(numbered.select(*names, "id", "serial", F.size("vector").alias("width"), "place.*"))
+        carried = Carried(rows, id=column(row_id), vector=F.when(is_usable, values))
+        placed = carried.rows.withColumn("place", self._placement(carried.rows))
+        serial, width = F.monotonically_increasing_id().alias("serial"), F.size("vector").alias("width")
+        stored = materialize(placed.select(*carried.names, "id", serial, width, "place.*"))
         # All rows of a clique are one vertex of the graph.
         is_alone = F.col("clique") == NO_CLIQUE
         stored = stored.withColumn("vertex", F.when(is_alone, F.col("serial")).otherwise(-1 - F.col("clique")))
 
-        found = self._compared(stored, next(key for key, name in names.items() if name.lower() == vector.lower()))
+        found = self._compared(stored, carried.name_of(vector))
         compared = found.groupBy("serial").agg(F.sum("n_links").alias("n_compared"))
         cliques = materialize(stored.where(~is_alone).groupBy("clique").agg((F.count("*") - 1).alias("n_known")))
         grouped = with_components(stored.select("serial", "id", "vertex", "clique"), found.select("vertex", "root"))
@@ -199,6 +200,4 @@ class EmbeddingDedup:
             "component_id": F.col("component_id"),
             "kept": F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)),
         }
-        carried = {key: name for key, name in names.items() if name.lower() not in added}
-        marked = stored.select("serial", *carried).join(counted, "serial")
-        return marked.select(*carried, *added.values()).toDF(*carried.values(), *added)
+        return carried.restored(stored.select("serial", *carried.names).join(counted, "serial"), added)

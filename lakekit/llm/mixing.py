@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import as_column, column, small_frame
+from lakekit.llm.carried import Carried
 from lakekit.llm.texts import uniform, whole_text
 from lakekit.operators.joins import lookup
 from lakekit.scratch import materialize
 from lakekit.session import shuffle_partitions
-from lakekit.storage import unique_name
 
 # One task makes at most this many copies of a document in a row.
 COPIES_PER_RUN = 1024
@@ -89,21 +89,20 @@ def mix_sources(
     run gives the same mix, and a repeated row is drawn as often as its twin. An empty corpus gives an empty mix.
     """
     n_tasks = shuffle_partitions(documents.sparkSession)
-    key, rate, identity, n_copies, run = map(unique_name, ("source", "rate", "identity", "n_copies", "run"))
-    entries = rates.select(_source_key(F.col("source")).alias(key), F.col("rate").alias(rate))
-    rated = lookup(documents.withColumn(key, _source_key(column(source))), entries, [key], "inner")
-    drawn = rated.withColumn(identity, F.xxhash64(F.lit(seed), column(row_id), whole_text(column(text))))
-    counted = drawn.withColumn(n_copies, poisson_quantile(F.col(rate), uniform(identity)))
-
-    last_copy = F.col(n_copies) - 1
-    run_starts = F.when(last_copy >= 0, F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_RUN)))
-    runs = counted.withColumn(run, F.explode(run_starts))
+    identity = F.xxhash64(F.lit(seed), column(row_id), whole_text(column(text)))
+    carried = Carried(documents, source=_source_key(column(source)), identity=identity)
+    rated = lookup(carried.rows, rates.select(_source_key(F.col("source")).alias("source"), "rate"), ["source"])
+    counted = rated.withColumn("last_copy", poisson_quantile(F.col("rate"), uniform("identity")) - 1)
+
+    run_starts = F.when(F.col("last_copy") >= 0, F.sequence(F.lit(0), "last_copy", F.lit(COPIES_PER_RUN)))
+    runs = counted.withColumn("run", F.explode(run_starts))
     if not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty():
         # A tiny source with a large weight lies in few partitions, which must not make all of its copies.
-        runs = runs.repartition(n_tasks, identity, run)
-    copies = runs.withColumn("copy", F.explode(F.sequence(run, F.least(F.col(run) + COPIES_PER_RUN - 1, last_copy))))
+        runs = runs.repartition(n_tasks, "identity", "run")
+    run_end = F.least(F.col("run") + COPIES_PER_RUN - 1, "last_copy")
+    copies = runs.withColumn("copy", F.explode(F.sequence("run", run_end)))
 
     # The keys are uniform, so equal slices of their range are even partitions and need no sample.
-    keyed = copies.withColumn("shuffle_key", uniform(identity, "copy")).drop(key, rate, identity, n_copies, run)
+    keyed = carried.restored(copies, {"copy": "copy", "shuffle_key": uniform("identity", "copy")})
     dealt = keyed.repartitionById(n_tasks, F.least((F.col("shuffle_key") * n_tasks).cast("int"), F.lit(n_tasks - 1)))
     return dealt.sortWithinPartitions("shuffle_key")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import constant
+from lakekit.llm.carried import Carried
 from lakekit.llm.texts import uniform
 from lakekit.scratch import materialize
 from lakekit.session import shuffle_partitions
@@ -73,11 +74,10 @@ class OrderedRows:
     """
 
     def __init__(self, rows: DataFrame, group: Column, row_id: Column, weight: Column):
-        self._names = rows.columns
-        self._payload = [f"column_{place}" for place in range(len(self._names))]
-        key = [F.coalesce(part.cast("long"), F.lit(_GREATEST)) for part in (group, row_id)]
-        keyed = rows.select("*", *key, F.monotonically_increasing_id(), weight.cast("long"))
-        self._rows = materialize(keyed.toDF(*self._payload, *_KEY_PARTS, "weight"))
+        group, row_id = (F.coalesce(part.cast("long"), F.lit(_GREATEST)) for part in (group, row_id))
+        serial = F.monotonically_increasing_id()
+        self._carried = Carried(rows, group=group, id=row_id, serial=serial, weight=weight.cast("long"))
+        self._rows = materialize(self._carried.rows)
         self._n_tasks = shuffle_partitions(rows.sparkSession)
 
     def _in_ranges(self, starts: Sequence[Key]) -> DataFrame:
@@ -158,7 +158,5 @@ class OrderedRows:
             "weight_before": by_range([each.weight_before for each in ranges])
             + (F.sum("weight").over(so_far) - F.col("weight")),
         }
-        added = derive(F.col("rows_before"), F.col("weight_before"))
-        kept = {stored: name for stored, name in zip(self._payload, self._names) if name.lower() not in added}
         in_order = ranged.repartitionById(self._n_tasks, "task").withColumns(before)
-        return in_order.select(*kept, *added.values()).toDF(*kept.values(), *added)
+        return self._carried.restored(in_order, derive(F.col("rows_before"), F.col("weight_before")))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import column
+from lakekit.llm.carried import Carried
 from lakekit.llm.links import CHUNK_SIZE, NO_CLIQUE, spanning_roots, tiled_self_join, with_components
 from lakekit.llm.texts import per_row, whole_text
 from lakekit.operators.joins import lookup
@@ -110,11 +111,10 @@ class SimHashDedup:
         keepers = materialize(firsts.select("first.identity", "first.count"))
 
         identity = F.struct(column(row_id).alias("id"), F.xxhash64(whole_text(column(text))).alias("digest"))
-        payload = [f"column_{place}" for place in range(len(documents.columns))]
-        rows = documents.select("*", identity).toDF(*payload, "identity")
-        kept = lookup(rows, keepers.where("count = 1"), ["identity"], "left_semi")
+        carried = Carried(documents, identity=identity)
+        kept = lookup(carried.rows, keepers.where("count = 1"), ["identity"], "left_semi")
         # Repeated rows are reduced in every task before they meet. Few corpora have any, so others skip that scan.
         if not (repeated := keepers.where("count > 1")).isEmpty():
-            twins = lookup(rows, materialize(repeated), ["identity"], "left_semi")
+            twins = lookup(carried.rows, materialize(repeated), ["identity"], "left_semi")
             kept = kept.union(twins.dropDuplicates(["identity"]))
-        return kept.select(*payload).toDF(*documents.columns)
+        return carried.restored(kept)
