@@ -165,15 +165,17 @@ def _mark_furniture(nodes: list[_Node]) -> None:
         is_header = node.tag == "header" or node.names & _HEADER_WORDS
         is_text = node.tag in _HEADINGS or node.parent.tag in ("pre", "code")
         is_named = not is_text and node.names & _FURNITURE_WORDS
-        is_suspect = is_named or node.tag == "form" or (is_header and not (node in in_article and node.has_title))
+        is_headline = node in in_article and node.has_title
+        is_suspect = is_named or node.tag == "form" or (is_header and not is_headline)
         is_wrapper = node.has_main or (node.has_title and not is_header and 3 * (node.chars - node.link_chars) > prose)
-        is_menu = node.tag in _BLOCKS and node.links > 1 and node.link_chars > MENU_LINK_SHARE * node.chars
+        is_list = node.tag in _BLOCKS and node.tag not in _PARAGRAPHS and not is_headline
+        is_menu = is_list and node.links > 1 and node.link_chars > MENU_LINK_SHARE * node.chars
         node.is_furniture = (
             node.parent.is_furniture
             or node.is_hidden
             or node.tag in _FURNITURE
             or bool(is_suspect and not is_wrapper)
-            or (is_menu and node.tag not in _PARAGRAPHS and 2 * (node.chars - node.link_chars) <= prose)
+            or (is_menu and 2 * (node.chars - node.link_chars) <= prose)
         )
 
 
@@ -211,15 +213,18 @@ def _measure(nodes: list[_Node]) -> None:
 
 
 def _article_around(best: _Node, nodes: list[_Node]) -> _Node:
-    """The densest block may be one section of a marked article, or a wrapper around a short one."""
+    """The densest region may be one section of a marked article, a wrapper around one, or outweigh a very short one."""
     if around := [node for node in best.path() if node.tag == "article"]:
         return around[-1]
     inside = {best}
-    inside.update(node for node in nodes if node.parent in inside and not node.is_furniture)
-    for tag in ("article", "main"):
-        marked = [node for node in inside if node.tag == tag and node.chars]
-        if len(marked) == 1 and (marked[0].has_title or 3 * marked[0].chars > best.chars - best.noise):
-            return marked[0]
+    inside.update(node for node in nodes if node.parent in inside)
+    marked = [node for node in nodes if node.tag in ("article", "main") and node.peak]
+    titled = [node for node in marked if node.has_title and (node.tag == "article" or node.peak is not best)]
+    large = [node for node in marked if node in inside and 3 * node.chars > best.chars - best.noise]
+    for candidates in (titled, large):
+        for tag in ("article", "main"):
+            if len(found := [node for node in candidates if node.tag == tag]) == 1:
+                return found[0]
     return best
 
 
