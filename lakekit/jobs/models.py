@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from lakekit.crm.revenue import churn_examples
 from lakekit.functions.columns import small_frame, stack
 from lakekit.functions.times import moment
-from lakekit.jobs.workspace import DATASET, DERIVED, new_dataset, new_lake, read_input, read_inputs, register_inputs
+from lakekit.jobs.workspace import (
+    DATASET,
+    DERIVED,
+    input_path,
+    new_dataset,
+    new_lake,
+    read_input,
+    read_inputs,
+    register_inputs,
+)
 from lakekit.models.experiments import SegmentModels, TrainingTable, choose_learner, retrain_over_time, run_queue
 from lakekit.models.explanation import explain_scores, least_squares
 from lakekit.models.model import CLASSIFICATION, REGRESSION, Model
@@ -19,6 +28,7 @@ from lakekit.models.training import Learner, Task
 from lakekit.operators.profiling import category_drift
 from lakekit.operators.sizing import over_all_cores
 from lakekit.scratch import scratch_folder
+from lakekit.sources.creation import register_table
 
 CUT = date(2024, 10, 1)
 EARLIER_CUT = date(2024, 7, 1)
@@ -29,6 +39,7 @@ LEAD_CATEGORIES = ["lead_source", "industry", "region_name"]
 LEAD_FEATURES = [*LEAD_CATEGORIES, "employees", "budget", "site_visits", "had_demo", "weekly_minutes", "topics"]
 LEAD_LABELS = {"converted": CLASSIFICATION, "plan_tier": CLASSIFICATION, "deal_value": REGRESSION}
 LEADS = DataSource(DATASET, "crm_leads", features=LEAD_FEATURES, train_where=EARLY_LEADS)
+GROUPS_WITH_LEADS = [[], ["growth"], ["growth", "north"]]
 TESTED_LEADS = replace(LEADS, test_where=LATER_LEADS)
 CONVERSION = Task("lead_conversion", "converted", features=LEAD_FEATURES, description="The chance that a lead signs")
 
@@ -121,11 +132,12 @@ def explain_lead_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons.select("lead_id", "score", "direction", "place", "feature", "feature_value", "contribution")
 
 
-def run_experiment_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the requests in `experiments`, and report each one's status and test measure."""
-    crm = register_inputs(new_lake(spark), data_dir, LEADS.table)
-    offered = TrainingTable(crm.find(LEADS.table), LEAD_FEATURES, LEAD_LABELS, F.expr(EARLY_LEADS))
-    return run_queue(Models(crm.lake), read_input(spark, data_dir, "experiments"), [offered])
+def run_experiment_queue(spark: SparkSession, data_dir: str, user: str = "analyst_01") -> DataFrame:
+    """Work off a user's requests in `experiments`, and report each one's space, status and test measure."""
+    lake, leads = new_lake(spark, user, default_space=()), input_path(data_dir, LEADS.table)
+    tables = [register_table(lake, DATASET, LEADS.table, leads, groups=groups) for groups in GROUPS_WITH_LEADS]
+    offered = [TrainingTable(table, LEAD_FEATURES, LEAD_LABELS, F.expr(EARLY_LEADS)) for table in tables]
+    return run_queue(Models(lake), read_input(spark, data_dir, "experiments"), offered)
 
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,19 +15,28 @@ from lakekit.scratch import cached
 THRESHOLD_PERCENTS = range(0, 100, 10)
 
 
-def evaluate(model: Model, rows: DataFrame) -> dict:
+def evaluate(model: Model, rows: DataFrame, with_auc: bool = False) -> dict:
     """Measures over the rows that have a label; `n_test` is their number.
 
     Regressors get `rmse`, `mae` and `r2`, and classifiers `accuracy` and `confusion` counts, each next to the
-    `baseline_` value of the model's naive guess. Two classes also get `auc` and counts at ten `thresholds`.
+    `baseline_` value of the model's naive guess. Two classes also get counts at ten `thresholds` and, `with_auc`,
+    the exact `auc`, which takes a sort of all scores.
     """
     labelled = rows.where(has_label(rows, model.card.label))
     scored = model.score(labelled.withColumn("_actual", column(model.card.label)))
     if model.card.model_type == REGRESSION:
         return _regression_measures(model, scored)
     score = F.col("score") if len(model.card.classes) == 2 else F.lit(0.0)
-    with cached(scored.select("_actual", "prediction", score.alias("score"))) as outcomes:
+    outcomes = scored.select("_actual", "prediction", score.alias("score"))
+    if not with_auc or len(model.card.classes) > 2:
         return _classification_measures(model, outcomes)
+    with cached(outcomes):
+        measures = _classification_measures(model, outcomes)
+        is_positive = F.col("_actual").cast("string") == model.card.classes[1]
+        pairs = outcomes.select("score", is_positive.cast("double").alias("label"))
+        exact_auc = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+        has_both = measures["n_positive"] and measures["n_negative"]
+        return measures | {"auc": exact_auc.evaluate(pairs) if has_both else None}
 
 
 def _regression_measures(model: Model, scored: DataFrame) -> dict:
@@ -52,7 +61,7 @@ def _regression_measures(model: Model, scored: DataFrame) -> dict:
 
 
 def _classification_measures(model: Model, scored: DataFrame) -> dict:
-    """One aggregation counts rows by label, prediction and score band; all but `auc` follows from its cells."""
+    """One aggregation counts rows by label, prediction and score band; every measure follows from its cells."""
     card = model.card
     label, score = F.col("_actual").cast("string"), F.col("score")
     # Labels that training never saw share one cell, so the number of cells is bounded by the model's classes.
@@ -86,14 +95,11 @@ def _classification_measures(model: Model, scored: DataFrame) -> dict:
         return sum(cell.n for cell in cells if cell.percent >= percent and (cell.label == card.classes[1]) == positive)
 
     n_positive, n_negative = flagged(0, True), flagged(0, False)
-    pairs = scored.select("score", (label == card.classes[1]).cast("double").alias("label"))
-    exact_auc = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     return measures | {
         "n_positive": n_positive,
         "n_negative": n_negative,
         "actual_rate": share(n_positive),
         "predicted_rate": share(sum(cell.score_sum for cell in cells)),
-        "auc": exact_auc.evaluate(pairs) if n_positive and n_negative else None,
         "thresholds": [
             {"percent": percent, "true_positives": flagged(percent, True), "false_positives": flagged(percent, False)}
             for percent in THRESHOLD_PERCENTS

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.columns import column, constant, small_frame, stack
 from lakekit.functions.times import moment
 from lakekit.lake import Table
+from lakekit.lake.names import SPACE_SEPARATOR, resolve_groups
 from lakekit.models.evaluation import evaluate
 from lakekit.models.model import CLASSIFICATION, REGRESSION, Model
 from lakekit.models.registry import Models
@@ -18,15 +19,15 @@ from lakekit.models.training import Learner, Task, fit_models, has_label
 from lakekit.scratch import divided
 from lakekit.session import concurrently
 
-MAX_MODELS_PER_RUN = 1000
+MAX_MODELS = 1000
 
 log = logging.getLogger(__name__)
 
 
-def _one_row_per_model(rows: DataFrame) -> list[Row]:
-    found = rows.take(MAX_MODELS_PER_RUN + 1)
-    if len(found) > MAX_MODELS_PER_RUN:
-        raise ValueError(f"One run trains at most {MAX_MODELS_PER_RUN} models: divide the work")
+def _one_row_per_model(rows: DataFrame, max_models: int) -> list[Row]:
+    found = rows.take(max_models + 1)
+    if len(found) > max_models:
+        raise ValueError(f"This would train more than {max_models} models: raise `max_models` or divide the work")
     return found
 
 
@@ -43,10 +44,11 @@ class TrainingTable:
     is_training: Column
 
 
-def _task_of(request: Row, offered: Mapping[str, TrainingTable]) -> tuple[Task, TrainingTable]:
-    source = offered.get(request.data_source.table_name)
+def _task_of(request: Row, space: str, tables: Sequence[TrainingTable]) -> tuple[Task, TrainingTable]:
+    address = space, request.data_source.table_name
+    source = next((each for each in tables if (each.table.dataset.space, each.table.name) == address), None)
     if source is None:
-        raise ValueError(f"Table {request.data_source.table_name} is not open to experiments")
+        raise ValueError(f"No table {request.data_source.table_name} of the space {space} is open to experiments")
     features = request.data_source.feature_columns
     if not features or not set(features) <= set(source.features):
         raise ValueError(f"The features must be some of {list(source.features)}, not {features}")
@@ -56,18 +58,22 @@ def _task_of(request: Row, offered: Mapping[str, TrainingTable]) -> tuple[Task,
     return Task(request.model_name, request.label_column, request.model_type, features, (), description), source
 
 
-def run_queue(models: Models, requests: DataFrame, tables: Sequence[TrainingTable]) -> DataFrame:
+def run_queue(
+    models: Models, requests: DataFrame, tables: Sequence[TrainingTable], max_models: int = MAX_MODELS
+) -> DataFrame:
     """Bring every request to a final status. A faulty one fails alone, and `Models.status` says why.
 
     A request has a `model_name`, `label_column`, `model_type`, `description`, and a `data_source` with
-    `table_name` and `feature_columns`. `metric` is test accuracy or R squared, next to the naive `baseline`.
+    `group_names`, `table_name` and `feature_columns`. The table is sought only in the space that the groups mean.
+    `metric` is test accuracy or R squared, next to the naive `baseline`.
     """
-    offered = {each.table.name: each for each in tables}
 
     def run(request: Row) -> tuple:
+        groups = [group for group in request.data_source.group_names or () if group is not None]
+        space = SPACE_SEPARATOR.join(resolve_groups(models.lake.user, models.lake.default_space, groups))
         try:
             with models.experiment(request.model_name) as findings:
-                task, source = _task_of(request, offered)
+                task, source = _task_of(request, space, tables)
                 rows = source.table.read()
                 [model] = fit_models(rows.where(source.is_training), task, [Learner()])
                 findings.update(evaluate(model, rows.where(~source.is_training)), n_train=model.card.n_train)
@@ -77,12 +83,13 @@ def run_queue(models: Models, requests: DataFrame, tables: Sequence[TrainingTabl
         outcome = models.status(request.model_name)
         metric = "r2" if request.model_type == REGRESSION else "accuracy"
         reported = ["status", "n_train", "n_test", f"baseline_{metric}", metric]
-        return request.model_name, request.model_type, *map(outcome.get, reported)
+        return request.model_name, request.model_type, space, *map(outcome.get, reported)
 
     spark = requests.sparkSession
-    outcomes = concurrently(spark, run, _one_row_per_model(requests.fillna({"model_type": CLASSIFICATION})))
+    outcomes = concurrently(spark, run, _one_row_per_model(requests.fillna({"model_type": CLASSIFICATION}), max_models))
     numbers = "n_train long, n_test long, baseline double, metric double"
-    return small_frame(spark, outcomes, f"model_name string, model_type string, status string, {numbers}")
+    schema = f"model_name string, model_type string, space_name string, status string, {numbers}"
+    return small_frame(spark, outcomes, schema)
 
 
 def choose_learner(
@@ -95,9 +102,9 @@ def choose_learner(
     spark = training.sparkSession
     with models.experiment(task.name) as findings:
         candidates = fit_models(training, task, learners)
-        validated = concurrently(spark, lambda model: evaluate(model, validation), candidates)
+        validated = concurrently(spark, lambda model: evaluate(model, validation, with_auc=True), candidates)
         best = max(range(len(candidates)), key=lambda place: validated[place]["auc"] or 0)
-        findings.update(evaluate(candidates[best], test), n_train=candidates[best].card.n_train)
+        findings.update(evaluate(candidates[best], test, with_auc=True), n_train=candidates[best].card.n_train)
         findings["version"] = models.save(candidates[best], findings)
 
     def line(place: int) -> tuple:
@@ -121,7 +128,7 @@ def retrain_over_time(
     def train(period: tuple[date, date]) -> tuple[Model, dict]:
         start, end = map(moment, period)
         [model] = fit_models(rows.where(column(time) < start), task, [Learner()])
-        measures = evaluate(model, rows.where((column(time) >= start) & (column(time) < end)))
+        measures = evaluate(model, rows.where((column(time) >= start) & (column(time) < end)), with_auc=True)
         return model, {**measures, "trained_before": period[0]}
 
     with models.experiment(task.name) as findings:
@@ -146,7 +153,9 @@ class SegmentModels:
     by_value: dict[str, Model]
 
     @classmethod
-    def train(cls, models: Models, task: Task, rows: DataFrame, segment: str, min_rows: int) -> "SegmentModels":
+    def train(
+        cls, models: Models, task: Task, rows: DataFrame, segment: str, min_rows: int, max_models: int = MAX_MODELS
+    ) -> "SegmentModels":
         """Segments with `min_rows` labelled rows and more than one label value learn from their rows alone.
 
         Each model is a distributed fit of its own, so one huge segment is no burden on any one task. They are
@@ -156,7 +165,7 @@ class SegmentModels:
         labelled = rows.where(has_label(rows, task.label))
         is_enough = (F.count("*") >= min_rows) & (F.min(label) < F.max(label))
         sizes = labelled.dropna(subset=segment).groupBy(segment).agg(is_enough.alias("_enough"))
-        values = sorted(row[0] for row in _one_row_per_model(sizes.where("_enough")))
+        values = sorted(row[0] for row in _one_row_per_model(sizes.where("_enough"), max_models))
         _, *parts = _by_segment(labelled, segment, values)
         names = [task.name, *(f"{task.name}/{value}" for value in values)]
 

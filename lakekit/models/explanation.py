@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,26 +39,33 @@ def _solve(means: np.ndarray, covariances: np.ndarray) -> tuple[list[float], flo
     return [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()], r2
 
 
-def _shares(model: Model) -> list[Column]:
-    """Each feature's part of the model's weighted sum, over the output of the model's first stage."""
+def _with_shares(model: Model, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The prepared rows, and each feature's part of the model's weighted sum for them."""
     stages, card = model.stages.stages, model.card
     if not isinstance(stages[-1], (LogisticRegressionModel, LinearRegressionModel)) or len(card.classes) > 2:
         raise ValueError("Only linear regressors and linear classifiers of two classes can be explained")
     weights = stages[-1].coefficients.toArray().tolist()
     vocabulary = next((stage.vocabulary for stage in stages if isinstance(stage, CountVectorizerModel)), [])
-    token_weights = dict(zip(vocabulary, weights[len(card.term_sources) :]))
+    token_weights = constant(dict(zip(vocabulary, weights[len(card.term_sources) :])), "map<string,double>")
+    bucket_weights = constant(weights[len(card.term_sources) + len(vocabulary) :], "array<double>")
 
-    def share(place: int, feature: str) -> Column:
-        own = {token: weight for token, weight in token_weights.items() if token.partition(":")[0] == str(place)}
-        if own:
-            weight_of = constant(own, "map<string,double>")
-            return F.aggregate(
-                TOKENS, F.lit(0.0), lambda total, token: total + F.zeroifnull(F.try_element_at(weight_of, token))
-            )
-        terms = (F.col(term_column(i)) * weights[i] for i, name in enumerate(card.term_sources) if name == feature)
-        return sum(terms, F.lit(0.0))
+    prepared, shares = stages[0].transform(rows), []
+    for place, feature in enumerate(card.features):
+        terms = [F.col(term_column(i)) * weights[i] for i, name in enumerate(card.term_sources) if name == feature]
+        if vocabulary:
+            own, hashed = f"_tokens_{place}", f"_hashed_{place}"
+            prepared = prepared.withColumn(own, F.expr(f"filter({TOKENS}, token -> startswith(token, '{place}:'))"))
+            terms.append(_total(F.transform(own, lambda token: F.try_element_at(token_weights, token))))
+            for hasher in (stage for stage in stages if isinstance(stage, HashingTF)):
+                prepared = hasher.transform(prepared, {hasher.inputCol: own, hasher.outputCol: hashed})
+                buckets, counts = (F.unwrap_udt(hashed)[name] for name in ("indices", "values"))
+                terms.append(_total(F.zip_with(buckets, counts, lambda bucket, n: F.get(bucket_weights, bucket) * n)))
+        shares.append(sum(terms, F.lit(0.0)))
+    return prepared, shares
 
-    return [share(place, feature) for place, feature in enumerate(card.features)]
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + F.zeroifnull(number))
 
 
 def explain_scores(model: Model, rows: DataFrame, baseline: DataFrame, k: int = 3) -> DataFrame:
@@ -68,8 +75,8 @@ def explain_scores(model: Model, rows: DataFrame, baseline: DataFrame, k: int =
     training rows: in log-odds for a classifier, in the label's unit for a regressor. For a linear model this
     is exact, and all contributions add up to the whole difference. `place` counts within each `direction`.
     """
-    prepare, shares = model.stages.stages[0].transform, _shares(model)
-    averages = prepare(baseline).agg(*map(F.avg, shares)).first()
+    prepared, shares = _with_shares(model, rows)
+    averages = _with_shares(model, baseline)[0].agg(*map(F.avg, shares)).first()
     effects = [
         F.struct(
             (share - average).alias("contribution"),
@@ -79,7 +86,7 @@ def explain_scores(model: Model, rows: DataFrame, baseline: DataFrame, k: int =
         for feature, share, average in zip(model.card.features, shares, averages)
     ]
     ascending = computed_once(F.sort_array(F.array(*effects))).alias("_effects")
-    ranked = prepare(rows).select(*map(column, rows.columns), ascending)
+    ranked = prepared.select(*map(column, rows.columns), ascending)
 
     def strongest(in_order: Column, sign: int, direction: str) -> Column:
         def reason(effect: Column, index: Column) -> Column:

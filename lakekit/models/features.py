@@ -1,15 +1,16 @@
 """Turns table columns into a feature vector, choosing the treatment by each column's type.
 
 Numbers and arrays of numbers become numeric terms. Categories, arrays of categories and free text become
-tokens that share one vocabulary. The rules are written as one SQL statement, so preparation takes two passes
-over the training rows however many columns there are, and is saved with the model as ordinary MLlib stages.
+tokens. The commonest tokens get a place each, and if there are more, all also fall into hashed buckets, so every
+token counts. The rules are written as one SQL statement, so preparation takes two passes over the training rows
+however many columns there are, and is saved with the model as ordinary MLlib stages.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
@@ -17,8 +18,6 @@ from lakekit.functions.columns import quoted, sql_text
 
 FEATURES = "_features"
 TOKENS = "_tokens"
-VOCABULARY_SIZE = 1 << 16
-MAX_ARRAY_WIDTH = 1024
 
 # NaN, infinity and numbers whose squares could not be summed all count as missing.
 _TOO_LARGE = "1e100D"
@@ -27,6 +26,19 @@ _CATEGORY_TYPES = (T.StringType, T.BooleanType)
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+@dataclass(frozen=True)
+class Encoding:
+    """How wide the vector may become, and whether numbers are held to the range that training saw.
+
+    An array's first `array_entries` get terms of their own, and the mean of all its entries gets one.
+    """
+
+    vocabulary_size: int = 1 << 16
+    hashed_buckets: int = 1 << 18
+    array_entries: int = 1024
+    clamp: bool = False
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Fitted stages that add the column `_features`.
@@ -62,31 +74,37 @@ def _finite(value: str) -> str:
     return f"if(abs(double({value})) < {_TOO_LARGE}, double({value}), NULL)"
 
 
+def _entries(array: str) -> str:
+    return f"filter(CAST({array} AS array<double>), entry -> abs(entry) < {_TOO_LARGE})"
+
+
+def _mean_entry(array: str) -> str:
+    return f"try_divide(aggregate({_entries(array)}, 0D, (so_far, entry) -> so_far + entry), size({_entries(array)}))"
+
+
 def _statistics(field: T.StructField) -> str:
     name = quoted(field.name)
     least = mean = most = _finite(name)
     width = "1"
     if isinstance(field.dataType, T.ArrayType):
-        entries = f"filter(CAST({name} AS array<double>), entry -> abs(entry) < {_TOO_LARGE})"
-        mean = f"try_divide(aggregate({entries}, 0D, (so_far, entry) -> so_far + entry), size({entries}))"
+        entries, mean = _entries(name), _mean_entry(name)
         least, most, width = f"array_min({entries})", f"array_max({entries})", f"size({name})"
     return f"struct(min({least}) AS least, avg({mean}) AS mean, max({most}) AS most, max({width}) AS width)"
 
 
-def _terms(field: T.StructField, seen: Row) -> list[str]:
-    """Gaps take the training mean, and values are held to the training range so that no term runs away.
-
-    `asinh` adds a damped copy, which grows like a logarithm and so suits columns with a long tail.
-    """
+def _terms(field: T.StructField, seen: Row, encoding: Encoding) -> list[str]:
+    """Gaps take the training mean. `asinh` adds a damped copy, which suits columns with a long tail."""
     if seen.mean is None:
         return []
-    if seen.width > MAX_ARRAY_WIDTH:
-        raise ValueError(f"{field.name} has up to {seen.width} entries; at most {MAX_ARRAY_WIDTH} can be features")
     name = quoted(field.name)
-    is_array = isinstance(field.dataType, T.ArrayType)
-    values = [_finite(f"get({name}, {place})" if is_array else name) for place in range(seen.width)]
-    held = [f"least(greatest(coalesce({value}, {seen.mean!r}D), {seen.least!r}D), {seen.most!r}D)" for value in values]
-    return [*held, *(f"asinh({value})" for value in held), f"double({values[0]} IS NULL)"]
+    values = [_finite(name)]
+    if isinstance(field.dataType, T.ArrayType):
+        entries = (_finite(f"get({name}, {place})") for place in range(min(seen.width, encoding.array_entries)))
+        values = [*entries, _mean_entry(name)]
+    filled = [f"coalesce({value}, {seen.mean!r}D)" for value in values]
+    if encoding.clamp:
+        filled = [f"least(greatest({value}, {seen.least!r}D), {seen.most!r}D)" for value in filled]
+    return [*filled, *(f"asinh({value})" for value in filled), f"double({values[0]} IS NULL)"]
 
 
 def _tokens(field: T.StructField, place: int, is_text: bool) -> str:
@@ -102,14 +120,16 @@ def _tokens(field: T.StructField, place: int, is_text: bool) -> str:
     return f"coalesce(transform(array_distinct({values}), v -> concat_ws(':', '{place}', string(v))), array())"
 
 
-def fit_preparation(rows: DataFrame, features: Sequence[str], text_features: Sequence[str] = ()) -> Preparation:
+def fit_preparation(
+    rows: DataFrame, features: Sequence[str], text_features: Sequence[str], encoding: Encoding
+) -> Preparation:
     """Learn fills, ranges and the vocabulary from training rows. Any row can be prepared afterwards."""
     fields = [rows.schema[name] for name in features]
     if unusable := [field.name for field in fields if not is_usable(field.dataType)]:
         raise ValueError(f"These columns have types that cannot be features: {unusable}")
     numeric = [field for field in fields if isinstance(_element_type(field.dataType), T.NumericType)]
     statistics = rows.selectExpr(*map(_statistics, numeric)).first() if numeric else []
-    terms = [(field.name, term) for field, seen in zip(numeric, statistics) for term in _terms(field, seen)]
+    terms = [(field.name, term) for field, seen in zip(numeric, statistics) for term in _terms(field, seen, encoding)]
     tokens = [
         _tokens(field, place, field.name in text_features) for place, field in enumerate(fields) if field not in numeric
     ]
@@ -122,8 +142,12 @@ def fit_preparation(rows: DataFrame, features: Sequence[str], text_features: Seq
         added.append(f"concat({', '.join(tokens)}) AS {TOKENS}")
     stages = [SQLTransformer(statement=f"SELECT *, {', '.join(added)} FROM __THIS__")]
     if tokens:
-        counter = CountVectorizer(inputCol=TOKENS, outputCol="_present", binary=True, vocabSize=VOCABULARY_SIZE)
+        size = encoding.vocabulary_size
+        counter = CountVectorizer(inputCol=TOKENS, outputCol="_present", binary=True, vocabSize=size)
         stages.append(counter.fit(stages[0].transform(rows)))
-        inputs.append(counter.getOutputCol())
+        if len(stages[-1].vocabulary) == size:
+            buckets = encoding.hashed_buckets
+            stages.append(HashingTF(inputCol=TOKENS, outputCol="_hashed", numFeatures=buckets))
+        inputs += [stage.getOutputCol() for stage in stages[1:]]
     stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES))
     return Preparation(stages, [source for source, _ in terms])

@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakekit.lake import Lake
 from lakekit.lake.lake import Groups
 from lakekit.lake.names import name_from
 from lakekit.models.evaluation import evaluate
+from lakekit.models.features import Encoding
 from lakekit.models.model import CLASSIFICATION, Model
 from lakekit.models.training import Learner, Task, fit_models
 from lakekit.storage import Journal, unique_name
@@ -25,8 +27,8 @@ FAILED = "FAILED"
 class DataSource:
     """A lake table to learn from.
 
-    `train_where` picks the training rows, by default all. If `test_where` is given, the model is measured on
-    those rows. Both are SQL conditions or columns. `features` and `text_features` are as in `Task`.
+    `train_where` picks the training rows, by default all. The rows that `test_where` picks never train; the model
+    is measured on them. Both are SQL conditions or columns. The other fields are as in `Task`.
     """
 
     dataset: str
@@ -37,10 +39,16 @@ class DataSource:
     text_features: Sequence[str] = ()
     train_where: Column | str = "true"
     test_where: Column | str | None = None
+    encoding: Encoding = Encoding()
+    max_classes: int = Task.max_classes
 
     def read(self, lake: Lake) -> DataFrame:
         return lake.dataset(self.dataset, self.groups).find(self.table, self.zone).read()
 
+    def training_rows(self, rows: DataFrame) -> DataFrame:
+        is_test = F.expr(self.test_where) if isinstance(self.test_where, str) else F.lit(self.test_where)
+        return rows.where(self.train_where).where(~is_test.eqNullSafe(True))
+
 
 class Models:
     """Trains, finds and exports the models of the space that `groups` mean. Any text can be a model's name."""
@@ -80,8 +88,9 @@ class Models:
         with self.experiment(name) as findings:
             source = data_source if isinstance(data_source, DataSource) else DataSource(**data_source)
             rows = source.read(self.lake)
-            task = Task(name, label, model_type, source.features, source.text_features, description)
-            [model] = fit_models(rows.where(source.train_where), task, [learner or Learner()])
+            columns = source.features, source.text_features
+            task = Task(name, label, model_type, *columns, description, source.encoding, source.max_classes)
+            [model] = fit_models(source.training_rows(rows), task, [learner or Learner()])
             findings["n_train"] = model.card.n_train
             if source.test_where is not None:
                 findings.update(evaluate(model, rows.where(source.test_where)))

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakekit.functions.columns import column, constant, finite
-from lakekit.models.features import FEATURES, fit_preparation, is_usable
+from lakekit.models.features import FEATURES, Encoding, fit_preparation, is_usable
 from lakekit.models.model import CLASSIFICATION, ESTIMATE, PROBABILITIES, REGRESSION, Model, ModelCard
 from lakekit.operators.sizing import over_all_cores
 from lakekit.scratch import cached
 from lakekit.session import concurrently
 
-MAX_CLASSES = 1000
-
 _TARGET = "_target"
 _COLUMNS = {
     "featuresCol": FEATURES,
@@ -64,7 +62,8 @@ class Learner:
 class Task:
     """What to learn from what. Without `features`, all other columns of a usable type are taken.
 
-    Strings are categories, except those named in `text_features`, which are read word by word.
+    Strings are categories, except those named in `text_features`, which are read word by word. A label with more
+    than `max_classes` values is refused.
     """
 
     name: str
@@ -73,6 +72,8 @@ class Task:
     features: Sequence[str] = ()
     text_features: Sequence[str] = ()
     description: str = ""
+    encoding: Encoding = Encoding()
+    max_classes: int = 1000
 
     def checked_features(self, schema: T.StructType) -> list[str]:
         """The feature columns, after checking all that can be checked without reading a row."""
@@ -98,11 +99,11 @@ def has_label(rows: DataFrame, label: str) -> Column:
     return (finite(column(label)) if is_floating else column(label)).isNotNull()
 
 
-def _class_facts(rows: DataFrame, label: str) -> dict:
+def _class_facts(rows: DataFrame, label: str, max_classes: int) -> dict:
     counts = rows.groupBy(column(label).alias("value")).agg(F.count("*").alias("n"))
-    found = counts.orderBy("value").limit(MAX_CLASSES + 1).select(F.col("value").cast("string"), "n").collect()
-    if not 2 <= len(found) <= MAX_CLASSES:
-        raise ValueError(f"The training rows must hold from 2 to {MAX_CLASSES} values of {label}")
+    found = counts.orderBy("value").limit(max_classes + 1).select(F.col("value").cast("string"), "n").collect()
+    if not 2 <= len(found) <= max_classes:
+        raise ValueError(f"The training rows must hold from 2 to {max_classes} values of {label}")
     return {
         "n_train": sum(row.n for row in found),
         "naive_guess": max(found, key=lambda row: row.n).value,
@@ -119,19 +120,20 @@ def _number_facts(rows: DataFrame, label: str) -> dict:
 
 
 def fit_models(rows: DataFrame, task: Task, learners: Sequence[Learner]) -> list[Model]:
-    """Fit one model per learner on the rows that have a label. They share one feature preparation."""
+    """Fit one model per learner on the rows that have a label. They share one scan and feature preparation."""
     features = task.checked_features(rows.schema)
     estimators = [learner.estimator(task.model_type) for learner in learners]
     training = rows.where(has_label(rows, task.label)).select(*map(column, [*features, task.label]))
-    if task.model_type == CLASSIFICATION:
-        facts = _class_facts(training, task.label)
-        classes = constant(facts["classes"], "array<string>")
-        target = F.array_position(classes, column(task.label).cast("string")) - 1
-    else:
-        facts, target = _number_facts(training, task.label), column(task.label)
-    training = over_all_cores(training)
-    preparation = fit_preparation(training, features, task.text_features)
-    prepared = preparation.apply(training).select(FEATURES, target.cast("double").alias(_TARGET))
+    with cached(over_all_cores(training)) as training:
+        if task.model_type == CLASSIFICATION:
+            facts = _class_facts(training, task.label, task.max_classes)
+            classes = constant(facts["classes"], "array<string>")
+            target = F.array_position(classes, column(task.label).cast("string")) - 1
+        else:
+            facts, target = _number_facts(training, task.label), column(task.label)
+        preparation = fit_preparation(training, features, task.text_features, task.encoding)
+        with cached(preparation.apply(training).select(FEATURES, target.cast("double").alias(_TARGET))) as prepared:
+            fitted = concurrently(rows.sparkSession, lambda estimator: estimator.fit(prepared), estimators)
 
     def card(learner: Learner) -> ModelCard:
         return ModelCard(
@@ -146,6 +148,4 @@ def fit_models(rows: DataFrame, task: Task, learners: Sequence[Learner]) -> list
             **facts,
         )
 
-    with cached(prepared):
-        fitted = concurrently(rows.sparkSession, lambda estimator: estimator.fit(prepared), estimators)
     return [Model(card(each), PipelineModel([*preparation.stages, fit])) for each, fit in zip(learners, fitted)]

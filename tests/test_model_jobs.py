@@ -91,14 +91,15 @@ def test_sound_experiments_succeed_next_to_faulty_ones(spark, data_dir):
     outcomes = jobs.run_experiment_queue(spark, data_dir).collect()
     expected = f"""
         SELECT model_name, coalesce(model_type, 'CLASSIFICATION') AS kind,
-               if(data_source.table_name = 'crm_leads'
+               array_to_string(list_concat(['users', 'analyst_01'], data_source.group_names), '__') AS space,
+               if(data_source.table_name = 'crm_leads' AND space SIMILAR TO 'users__analyst_01(__growth(__north)?)?'
                   AND list_has_all({jobs.LEAD_FEATURES}, data_source.feature_columns)
                   AND kind = map_from_entries({list(jobs.LEAD_LABELS.items())})[label_column], 'SUCCEEDED', 'FAILED')
         FROM experiments
     """
-    assert_rows([row[:3] for row in outcomes], duck(data_dir, expected))
+    assert_rows([row[:4] for row in outcomes], duck(data_dir, expected))
     for row in outcomes:
-        assert row.metric >= row.baseline - 0.02 if row.status == "SUCCEEDED" else row[3:] == (None,) * 4
+        assert row.metric >= row.baseline - 0.02 if row.status == "SUCCEEDED" else row[4:] == (None,) * 4
 
 
 def test_only_the_best_candidate_is_tested(spark, data_dir):

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.ml import PipelineModel
 
-from lakekit import DataSource, Learner, Model, Models
+from lakekit import DataSource, Encoding, Learner, Model, Models
 from lakekit.models.evaluation import evaluate
 from lakekit.models.explanation import explain_scores
 from lakekit.models.training import Task, fit_models
@@ -110,12 +110,12 @@ def test_predictions_have_the_labels_own_type_and_values(examples, algorithm):
 def test_measures_equal_those_counted_by_hand(examples):
     [model] = fit_models(examples, Task("m", "is_high", features=["kind", "topics"]), [Learner()])
     pairs = model.score(examples).select("is_high", "score").dropna().collect()
-    measures = evaluate(model, examples)
+    measures = evaluate(model, examples, with_auc=True)
     assert measures["auc"] == pytest.approx(area_under_curve(pairs))
     for line in measures["thresholds"]:
         flagged = [label for label, score in pairs if score >= line["percent"] / 100]
         assert (line["true_positives"], line["false_positives"]) == (flagged.count(True), flagged.count(False))
-    nothing = evaluate(model, examples.limit(0))
+    nothing = evaluate(model, examples.limit(0), with_auc=True)
     assert (nothing["n_test"], nothing["accuracy"], nothing["auc"]) == (0, None, None)
 
 
@@ -125,9 +125,40 @@ def test_a_feature_without_any_value_gives_the_naive_guess(frame):
     assert model.score(rows).first().prediction == pytest.approx(2)
 
 
-def test_contributions_add_up_to_the_distance_from_the_average_score(examples):
+def test_a_rare_but_decisive_token_counts_beyond_the_vocabulary(spark):
+    wide = "transform(sequence(0, 699), n -> string(id % 100 * 700 + n)) AS wide"
+    rows = spark.range(400).selectExpr(wide, "if(id < 3, 'rare', 'usual') AS kind", "id < 3 AS label")
+    [model] = fit_models(rows, Task("m", "label"), [Learner(settings={"maxIter": 10})])
+    assert "1:rare" not in model.stages.stages[1].vocabulary
+    probes = spark.range(50, 51).selectExpr(wide, "explode(array('rare', 'unseen')) AS kind")
+    scores = dict(model.score(probes).select("kind", "score").collect())
+    assert scores["rare"] > 2 * scores["unseen"]
+
+
+@pytest.mark.parametrize(("clamp", "expected"), [(False, 2000), (True, 198)])
+def test_numbers_beyond_the_training_range_are_clamped_only_on_request(spark, frame, clamp, expected):
+    task = Task("m", "y", "REGRESSION", encoding=Encoding(clamp=clamp))
+    [model] = fit_models(spark.range(100).selectExpr("id AS x", "2 * id AS y"), task, [Learner()])
+    assert model.score(frame("x long", [1000])).first().prediction == pytest.approx(expected, rel=0.01)
+
+
+def test_the_tail_of_an_array_counts(spark, frame):
+    task = Task("m", "y", "REGRESSION", encoding=Encoding(array_entries=1))
+    [model] = fit_models(spark.range(100).selectExpr("array(0, 2 * id) AS x", "id AS y"), task, [Learner()])
+    assert model.score(frame("x array<long>", [[0, 0, 150]])).first().prediction == pytest.approx(50, rel=0.01)
+
+
+def test_test_rows_never_train(spark, lake):
+    lake.table("crm", "t").write(spark.range(100).selectExpr("nullif(id, 0) AS x", "id AS y"))
+    Models(lake).train("m", DataSource("crm", "t", test_where="x >= 80"), "y", "REGRESSION")
+    assert [Models(lake).status("m")[name] for name in ("n_train", "n_test")] == [80, 20]
+
+
+@pytest.mark.parametrize("encoding", [Encoding(), Encoding(vocabulary_size=3, hashed_buckets=64)])
+def test_contributions_add_up_to_the_distance_from_the_average_score(examples, encoding):
     training = examples.dropna(subset="is_high")
-    reasons = explain_scores(fit(examples, "is_high"), training, training, k=5).toPandas()
+    [model] = fit_models(examples, Task("m", "is_high", features=examples.columns[:5], encoding=encoding), [Learner()])
+    reasons = explain_scores(model, training, training, k=5).toPandas()
     per_row = reasons.groupby("x").agg(score=("score", "first"), total=("contribution", "sum"))
     log_odds = (per_row.score / (1 - per_row.score)).map(math.log)
     assert list(per_row.total) == pytest.approx(list(log_odds - log_odds.mean()), abs=1e-6)
