@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.functions.columns import touched_by
 from lakekit.functions.json_values import with_json_fields
 from lakekit.functions.times import day_of
 from lakekit.lake import Table
 from lakekit.operators.joins import lookup
-from lakekit.operators.maintenance import touched_by
 from lakekit.operators.sizing import over_all_cores
 from lakekit.operators.timelines import look_back, sessionize
 

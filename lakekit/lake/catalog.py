@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from lakekit.functions.columns import quoted, sql_text
 from lakekit.lake.details import TableVersion
 from lakekit.lake.names import LATEST_SUFFIX
+from lakekit.storage import Storage
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -34,6 +35,16 @@ def _create_statement(name: str, location: str, version: TableVersion) -> str:
     return " ".join([*clauses, f"LOCATION {sql_text(location)}", f"COMMENT {sql_text(details.description)}"])
 
 
+def _newest_date(name: str, version: TableVersion) -> str:
+    """SQL for the date of a table's last snapshot. If it is stored by date, its folders' names tell without a scan."""
+    date = version.details.snapshot_column
+    if version.location or date not in version.details.partition_by:
+        return f"(SELECT max({quoted(date)}) FROM {name})"
+    depth, kind = version.details.partition_by.index(date), version.schema[date].dataType.simpleString()
+    values = {part.split("/")[depth].partition("=")[2] for part in version.writes} - {_NULL_FOLDER}
+    return f"array_max(CAST(array({', '.join(sql_text(unquote(value)) for value in sorted(values))}) AS array<{kind}>))"
+
+
 def _differ_only_in_partitions(one: TableVersion, other: TableVersion) -> bool:
     stored_by_partition = bool(one.details.partition_by) and not (one.location or other.location)
     return stored_by_partition and (one.schema, one.details) == (other.schema, other.details)
@@ -45,6 +56,7 @@ class Catalog:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._shown: dict[str, tuple[str, TableVersion]] = {}
+        self._repaired: dict[str, list[str]] = {}
         self._databases: set[str] = set()
         self._lock = threading.Lock()
 
@@ -57,6 +69,8 @@ class Catalog:
     def show(self, database: str, table: str, path: str, version: TableVersion) -> None:
         """Make `database.table`, and `database.table_latest` for a snapshot table, read `version`."""
         name = f"{quoted(database)}.{quoted(table)}"
+        depth = len(version.details.partition_by) if version.location else 0
+        delivered = Storage(self._spark).partition_folders(version.location, depth) if depth else None
         with self._lock:
             shown_path, shown = self._shown.pop(name, (None, None))
             if shown_path == path and _differ_only_in_partitions(shown, version):
@@ -64,14 +78,25 @@ class Catalog:
             elif (shown_path, shown) != (path, version):
                 self._ensure_database(database, path.rpartition("/")[0])
                 self._define(name, path, version)
-                self._define_latest(database, table, version)
             elif version.location:
                 # The files of a registered table come and go without the lake being told.
                 self._spark.catalog.refreshTable(name)
-            if version.location and version.details.partition_by:
+            if (shown_path, shown) != (path, version):
+                self._define_latest(database, table, version)
+            if delivered != self._repaired.get(name):
                 self._spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+                self._repaired[name] = delivered
             self._shown[name] = path, version
 
+    def hide(self, database: str, table: str) -> None:
+        """Remove the entries of a table that no longer exists."""
+        name, view = (f"{quoted(database)}.{quoted(table + suffix)}" for suffix in ("", LATEST_SUFFIX))
+        with self._lock:
+            self._shown.pop(name, None)
+            self._drop(name)
+            if self._kind(view) == "VIEW":
+                self._drop(view)
+
     def _ensure_database(self, database: str, zone_path: str) -> None:
         """The database gets a folder of its own, because whoever drops a database deletes its folder."""
         if database not in self._databases:
@@ -84,14 +109,21 @@ class Catalog:
             return None
         return self._spark.catalog.getTable(name).tableType
 
-    def _define(self, name: str, path: str, version: TableVersion) -> None:
-        folders = version.folders(path)
+    def _drop(self, name: str) -> None:
         kind = self._kind(name)
         if kind == "MANAGED":
             raise FileExistsError(f"{name} is a managed table in the catalog, and dropping it would delete its files")
         if kind:
             self._spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-        self._spark.sql(_create_statement(name, version.location or folders.get("", path), version))
+        self._repaired.pop(name, None)
+
+    def _define(self, name: str, path: str, version: TableVersion) -> None:
+        folders = version.folders(path)
+        location = version.location or folders.get("", path)
+        if version.appended:
+            location = f"{path}/{{{','.join([version.writes[''], *version.appended])}}}"
+        self._drop(name)
+        self._spark.sql(_create_statement(name, location, version))
         if version.details.partition_by:
             self._move_partitions(name, {}, folders)
 
@@ -108,5 +140,5 @@ class Catalog:
         name, view = (f"{quoted(database)}.{quoted(table + suffix)}" for suffix in ("", LATEST_SUFFIX))
         if version.has_snapshots and self._kind(view) in (None, "VIEW"):
             date = quoted(version.details.snapshot_column)
-            newest = f"SELECT * FROM {name} WHERE {date} = (SELECT max({date}) FROM {name})"
+            newest = f"SELECT * FROM {name} WHERE {date} = {_newest_date(name, version)}"
             self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {newest}")

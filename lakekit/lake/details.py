@@ -53,8 +53,9 @@ class TableVersion:
     """One committed state of a table.
 
     A registered table has a `location` outside the lake. Any other has `writes`, which names for each
-    partition ("" if the table has none) the write folder that holds it. `marks` are notes that jobs commit
-    together with the data, such as the last stream batch applied.
+    partition ("" if the table has none) the write folder that holds it; a table without partitions may have
+    further ones `appended`. `marks` are notes that jobs commit together with the data, such as the last stream
+    batch applied.
     """
 
     number: int
@@ -63,11 +64,17 @@ class TableVersion:
     location: str | None = None
     writes: dict[str, str] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
 
     def folders(self, table_path: str) -> dict[str, str]:
         """The folder of each partition."""
         return {part: f"{table_path}/{write}/{part}".rstrip("/") for part, write in self.writes.items()}
 
+    def live_folders(self, table_path: str) -> list[str]:
+        """All folders that this version reads."""
+        appended = (f"{table_path}/{write}" for write in self.appended)
+        return [self.location] if self.location else [*self.folders(table_path).values(), *appended]
+
     @property
     def has_snapshots(self) -> bool:
         return self.details.snapshot_column in self.schema.names

@@ -54,6 +54,18 @@ class Lake:
         names = self.storage.folders(f"{self.root}/{checked_name(sector, 'sector')}/{self.space(groups)}")
         return [self.dataset(name, groups, sector) for name in names if is_name(name)]
 
+    def search(self, text: str = "") -> list[Dataset]:
+        """The datasets of all sectors and spaces whose name contains `text`, whatever the case of A-Z."""
+        wanted = text.encode().lower().decode()
+        return [
+            Dataset(self, sector, space, name)
+            for sector in filter(is_name, self.storage.folders(self.root))
+            for space in self.storage.folders(f"{self.root}/{sector}")
+            if all(map(is_name, space.split(SPACE_SEPARATOR)))
+            for name in self.storage.folders(f"{self.root}/{sector}/{space}")
+            if is_name(name) and wanted in name
+        ]
+
     def table(
         self,
         dataset: str,

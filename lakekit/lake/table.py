@@ -6,7 +6,7 @@ it replaces, a failed job changes nothing, and no reader sees old and new files
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import TYPE_CHECKING, Any
 
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakekit.functions.columns import column, small_frame
+from lakekit.functions.columns import column, small_frame, touched_by
 from lakekit.lake.details import Metadata, TableDetails, TableVersion
+from lakekit.scratch import materialize
 from lakekit.storage import Journal
 
 if TYPE_CHECKING:
@@ -60,7 +61,7 @@ class Table:
         return Journal(self.lake.storage, f"{self.path}/_versions")
 
     def exists(self) -> bool:
-        return self._journal.exists()
+        return bool(self._journal.last())
 
     def _find_version(self) -> TableVersion | None:
         entry = self._journal.last()
@@ -85,7 +86,7 @@ class Table:
         if version.location:
             rows = reader.load(version.location, version.details.format)
         elif version.writes:
-            rows = reader.option("basePath", self.path).parquet(*version.folders(self.path).values())
+            rows = reader.option("basePath", self.path).parquet(*version.live_folders(self.path))
         else:
             return small_frame(self.lake.spark, [], version.schema)
         return rows.select(*map(column, version.schema.names))
@@ -103,7 +104,7 @@ class Table:
     def point_at(self, location: str, schema: StructType, details: TableDetails) -> Table:
         """Create the table from files that stay where they are."""
         self.require_absent()
-        return self._commit(TableVersion(1, schema.toNullable(), details, location))
+        return self._commit(TableVersion(self._journal.last_number() + 1, schema.toNullable(), details, location))
 
     def write(
         self,
@@ -161,6 +162,30 @@ class Table:
         has_other_partitions = len(details.partition_by) > 1
         return self.write_partitions(numbered, details, clear=earlier, marks=marks, rebalance=has_other_partitions)
 
+    def append(self, rows: DataFrame, metadata: Metadata | None = None) -> Table:
+        """Add rows with the table's columns. `metadata` is used only if the table does not exist yet.
+
+        A table without partitions keeps all its files. In any other, the partitions that get rows are rewritten.
+        """
+        base = self._find_version()
+        if base is None:
+            return self.write(rows, metadata)
+        if base.location:
+            raise ValueError(f"{self.sql_name} is registered, and its files are never changed: append to a clone")
+        if set(rows.columns) != set(base.schema.names):
+            raise ValueError(f"{self.sql_name} has the columns {base.schema.names}, not {rows.columns}")
+        rows = rows.to(base.schema)
+        if partition_by := base.details.partition_by:
+            rows = materialize(rows)
+            return self.write_partitions(self.read().where(touched_by(rows, partition_by)).unionByName(rows))
+        write = self._new_folder(rows, base.number + 1, []).rpartition("/")[2]
+        return self._commit(replace(base, number=base.number + 1, appended=[*base.appended, write]))
+
+    def drop(self) -> None:
+        """Free the table's name. Its files stay, like those of any replaced version."""
+        self._journal.add({}, self.version().number + 1)
+        self.lake.catalog.hide(self.dataset.database(self.zone), self.name)
+
     def superseded_folders(self) -> list[str]:
         """Folders that are still in storage although the current version no longer reads them."""
         version = self.version()
@@ -170,8 +195,8 @@ class Table:
             if not write.startswith(_WRITE_PREFIX) or _version_of(write) > version.number:
                 continue
             folder = f"{self.path}/{write}"
-            if write in version.writes.values():
-                parts = self._partitions_in(folder, len(version.details.partition_by))
+            if write in (*version.writes.values(), *version.appended):
+                parts = self.lake.storage.partition_folders(folder, len(version.details.partition_by))
                 superseded += [f"{folder}/{part}" for part in parts if part and f"{folder}/{part}" not in live]
             else:
                 superseded.append(folder)
@@ -199,31 +224,28 @@ class Table:
         marks: Mapping[str, Any] | None,
         rebalance: bool,
     ) -> Table:
-        number = base.number + 1 if base else 1
+        number = base.number + 1 if base else self._journal.last_number() + 1
         details = replace(details, format="parquet", options={})
-        folder = self.lake.own_folders.new(self.path, f"{_WRITE_PREFIX}{number}")
         if details.partition_by and rebalance:
             rows = rows.hint("rebalance", *map(column, details.partition_by))
-        try:
-            rows.write.partitionBy(*details.partition_by).parquet(folder)
-        except Exception:
-            self.lake.own_folders.discard(folder)
-            raise
-        parts = self._partitions_in(folder, len(details.partition_by))
+        folder = self._new_folder(rows, number, details.partition_by)
+        parts = self.lake.storage.partition_folders(folder, len(details.partition_by))
         writes = kept | dict.fromkeys(parts, folder.rpartition("/")[2])
         all_marks = {**(base.marks if base else {}), **(marks or {})}
         return self._commit(TableVersion(number, rows.schema.toNullable(), details, None, writes, all_marks))
 
-    def _partitions_in(self, folder: str, depth: int) -> list[str]:
-        parts = [""]
-        for _ in range(depth):
-            parts = [
-                f"{part}/{name}".lstrip("/")
-                for part in parts
-                for name in self.lake.storage.names(f"{folder}/{part}")
-                if "=" in name
-            ]
-        return parts
+    def _new_folder(self, rows: DataFrame, number: int, partition_by: Sequence[str]) -> str:
+        """Write rows for a version. Empty text in a partition column is refused, since it would come back as null."""
+        for name in (name for name, kind in rows.dtypes if name in partition_by and kind == "string"):
+            refusal = F.raise_error(f"The partition column {name} cannot hold empty text")
+            rows = rows.withColumn(name, F.when(column(name) == "", refusal).otherwise(column(name)))
+        folder = self.lake.own_folders.new(self.path, f"{_WRITE_PREFIX}{number}")
+        try:
+            rows.write.partitionBy(*partition_by).parquet(folder)
+        except Exception:
+            self.lake.own_folders.discard(folder)
+            raise
+        return folder
 
     def _commit(self, version: TableVersion) -> Table:
         self._journal.add(version.to_entry(), version.number)

@@ -31,14 +31,14 @@ def _written(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `df` once and read it back, which cuts its lineage and gives the optimizer its real size."""
-    return _written(df, scratch_folder(df.sparkSession, "result"))
+    return _written(df, scratch_folder(df.sparkSession, "result"), *partition_by)
 
 
 def divided(df: DataFrame, part: Column, n_parts: int) -> list[DataFrame]:
     """The rows for each value of `part` from 0, stored apart so that reading one part does not scan the others."""
-    stored = _written(df.withColumn("_part", part), scratch_folder(df.sparkSession, "parts"), "_part")
+    stored = materialize(df.withColumn("_part", part), "_part")
     return [stored.where(f"_part = {number}").drop("_part") for number in range(n_parts)]
 
 

@@ -69,14 +69,21 @@ class Storage:
         """Sorted names of the folders directly in `folder`."""
         return sorted(status.getPath().getName() for status in self._statuses(folder) if status.isDirectory())
 
-    def walk(self, folder: str) -> Iterator[str]:
-        """Relative paths of all files under `folder`, hidden ones included."""
+    def partition_folders(self, folder: str, depth: int) -> list[str]:
+        """Relative paths of `depth` nested `name=value` folders under `folder`."""
+        parts = [""]
+        for _ in range(depth):
+            parts = [f"{part}/{name}" for part in parts for name in self.names(folder + part) if "=" in name]
+        return [part.lstrip("/") for part in parts]
+
+    def sizes(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The relative path and the bytes of every file under `folder`, hidden and empty ones included."""
         for status in self._statuses(folder):
             name = status.getPath().getName()
             if status.isDirectory():
-                yield from (f"{name}/{below}" for below in self.walk(f"{folder}/{name}"))
+                yield from ((f"{name}/{below}", size) for below, size in self.sizes(f"{folder}/{name}"))
             else:
-                yield name
+                yield name, status.getLen()
 
     def read_text(self, path: str) -> str:
         fs, located = self._locate(path)
@@ -154,9 +161,6 @@ class Journal:
     def _entry_path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
 
-    def exists(self) -> bool:
-        return self._storage.exists(self._entry_path(1))
-
     def last_number(self) -> int:
         """The number of entries. They have no gaps, so a few probes find it however long the journal is."""
         present, absent = 0, 1
