@@ -14,7 +14,6 @@ import lakekit
 from lakekit.jobs.catalog import all_jobs
 from lakekit.models.model import CLASSIFICATION, REGRESSION
 from lakekit.plans.deployment import DEFAULT_FOLDER
-from lakekit.plans.dialects import DIALECTS, SPARK
 from lakekit.plans.runner import StepError
 from lakekit.plans.sql import PREVIEW_ROWS
 
@@ -24,7 +23,6 @@ _ARGUMENTS = {
     "--table": {"help": "the table's name; by default the file's"},
     "--metadata": {"type": yaml.safe_load, "help": "mapping of schema, partition_by, description and so on"},
     "--params": {"type": yaml.safe_load, "help": "mapping of values for the :name markers"},
-    "--dialect": {"choices": DIALECTS, "default": SPARK},
     "--dry-run": {"action": "store_true", "help": "check everything, write nothing"},
     "--replace": {"action": "store_true", "help": "replace the table if it exists"},
     "--resume": {"action": "store_true", "help": "go on from where the last run stopped"},
@@ -74,8 +72,8 @@ def _describe(lake: lakekit.Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(lake: lakekit.Lake, args: argparse.Namespace) -> DataFrame:
-    """Run a query on a dataset."""
-    return lakekit.run_sql(lake, args.query, args.dataset, args.params, args.zone, dialect=args.dialect)
+    """Run a query or another SQL statement on a dataset."""
+    return lakekit.run_sql(lake, args.query, args.dataset, args.params, args.zone)
 
 
 def _preview(lake: lakekit.Lake, args: argparse.Namespace) -> DataFrame:
@@ -95,21 +93,18 @@ def _publish(lake: lakekit.Lake, args: argparse.Namespace) -> str:
 
 def _workflow(lake: lakekit.Lake, args: argparse.Namespace) -> dict:
     """Store and run one workflow."""
-    return lakekit.Workflows(lake, dialect=args.dialect).submit(args.name, args.path, args.params, args.resume).statuses
+    return lakekit.Workflows(lake).submit(args.name, args.path, args.params, args.resume).statuses
 
 
 def _deploy(lake: lakekit.Lake, args: argparse.Namespace) -> dict:
     """Store and run all workflows under a folder."""
-    runs = lakekit.Workflows(lake, dialect=args.dialect).deploy(args.path, args.params)
+    runs = lakekit.Workflows(lake).deploy(args.path, args.params)
     return {name: run.statuses for name, run in runs.items()}
 
 
 def _train(lake: lakekit.Lake, args: argparse.Namespace) -> dict:
     """Train and save a model."""
-    train_where = f"({args.test_where or 'false'}) IS NOT TRUE"
-    source = lakekit.DataSource(
-        args.dataset, args.table, args.zone, features=args.features, train_where=train_where, test_where=args.test_where
-    )
+    source = lakekit.DataSource(args.dataset, args.table, args.zone, features=args.features, test_where=args.test_where)
     models = lakekit.Models(lake)
     models.train(args.name, source, args.label, args.type)
     return models.status(args.name)
@@ -140,12 +135,12 @@ _COMMANDS = {
     _datasets: "--filter",
     _tables: "dataset",
     _describe: "dataset --into",
-    _sql: "dataset query --params --zone --dialect --into",
+    _sql: "dataset query --params --zone --into",
     _preview: "dataset table --zone --limit --target",
     _download: "dataset table --zone --target",
     _publish: "dataset table jdbc_url --zone",
-    _workflow: "name --path --params --dialect --resume",
-    _deploy: "--path --params --dialect",
+    _workflow: "name --path --params --resume",
+    _deploy: "--path --params",
     _train: "name dataset table label --zone --features --type --test-where",
     _status: "name",
     _score: "name dataset table --zone --into",

@@ -1,104 +1,21 @@
-"""Running a user's SQL on named lake tables. Spark parses and plans it; this module only supplies the names."""
+"""Running a user's SQL on named lake tables. Spark parses and plans it; the lake only supplies the names."""
 
-import re
-import string
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from lakekit.functions.columns import quoted
-from lakekit.lake import Dataset, Lake, Table
+from lakekit.lake import Lake
 from lakekit.lake.lake import Groups
-from lakekit.lake.names import LATEST_SUFFIX, NAME_PATTERN, SPACE_PATTERN, SPACE_SEPARATOR
-from lakekit.plans.dialects import SPARK, to_spark_sql
+from lakekit.lake.names import LATEST_SUFFIX
+from lakekit.plans.namespace import relations_of
+from lakekit.plans.parsed import Parsed
+from lakekit.plans.statements import Connection
 from lakekit.scratch import materialize
 from lakekit.sinks.files import export_csv
 
 PREVIEW_ROWS = 500
 
-_COMMENT_OR_TEXT = re.compile(r"--[^\n]*|/\*.*?\*/|'(?:[^'\\]|\\.)*+'", re.DOTALL)
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-def code_of(text: str) -> str:
-    """SQL text in lower case with comments and string literals blanked, every character in its place."""
-    return _COMMENT_OR_TEXT.sub(lambda found: " " * len(found[0]), text).translate(_LOWER)
-
-
-def relations_of(table: Table) -> dict[str, str]:
-    """The bare names that a table answers to, its own and perhaps `<table>_latest`, with their SQL names."""
-    suffixes = ["", LATEST_SUFFIX] if table.show_in_catalog().has_snapshots else [""]
-    database = quoted(table.dataset.database(table.zone))
-    return {table.name + suffix: f"{database}.{quoted(table.name + suffix)}" for suffix in suffixes}
-
-
-class Namespace:
-    """Says which table a bare name means.
-
-    `tiers` are groups of tables from near to far. A name means the table of that name in the nearest tier
-    that has one; if that tier has several, the name is ambiguous and must be written in full.
-    """
-
-    def __init__(self, lake: Lake, tiers: Iterable[Sequence[Table]] = ()):
-        self._lake = lake
-        self._bound: dict[str, str] = {}
-        self._candidates: dict[str, list[Table]] = {}
-        for tier in tiers:
-            for table in tier:
-                self._candidates.setdefault(table.name, [other for other in tier if other.name == table.name])
-
-    @classmethod
-    def of_dataset(cls, dataset: Dataset, zone: str | None = None) -> "Namespace":
-        """The tables of a dataset, those of `zone` first."""
-        tables = dataset.tables()
-        return cls(dataset.lake, [[table for table in tables if table.zone == zone], tables])
-
-    def bind(self, relations: Mapping[str, str]) -> None:
-        """Let bare names stand for these SQL names, ahead of all tiers."""
-        self._bound.update(relations)
-
-    def query(self, text: str, params: Mapping[str, Any] | None = None, dialect: str = SPARK) -> DataFrame:
-        """Run one query. `params` are bound to its `:name` markers, never pasted into the text.
-
-        Bare names are put in front of the query as common table expressions. That leaves the session's
-        current database and views alone, so queries on different datasets can run side by side.
-        """
-        text = to_spark_sql(self._lake.spark, text, dialect)
-        code = code_of(text)
-        words = set(re.findall(r"\w+", code))
-        if "identifier" in words:
-            words |= {str(value).lower() for value in (params or {}).values()}
-        self._show_fully_named_tables(code)
-        relations, ambiguous = {}, []
-        for name, tables in sorted(self._candidates.items()):
-            if words & {name, name + LATEST_SUFFIX}:
-                if len(tables) == 1:
-                    relations |= relations_of(tables[0])
-                else:
-                    ambiguous.append(f"{name} could mean {' or '.join(table.sql_name for table in tables)}")
-        relations |= self._bound
-        aliases = [f"{quoted(name)} AS (TABLE {full})" for name, full in relations.items() if name in words]
-        prelude = f"WITH {', '.join(aliases)} " if aliases else ""
-        body = text[: code.rindex(";")] if code.rstrip().endswith(";") else text
-        try:
-            return self._lake.spark.sql(f"{prelude}({body}\n)", dict(params or {}))
-        except Exception as error:
-            for note in ambiguous:
-                error.add_note(note)
-            raise
-
-    def _show_fully_named_tables(self, code: str) -> None:
-        """A session without a shared metastore has yet to hear of tables that other sessions wrote."""
-        full_name = rf"\b{self._lake.tenant}{SPACE_SEPARATOR}({SPACE_PATTERN})\s*\.\s*({NAME_PATTERN})"
-        for address, name in set(re.findall(full_name, re.sub('[`"]', "", code))):
-            if len(parts := address.split(SPACE_SEPARATOR)) >= 4:
-                sector, *space, dataset, zone = parts
-                home = Dataset(self._lake, sector, SPACE_SEPARATOR.join(space), dataset)
-                for table in {home.table(name, zone), home.table(name.removesuffix(LATEST_SUFFIX), zone)}:
-                    if table.exists():
-                        table.show_in_catalog()
-
 
 def run_sql(
     lake: Lake,
@@ -107,15 +24,15 @@ def run_sql(
     params: Mapping[str, Any] | None = None,
     zone: str | None = None,
     groups: Groups = (),
-    dialect: str = SPARK,
 ) -> DataFrame:
-    """Run a query on the lake, in the `spark` or `trino` dialect. Statements that change something are refused.
+    """Run one statement of Spark SQL on the lake. `params` are bound to its `:name` markers.
 
-    Bare table names, and `<table>_latest` for snapshot tables, resolve in `dataset`, preferring `zone`. Any
-    other table is `<tenant>__<sector>__<space>__<dataset>__<zone>.<table>`.
+    Besides queries it takes CREATE and DROP of tables and views, INSERT, SHOW TABLES, SHOW VIEWS, DESCRIBE and
+    EXPLAIN; others are refused. Bare names, and `<table>_latest` for snapshot tables, resolve in `dataset`,
+    preferring `zone`. Any other table is `<tenant>__<sector>__<space>__<dataset>__<zone>.<table>`.
     """
-    names = Namespace.of_dataset(lake.dataset(dataset, groups), zone) if dataset else Namespace(lake)
-    return names.query(text, params, dialect)
+    connection = Connection(lake, lake.dataset(dataset, groups) if dataset else None, zone)
+    return connection.run(Parsed.of(lake.spark, text, params))
 
 
 def preview_table(

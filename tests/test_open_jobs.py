@@ -105,9 +105,59 @@ def test_a_typed_dataset_has_the_inferred_types_and_loses_no_value(spark, data_d
     assert_rows(described.drop("min_value", "max_value"), duck(data_dir, expected))
 
 
-def test_a_users_workflows_fill_tables_in_that_users_space(spark, awkward_dir):
-    written = {row.step: row for row in workflows.run_user_workflows(spark, awkward_dir).collect()}
-    assert set(written) == {"contact_value", "industry_value", "ticket_load", "channel_months"}
-    assert all(row.table_path.startswith("lake/users__analyst/") and row.n_rows for row in written.values())
-    asking = duck(awkward_dir, "SELECT DISTINCT contact_id FROM support_tickets WHERE contact_id IS NOT NULL")
-    assert written["ticket_load"].n_rows == len(asking)
+# Some of the users' tables, by user and name, stated directly on the inputs.
+USER_TABLES_SQL = {
+    ("analyst_01", "strong_days"): """
+        SELECT store_code, purchased_at::DATE, sum(greatest(amount, 0))::DECIMAL(22, 2) AS gross
+        FROM crm_purchases JOIN crm_stores USING (store_code)
+        WHERE store_format <> 'online' AND amount IS NOT NULL GROUP BY 1, 2 HAVING gross >= 150
+    """,
+    ("analyst_02", "till_days"): """
+        SELECT purchased_at::DATE, count(DISTINCT contact_id), sum(amount)::DECIMAL(22, 2)
+        FROM crm_purchases WHERE store_code = '000' AND amount > 0 GROUP BY 1
+    """,
+    ("analyst_03", "unlisted_senders"): """
+        SELECT contact_id FROM support_tickets WHERE contact_id IS NOT NULL
+        EXCEPT SELECT contact_id FROM contact_snapshots WHERE snapshot_date >= '2024-12-01'
+    """,
+    ("analyst_03", "desk_notes"): """
+        SELECT coalesce(queue_name, '--'), count(*) - count(closed_at) AS n_open,
+               if(100 * n_open > 9 * count(*), 'débordé', 'à jour')
+        FROM support_tickets GROUP BY 1
+    """,
+}
+
+
+def test_each_users_workflows_fill_that_users_tables_and_faulty_ones_fail_alone(spark, data_dir):
+    deployed = workflows.deploy_user_folders(spark, data_dir)
+    outcomes = {(user, path): outcome for user, folder in deployed.items() for path, outcome in folder.items()}
+    assert {key: outcome.status for key, outcome in outcomes.items() if outcome.status != "SUCCEEDED"} == {
+        **{("analyst_04", f"{name}.yml"): "BLOCKED" for name in ("alerts", "budget", "targets")},
+        **{("analyst_04", f"{name}.yml"): "FAILED" for name in ("formats", "margins")},
+        **{("analyst_05", f"{name}.yml"): "REFUSED" for name in ("products", "shops", "weekly")},
+        ("analyst_05", "assortment.yml"): "FAILED",
+    }
+    tables = {(user, table.name): table for (user, _), outcome in outcomes.items() for table in outcome.tables}
+    assert all(table.dataset.space == f"users__{user}" for (user, _), table in tables.items())
+    for key, sql in USER_TABLES_SQL.items():
+        assert_rows(tables[key].read(), duck(data_dir, sql))
+    assert_rows(tables["analyst_02", "reach"].read().select("kind").distinct(), [("channel",), ("campaign",)])
+
+
+def test_statements_leave_the_tables_and_the_view_that_they_describe(spark, awkward_dir):
+    relations = {
+        "crm_purchases": "FROM crm_purchases",
+        "crm_stores": "FROM crm_stores",
+        "sales": "SELECT purchase_id, store_code, amount FROM crm_purchases",
+        "first_half": "SELECT purchase_id, store_code, amount FROM crm_purchases WHERE purchased_at < '2024-07-01'",
+        "region_sales": """SELECT region_name, sum(amount) AS revenue
+                           FROM crm_purchases LEFT JOIN crm_stores USING (store_code) GROUP BY 1""",
+    }
+    expected = []
+    for name, query in relations.items():
+        rows = duck(awkward_dir, query)
+        for position, field in enumerate(rows.schema, 1):
+            filled = rows[field.name].drop_null().to_pylist()
+            total = sum(filled) if str(field.type).startswith("decimal") else None
+            expected.append((name, field.name, position, len(rows), len(filled), total))
+    assert_rows(workflows.run_sql_statements(spark, awkward_dir).drop("data_type"), expected)

@@ -1,9 +1,9 @@
-from datetime import date, datetime
+from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException
 
-from lakekit import Lake, run_sql
+from lakekit import Lake, TableExistsError, TableNotFoundError, get_table, run_sql
 from tests.support import assert_rows, plan_of, reopened
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 29)
@@ -59,7 +59,8 @@ def test_the_latest_relation_follows_new_extracts_and_prunes_the_others(lake, fr
     reopened(lake).table("crm", table.name).write_partitions(frame(SNAPSHOTS, (3, FEBRUARY), (3, FEBRUARY)))
     latest = run_sql(lake, "SELECT id FROM t_latest", "crm")
     assert_rows(latest, [(3,), (3,)])
-    assert "Subquery" in plan_of(latest).partition("PartitionFilters")[2].splitlines()[0]
+    assert f"= {FEBRUARY})" in plan_of(latest).partition("PartitionFilters")[2].splitlines()[0]
+    assert "Subquery" not in plan_of(latest)
 
 
 def test_a_stored_table_takes_the_place_of_the_latest_relation(lake, frame):
@@ -78,30 +79,80 @@ def test_an_ambiguous_name_is_never_guessed(lake, frame):
     assert_rows(run_sql(lake, "TABLE t", "crm", zone="raw"), [("raw",)])
 
 
-def test_statements_that_change_tables_are_refused(spark, lake):
-    table = lake.table("crm", "t").write(spark.range(1))
-    for statement in (f"INSERT INTO {table.sql_name} VALUES (1)", f"DROP TABLE {table.sql_name}"):
-        with pytest.raises(ParseException):
-            run_sql(lake, statement, "crm")
-
-
 @pytest.mark.parametrize(
-    ("query", "expected"),
+    "query",
     [
-        ('''SELECT "a ""b""" FROM (SELECT 'it''s \\d [1]' AS "a ""b""") -- it's''', [("it's \\d [1]",)]),
-        ("SELECT a[1], a[a[1]], contains(a, 3) FROM (SELECT ARRAY[2, 3] AS a)", [(2, 3, True)]),
-        ("SELECT x FROM (SELECT split('a|b', '|') AS parts) CROSS JOIN UNNEST(parts) AS t(x)", [("a",), ("b",)]),
-        ("SELECT CAST(12 AS varchar), strpos('abc', 'c'), json_extract_scalar('{\"a\": 1}', '$.a')", [("12", 3, "1")]),
-        ("SELECT date_diff('day', DATE '2024-01-01', DATE '2024-01-08'), day_of_week(DATE '2024-01-07')", [(7, 7)]),
-        ("SELECT date_format(date_add('hour', 1, TIMESTAMP '2024-01-31 23:05:00'), '%m %H:%i')", [("02 00:05",)]),
-        ("SELECT date_parse('31/01/2024', '%d/%m/%Y')", [(datetime(2024, 1, 31),)]),
-        ("SELECT regexp_extract('a12', '[a-z](\\d)'), regexp_extract('a', '(\\d)', 1)", [("a1", None)]),
+        "SELECT x AS `owner's` FROM t WHERE x = 'a'",
+        'SELECT replace("--", "--", x) FROM t',
+        "SELECT x FROM (SELECT 1 AS k) p, `T` /* ; */ ; -- ;",
+        "SELECT (SELECT max(x) FROM t) WHERE EXISTS (WITH t AS (SELECT 1) TABLE t)",
+        "WITH RECURSIVE r(x) AS (SELECT x FROM t UNION ALL SELECT x FROM r WHERE false) TABLE r",
     ],
 )
-def test_trino_queries_keep_their_meaning(lake, query, expected):
-    assert_rows(run_sql(lake, query, dialect="trino"), expected)
-
-
-def test_a_subscript_that_would_count_from_zero_is_refused(lake):
-    with pytest.raises(ValueError, match="element_at"):
-        run_sql(lake, "SELECT split('a b', ' ')[1]", dialect="trino")
+def test_bare_names_are_found_wherever_spark_finds_them(lake, frame, query):
+    lake.table("crm", "t").write(frame("x string", ["a"]))
+    assert_rows(run_sql(lake, query, "crm"), [("a",)])
+
+
+def test_tables_are_created_filled_and_dropped_by_statements(spark, lake):
+    lake.table("crm", "t", "raw").write(spark.range(2))
+    run_sql(lake, "CREATE TABLE u COMMENT 'about' AS SELECT id, 'old' AS age FROM t", "crm")
+    first_files = set(get_table(lake, "crm", "u").inputFiles())
+    run_sql(lake, "WITH n AS (SELECT id + :n AS id FROM u) INSERT INTO u SELECT id, 'new' FROM n", "crm", {"n": 2})
+    run_sql(lake, "INSERT INTO u (ID) VALUES (9)", "crm")
+    run_sql(lake, "CREATE TABLE IF NOT EXISTS u (other int)", "crm")
+    expected = [(0, "old"), (1, "old"), (2, "new"), (3, "new"), (9, None)]
+    for rows in (get_table(reopened(lake), "crm", "u"), run_sql(lake, "TABLE u", "crm")):
+        assert_rows(rows, expected)
+    assert first_files < set(get_table(lake, "crm", "u").inputFiles())
+    assert lake.table("crm", "u").superseded_folders() == []
+    with pytest.raises(TableExistsError):
+        run_sql(lake, "CREATE TABLE t (id int)", "crm")
+
+    run_sql(lake, "DROP TABLE u", "crm")
+    assert not spark.catalog.tableExists(lake.table("crm", "u").sql_name)
+    with pytest.raises(TableNotFoundError):
+        run_sql(lake, "DROP TABLE u", "crm")
+    run_sql(lake, "CREATE TABLE u (n int, part string) PARTITIONED BY (part)", "crm")
+    for statement in ("INSERT OVERWRITE u VALUES (1, 'a'), (2, 'b')", "INSERT INTO u VALUES (3, 'b')"):
+        run_sql(lake, statement, "crm")
+    assert_rows(run_sql(lake, "TABLE u", "crm"), [(1, "a"), (2, "b"), (3, "b")])
+
+
+def test_views_follow_their_tables_and_outlive_the_session(spark, lake):
+    table = lake.table("crm", "t").write(spark.range(2))
+    run_sql(lake, "CREATE VIEW v (n) AS SELECT count(*) FROM t", "crm")
+    run_sql(lake, "CREATE VIEW w AS SELECT a.n * b.n AS square FROM v a JOIN v b USING (n)", "crm")
+    table.write(spark.range(3))
+    assert_rows(run_sql(reopened(lake), "TABLE w", "crm"), [(9,)])
+    with pytest.raises(ValueError, match="would read itself"):
+        run_sql(lake, "CREATE OR REPLACE VIEW v AS TABLE w", "crm")
+    run_sql(lake, "DROP VIEW w", "crm")
+    assert_rows(run_sql(lake, "SHOW TABLES", "crm"), [("t", "default", "table"), ("v", None, "view")])
+
+
+def test_tables_are_shown_described_and_explained_without_a_change(spark, lake, frame):
+    table = lake.table("crm", "t").write(frame(SNAPSHOTS, (1, JANUARY)))
+    lake.table("ledger", "t2").write(spark.range(1))
+    assert_rows(run_sql(lake, "SHOW TABLES LIKE 't*'", "crm").select("table_name"), [("t",)])
+    for described in ("t", "t_latest", table.sql_name, "QUERY TABLE t"):
+        assert_rows(run_sql(lake, f"DESCRIBE {described}", "crm"), [("id", "int", 1), ("snapshot_date", "date", 2)])
+    for explained in ("FORMATTED TABLE t", "INSERT INTO t TABLE t"):
+        assert "Scan parquet" in run_sql(lake, f"EXPLAIN {explained}", "crm").first().plan
+    assert table.version().number == 1
+
+
+def test_statements_that_would_bypass_the_journal_are_refused(spark, lake, tmp_path):
+    table = lake.table("crm", "t").write(spark.range(1))
+    statements = [
+        f"TRUNCATE TABLE {table.sql_name}",
+        f"ALTER TABLE {table.sql_name} ADD COLUMN x int",
+        f"FROM t INSERT INTO {table.sql_name} SELECT id INSERT INTO {table.sql_name} SELECT id",
+        f"INSERT OVERWRITE DIRECTORY '{tmp_path}/out' USING parquet TABLE t",
+        f"CREATE TABLE u USING csv LOCATION '{tmp_path}/out' AS TABLE t",
+        f"EXECUTE IMMEDIATE 'INSERT INTO {table.sql_name} VALUES (1)'",
+    ]
+    for statement in statements:
+        with pytest.raises(ValueError):
+            run_sql(lake, statement, "crm")
+    assert_rows(table.read(), [(0,)])
