@@ -1,6 +1,7 @@
 """A data lake toolkit on Apache Spark: load files into named tables, query and publish them, and train on them."""
 
 from lakekit.lake import Dataset, Lake, Table, TableExistsError, TableNotFoundError
+from lakekit.models.features import Encoding
 from lakekit.models.model import Model
 from lakekit.models.registry import DataSource, Models
 from lakekit.models.training import Learner
@@ -14,12 +15,14 @@ from lakekit.sinks.files import download_table, export_csv
 from lakekit.sources.creation import clone_table, create_table, register_table
 from lakekit.sources.directories import initialize_dataset
 from lakekit.sources.parts import get_table, union_parts
+from lakekit.sources.routing import load_by_destination
 from lakekit.sources.uploads import UploadError, load_uploads, upload_table
 
 __all__ = [
     "DataSource",
     "Database",
     "Dataset",
+    "Encoding",
     "Lake",
     "Learner",
     "Model",
@@ -38,6 +41,7 @@ __all__ = [
     "get_table",
     "initialize_dataset",
     "list_datasets",
+    "load_by_destination",
     "load_uploads",
     "preview_table",
     "publish_table",

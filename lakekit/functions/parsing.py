@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakekit.functions.text import matches
+from lakekit.functions.times import moment
 
 BOOLEAN_PATTERN = "(?i:true|false)"
 WHOLE_PATTERN = "-?[0-9]+"
@@ -50,3 +51,12 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, NESTED_TYPES):
         return F.try_parse_json(text).try_cast(data_type)
     return F.when(matches(text, _spelling(data_type)), text.try_cast(data_type))
+
+
+def parse_time(text: Column, data_type: T.DataType, pattern: str) -> Column:
+    """A date or time that is written by one of Spark's datetime patterns, or null if it is not."""
+    if isinstance(data_type, T.TimestampType):
+        return F.try_to_timestamp(text, F.lit(pattern))
+    # Read as UTC, because the session's time zone may skip an hour.
+    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment("1970-01-01")).cast(data_type)

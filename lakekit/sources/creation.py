@@ -6,18 +6,39 @@ from typing import Any
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakekit.functions.columns import small_frame
+from lakekit.functions.columns import column, small_frame
 from lakekit.lake import Lake, Table, TableDetails
 from lakekit.lake.details import Metadata, declared_schema
 from lakekit.lake.lake import Groups
-from lakekit.sinks.files import CSV_READ_OPTIONS
 from lakekit.sources.parts import scan_schema
 from lakekit.sources.uploads import UploadError, upload_table
 
 SOURCE_KINDS = ("local_path", "storage_path", "s3_path", "clone")
 
+# Spark's defaults would match columns by position whatever the header says, and turn faults into nulls.
+# A record with too few or too many fields is noticed only if all its fields are parsed.
+_STRICT_CSV = {"header": "true", "enforceschema": "false", "mode": "FAILFAST", "columnpruning": "false"}
+
+
+def _csv_options(lake: Lake, location: str, given: Mapping[str, str]) -> dict[str, str]:
+    """Options that read RFC 4180 files rightly or raise. Files are split over tasks unless a field spans lines."""
+    options = _STRICT_CSV | {key.lower(): value for key, value in given.items()}
+    quote = options.get("quote", '"')
+    options.setdefault("escape", quote)
+    lines = lake.spark.read.text(location, recursiveFileLookup=True)
+    n_quotes = F.length("value") - F.length(F.replace("value", F.lit(quote)))
+    if "multiline" in options or lines.where(n_quotes % 2 == 1).isEmpty():
+        return options
+    options["multiline"] = "true"
+    # Reading whole files, Spark takes the first line end for the only kind, and leaves other CRs in the data.
+    texts = lake.spark.read.options(**options | {"mode": "PERMISSIVE"}).csv(location, recursiveFileLookup=True)
+    if not texts.where(column(texts.columns[-1]).endswith("\r")).isEmpty():
+        raise ValueError(f"Files under {location} mix LF and CRLF and have quoted line breaks: upload them instead")
+    return options
+
 
 def _partition_names(lake: Lake, folder: str) -> list[str]:
     """The partition columns that the `name=value` folders under `folder` stand for."""
@@ -52,6 +73,9 @@ def register_table(
     `metadata` may give their `format` (Parquet by default), reader `options` and a `schema`. Folders named
     `name=value` become partitions; declare such a column in the schema to choose its type. Files and
     folders that are added later become part of the table.
+
+    A CSV file with another header, a bad value or a ragged record fails the query that reads it. So does a quoted
+    line break in a later file, if the first ones had none and the option `multiLine` was not given.
     """
     target = lake.table(dataset, table, zone, groups)
     target.require_absent()
@@ -59,7 +83,7 @@ def register_table(
     if not lake.storage.exists(location):
         raise FileNotFoundError(location)
     details = TableDetails.of(metadata)
-    options = {**(CSV_READ_OPTIONS if details.format == "csv" else {}), **details.options}
+    options = _csv_options(lake, location, details.options) if details.format == "csv" else details.options
     details = replace(
         details, options=options, partition_by=details.partition_by or _partition_names(lake, location)
     )

@@ -1,4 +1,4 @@
-"""Cuts RFC 4180 CSV files into numbered records, with Spark's string functions.
+"""Cuts CSV files into numbered records, with Spark's string functions.
 
 Spark's CSV reader applies one header to all files, fails a job rather than a file, and cannot say where a
 record stood or split a file that has quoted line breaks. Loading other people's files needs all of that.
@@ -13,36 +13,24 @@ Both readers here give one row per record, with the columns that identify its fi
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import column, computed_once
+from lakekit.functions.columns import column, computed_once, small_frame, stack
 from lakekit.scratch import materialize
+from lakekit.sources.csv_format import CsvFormat
 
 TEXT_COLUMN = "file_text"
 RECORDS_PER_CHUNK = 2000
 LINES_PER_BLOCK = 1000
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+RFC_4180 = CsvFormat()
 
 _CONVERSIONS_PER_METHOD = 3
 _WIDEST_COMPILED_TABLE = 90
 
-# A record runs up to the next LF or CRLF outside quotes. Empty lines match nothing and so are skipped.
-_RECORD = r'(?:[^"\r\n]++|\r(?!\n|\z)|"[^"]*+"?+)++'
-_REST_OF_QUOTED_RECORD = r'\A[^"]*+"?+(?:[^"\n]++|"[^"]*+"?+)*+\n?'
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_QUOTING = r'\A"|"(")|"\z'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def _split_fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
-
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(record, ","))
-
-
 def field_at(place: Column | int | str) -> Column:
     """A record's field by its place, from 0. It is null if it is empty, quoted or not, or if there is none."""
     return F.nullif(F.get("fields", place), F.lit(""))
@@ -64,48 +52,42 @@ def with_typed_values(records: DataFrame, values: Mapping[str, Column]) -> DataF
     return records.withColumn("typed", typed).drop(*batches)
 
 
-def _without_mark(text: Column) -> Column:
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+def _from_header(text: Column, csv: CsvFormat) -> Column:
+    """The beginning of a file, without its byte order mark and with the header that it may lack."""
+    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.concat(F.lit(f"{csv.missing_header}\n"), text) if csv.missing_header else text
 
 
-def header_of(text: Column) -> Column:
+def header_of(text: Column, csv: CsvFormat = RFC_4180) -> Column:
     """The column names of a whole file's text; null if it has no line."""
-    return _split_fields(F.regexp_substr(_without_mark(text), F.lit(_RECORD)))
+    return csv.fields(F.regexp_substr(_from_header(text, csv), F.lit(csv.record_pattern)))
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumn("fields", computed_once(_split_fields(F.col("record"))))
+def _with_fields(records: DataFrame, csv: CsvFormat) -> DataFrame:
+    fields = csv.fields(F.col("record"))
+    if csv.null_value:
+        fields = F.transform(fields, lambda field: F.when(field == csv.null_value, "").otherwise(field))
+    return records.withColumn("fields", computed_once(fields))
 
 
-def _chunks(files: DataFrame) -> DataFrame:
-    """One row per run of `RECORDS_PER_CHUNK` records of a file."""
-    identity = [column(name) for name in files.columns if name != TEXT_COLUMN]
-    all_records = F.regexp_extract_all(_without_mark(F.col(TEXT_COLUMN)), F.lit(_RECORD), 0)
-    records = F.col("_records")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(records), F.lit(1)), F.lit(RECORDS_PER_CHUNK))
-    chunks = F.transform(starts, lambda start: F.slice(records, start, RECORDS_PER_CHUNK))
-    return (
-        files.select(*identity, computed_once(all_records).alias("_records"))
-        .withColumn("header", _split_fields(F.get(records, 0)))
-        .select(*identity, "header", F.posexplode_outer(chunks).alias("_chunk_no", "_chunk"))
-    )
-
-
-def _records_of_chunks(chunks: DataFrame) -> DataFrame:
-    kept = [column(name) for name in chunks.columns if name not in ("_chunk_no", "_chunk")]
-    records = chunks.select(*kept, "_chunk_no", F.posexplode_outer("_chunk").alias("_offset", "record"))
-    position = F.col("_chunk_no").cast("long") * RECORDS_PER_CHUNK + F.coalesce("_offset", F.lit(0))
-    return records.select(*kept, position.alias("position"), "record")
-
-
-def records_of_texts(files: DataFrame) -> DataFrame:
+def records_of_texts(files: DataFrame, csv: CsvFormat = RFC_4180) -> DataFrame:
     """The records of files that are held whole in the column `file_text`. Other columns are carried along.
 
     Chunks of records are dealt over the cluster before any field is looked at, so a huge file is shared.
     """
-    chunks = _chunks(files)
     identity = [column(name) for name in files.columns if name != TEXT_COLUMN]
-    return _with_fields(_records_of_chunks(chunks.repartition(*identity, "_chunk_no")))
+    all_records = F.regexp_extract_all(_from_header(F.col(TEXT_COLUMN), csv), F.lit(csv.record_pattern), 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_records"), F.lit(1)), F.lit(RECORDS_PER_CHUNK))
+    chunks = F.transform(starts, lambda start: F.slice("_records", start, RECORDS_PER_CHUNK))
+    position = F.col("_chunk_no").cast("long") * RECORDS_PER_CHUNK + F.zeroifnull("_offset")
+    records = (
+        files.select(*identity, computed_once(all_records).alias("_records"))
+        .withColumn("header", csv.fields(F.get("_records", 0)))
+        .select(*identity, "header", F.posexplode_outer(chunks).alias("_chunk_no", "_chunk"))
+        .repartition(*identity, "_chunk_no")
+        .select(*identity, "header", "_chunk_no", F.posexplode_outer("_chunk").alias("_offset", "record"))
+    )
+    return _with_fields(records.select(*identity, "header", position.alias("position"), "record"), csv)
 
 
 def _as_utf8(text: Column) -> Column:
@@ -114,94 +96,76 @@ def _as_utf8(text: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(refusal)
 
 
-def records_of_files(
-    spark: SparkSession, path: str, names: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of one file, or of the files under a folder that match `names`, each with its `file_path`.
-
-    Small files are read whole and need no shuffle. Larger ones are read in splits, whatever their size.
-    """
-
-    def reader() -> DataFrameReader:
-        return spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
-
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = reader().text(path, wholetext=True).where(is_small).select("_metadata.file_path", "value")
-    texts = small.select("file_path", _as_utf8(F.col("value")).alias(TEXT_COLUMN))
-    records = _records_of_chunks(_chunks(texts))
-    lines = reader().text(path, lineSep="\n").where(~is_small)
-    return _with_fields(records if lines.isEmpty() else records.unionByName(_records_of_lines(lines)))
-
-
 def _joined_in_order(order: str, text: str, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)
 
 
-def _earlier_in_file(order: str) -> WindowSpec:
-    return Window.partitionBy("file_path").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _blocks(lines: DataFrame) -> DataFrame:
+def _blocks(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """Runs of consecutive lines as one `text` each, with what is needed to mend the records that they cut.
 
     `n_continuing` is how much of the text would belong to an earlier record if the text began inside quotes.
     """
     text = F.col("text")
     block = F.struct(F.col("split"), F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("run"))
-    n_continuing = F.length(F.regexp_extract(text, _REST_OF_QUOTED_RECORD, 0))
     return (
         lines.select("_metadata.file_path", F.col("_metadata.file_block_start").alias("split"), "value")
         .withColumn("line_no", F.monotonically_increasing_id())
         .groupBy("file_path", block.alias("block"))
         .agg(_joined_in_order("line_no", "value", "\n").alias("lines"))
         .select("file_path", "block", F.concat(_as_utf8(F.col("lines")), F.lit("\n")).alias("text"))
-        .withColumn("n_quotes", F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'))))
-        .withColumn("n_continuing", n_continuing)
+        .withColumn("n_quotes", F.length(text) - F.length(F.replace(text, F.lit(csv.quote))))
+        .withColumn("n_continuing", F.length(F.regexp_extract(text, csv.rest_of_quoted_record_pattern, 0)))
         .withColumn("has_more", F.col("n_continuing") < F.length(text))
     )
 
 
-def _whole_pieces(blocks: DataFrame) -> DataFrame:
-    """The same text in pieces that hold whole records.
+def _earlier_in_file() -> WindowSpec:
+    return Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _mended(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Each block's whole `records`.
 
     A block begins inside quotes if an odd number of them precedes it in its file. Its beginning then moves to
     the last earlier block in which a record starts.
     """
-    is_inside, text = F.col("is_inside"), F.col("text")
-    starts_a_record = ~is_inside | F.col("has_more")
-    owners = (
-        blocks.withColumn("is_inside", F.zeroifnull(F.sum("n_quotes").over(_earlier_in_file("block"))) % 2 == 1)
-        .withColumn("owner", F.max(F.when(starts_a_record, F.col("block"))).over(_earlier_in_file("block")))
-        .where(is_inside)
-        .select("file_path", "block", "owner")
-    )
-    cut = F.when(F.col("owner").isNotNull(), F.col("n_continuing")).otherwise(0)
-    halves = F.stack(F.lit(2), "owner", F.left(text, cut), "block", F.substr(text, cut + 1)).alias("piece", "half")
-    return (
-        blocks.join(owners, ["file_path", "block"], "left")
-        .select("file_path", "block", halves)
-        .where("half <> ''")
-        .groupBy("file_path", "piece")
-        .agg(_joined_in_order("block", "half", "").alias("text"))
-    )
+    key, earlier, text = ["file_path", "block"], _earlier_in_file(), F.col("text")
+    is_inside = F.zeroifnull(F.sum("n_quotes").over(earlier)) % 2 == 1
+    owner = F.max(F.when(~F.col("is_inside") | F.col("has_more"), F.col("block"))).over(earlier)
+    placed = blocks.withColumn("is_inside", is_inside).select(*key, "is_inside", owner.alias("owner"))
+    special = blocks.join(placed.where("is_inside OR owner IS NULL"), key, "left")
+
+    beginnings = special.where("is_inside").withColumn("text", F.left(text, F.col("n_continuing")))
+    endings = beginnings.groupBy("file_path", "owner").agg(_joined_in_order("block", "text", "")).toDF(*key, "ending")
+    own = F.when(F.col("is_inside"), F.substr(text, F.col("n_continuing") + 1))
+    own = own.when(~F.col("is_inside"), _from_header(text, csv)).otherwise(text)
+    records = F.regexp_extract_all(F.concat_ws("", own, "ending"), F.lit(csv.record_pattern), 0)
+    return special.join(endings, key, "left").select(*key, records.alias("records"))
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records of files that were read in splits. They are stored, so further passes do not mend them again."""
-    pieces = _whole_pieces(materialize(_blocks(lines)))
-    cut_up = pieces.select("file_path", "piece", F.regexp_extract_all("text", F.lit(_RECORD), 0).alias("records"))
-    pieces = materialize(cut_up.withColumns({"n_records": F.size("records"), "first": F.get("records", 0)}))
+def records_of_files(spark: SparkSession, path: str, names: str = "*", csv: CsvFormat = RFC_4180) -> DataFrame:
+    """The records of one file, or of the files under a folder that match `names`, each with its `file_path`.
+
+    Files of any size are read in splits. Their records are stored, so further passes do not cut them again.
+    """
+    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names).text(path, lineSep="\n")
+    mended = _mended(materialize(_blocks(lines, csv)), csv)
+    blocks = materialize(mended.withColumns({"n_records": F.size("records"), "first": F.get("records", 0)}))
 
-    # The header is handed to every piece here, because a join on the file alone would send it all to one task.
-    earlier = _earlier_in_file("piece")
-    places = pieces.where("n_records > 0").select(
+    # The header is handed to every block here, because a join on the file alone would send it all to one task.
+    filled = blocks.where("n_records > 0")
+    places = filled.select(
         "file_path",
-        "piece",
-        F.zeroifnull(F.sum("n_records").over(earlier)).alias("n_before"),
-        F.coalesce(F.first("first").over(earlier), "first").alias("header"),
+        "block",
+        F.zeroifnull(F.sum("n_records").over(_earlier_in_file())).alias("n_before"),
+        F.coalesce(F.first("first").over(_earlier_in_file()), "first").alias("header"),
     )
-    return (
-        pieces.join(places.withColumn("header", _split_fields(F.col("header"))), ["file_path", "piece"])
+    records = (
+        blocks.join(places.withColumn("header", csv.fields(F.col("header"))), ["file_path", "block"])
         .select("file_path", "header", "n_before", F.posexplode("records").alias("offset", "record"))
         .select("file_path", "header", (F.col("n_before") + F.col("offset")).alias("position"), "record")
     )
+    # Spark lists an empty file but reads nothing from it. Its list spells "file:/" with three slashes.
+    listed = small_frame(spark, ([uri.replace(":///", ":/", 1)] for uri in lines.inputFiles()), "file_path string")
+    empty = listed.join(filled.select("file_path").distinct(), "file_path", "left_anti")
+    return _with_fields(stack([records, empty.withColumn("position", F.lit(0))]), csv)

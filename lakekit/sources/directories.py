@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakekit.functions.parsing import parse_as
+from lakekit.functions.columns import small_frame
 from lakekit.functions.text import has_hidden_segment
 from lakekit.lake import Lake, Table
 from lakekit.lake.details import Metadata, as_schema, declared_schema
 from lakekit.lake.lake import Groups
 from lakekit.lake.names import name_from
 from lakekit.session import concurrently
+from lakekit.sources.csv_format import CsvFormat
 from lakekit.sources.csv_records import (
+    RFC_4180,
     TEXT_COLUMN,
     field_at,
     header_of,
@@ -26,11 +28,13 @@ from lakekit.sources.csv_records import (
     records_of_texts,
     with_typed_values,
 )
-from lakekit.sources.inference import SPARK_TYPES, collect_columns, header_columns, infer_column_types
+from lakekit.sources.inference import MAX_COLUMNS, SPARK_TYPES, collect_columns, header_columns, infer_column_types
 from lakekit.sources.parts import union_parts
 from lakekit.sources.uploads import within_reach
 from lakekit.storage import without_wildcards
 
+DELIMITED_FORMATS = ("csv", "tsv")
+
 
 @dataclass(frozen=True)
 class InitializedDataset:
@@ -49,12 +53,18 @@ def _classified(files: DataFrame, *formats: str) -> DataFrame:
     return files.withColumns({"table_name": F.substring_index(stem, "/", 1), "format": extension, "reason": reason})
 
 
+def _without_empty(classified: DataFrame) -> DataFrame:
+    return classified.withColumn("reason", F.coalesce("reason", F.when(F.col("n_bytes") == 0, "empty")))
+
+
 def data_files(files: DataFrame) -> DataFrame:
     """The CSV files of a frame of files that are not hidden, each with the `table_name` it belongs to."""
     return _classified(files, "csv").where("reason IS NULL").select("table_name", "rel_path", TEXT_COLUMN)
 
 
-def align_by_name(records: DataFrame, schema: T.StructType | str, *carried: str) -> DataFrame:
+def align_by_name(
+    records: DataFrame, schema: T.StructType | str, *carried: str, csv: CsvFormat = RFC_4180
+) -> DataFrame:
     """Stack records whose files have different headers, taking each column from wherever its name stands.
 
     A column that a file lacks is null, and columns outside `schema` are ignored. A value that is not of its
@@ -66,7 +76,7 @@ def align_by_name(records: DataFrame, schema: T.StructType | str, *carried: str)
         if isinstance(field.dataType, T.StringType):
             return text
         complaint = F.concat(F.lit(f"{field.name} is declared {field.dataType.simpleString()} but holds "), text)
-        return F.coalesce(parse_as(text, field.dataType), F.when(text.isNotNull(), F.raise_error(complaint)))
+        return F.coalesce(csv.value(text, field.dataType), F.when(text.isNotNull(), F.raise_error(complaint)))
 
     values = {field.name: value(field) for field in as_schema(schema)}
     return with_typed_values(records.where(F.col("position") > 0), values).select(*carried, "typed.*")
@@ -84,44 +94,61 @@ def _schema_of(columns: Sequence[Row], metadata: Metadata | None) -> T.StructTyp
     return T.StructType([*declared, *(T.StructField(row.column_name, SPARK_TYPES[row.data_type]) for row in others)])
 
 
-def _tables_of_frame(files: DataFrame, details: Mapping[str, Metadata], infer_types: bool) -> dict[str, DataFrame]:
-    data = data_files(files)
-    if infer_types:
-        found = infer_column_types(records_of_texts(data), ["table_name"])
-    else:
-        found = header_columns(data.withColumn("header", header_of(F.col(TEXT_COLUMN))), ["table_name"])
-    columns = defaultdict(list)
-    for row in collect_columns(found):
-        columns[row.table_name].append(row)
-
-    def rows_of(name: str) -> DataFrame:
-        # The first condition follows from the second, but only the first can be pushed into the scan.
-        own = data.where(F.col("rel_path").startswith(name) & (F.col("table_name") == name))
-        return align_by_name(records_of_texts(own), _schema_of(columns[name], details.get(name)))
-
-    return {name: rows_of(name) for name in columns}
-
-
-def _tables_of_folder(
-    folder: str, listing: DataFrame, details: Mapping[str, Metadata], infer_types: bool
-) -> dict[str, DataFrame]:
-    spark = listing.sparkSession
-    top = F.substring_index("rel_path", "/", 1).alias("top")
-    entries = listing.where("reason IS NULL").select("table_name", top, "format").distinct().collect()
-    if clashes := sorted(name for name, n in Counter(entry.table_name for entry in entries).items() if n > 1):
-        raise ValueError(f"More than one entry or file format would become the table {', '.join(clashes)}")
-
-    def rows_of(entry: Row) -> DataFrame | None:
-        path, metadata = without_wildcards(f"{folder}/{entry.top}"), details.get(entry.table_name)
-        if entry.format == "parquet":
-            return union_parts(spark, [path], declared_schema(metadata))
-        records = records_of_files(spark, path, "*.csv")
-        found = infer_column_types(records) if infer_types else header_columns(records.where("position = 0"))
-        columns = collect_columns(found)
-        return align_by_name(records, _schema_of(columns, metadata)) if columns else None
-
-    tables = zip(entries, concurrently(spark, rows_of, entries))
-    return {entry.table_name: rows for entry, rows in tables if rows is not None}
+@dataclass(frozen=True)
+class _TableReader:
+    """Makes the rows of each table of a directory, by its entry in `details`."""
+
+    details: Mapping[str, Metadata]
+    infer_types: bool
+    max_columns: int
+
+    def of_frame(self, files: DataFrame) -> dict[str, DataFrame]:
+        """Tables that share a format share one pass to find their columns."""
+        data, name, tables = data_files(files), F.col("table_name"), {}
+        formats = {table: CsvFormat.of(metadata) for table, metadata in self.details.items()}
+        for csv in {RFC_4180, *formats.values()}:
+            is_named = name.isin([table for table, its_format in formats.items() if its_format == csv])
+            tables |= self._of_texts(data.where(is_named | (~name.isin(list(formats)) & (csv == RFC_4180))), csv)
+        return tables
+
+    def _of_texts(self, data: DataFrame, csv: CsvFormat) -> dict[str, DataFrame]:
+        if self.infer_types:
+            found = infer_column_types(records_of_texts(data, csv), ["table_name"])
+        else:
+            found = header_columns(data.withColumn("header", header_of(F.col(TEXT_COLUMN), csv)), ["table_name"])
+        columns = defaultdict(list)
+        for row in collect_columns(found, self.max_columns):
+            columns[row.table_name].append(row)
+
+        def rows_of(name: str) -> DataFrame:
+            # The first condition follows from the second, but only the first can be pushed into the scan.
+            own = data.where(F.col("rel_path").startswith(name) & (F.col("table_name") == name))
+            return align_by_name(records_of_texts(own, csv), _schema_of(columns[name], self.details.get(name)), csv=csv)
+
+        return {name: rows_of(name) for name in columns}
+
+    def of_folder(self, folder: str, listing: DataFrame) -> dict[str, DataFrame]:
+        spark = listing.sparkSession
+        top = F.substring_index("rel_path", "/", 1).alias("top")
+        entries = listing.where("reason IS NULL").select("table_name", top, "format").distinct().collect()
+        if clashes := sorted(name for name, n in Counter(entry.table_name for entry in entries).items() if n > 1):
+            raise ValueError(f"More than one entry or file format would become the table {', '.join(clashes)}")
+
+        def rows_of(entry: Row) -> DataFrame | None:
+            path, metadata = without_wildcards(f"{folder}/{entry.top}"), self.details.get(entry.table_name, {})
+            if entry.format == "parquet":
+                if metadata.get("options"):
+                    raise ValueError(f"The Parquet files of {entry.table_name} take no reader options")
+                return union_parts(spark, [path], declared_schema(metadata), "*.parquet")
+            usual = {"sep": "\t"} if entry.format == "tsv" else {}
+            csv = CsvFormat.of({**metadata, "options": {**usual, **metadata.get("options", {})}})
+            records = records_of_files(spark, path, f"*.{entry.format}", csv)
+            found = infer_column_types(records) if self.infer_types else header_columns(records.where("position = 0"))
+            columns = collect_columns(found, self.max_columns)
+            return align_by_name(records, _schema_of(columns, metadata), csv=csv) if columns else None
+
+        tables = zip(entries, concurrently(spark, rows_of, entries))
+        return {entry.table_name: rows for entry, rows in tables if rows is not None}
 
 
 def initialize_dataset(
@@ -132,24 +159,26 @@ def initialize_dataset(
     table_details: Mapping[str, Metadata] | None = None,
     zone: str | None = None,
     infer_types: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> InitializedDataset:
     """Write one table for each top folder or top-level file of `directory`, from its files at any depth.
 
-    CSV files are stacked by column name. A column has the type that the `schema` in its table's entry of
-    `table_details` declares; otherwise it is text, or with `infer_types` the narrowest type that fits.
-    Folders in storage may hold Parquet files instead; their hidden files are not even listed as skipped.
-    Names that are not valid in the lake are made so. Clashing or taken names fail before anything is written.
+    CSV files are stacked by column name. Their table's entry of `table_details` may give reader `options`, see
+    `CsvFormat`, and a `schema`. Undeclared columns are text, or with `infer_types` the narrowest type that fits.
+    Folders in storage may hold TSV or Parquet files instead. Hidden, empty and other files are reported as skipped.
+    Names that are not valid in the lake are made so. Clashing or taken names, and options that cannot be honoured,
+    fail before any table is written.
     """
     dataset, details = lake.dataset(name, groups), table_details or {}
+    reader = _TableReader(details, infer_types, max_columns)
     if isinstance(directory, DataFrame):
-        listing = _classified(directory, "csv")
-        found = _tables_of_frame(directory, details, infer_types)
+        listing = _without_empty(_classified(directory, "csv").withColumn("n_bytes", F.octet_length(TEXT_COLUMN)))
+        found = reader.of_frame(directory)
     else:
         folder = within_reach(lake, directory)
-        files = lake.spark.read.option("recursiveFileLookup", True).load(without_wildcards(folder), "binaryFile")
-        paths = files.select(F.substr("path", F.lit(len(folder) + 2)).alias("rel_path"))
-        listing = _classified(paths, "csv", "parquet")
-        found = _tables_of_folder(folder, listing, details, infer_types)
+        files = small_frame(lake.spark, lake.storage.sizes(folder), "rel_path string, n_bytes long")
+        listing = _without_empty(_classified(files, *DELIMITED_FORMATS, "parquet"))
+        found = reader.of_folder(folder, listing)
     tables = {entry: dataset.table(name_from(entry), zone) for entry in sorted(found)}
     for table in tables.values():
         table.require_absent()

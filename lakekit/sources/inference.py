@@ -72,15 +72,15 @@ def header_columns(headers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return names.groupBy(*by, "column_name").agg(F.lit("string").alias("data_type"), F.min("place").alias("place"))
 
 
-def collect_columns(columns: DataFrame) -> list[Row]:
+def collect_columns(columns: DataFrame, max_columns: int) -> list[Row]:
     """Fetch the columns that have a name, in header order. Files without headers would give a flood of them."""
-    found = columns.where("column_name <> ''").orderBy("place", "column_name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files name more than {MAX_COLUMNS} columns: do they all have a header?")
+    found = columns.where("column_name <> ''").orderBy("place", "column_name").take(max_columns + 1)
+    if len(found) > max_columns:
+        raise ValueError(f"The files name more than {max_columns} columns: do they all have a header?")
     return found
 
 
-def infer_schema(records: DataFrame) -> T.StructType:
+def infer_schema(records: DataFrame, max_columns: int = MAX_COLUMNS) -> T.StructType:
     """One schema for all the files of `records`."""
-    found = collect_columns(infer_column_types(records))
+    found = collect_columns(infer_column_types(records), max_columns)
     return T.StructType([T.StructField(row.column_name, SPARK_TYPES[row.data_type]) for row in found])

@@ -3,24 +3,28 @@
 import posixpath
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakekit.functions.columns import column, small_frame, stack
+from lakekit.functions.columns import any_of, column, constant, small_frame, stack
 from lakekit.functions.parsing import NESTED_TYPES
 from lakekit.lake import Lake
 from lakekit.lake.details import as_schema
 from lakekit.lake.lake import Groups
 from lakekit.lake.names import DEFAULT_SECTOR
 from lakekit.operators.joins import lookup
-from lakekit.operators.ranking import number_rows, sum_of_earlier
+from lakekit.operators.ranking import sum_of_earlier
+from lakekit.scratch import cached
 from lakekit.storage import arrow_uri, without_wildcards
 
+POSITIONS_PER_BLOCK = 100_000
+
 # Pairs of stored and wanted type that Spark's Parquet reader converts by itself.
 _WIDENED_IN_SCAN = {
     *((narrow, wide) for narrow in ("tinyint", "smallint", "int") for wide in ("int", "bigint", "double")),
@@ -29,12 +33,12 @@ _WIDENED_IN_SCAN = {
 }
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("pathGlobFilter", "*.parquet")
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path")
 
 
-def _file_layouts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each file's `path` and a fingerprint of its schema. The executors read the footers."""
+def _file_layouts(spark: SparkSession, paths: Sequence[str], names: str) -> DataFrame:
+    """Each file's `path`, `file_id` and a fingerprint of its schema. The executors read the footers."""
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,11 +47,11 @@ def _file_layouts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
                 filesystem, path = pyarrow.fs.FileSystem.from_uri(uri)
                 schema = pq.read_schema(path, filesystem=filesystem)
                 layouts.append(repr([(field.name, str(field.type)) for field in schema]))
-            yield pa.record_batch({"path": batch["path"], "layout": pa.array(layouts, pa.string())})
+            yield batch.drop_columns("uri").append_column("layout", pa.array(layouts, pa.string()))
 
-    files = _reader(spark).option("recursiveFileLookup", True).load(list(paths), "binaryFile")
-    located = files.select("path", arrow_uri(F.col("path")).alias("uri"))
-    return located.mapInArrow(read_footers, "path string, layout string")
+    files = spark.read.options(pathGlobFilter=names, recursiveFileLookup=True).load(list(paths), "binaryFile")
+    located = files.select("path", _file_id().alias("file_id"), arrow_uri(F.col("path")).alias("uri"))
+    return located.mapInArrow(read_footers, "path string, file_id long, layout string")
 
 
 def _combined_schema(spark: SparkSession, schemas: Sequence[T.StructType]) -> T.StructType:
@@ -67,55 +71,87 @@ def _scans_as(stored: T.StructType, wanted: T.StructType) -> bool:
     return all(a == b or (a.simpleString(), b.simpleString()) in _WIDENED_IN_SCAN for a, b in pairs)
 
 
-def _example_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, T.StructType]:
-    """The first file of each distinct schema, in stored order, with that schema."""
-    first_file = F.min(F.struct(*stored_order(F.col("path"))))
-    firsts = sorted(first for _, first in _file_layouts(spark, paths).groupBy("layout").agg(first_file).collect())
-    if not firsts:
-        raise FileNotFoundError(f"No Parquet files under {list(paths)}")
-    return {first.path: spark.read.parquet(without_wildcards(first.path)).schema for first in firsts}
+@dataclass(frozen=True)
+class _Layout:
+    fingerprint: str
+    n_files: int
+    first_file: str
+    schema: T.StructType
+
+
+def _distinct_layouts(files: DataFrame) -> list[_Layout]:
+    """The schemas among `_file_layouts`, in stored order."""
+    first = F.min(F.struct(*_natural_order(F.col("path")))).alias("first")
+    found = sorted(files.groupBy("layout").agg(first, F.count("*")).collect(), key=lambda row: row.first)
+    if not found:
+        raise FileNotFoundError("There are no Parquet files to read")
+    read = files.sparkSession.read.parquet
+    return [_Layout(layout, n, first.path, read(without_wildcards(first.path)).schema) for layout, first, n in found]
 
 
 def scan_schema(spark: SparkSession, path: str) -> T.StructType:
     """The schema under which one scan reads all Parquet files under `path`, although they differ."""
-    stored = list(_example_files(spark, [path]).values())
+    stored = [layout.schema for layout in _distinct_layouts(_file_layouts(spark, [path], "*"))]
     combined = _combined_schema(spark, stored)
     if not all(_scans_as(each, combined) for each in stored):
         raise ValueError(f"The files under {path} differ too much to be read in place: store `union_parts` of them")
     return combined
 
 
-def union_parts(spark: SparkSession, paths: Sequence[str], schema: T.StructType | str | None = None) -> DataFrame:
-    """All rows of the Parquet files under `paths`, with columns matched by name and missing ones null.
+def union_parts(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType | str | None = None, names: str = "*"
+) -> DataFrame:
+    """All rows of the files under `paths`, with columns matched by name and missing ones null.
 
-    The schema comes from the files unless it is given. `name=value` folders add partition columns. This is
-    one scan where Spark's reader can widen the types itself, and otherwise one scan per distinct schema.
+    Every visible file that matches `names` must be Parquet, whatever its extension. The schema comes from the
+    files unless it is given. `name=value` folders add partition columns. This is one scan where Spark's reader
+    can widen the types itself, and otherwise one scan per distinct schema.
     """
-    examples = _example_files(spark, paths)
-    stored = list(examples.values())
-    wanted = as_schema(schema) if schema else _combined_schema(spark, stored)
-    has_partitions = len(paths) == 1 and "=" in posixpath.dirname(min(examples).rpartition(paths[0])[2])
 
     def reader() -> DataFrameReader:
         option = ("basePath", paths[0]) if has_partitions else ("recursiveFileLookup", True)
-        return _reader(spark).option(*option)
-
-    if all(_scans_as(each, wanted) for each in stored):
-        return reader().schema(wanted).parquet(*paths)
-    files_by_layout = defaultdict(list)
-    for path, layout in _file_layouts(spark, paths).toLocalIterator():
-        files_by_layout[layout].append(without_wildcards(path))
-    scans = [reader().parquet(*files) for files in files_by_layout.values()]
+        return spark.read.option("pathGlobFilter", names).option(*option)
+
+    with cached(_file_layouts(spark, paths, names)) as files:
+        layouts = _distinct_layouts(files)
+        stored = [layout.schema for layout in layouts]
+        wanted = as_schema(schema) if schema else _combined_schema(spark, stored)
+        has_partitions = len(paths) == 1 and "=" in posixpath.dirname(layouts[0].first_file.rpartition(paths[0])[2])
+        if all(_scans_as(each, wanted) for each in stored):
+            return reader().schema(wanted).parquet(*paths)
+        # Each scan skips the other schemas' files by their ids. Those of the commonest schema need not be fetched.
+        usual = max(layouts, key=lambda layout: layout.n_files).fingerprint
+        odd = dict(files.where(F.col("layout") != usual).groupBy("layout").agg(F.collect_list("file_id")).collect())
+    is_own = {each: F.array_contains(constant(ids, "array<bigint>"), _file_id()) for each, ids in odd.items()}
+    is_own[usual] = ~any_of(is_own.values())
+    scans = [reader().schema(layout.schema).parquet(*paths).where(is_own[layout.fingerprint]) for layout in layouts]
     rows = stack([small_frame(spark, [], wanted), *scans])
     in_files = {name for each in (wanted, *stored) for name in each.names}
     values = (column(field.name).cast(field.dataType) for field in wanted)
     return rows.select(*values, *(column(name) for name in rows.columns if name not in in_files))
 
 
-def stored_order(path: Column) -> list[Column]:
-    """Sort keys for files: `<table>.<i>.parquet` by the number `i`, so 2 before 10, then all others by name."""
-    number = F.regexp_extract(path, r"\.([0-9]{1,18})\.parquet\z", 1).try_cast("long")
-    return [F.coalesce(number, F.lit(10**18)), path]
+def _natural_order(path: Column) -> list[Column]:
+    """Sort keys for paths, with the numbers in them compared as numbers: write 2 and part 2 before 10."""
+    padded = F.regexp_replace(path, "[0-9]+", "0" * 19 + "$0")
+    return [F.regexp_replace(padded, "0*([0-9]{20,})", "$1"), path]
+
+
+def _by_file_number(name: Column) -> list[Column]:
+    """Sort keys for file names: `<table>.<i>.parquet` by the number `i`, then all others by name."""
+    number = F.regexp_extract(name, r"\.([0-9]{1,18})\.parquet\z", 1).try_cast("long")
+    return [F.coalesce(number, F.lit(10**18)), name]
+
+
+def _with_index_by_origin(rows: DataFrame, name: str, file: str, position: str, *ties: str) -> DataFrame:
+    """Only the row counts of each file's blocks of positions are sorted and summed. Blocks are numbered apart."""
+    block = F.struct(column(file).alias("file"), F.floor(column(position) / POSITIONS_PER_BLOCK).alias("number"))
+    blocked = rows.withColumn("_block", block)
+    sizes = blocked.groupBy("_block").agg(F.count("*").alias("_size"))
+    offsets = sum_of_earlier(sizes, [*_by_file_number(F.col("_block.file")), "_block.number"], "_size", "_offset")
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(*map(column, [position, *ties])))
+    index = (F.col("_offset") + place - 1).alias(name)
+    return blocked.join(offsets, "_block").select(index, *map(column, rows.columns))
 
 
 def with_row_index(scan: DataFrame, name: str) -> DataFrame:
@@ -127,7 +163,7 @@ def with_row_index(scan: DataFrame, name: str) -> DataFrame:
         return scan.select(F.lit(None).cast("long").alias(name), "*")
     rows = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     sizes = rows.groupBy("_file").agg(F.count("*").alias("_size"))
-    offsets = sum_of_earlier(sizes, stored_order(F.col("_file")), "_size", "_offset")
+    offsets = sum_of_earlier(sizes, _natural_order(F.col("_file")), "_size", "_offset")
     index = (F.col("_offset") + F.col("_row")).alias(name)
     return lookup(rows, offsets, ["_file"], "inner").select(index, *map(column, scan.columns))
 
@@ -146,7 +182,7 @@ def get_table(
 
     `index` names a first column that numbers the rows from 0 in stored order. For a table that was merged
     from numbered files and records where each row lay, `origin` names the column with the file's name,
-    followed by the columns that order the rows of one file.
+    the one with the row's position there, and any that break ties.
     """
     rows = lake.dataset(dataset, groups, sector).find(table, zone).read()
     if index is None:
@@ -155,5 +191,4 @@ def get_table(
         raise ValueError(f"The table already has a column {index}")
     if not origin:
         return with_row_index(rows, index)
-    order = [*stored_order(column(origin[0])), *map(column, origin[1:])]
-    return number_rows(rows, order, index).select(*map(column, [index, *rows.columns]))
+    return _with_index_by_origin(rows, index, *origin)

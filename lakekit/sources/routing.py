@@ -1,10 +1,14 @@
 """Sorts upload requests of many users into their spaces: the rules of `lake.names`, as column expressions."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.functions.columns import stack
 from lakekit.functions.text import matches
-from lakekit.lake import Lake
+from lakekit.lake import Dataset, Lake, Table
+from lakekit.lake.details import Metadata
 from lakekit.lake.names import (
     DEFAULT_SECTOR,
     DEFAULT_ZONE,
@@ -13,7 +17,9 @@ from lakekit.lake.names import (
     SPACE_SEPARATOR,
     checked_name,
 )
+from lakekit.session import concurrently
 from lakekit.sinks.files import write_files
+from lakekit.sources.validation import CheckedRecords
 
 UPLOADS_FOLDER = "_uploads"
 
@@ -51,3 +57,41 @@ def route_uploads(lake: Lake, requests: DataFrame, sector: str = DEFAULT_SECTOR)
     write_files(files, f"{lake.root}/{checked_name(sector, 'sector')}")
     n_bytes = F.when(is_stored, F.octet_length("file_text").cast("long"))
     return routed.select("upload_id", "destination", "status", n_bytes.alias("n_bytes"))
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The `tables` that got records, by destination, and the `upload_id`, `reason` and place of what was left out."""
+
+    tables: dict[str, Table]
+    rejected: DataFrame
+
+
+def load_by_destination(
+    lake: Lake, requests: DataFrame, metadata: Metadata, sector: str = DEFAULT_SECTOR, max_tables: int = 100_000
+) -> Delivery:
+    """Append each request's valid records, with its `upload_id`, to the table that the request itself names.
+
+    Dry runs load nothing, and a request with an invalid name is rejected as `bad_name`. All files are parsed in
+    one pass into a folder per destination, so each table is filled from its own records alone.
+    """
+    sector = checked_name(sector, "sector")
+    real = requests.where(~F.col("dry_run").eqNullSafe(True)).withColumn("destination", _destination())
+    accepted = real.where(F.col("destination").isNotNull())
+    # A destination may be too long for a folder's name.
+    accepted = accepted.withColumn("folder", F.xxhash64("destination"))
+    checked = CheckedRecords.of_uploads(accepted, metadata, "destination", "folder").staged("folder")
+    records = checked.valid(F.struct("destination", "folder").alias("_to"), "upload_id")
+    destinations = dict(records.select("_to.*").distinct().take(max_tables + 1))
+    if len(destinations) > max_tables:
+        raise ValueError(f"The uploads name more than {max_tables} tables: raise `max_tables` or divide them")
+
+    def load(destination: str) -> Table:
+        space, dataset, zone, name = destination.split("/")
+        is_own = (F.col("_to.folder") == destinations[destination]) & (F.col("_to.destination") == destination)
+        table = Dataset(lake, sector, space, dataset).table(name, zone)
+        return table.append(records.where(is_own).drop("_to").hint("rebalance"), metadata)
+
+    tables = dict(zip(destinations, concurrently(lake.spark, load, destinations)))
+    misnamed = real.where(F.col("destination").isNull()).select("upload_id", F.lit("bad_name").alias("reason"))
+    return Delivery(tables, stack([checked.rejects(accepted), misnamed]))

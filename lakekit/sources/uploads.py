@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 from lakekit.lake import Lake, Table
 from lakekit.lake.details import Metadata, declared_schema
 from lakekit.lake.lake import Groups
+from lakekit.operators.joins import lookup
 from lakekit.operators.ranking import latest_per_key
 from lakekit.scratch import materialize, scratch_folder
 from lakekit.session import concurrently
+from lakekit.sources.csv_format import CsvFormat
 from lakekit.sources.csv_records import records_of_files
-from lakekit.sources.inference import infer_schema
-from lakekit.sources.validation import CheckedRecords, rejects
+from lakekit.sources.inference import MAX_COLUMNS, infer_schema
+from lakekit.sources.validation import CheckedRecords
 from lakekit.storage import without_wildcards
 
 
@@ -32,13 +34,6 @@ class UploadError(ValueError):
         self.report = report
 
 
-def _required_schema(metadata: Metadata) -> StructType:
-    schema = declared_schema(metadata)
-    if schema is None:
-        raise ValueError("metadata must declare the `schema` that the uploads are checked against")
-    return schema
-
-
 def within_reach(lake: Lake, path: str) -> str:
     """A path that the executors can read. If the lake is remote, this machine's files are copied there first."""
     path = lake.storage.qualified(str(path))
@@ -61,27 +56,28 @@ def upload_table(
     groups: Groups = (),
     dry_run: bool = False,
     replace: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Load a CSV file, or a folder of them, as a table, and return the verdict on each file.
 
     The table is named after the file unless `table` is given, and types are inferred unless `metadata`
-    declares a `schema`. Any fault raises `UploadError` and loads nothing. A dry run only returns the verdicts.
-    On a cluster, name a file of the submitting machine by a `file:` URI.
+    declares a `schema`. Its reader `options` are those of `CsvFormat`. Any fault raises `UploadError` and loads
+    nothing. A dry run only returns the verdicts. On a cluster, name a file of the submitting machine by a `file:` URI.
     """
-    if (metadata or {}).get("options"):
-        raise ValueError("Uploads are RFC 4180 CSV. Register files that need reader `options`, then clone that table")
+    csv = CsvFormat.of(metadata)
     name = table or posixpath.splitext(posixpath.basename(str(local_path).rstrip("/")))[0]
     target = lake.table(dataset, name, zone, groups)
     if not replace:
         target.require_absent()
-    records = records_of_files(lake.spark, without_wildcards(within_reach(lake, local_path)))
-    schema = declared_schema(metadata) or infer_schema(records)
+    records = records_of_files(lake.spark, without_wildcards(within_reach(lake, local_path)), csv=csv)
+    schema = declared_schema(metadata) or infer_schema(records, max_columns)
     if not schema.fields:
         raise UploadError(f"{local_path} holds no CSV header")
-    checked = CheckedRecords(records, schema, "file_path")
-    report = materialize(checked.verdicts())
+    checked = CheckedRecords.of(records, schema, "file_path", csv)
     if dry_run:
-        return report
+        return materialize(checked.verdicts())
+    checked = checked.staged()
+    report = checked.verdicts()
     worst = report.orderBy(F.col("verdict") == "ok", "file_path").first()
     if worst is None or worst.verdict != "ok":
         raise UploadError(f"{local_path} was not loaded: {worst.asDict() if worst else 'it is empty'}", report)
@@ -105,11 +101,11 @@ def load_uploads(
     """
     target = lake.table(dataset, table, zone, groups)
     target.require_absent()
-    schema = _required_schema(metadata)
-    failed = materialize(CheckedRecords.of_uploads(uploads, schema).verdicts().where("verdict <> 'ok'"))
+    checked = CheckedRecords.of_uploads(uploads, metadata)
+    checked = checked if dry_run else checked.staged()
+    failed = materialize(checked.verdicts().where("verdict <> 'ok'"))
     if not dry_run:
-        sound = uploads.join(failed.select("upload_id"), "upload_id", "left_anti")
-        target.write(CheckedRecords.of_uploads(sound, schema).valid("upload_id"), metadata)
+        target.write(lookup(checked.valid("upload_id"), failed, ["upload_id"], "left_anti"), metadata)
     return failed
 
 
@@ -120,10 +116,10 @@ def load_with_quarantine(
 
     Loading again under the same `load_no` replaces that load in both tables, so a retry adds nothing twice.
     """
-    schema = _required_schema(metadata)
+    checked = CheckedRecords.of_uploads(uploads, metadata).staged()
     loads = [
-        (target, CheckedRecords.of_uploads(uploads, schema).valid("upload_id"), metadata),
-        (quarantine, rejects(uploads, schema), {"description": f"What could not be loaded into {target.name}"}),
+        (target, checked.valid("upload_id"), metadata),
+        (quarantine, checked.rejects(uploads), {"description": f"What could not be loaded into {target.name}"}),
     ]
     concurrently(uploads.sparkSession, lambda load: load[0].write_load(load[1], load_no, load[2]), loads)
 
@@ -159,7 +155,7 @@ class UploadBacklog:
         if self.target.exists() and pending.isEmpty():
             return None
         files = uploads.join(pending, "upload_id", "left_semi")
-        records = CheckedRecords.of_uploads(files, _required_schema(self.metadata)).valid("upload_id")
+        records = CheckedRecords.of_uploads(files, self.metadata).valid("upload_id")
         self.target.write_load(records, self._load_no(), self.metadata)
         return pending
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 from lakekit.functions.parsing import parse_as
 from lakekit.session import using_settings
 from lakekit.sources.csv_records import RECORDS_PER_CHUNK, records_of_files, records_of_texts
-from lakekit.sources.validation import CheckedRecords, rejects
+from lakekit.sources.validation import CheckedRecords
 from tests.support import assert_rows, write_tree
 
 
@@ -49,14 +49,14 @@ def test_texts_are_cut_into_the_records_that_were_written(frame):
 
 
 @pytest.mark.parametrize("lines_per_block", [1, 3, 1000])
-def test_files_give_the_same_records_whether_read_whole_or_in_splits(spark, tmp_path, monkeypatch, lines_per_block):
+def test_files_give_the_same_records_wherever_splits_and_blocks_cut_them(spark, tmp_path, monkeypatch, lines_per_block):
     monkeypatch.setattr("lakekit.sources.csv_records.LINES_PER_BLOCK", lines_per_block)
     files = {f"{seed}.csv": random_csv(seed, size) for seed, size in enumerate([0, 5, 200, 200, 300])}
     long_field = "line\n" * 400
     files["long.csv"] = f'h\n"{long_field}"\nlast', [["h"], [long_field], ["last"]]
     folder = write_tree(tmp_path, {name: text for name, (text, _) in files.items()})
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        records = records_of_files(spark, folder, whole_file_bytes=500)
+        records = records_of_files(spark, folder)
         name = F.substring_index("file_path", "/", -1)
         assert_rows(records.select(name, "header", "position", "fields"), numbered(files))
 
@@ -68,17 +68,16 @@ def test_the_records_of_one_large_file_are_shared_by_the_tasks(spark, tmp_path):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with using_settings(spark, as_if_large):
-        records = records_of_files(spark, folder, whole_file_bytes=0)
+        records = records_of_files(spark, folder)
         sizes = [size for _, size in records.groupBy(F.spark_partition_id()).agg(F.count("header")).collect()]
     assert sum(sizes) == 30_001
     assert max(sizes) < 0.3 * sum(sizes)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
-def test_another_encoding_is_refused_rather_than_garbled(spark, tmp_path, whole_file_bytes):
+def test_another_encoding_is_refused_rather_than_garbled(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes("name\ncafé".encode("latin-1"))
     with pytest.raises(SparkRuntimeException, match="Not UTF-8 text: .*t.csv"):
-        records_of_files(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).collect()
+        records_of_files(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize(
@@ -123,4 +122,4 @@ def test_rejects_keep_their_text_and_reason(frame):
         (2, None, "bad_header", "n,id\n1,2"),
         (3, None, "bad_header", ""),
     ]
-    assert_rows(rejects(uploads, "id int, n double"), expected)
+    assert_rows(CheckedRecords.of_uploads(uploads, "id int, n double").staged().rejects(uploads), expected)

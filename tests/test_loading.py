@@ -19,12 +19,15 @@ from lakekit import (
     union_parts,
     upload_table,
 )
-from lakekit.sources.routing import route_uploads
+from lakekit.session import using_settings
+from lakekit.sources.routing import load_by_destination, route_uploads
 from lakekit.sources.uploads import UploadBacklog
 from tests.support import assert_rows, local, plan_of, reopened, write_tree
 
 NUMBERS = {"schema": "n int"}
 UPLOADS = "upload_id long, file_text string"
+REGISTERED = {"format": "csv", "schema": "a int, b string"}
+TASKS_SQL = "SELECT count(*), count(DISTINCT task) FROM (SELECT spark_partition_id() AS task FROM t)"
 
 
 def write_parquet(path, **columns) -> None:
@@ -71,11 +74,41 @@ def test_a_file_without_a_line_makes_no_table(lake, tmp_path, text):
     assert not lake.table("crm", "t").exists()
 
 
+def test_every_file_of_a_folder_gets_a_verdict(lake, tmp_path):
+    folder = write_tree(tmp_path / "t", {"é 1.csv": "n\n1", "no bytes.csv": "", "blank.csv": "\n\r\n"})
+    report = upload_table(lake, "crm", folder, metadata=NUMBERS, dry_run=True)
+    assert_rows(report.select("verdict"), [("ok",), ("empty",), ("empty",)])
+
+
+def test_reader_options_are_honoured_by_every_way_in(lake, frame, tmp_path):
+    text = "\ufeff1|'a|''b''\r\n\"'|10.03.2024 02:30\nNA|,|NA\n"
+    options = {"sep": "|", "quote": "'", "header": False, "nullValue": "NA", "timestampFormat": "dd.MM.yyyy HH:mm"}
+    details = {"schema": "n int, note string, at timestamp_ntz", "options": options}
+    folder = write_tree(tmp_path / "tree", {"t.csv": text, "u.csv": "a|b\n1|2"})
+    upload_table(lake, "single", f"{folder}/t.csv", metadata=details)
+    load_uploads(lake, frame(UPLOADS, (1, text)), "batch", "t", details)
+    initialize_dataset(lake, "folder", folder, table_details={"t": details})
+    files = frame("rel_path string, file_text string", ("t.csv", text), ("u.csv", "a|b\n1|2"))
+    initialize_dataset(lake, "texts", files, table_details={"t": details})
+    expected = [(1, "a|'b'\r\n\"", datetime(2024, 3, 10, 2, 30)), (None, ",", None)]
+    for dataset in ("single", "batch", "folder", "texts"):
+        assert_rows(get_table(lake, dataset, "t").drop("upload_id"), expected)
+    assert get_table(lake, "folder", "u").columns == get_table(lake, "texts", "u").columns == ["a|b"]
+
+
+@pytest.mark.parametrize("options", [{"comment": "#"}, {"encoding": "latin-1"}, {"sep": "||"}, {"header": False}])
+def test_other_reader_options_are_refused_before_any_write(lake, tmp_path, options):
+    folder = write_tree(tmp_path / "tree", {"t.csv": "n\n1", "u.csv": "n\n1"})
+    with pytest.raises(ValueError, match="options"):
+        upload_table(lake, "crm", f"{folder}/t.csv", metadata={"options": options})
+    with pytest.raises(ValueError, match="options"):
+        initialize_dataset(lake, "crm", folder, table_details={"t": {"options": options}})
+    assert not local(lake.root).exists()
+
+
 def test_other_csv_dialects_load_by_registering_and_cloning(lake, tmp_path):
     folder = write_tree(tmp_path / "t", {"t.csv": "a;b\n1,5;2"})
     metadata = {"format": "csv", "options": {"sep": ";"}}
-    with pytest.raises(ValueError, match="options"):
-        upload_table(lake, "crm", folder, metadata=metadata)
     loaded = clone_table(register_table(lake, "crm", "sent", folder, metadata=metadata), lake.table("crm", "t"))
     assert_rows(loaded.read(), [("1,5", "2")])
     assert loaded.version().details.format == "parquet"
@@ -180,6 +213,51 @@ def test_registering_copies_nothing_and_sees_folders_added_later(lake, tmp_path)
     assert_rows(get_table(lake, "crm", "t").select("month"), [("01",), ("02",)])
 
 
+@pytest.mark.parametrize("later", ["b,a\n1,2", "a,b\nx,2", "a,b\n1,2,3", 'a,b\n1,"two\nlines"'])
+def test_a_registered_file_that_would_be_garbled_fails_the_query(lake, tmp_path, later):
+    register_table(lake, "crm", "t", write_tree(tmp_path / "t", {"first.csv": "a,b\n1,x"}), metadata=REGISTERED)
+    write_tree(tmp_path / "t", {"later.csv": later})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_sql(lake, "SELECT a FROM t", "crm").collect()
+
+
+def test_mixed_line_ends_are_read_rightly_or_refused(lake, tmp_path):
+    register_table(lake, "crm", "t", write_tree(tmp_path / "t", {"t.csv": "a,b\n1,x\r\n2,y\n"}), metadata=REGISTERED)
+    assert_rows(get_table(lake, "crm", "t"), [(1, "x"), (2, "y")])
+    crlf_first = write_tree(tmp_path / "u", {"u.csv": '\ufeffa,b\r\n1,x\n2,"y\nz"\r\n'})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        register_table(lake, "crm", "u", crlf_first, metadata=REGISTERED).read().collect()
+    lf_first = write_tree(tmp_path / "v", {"v.csv": 'a,b\n1,x\r\n2,"y\nz"\n'})
+    with pytest.raises(ValueError, match="mix LF and CRLF"):
+        register_table(lake, "crm", "v", lf_first, metadata=REGISTERED)
+
+
+def test_a_plain_registered_file_is_split_and_its_folders_are_repaired_once(spark, lake, tmp_path, monkeypatch):
+    folder = write_tree(tmp_path / "t", {"day=1/t.csv": "a,b\n" + '1,"x,y"\n' * 1000})
+    register_table(lake, "crm", "t", folder, metadata=REGISTERED)
+    monkeypatch.setattr(spark, "sql", lambda statement: pytest.fail(statement))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        n_rows, n_tasks = run_sql(lake, TASKS_SQL, "crm").first()
+    assert n_rows == 1000 and n_tasks > 3
+
+
+def test_uploads_accumulate_in_the_tables_that_they_name(lake, frame):
+    names = "user_name string, default_space array<string>, group_names array<string>, dataset_name string"
+    requests = frame(
+        f"{UPLOADS}, {names}, table_name string, zone_name string, dry_run boolean, file_name string",
+        (1, "n\n1\nx", lake.user, None, ["a"], "crm", None, None, False, "t.csv"),
+        (2, "m\n2", lake.user, None, None, "crm", "misheaded", None, False, "t.csv"),
+        (3, "n\n3", lake.user, None, None, "crm", "rehearsed", None, True, "t.csv"),
+        (4, "n\n4", lake.user, None, None, "../crm", "t", None, False, "t.csv"),
+    )
+    for _ in range(2):
+        delivery = load_by_destination(lake, requests, NUMBERS)
+    assert list(delivery.tables) == ["users__test_user__a/crm/default/t"] and len(lake.search()) == 1
+    assert_rows(run_sql(lake, "TABLE t", "crm", groups=["a"]), [(1, 1), (1, 1)])
+    rejected = [(1, 2, "bad_value", "x"), (2, None, "bad_header", "m\n2"), (4, None, "bad_name", None)]
+    assert_rows(delivery.rejected, rejected)
+
+
 def test_a_folder_becomes_a_dataset(lake, tmp_path):
     files = {
         "json.csv": "n,note\n1,x",
@@ -188,6 +266,7 @@ def test_a_folder_becomes_a_dataset(lake, tmp_path):
         "Odd [name]/notes.txt": "not data",
         "Odd [name]/_old/a.csv": "hidden\n1",
         "blank/only.csv": "\n",
+        "Odd [name]/none.csv": "",
     }
     folder = write_tree(tmp_path / "tree", files)
     write_parquet(tmp_path / "tree" / "parts" / "year=2024" / "parts.0.parquet", id=[5])
@@ -196,7 +275,8 @@ def test_a_folder_becomes_a_dataset(lake, tmp_path):
     assert_rows(made.tables["Odd [name]"].read().select("a", "b", "c"), [("1", "2", None), ("4", None, "3")])
     assert_rows(made.tables["json"].read(), [(1, "x")])
     assert_rows(made.tables["parts"].read(), [(5, 2024)])
-    assert_rows(made.skipped, [("Odd [name]/notes.txt", "unknown_format")])
+    skipped = {"notes.txt": "unknown_format", "_old/a.csv": "hidden", "none.csv": "empty"}
+    assert_rows(made.skipped, [(f"Odd [name]/{name}", reason) for name, reason in skipped.items()])
 
 
 def test_a_frame_of_files_becomes_a_typed_dataset(lake, frame):
@@ -251,3 +331,25 @@ def test_rows_are_numbered_by_file_number_and_then_by_position(lake, tmp_path):
     write_parquet(tmp_path / "t" / "t.5.parquet", v=pa.array([], pa.int64()))
     register_table(lake, "crm", "t", tmp_path / "t")
     assert_rows(get_table(lake, "crm", "t", index="row_id"), [(v, v) for v in range(36)])
+
+
+def test_twelve_appends_are_numbered_in_their_order(lake, frame):
+    for number in range(12):
+        lake.table("crm", "t").append(frame("n int", [number]))
+    assert_rows(get_table(lake, "crm", "t", index="i"), [(number, number) for number in range(12)])
+
+
+def test_parts_are_read_whatever_their_extension_and_ordered_by_their_numbers(spark, lake, tmp_path):
+    write_parquet(tmp_path / "t" / "part-10.parquet", n=[1])
+    write_parquet(tmp_path / "t" / "part-2", n=[0])
+    assert_rows(union_parts(spark, [str(tmp_path / "t")]), [(0,), (1,)])
+    register_table(lake, "crm", "t", tmp_path / "t")
+    assert_rows(get_table(lake, "crm", "t", index="i"), [(0, 0), (1, 1)])
+
+
+def test_numbering_by_origin_reads_the_table_itself_and_no_copy(lake, frame):
+    places = [("t.2.parquet", 5), ("t.2.parquet", 250_000), ("t.10.parquet", None), ("t.10.parquet", 0), (None, 1)]
+    table = lake.table("crm", "t").write(frame("file string, position long", *places))
+    numbered = get_table(lake, "crm", "t", index="i", origin=["file", "position"])
+    assert_rows(numbered, [(index, *place) for index, place in enumerate(places)])
+    assert set(table.read().inputFiles()) < set(numbered.inputFiles())
