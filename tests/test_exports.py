@@ -132,3 +132,18 @@ def test_only_changed_rows_are_sent_and_a_repeat_sends_none(frame, database):
     assert database.publish_changes(wanted, "t", "id", ["text"]) == {"insert": 1, "update": 2, "delete": 1}
     assert database.publish_changes(wanted, "t", "id", ["text"]) == {"insert": 0, "update": 0, "delete": 0}
     assert_rows(database.read("t"), [(1, "a ", 2), (2, None, 1), (3, "", 2), (5, None, 2)])
+
+
+def test_tables_of_one_name_in_different_spaces_are_published_apart(spark, lake, database):
+    spaces = [["a"], ["b"], ["c" * 60], ["d" + "c" * 60]]
+    for size, groups in enumerate(spaces):
+        lake.table("crm", "t", groups=groups).write(spark.range(size))
+    names = [publish_table(lake, "crm", "t", database, groups=groups) for groups in spaces]
+    assert [database.read(name).count() for name in names] == [0, 1, 2, 3] and max(map(len, names)) == 63
+
+
+def test_publishing_the_same_columns_again_keeps_the_views_on_the_table(spark, database):
+    database.publish(spark.range(5), "t", keys=["id"])
+    database.execute('CREATE VIEW "v" AS SELECT "id" FROM "t"')
+    database.publish(spark.range(2), "t", keys=["id"])
+    assert_rows(database.read("v"), [(0,), (1,)])
