@@ -11,11 +11,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import all_of, computed_once, stack
+from lakekit.functions.columns import all_of, computed_once, small_frame, stack
 from lakekit.functions.parsing import DATE_PATTERN
 from lakekit.functions.text import ascii_lower, matches
-from lakekit.lake import Lake
+from lakekit.lake import Dataset, Lake, Table
 from lakekit.lake.names import NAME_PATTERN, SPACE_PATTERN
+from lakekit.session import concurrently
+from lakekit.storage import without_wildcards
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 NUMBERS_PER_BLOCK = 32_768
@@ -25,15 +27,29 @@ _DATASET = _ADDRESS[:3]
 _DATA_FILE = "(?:[^/_.][^/]*+/){5,}+[^/_.][^/]*+"
 
 
-def list_objects(lake: Lake) -> DataFrame:
-    """A listing of the visible files under the lake's root. No file is opened, so there are no hashes."""
-    files = lake.spark.read.option("recursiveFileLookup", True).load(lake.root, "binaryFile")
-    return files.select(
-        F.substr("path", F.lit(len(lake.root) + 2)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.lit(None).cast("string").alias("content_hash"),
-    )
+def _live_files(table: Table) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the files that a table reads now. None is opened."""
+    reader = table.lake.spark.read.option("recursiveFileLookup", True)
+    return reader.load(list(map(without_wildcards, table.version().live_folders(table.path))), "binaryFile")
+
+
+def list_objects(lake: Lake, search_filter: str = "") -> DataFrame:
+    """A listing of the files that the tables of a lake's matching datasets read now, without hashes.
+
+    Each has its key in the layout of delivered tables, wherever it is stored, so all reports here apply to it.
+    """
+
+    def located(table: Table) -> DataFrame:
+        snapshot = F.regexp_substr("path", F.lit(f"snapshot_date={DATE_PATTERN}(?=/)"))
+        folder = F.concat_ws("/", F.lit(table.path.removeprefix(f"{lake.root}/")), snapshot)
+        number = F.row_number().over(Window.partitionBy(folder).orderBy("path")) - 1
+        modified = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
+        key = F.format_string(f"%s/{table.name}.%d.parquet", folder, number)
+        return _live_files(table).select(key, "length", modified).toDF("object_key", "size_bytes", "modified_at")
+
+    tables = (table for dataset in lake.search(search_filter) for table in dataset.tables())
+    schema = "object_key string, size_bytes long, modified_at timestamp_ntz, content_hash string"
+    return stack([small_frame(lake.spark, [], schema), *map(located, tables)])
 
 
 def _snapshot_date(folder: Column) -> Column:
@@ -61,8 +77,21 @@ def search_datasets(objects: DataFrame, search_filter: str = "") -> DataFrame:
 
 
 def list_datasets(lake: Lake, search_filter: str = "") -> DataFrame:
-    """`search_datasets` over the files that are stored under a lake's root."""
-    return search_datasets(list_objects(lake), search_filter)
+    """The datasets of a live lake that `Lake.search` finds, with the rows and files that their tables have now.
+
+    Datasets without tables are listed too. Registered files count, and replaced ones do not.
+    """
+
+    def measure(table: Table) -> tuple[int, int, int]:
+        return table.read().count(), *_live_files(table).agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+
+    def summarise(dataset: Dataset) -> tuple:
+        sizes = concurrently(lake.spark, measure, dataset.tables())
+        return dataset.sector, dataset.space, dataset.name, len(sizes), *map(sum, zip((0, 0, 0), *sizes))
+
+    counts = "n_tables long, n_rows long, n_files long, n_bytes long"
+    lines = concurrently(lake.spark, summarise, lake.search(search_filter))
+    return small_frame(lake.spark, lines, f"sector string, space_name string, dataset_name string, {counts}")
 
 
 def layout_problems(objects: DataFrame) -> DataFrame:

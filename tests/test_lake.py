@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from lakekit import Lake, TableNotFoundError, get_table, list_datasets
+from lakekit import Lake, TableNotFoundError, get_table, list_datasets, register_table
 from lakekit.lake.names import is_name, name_from, resolve_groups
+from lakekit.operators import inventory
 from lakekit.scratch import LoopState, materialize
 from lakekit.storage import ConcurrentWriteError, Journal
 from tests.support import assert_rows, local, plan_of, reopened
@@ -145,10 +146,28 @@ def test_datasets_are_listed_with_their_tables(spark, lake):
     lake.dataset("planned").create()
     assert [dataset.name for dataset in lake.datasets()] == ["crm", "planned"]
     shown = ["space_name", "dataset_name", "n_tables"]
-    assert_rows(list_datasets(lake).select(shown), [("users__test_user", "crm", 2), ("common", "ledger", 1)])
+    expected = [("users__test_user", "crm", 2), ("users__test_user", "planned", 0), ("common", "ledger", 1)]
+    assert_rows(list_datasets(lake).select(shown), expected)
     assert_rows(list_datasets(lake, "EDGE").select(shown), [("common", "ledger", 1)])
 
 
+def test_listings_count_live_and_registered_files_under_their_logical_keys(spark, lake, frame, tmp_path):
+    extracts = frame("n int, snapshot_date date", (1, MONDAY), (2, TUESDAY))
+    for _ in range(3):
+        lake.table("crm", "t").write(extracts, {"partition_by": ["snapshot_date"]})
+    spark.range(5, numPartitions=1).write.parquet(str(tmp_path / "outside"))
+    register_table(lake, "archive", "u", tmp_path / "outside")
+    assert_rows(list_datasets(lake).select("dataset_name", "n_rows", "n_files"), [("crm", 2, 2), ("archive", 5, 1)])
+    objects = inventory.list_objects(lake)
+    assert inventory.layout_problems(objects).isEmpty() and inventory.missing_files(objects).isEmpty()
+    assert_rows(inventory.expired_snapshots(objects, 1, date.max).select("snapshot_date", "n_files"), [(MONDAY, 1)])
+
+
+def test_empty_text_is_refused_as_a_partition_value(lake, frame):
+    with pytest.raises(SparkRuntimeException, match="empty text"):
+        lake.table("crm", "t").write(frame("n int, code string", (1, "")), {"partition_by": "code"})
+
+
 def test_intermediate_results_lie_in_the_folder_that_the_cluster_names(spark):
     shared = local(spark.conf.get("spark.checkpoint.dir"))
     assert all(local(file).is_relative_to(shared) for file in materialize(spark.range(3)).inputFiles())
