@@ -106,4 +106,4 @@ def erase_removed_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     removed = Extracts(crm.table("contact_snapshots", RAW).read(), "contact_id").vanished_keys()
     report = erase_keys(tables, removed, crm.table("erased_contacts", "audit"))
-    return report.withColumnRenamed("keys_after", "contacts_after").drop("folders_left")
+    return report.withColumnRenamed("keys_after", "contacts_after")

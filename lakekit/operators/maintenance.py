@@ -6,36 +6,31 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from lakekit.functions.columns import all_of, column, quoted, small_frame, sql_text, stack
+from lakekit.functions.columns import all_of, column, small_frame, stack, touched_by
 from lakekit.lake import Table
 from lakekit.lake.details import Metadata
 from lakekit.lake.table import LOAD_COLUMN
 from lakekit.operators.joins import lookup
 from lakekit.operators.ranking import range_ends, range_number
 from lakekit.operators.sizing import estimated_bytes
+from lakekit.scratch import materialize
 from lakekit.session import concurrently
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 KEY_RANGE_BYTES = 8 * TARGET_FILE_BYTES
 MAX_KEY_RANGES = 4096
+OVERGROWN = 4
 
 
-def touched_by(changes: DataFrame, partition_by: Sequence[str]) -> Column:
-    """A filter for the partitions that `changes` fall in. It is a literal list, so it prunes folders."""
-    touched = changes.select(*map(column, partition_by)).distinct()
-    as_text = touched.select(*(column(name).cast("string") for name in partition_by)).collect()
+class IncompleteErasureError(RuntimeError):
+    """No table shows the erased rows any more, but `folders` that this run may not remove still hold them."""
 
-    def among(field: StructField) -> Column:
-        values = {row[field.name] for row in as_text}
-        listed = [f"CAST({sql_text(value)} AS {field.dataType.simpleString()})" for value in values - {None}]
-        is_listed = F.expr(f"{quoted(field.name)} IN ({', '.join(listed) or 'NULL'})")
-        return is_listed | column(field.name).isNull() if None in values else is_listed
-
-    return all_of(map(among, touched.schema))
+    def __init__(self, folders: Sequence[str]):
+        super().__init__(f"Erased rows are still stored. Delete these folders and run again: {', '.join(folders)}")
+        self.folders = list(folders)
 
 
 def merge_into(
@@ -84,16 +79,44 @@ class KeyedTable:
 
     table: Table
     key: str
+    range_bytes: int = KEY_RANGE_BYTES
 
-    def create(self, rows: DataFrame, metadata: Metadata | None = None, range_bytes: int = KEY_RANGE_BYTES) -> None:
+    def create(self, rows: DataFrame, metadata: Metadata | None = None, marks: Mapping[str, Any] | None = None) -> None:
         """Store a scan of rows. The ranges are chosen from them, and kept in the table's properties."""
-        ends = range_ends(rows, column(self.key), min(estimated_bytes(rows) // range_bytes + 1, MAX_KEY_RANGES))
+        ends = range_ends(rows, column(self.key), min(estimated_bytes(rows) // self.range_bytes + 1, MAX_KEY_RANGES))
         layout = {"partition_by": ["key_range"] if ends else [], "key_range_ends": ends}
-        self.table.write(self._with_range(rows, ends), {**(metadata or {}), **layout})
+        self.table.write(self._with_range(rows, ends), {**(metadata or {}), **layout}, marks=marks)
+
+    @property
+    def _ends(self) -> list[int]:
+        return self.table.version().details.properties["key_range_ends"]
 
     def upsert(self, changes: DataFrame) -> None:
-        ends = self.table.version().details.properties["key_range_ends"]
-        upsert(self.table, self._with_range(changes, ends), ["key_range", self.key])
+        upsert(self.table, self._with_range(changes, self._ends), ["key_range", self.key])
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        marks: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Replace the ranges that `changes` fall in by `combine(stored, changes)`, creating the table if need be.
+
+        When those ranges have grown to several times their size, the table is cut anew.
+        """
+        if not self.table.exists():
+            return self.create(materialize(combine(changes.limit(0), changes)), marks=marks)
+        ends, before = self._ends, self.table.version().live_folders(self.table.path)
+
+        def within_ranges(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self._with_range(combine(stored.drop("key_range"), new.drop("key_range")), ends)
+
+        merge_into(self.table, self._with_range(changes, ends), ["key_range"], within_ranges, marks=marks)
+        version = self.table.version()
+        written = set(version.live_folders(self.table.path)) - set(before)
+        n_bytes = estimated_bytes(changes.sparkSession.read.schema(version.schema).parquet(*written)) if written else 0
+        if n_bytes > OVERGROWN * self.range_bytes * len(written) and len(ends) + 1 < MAX_KEY_RANGES:
+            self.create(self.read(), {**version.details.properties, "description": version.details.description})
 
     def read(self) -> DataFrame:
         return self.table.read().drop("key_range")
@@ -157,29 +180,32 @@ def erase_keys(tables: Sequence[Table], keys: DataFrame, ledger: Table) -> DataF
 
     The keys are first stored as the table `ledger`, which stands for this erasure. A restart with the same
     ledger erases the same keys, even if they were derived from a table that is already rewritten, and skips
-    the finished tables. `folders_left` lists files that the table no longer uses but that this run did not
-    write and so does not remove: they still hold the rows until their owner deletes them.
+    the finished tables. Old files that this run did not write are never removed. While any exist, the erasure
+    ends in `IncompleteErasureError`, which names them for their owner to delete.
     """
     [key] = keys.columns
     if not ledger.exists():
         ledger.write(keys.dropna().distinct(), {"description": "Keys whose rows are erased"})
     mark = f"erased:{ledger.sql_name}"
 
-    def erase(table: Table) -> DataFrame:
+    def erase(table: Table) -> list[str]:
         if table.mark(mark) is None:
             rows = table.read()
             note = {"rows_before": rows.count(), "location": table.version().location}
             table.write(lookup(rows, ledger.read(), [key], "left_anti"), marks={mark: note})
-        note = table.mark(mark)
-        folders_left = [folder for folder in [note["location"], *table.purge()] if folder]
-        rows_before = F.lit(note["rows_before"]).cast("long")
+        left = filter(None, [table.mark(mark)["location"], *table.purge()])
+        return list(filter(table.lake.storage.exists, left))
+
+    def account(table: Table) -> DataFrame:
+        rows_before = F.lit(table.mark(mark)["rows_before"]).cast("long")
         return table.read().agg(
             F.lit(table.name).alias("table_name"),
             rows_before.alias("rows_before"),
             (rows_before - F.count("*")).alias("rows_deleted"),
             F.count("*").alias("rows_after"),
             F.count_distinct(column(key)).alias("keys_after"),
-            F.lit(folders_left).cast("array<string>").alias("folders_left"),
         )
 
-    return stack(concurrently(keys.sparkSession, erase, tables))
+    if folders_left := [folder for left in concurrently(keys.sparkSession, erase, tables) for folder in left]:
+        raise IncompleteErasureError(folders_left)
+    return stack(map(account, tables))

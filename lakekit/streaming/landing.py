@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakekit.functions.columns import column, touched_by
 from lakekit.functions.money import total_or_zero
 from lakekit.functions.times import day_of, month_of
 from lakekit.lake import Table
 from lakekit.lake.details import Metadata
 from lakekit.lake.table import LOAD_COLUMN
 from lakekit.operators.joins import lookup
-from lakekit.operators.maintenance import touched_by
+from lakekit.operators.maintenance import KEY_RANGE_BYTES, KeyedTable
+from lakekit.operators.sizing import fits_broadcast
 from lakekit.sources.uploads import load_with_quarantine
-from lakekit.streaming.writers import fold_stream, for_each_batch
+from lakekit.streaming.writers import BATCH_MARK, fold_stream, for_each_batch
 
 
 def ingest_uploads(
@@ -32,14 +34,19 @@ def land_once(events: DataFrame, table: Table, key: str, partition: str, every:
     """Store one row per `key` from a feed that may repeat an event at any later time.
 
     No watermark can bound such copies, so the table remembers the keys instead of the state store. Copies
-    agree in the column `partition`, so a batch reads only the keys of the partitions it falls in.
+    agree in the column `partition`, so a batch reads only the keys of the partitions it falls in, and of those only
+    the row groups within its own range of keys. A batch whose keys fit a broadcast shuffles no stored key.
     """
 
     def land(batch: DataFrame, number: int) -> None:
         new = batch.dropDuplicates([key])
         if table.exists():
             earlier = table.read().where(touched_by(batch, [partition]) & (F.col(LOAD_COLUMN) < number))
-            new = new.join(earlier.select(key), key, "left_anti")
+            keys = batch.select(column(key))
+            seen = earlier.select(column(key)).where(column(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+            if fits_broadcast(keys):
+                seen = seen.join(F.broadcast(keys), key, "left_semi")
+            new = new.join(seen, key, "left_anti")
         table.write_load(new.select(*batch.columns), number, {"partition_by": [partition]})
 
     return for_each_batch(events, table, land, every)
@@ -51,17 +58,15 @@ def keep_latest(
     key: str,
     order: Sequence[str] = ("snapshot_date", "revision"),
     every: str | None = None,
+    range_bytes: int = KEY_RANGE_BYTES,
 ) -> StreamingQuery:
     """Keep each key's greatest row by `order`, and in `first_listed` its least date. Undated rows are ignored.
 
-    A full extract touches every key, so each batch rewrites the table: its cost is that of one extract.
+    The table is a `KeyedTable` on the whole-number `key`, so a batch rewrites only the ranges that it touches.
     """
     day = order[0]
     values = F.struct(*(name for name in extracts.columns if name != key))
 
-    def listed(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("first_listed", F.col(day))
-
     def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return (
             stored.unionByName(arrived)
@@ -70,7 +75,11 @@ def keep_latest(
             .select(key, "_row.*", "first_listed")
         )
 
-    return fold_stream(extracts.dropna(subset=day), table, [key], newest, listed, every=every)
+    def apply(batch: DataFrame, number: int) -> None:
+        listed = batch.withColumn("first_listed", F.col(day))
+        KeyedTable(table, key, range_bytes).merge(listed, newest, {BATCH_MARK: number})
+
+    return for_each_batch(extracts.dropna(subset=day), table, apply, every)
 
 
 def track_region_revenue(

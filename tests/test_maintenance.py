@@ -1,10 +1,21 @@
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lakekit import Table
-from lakekit.operators.maintenance import KeyedTable, compact, erase_keys, merge_loads, partition_sizes, upsert
+from lakekit.operators.maintenance import (
+    IncompleteErasureError,
+    KeyedTable,
+    compact,
+    erase_keys,
+    merge_loads,
+    partition_sizes,
+    upsert,
+)
 from lakekit.operators.sizing import estimated_bytes
+from lakekit.operators.snapshots import Extracts
 from tests.support import assert_rows, local, reopened
 
 SCHEMA = "region string, id int, value string"
@@ -28,8 +39,8 @@ def test_an_upsert_rewrites_only_touched_partitions_and_can_be_repeated(lake, fr
 
 def test_an_upsert_by_key_rewrites_only_the_key_ranges_it_hits(spark, lake, frame):
     scan = lake.table("crm", "source").write(spark.range(1000).selectExpr("id", "'old' AS value")).read()
-    keyed = KeyedTable(lake.table("crm", "t"), "id")
-    keyed.create(scan, range_bytes=estimated_bytes(scan) // 5)
+    keyed = KeyedTable(lake.table("crm", "t"), "id", range_bytes=estimated_bytes(scan) // 5)
+    keyed.create(scan)
     before = keyed.table.version().writes
     keyed.upsert(frame("id long, value string", (0, "new"), (5000, "new")))
     assert_rows(keyed.read(), [(0, "new"), *((key, "old") for key in range(1, 1000)), (5000, "new")])
@@ -81,13 +92,24 @@ def test_a_restarted_erasure_finishes_the_same_deletions_in_every_file(lake, fra
     ledger = lake.table("crm", "erased")
     erase_keys([people], people.read().where("id = 1"), ledger)
     report = erase_keys([people, orders], people.read().where("id = 1"), ledger)
-    assert_rows(report, [("people", 4, 2, 2, 1, []), ("orders", 4, 2, 2, 1, [])])
+    assert_rows(report, [("people", 4, 2, 2, 1), ("orders", 4, 2, 2, 1)])
     assert stored_ids(people) == stored_ids(orders) == {2, None}
 
 
-def test_an_erasure_reports_the_files_of_earlier_runs_that_still_hold_rows(lake, frame):
+def test_an_erasure_fails_while_files_of_earlier_runs_still_hold_rows(lake, frame):
     [old_folder] = local(lake.table("crm", "t").write(frame("id int", [1], [2])).path).glob("lake_write=*")
     later = reopened(lake)
-    report = erase_keys([later.table("crm", "t")], frame("id int", [1]), later.table("crm", "erased")).first()
-    assert list(map(local, report.folders_left)) == [old_folder]
+    request = [later.table("crm", "t")], frame("id int", [1]), later.table("crm", "erased")
+    with pytest.raises(IncompleteErasureError) as refusal:
+        erase_keys(*request)
+    assert list(map(local, refusal.value.folders)) == [old_folder]
     assert_rows(later.table("crm", "t").read(), [(2,)])
+    lake.table("crm", "t").purge()
+    assert_rows(erase_keys(*request), [("t", 2, 1, 1, 1)])
+
+
+def test_an_older_extract_is_not_merged_over_a_newer_one(frame):
+    january, february = date(2024, 1, 31), date(2024, 2, 29)
+    extracts = Extracts(frame("id int, snapshot_date date, revision int", (1, january, 1), (1, february, 2)), "id")
+    with pytest.raises(SparkRuntimeException, match="newer extract"):
+        extracts.merge_lifespans(extracts.lifespans(["revision"]), january, ["revision"]).collect()

@@ -1,5 +1,6 @@
 """Feeds whose batches are cut where it hurts. Every batch is also run twice, as after a crash before its commit."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakekit import Table
 from lakekit.session import using_settings
 from lakekit.streaming import activity, landing
 from lakekit.streaming.replay import Replay, play
 from lakekit.streaming.writers import append_stream
-from tests.support import assert_rows, local
+from tests.support import assert_rows, local, plan_of
 
 INTERACTIONS = "interaction_id long, contact_id long, occurred_at timestamp_ntz, received_at timestamp_ntz"
 MIDNIGHT = datetime(2024, 5, 1)
@@ -82,6 +84,30 @@ def test_a_copy_in_a_later_batch_is_not_landed_again(lake, feed):
     assert_rows(table.read().select("id", "load_no"), [(1, 0), (2, 0), (3, 1)])
 
 
+def test_a_small_batch_shuffles_no_stored_key(spark, lake, feed, monkeypatch):
+    plans, write_load = [], Table.write_load
+
+    def noting_the_plan(table, rows, *others):
+        plans.append(plan_of(rows))
+        return write_load(table, rows, *others)
+
+    monkeypatch.setattr(Table, "write_load", noting_the_plan)
+    events = feed("id int, month string", [(number, "may") for number in range(5000)], [(7, "may")])
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        play(lambda stream: landing.land_once(stream.drop("due"), lake.table("crm", "t"), "id", "month"), events)
+    assert "BroadcastHashJoin LeftSemi" in plans[-1] and "LessThanOrEqual(id,7)" in plans[-1]
+
+
+def test_a_growing_table_is_cut_into_ranges_and_one_key_rewrites_only_its_own(lake, feed):
+    table, day = lake.table("crm", "t"), MIDNIGHT.date()
+    deliveries = [(0, day, 1)], [(key, day, 1) for key in range(9000)], [(4000, day, 2)]
+    extracts = feed("id long, snapshot_date date, revision int", *deliveries)
+    play_with_crashes(lake, lambda rows: landing.keep_latest(rows.drop("due"), table, "id", range_bytes=4000), extracts)
+    assert_rows(table.read().select("id", "revision"), [(key, 1 + (key == 4000)) for key in range(9000)])
+    untouched, rewritten = (n for _, n in Counter(table.version().writes.values()).most_common())
+    assert untouched > 3 and rewritten == 1
+
+
 def test_a_repeated_batch_is_not_added_twice(lake, frame, feed):
     table, stores = lake.table("crm", "t"), frame("store_code string, region_name string", ("007", "north"))
     purchases = feed(
