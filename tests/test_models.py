@@ -127,11 +127,11 @@ def test_a_feature_without_any_value_gives_the_naive_guess(frame):
 
 def test_a_rare_but_decisive_token_counts_beyond_the_vocabulary(spark):
     wide = "transform(sequence(0, 699), n -> string(id % 100 * 700 + n)) AS wide"
-    rows = spark.range(400).selectExpr(wide, "if(id < 3, 'rare', 'usual') AS kind", "id < 3 AS label")
+    rows = spark.range(400).selectExpr(wide, "if(id < 3, array('rare'), array()) AS kind", "id < 3 AS label")
     [model] = fit_models(rows, Task("m", "label"), [Learner(settings={"maxIter": 10})])
     assert "1:rare" not in model.stages.stages[1].vocabulary
-    probes = spark.range(50, 51).selectExpr(wide, "explode(array('rare', 'unseen')) AS kind")
-    scores = dict(model.score(probes).select("kind", "score").collect())
+    probes = spark.range(50, 51).selectExpr(wide, "explode(array(array('rare'), array('unseen'))) AS kind")
+    scores = dict(model.score(probes).selectExpr("kind[0]", "score").collect())
     assert scores["rare"] > 2 * scores["unseen"]
 
 
