@@ -19,7 +19,7 @@ from lakekit.llm.texts import per_row, whole_text, with_derived
 
 # Another region continues the article from this share of the best density sum.
 CONTINUATION_SHARE = 0.3
-# A block is a menu if it has several links and they hold this share of its characters.
+# A region, or a list with several links, is a menu or an advert if links hold this share of its characters.
 MENU_LINK_SHARE = 0.8
 
 # Kinds of HTML elements.
@@ -40,9 +40,10 @@ _IMPLIED_ENDS = {
 }
 # Words by which classes, ids and roles name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer gdpr menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply responses share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _HEADER_WORDS = frozenset({"header", "masthead"})
 
@@ -57,6 +58,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A class such as "has-sidebar" or "tag-ads" says something about an element, not what it is.
+_TRAIT = re.compile(r"\b(?:has|with|no|tag|category)[-_][\w-]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -67,6 +70,7 @@ class _Node:
     chars = noise = link_chars = tags = links = 0
     density = density_sum = 0.0
     has_title = has_main = has_blocks = is_hidden = is_furniture = False
+    classes = ""
     names: frozenset[str] = frozenset()
     peak: "_Node | None" = None
 
@@ -75,7 +79,8 @@ class _Node:
         self.content: list[_Node | str] = []
         if attributes and (tag != "a" or "class" in attributes):
             values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-            named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+            named = _TRAIT.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+            self.classes = values.get("class", "")
             self.names = frozenset(map(str.lower, _NAME_WORD.findall(named)))
             self.is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
@@ -157,19 +162,19 @@ def _count(nodes: list[_Node]) -> None:
 
 
 def _mark_furniture(nodes: list[_Node]) -> None:
-    """A wrapper may be a form, or be named "with-sidebar", so one around the title and much of the text is spared."""
+    """A wrapper may be a form, or be named "sidebar-layout", so one around the title and much of the text is spared."""
     prose, in_article = nodes[0].chars - nodes[0].link_chars, set()
     for node in nodes[1:]:
         if node.tag in ("article", "main") or node.parent in in_article or node.names & {"article", "entry", "post"}:
             in_article.add(node)
         is_header = node.tag == "header" or node.names & _HEADER_WORDS
-        is_text = node.tag in _HEADINGS or node.parent.tag in ("pre", "code")
+        is_text = node.tag in _HEADINGS or (node.tag not in _BLOCKS and node.parent.tag in ("p", "pre", "code"))
         is_named = not is_text and node.names & _FURNITURE_WORDS
         is_headline = node in in_article and node.has_title
         is_suspect = is_named or node.tag == "form" or (is_header and not is_headline)
         is_wrapper = node.has_main or (node.has_title and not is_header and 3 * (node.chars - node.link_chars) > prose)
         is_list = node.tag in _BLOCKS and node.tag not in _PARAGRAPHS and not is_headline
-        is_menu = is_list and node.links > 1 and node.link_chars > MENU_LINK_SHARE * node.chars
+        is_menu = is_list and (node.links > 1 or node.tag in _REGIONS) and node.link_chars > MENU_LINK_SHARE * node.chars
         node.is_furniture = (
             node.parent.is_furniture
             or node.is_hidden
@@ -212,46 +217,52 @@ def _measure(nodes: list[_Node]) -> None:
                 parent.peak = node.peak
 
 
-def _article_around(best: _Node, nodes: list[_Node]) -> _Node:
+def _marked_article(best: _Node, nodes: list[_Node]) -> _Node | None:
     """The densest region may be one section of a marked article, a wrapper around one, or outweigh a very short one."""
     if around := [node for node in best.path() if node.tag == "article"]:
         return around[-1]
     inside = {best}
     inside.update(node for node in nodes if node.parent in inside)
-    marked = [node for node in nodes if node.tag in ("article", "main") and node.peak]
-    titled = [node for node in marked if node.has_title and (node.tag == "article" or node.peak is not best)]
+    marked = [node for node in nodes if node.tag == "article" and node.peak]
     large = [node for node in marked if node in inside and 3 * node.chars > best.chars - best.noise]
-    for candidates in (titled, large):
-        for tag in ("article", "main"):
-            if len(found := [node for node in candidates if node.tag == tag]) == 1:
-                return found[0]
-    return best
+    return next((found[0] for found in ([node for node in marked if node.has_title], large) if len(found) == 1), None)
+
+
+def _titled_article(best: _Node, nodes: list[_Node]) -> _Node | None:
+    """The least region below the body that has the page's last title and a fair share of the best density sum.
+
+    Unmarked comments may be denser than the article, and the title may stand outside the densest region.
+    """
+    title = next((node for node in reversed(nodes) if node.tag == "h1" and node.chars > node.noise), None)
+    for region in title.path() if title else ():
+        has_text = region.peak and region.chars - region.noise > title.chars
+        if has_text and region.parent and region.peak.density_sum >= CONTINUATION_SHARE * best.density_sum:
+            return region
+    return None
+
+
+def _is_prose(node: _Node) -> bool:
+    return sum(child.tag == "p" for child in node.children()) > 1
 
 
 def _select(nodes: list[_Node]) -> set[_Node]:
-    """The densest subtree, its title, and like regions to which a path of nodes above the threshold leads."""
-    best = nodes[0].peak
+    """The article at the densest subtree, and like regions to which a path of nodes above the threshold leads."""
+    body, best = nodes[0], nodes[0].peak
     threshold = min(node.density for node in best.path())
-    root = _article_around(best, nodes)
+    root = _marked_article(best, nodes) or _titled_article(best, nodes) or best
     chosen, path = {root}, set(root.path())
-    pending = [nodes[0]]
+    if root.tag != "article":
+        chosen.update([best] if _is_prose(best) else [], (child for child in body.children() if child.tag == "h1"))
+    pending = [body]
     while pending:
         node = pending.pop()
-        is_twin = (node.parent, node.tag, node.names) == (root.parent, root.tag, root.names)
-        if node is root or (is_twin and (root.names or root.tag == "section")):
+        is_alike = (node.tag, node.classes) == (root.tag, root.classes) and node not in path
+        if node is root or (is_alike and node.parent is root.parent and (root.classes or root.tag == "section")):
             chosen.add(node)
         elif node in path or node.density >= threshold:
-            peak = node.peak
-            if peak and peak not in path and peak.tag == root.tag and peak.has_blocks == root.has_blocks:
-                if peak.density_sum >= CONTINUATION_SHARE * best.density_sum:
-                    chosen.add(peak)
+            if is_alike and _is_prose(node) and node.density_sum >= CONTINUATION_SHARE * best.density_sum:
+                chosen.add(node)
             pending += node.children()
-    if root.tag != "article" and not root.has_title:
-        titled = next((node for node in root.path() if any(child.has_title for child in node.children())), None)
-        if titled and titled.parent:
-            chosen.add(titled)
-        elif titled:
-            chosen.update(child for child in titled.children() if child.tag == "h1")
     return chosen
 
 

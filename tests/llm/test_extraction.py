@@ -16,6 +16,7 @@ FIRST = f"<p>{LINES[0]}</p><p>{LINES[1]}</p><p>Yes.</p>"
 SECOND = f"<p>{LINES[2]}<p>{LINES[3]}"
 MENU = "<ul>" + "".join(f"<li><a href='/{number}'>Section {number}</a>" for number in range(8)) + "</ul>"
 REMARK = "A reader holds forth at length, and then some more. " * 30
+UNMARKED_COMMENT = f"<div><a href=/kim>Kim</a><p>{REMARK[:700]}</p></div>"
 SMALL_PRINT = "<div>Copyright by the owners. <a href=/terms>Terms</a></div>"
 
 
@@ -32,10 +33,14 @@ SMALL_PRINT = "<div>Copyright by the owners. <a href=/terms>Terms</a></div>"
         f"{MENU}<div><div><h1>Title</h1>{FIRST}</div></div><div>{MENU}</div><div><div>{SECOND}</div></div>",
         f"<div>{MENU}</div><div><h1>Title</h1><div>{FIRST}{SECOND}</div></div>{SMALL_PRINT}",
         f"<div><div><h1><a href=/>Site</a></h1>{MENU}</div><div><h2>Title</h2>{FIRST}{SECOND}</div>{SMALL_PRINT}</div>",
-        f"<form><div class=with-sidebar><h1>Title</h1>{FIRST}{SECOND}<form>Sign up <input></form></div></form>",
+        f"<div class=c1><h1>Title</h1><p>{LINES[0]}<p>{LINES[1]}</div><div class=c2><p>Yes.{SECOND}</div>{SMALL_PRINT}",
+        f"<div class=c1><h1>Title</h1>{FIRST}{SECOND}</div><div class=c2>{UNMARKED_COMMENT * 3}</div>",
+        f"{MENU}<div class='post has-comments tag-ads'><h2>Title</h2>{FIRST}<div><a href=/>Buy</a></div>{SECOND}</div>",
+        f"<form><div class=sidebar-layout><h1>Title</h1>{FIRST}{SECOND}<form>Sign up <input></form></div></form>",
         f"<div class='cookie-bar'>{REMARK}</div><h1>Title</h1>{FIRST}{SECOND}<p hidden>No<p style='display: none'>No",
     ],
-    ids="marked unmarked table sections comments split apart title_outside site_title wrapped bare".split(),
+    ids="""marked unmarked table sections comments split apart title_outside site_title lead_apart unmarked_comments
+        traits wrapped bare""".split(),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{page}</body></html>") == STORY
