@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.columns import as_column, column, small_frame
 from lakekit.llm.carried import Carried
 from lakekit.llm.texts import uniform, whole_text
-from lakekit.operators.joins import lookup
+from lakekit.operators.joins import HotKeys, lookup
 from lakekit.scratch import materialize
 from lakekit.session import shuffle_partitions
 
@@ -86,10 +86,12 @@ def mix_sources(
     `rates` comes from `repetition_rates`; a source that it lacks is left out. Adds `copy`, from 0, and
     `shuffle_key`, by which the result is sorted across all partitions. Input columns of those names are replaced.
     Counts and order depend only on the seed and each document's id and text, null or not, so a repeated task or
-    run gives the same mix, and a repeated row is drawn as often as its twin. An empty corpus gives an empty mix.
+    run gives the same mix, and a repeated row is drawn as often as its twin. Only the rows of a hot id also draw by
+    their place in the input, lest they all share one fate and one task. An empty corpus gives an empty mix.
     """
     n_tasks = shuffle_partitions(documents.sparkSession)
-    identity = F.xxhash64(F.lit(seed), column(row_id), whole_text(column(text)))
+    salt = F.when(HotKeys.of(documents, [row_id], COPIES_PER_RUN).is_hot, F.monotonically_increasing_id())
+    identity = F.xxhash64(F.lit(seed), column(row_id), whole_text(column(text)), salt)
     carried = Carried(documents, source=_source_key(column(source)), identity=identity)
     rated = lookup(carried.rows, rates.select(_source_key(F.col("source")).alias("source"), "rate"), ["source"])
     counted = rated.withColumn("last_copy", poisson_quantile(F.col("rate"), uniform("identity")) - 1)

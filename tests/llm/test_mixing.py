@@ -55,6 +55,13 @@ def test_a_document_may_be_repeated_thousands_of_times(frame):
     assert COPIES_PER_RUN < len(copies) == pytest.approx(5000, rel=0.06)
 
 
+def test_a_hot_repeated_row_is_drawn_and_shuffled_like_distinct_ones(frame):
+    documents = frame(SOURCED, *[(None, "again", "web")] * 5000)
+    mixed = mix_sources(documents, repetition_rates(documents))
+    sizes = [size for _, size in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pytest.approx(5000, rel=0.06) and max(sizes) < 1000
+
+
 def test_odd_rows_are_copied_whole(frame):
     rows = with_clashing_columns(frame(SOURCED, *((*row, None) for row in ODD_DOCUMENTS)))
     mixed = mix_sources(rows, repetition_rates(rows, epochs=15))
