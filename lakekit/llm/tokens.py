@@ -42,8 +42,8 @@ def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _boundaries() -> np.ndarray:
-    """For each pair of bytes, whether one pre-token is sure to end with the first and another to start after it."""
+def _class_boundaries() -> np.ndarray:
+    """The pairs of ASCII bytes that part pre-tokens: all but two letters, two marks, or the start of "'s"."""
     characters = [chr(code) if 32 < code < 127 else "" for code in range(256)]
     visible = np.array([bool(character) for character in characters])
     letter = np.array([character.isalpha() for character in characters])
@@ -53,19 +53,39 @@ def _boundaries() -> np.ndarray:
     return between.ravel()
 
 
+def _space_boundaries() -> np.ndarray:
+    """The pairs of a space and a byte with which no white space begins."""
+    starts = np.zeros((256, 256), bool)
+    starts[ord(" "), 33:] = True
+    starts[ord(" "), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()]] = False
+    return starts.ravel()
+
+
+def _boundary_places(texts: pa.Array, boundaries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, the offsets of the texts, and the places of the pairs of bytes in `boundaries`."""
+    texts = texts.cast(pa.string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0], np.flatnonzero(boundaries[(data[:-1].astype(np.uint16) << 8) | data[1:]])
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
+
 def _pre_tokens(texts: pa.Array, tiers: SimpleNamespace) -> pa.ListArray:
-    """Cut texts at white space and between kinds of ASCII characters, in lower case.
+    """Cut texts where a pre-token is sure to end. The tokenizer parts a piece further when it encodes it.
 
-    A piece with other characters may hold several pre-tokens, which the tokenizer parts when it encodes it.
-    Texts with special tokens or combining accents, where case can matter, are cut at white space only.
+    For a byte-level tokenizer that is before the space that leads a word. For one that folds case, it is at white
+    space and between kinds of ASCII characters; but texts with special tokens or combining accents, where case can
+    matter, are cut at white space only.
     """
-    lowered = pc.ascii_lower(texts).cast(pa.string())
-    offsets = np.frombuffer(lowered.buffers()[1], np.int32, len(lowered) + 1, 4 * lowered.offset)
-    data = np.frombuffer(lowered.buffers()[2] or b"", np.uint8, offsets[-1])
-    pairs = (data[:-1].astype(np.uint16) << 8) | data[1:]
-    cuts = np.flatnonzero(tiers.boundaries[pairs]) + 1
-    offsets = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
-    spaced = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(np.insert(data, cuts, 32)))
+    if tiers.is_byte_level:
+        data, offsets, places = _boundary_places(texts, tiers.boundaries)
+        cuts = np.sort(np.concatenate([offsets, places]), kind="stable")
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), _strings(data, cuts))
+    data, offsets, places = _boundary_places(pc.ascii_lower(texts), tiers.boundaries)
+    spaced = _strings(np.insert(data, places + 1, ord(" ")), offsets + np.searchsorted(places + 1, offsets))
     return pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, tiers.verbatim), texts, spaced))
 
 
@@ -146,16 +166,21 @@ class TokenLookup:
     ) -> "TokenLookup":
         """Load a `tokenizers` file and broadcast it with the pre-tokens that are frequent in a sample of documents.
 
-        The tokenizer must fold case, drop white space and part letters, digits and punctuation; any other is refused.
+        The tokenizer must be plain byte-level BPE, or else fold case, drop white space and part letters, digits
+        and punctuation. Any other is refused.
         """
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        special = [f"(?i:{re.escape(token.content)})" for token in tokenizer.get_added_tokens_decoder().values()]
+        added = tokenizer.get_added_tokens_decoder().values()
+        if any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added):
+            raise ValueError(f"{tokenizer_file} has special tokens that reach across words")
+        is_byte_level = getattr(tokenizer.pre_tokenizer, "use_regex", False) and tokenizer.normalizer is None
         tiers = SimpleNamespace(
             tokenizer=tokenizer,
-            boundaries=_boundaries(),
-            verbatim="|".join([r"[\x{300}-\x{36F}]", *special]),
+            is_byte_level=is_byte_level,
+            boundaries=_space_boundaries() if is_byte_level else _class_boundaries(),
+            verbatim="|".join([r"[\x{300}-\x{36F}]", *(f"(?i:{re.escape(token.content)})" for token in added)]),
             cache={},
             cache_entries=cache_entries,
         )
@@ -163,7 +188,7 @@ class TokenLookup:
             pieces = _pre_tokens(pa.array([probe]), tiers).flatten().cast("binary").to_pylist()
             by_pieces = _id_lists(_encoded(tokenizer, pieces)).flatten().to_pylist()
             if by_pieces != tokenizer.encode(probe, add_special_tokens=False).ids:
-                raise ValueError(f"{tokenizer_file} does not encode lower-case words one by one")
+                raise ValueError(f"{tokenizer_file} does not encode words one by one")
 
         excerpts = documents.select(whole_text(column(text)).substr(1, SAMPLE_EXCERPT_CHARS))
         sample = excerpts.sample(min(1.0, SAMPLE_DOCUMENTS / max(documents.count(), 1)), seed=0)

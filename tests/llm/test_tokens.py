@@ -2,6 +2,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakekit.functions.columns import small_frame
 from lakekit.llm import jobs
@@ -15,18 +17,23 @@ FRAGMENTS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def tiny_lookup(spark):
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def tiny_lookup(spark, request):
     """Tiers so small that hits, misses and a full cache all occur."""
     documents = small_frame(spark, [(1, "The a a ing 1 . ! 's")], DOCUMENTS)
-    return TokenLookup.build(documents, tokenizer_path(), table_entries=4, cache_entries=16)
+    return TokenLookup.build(documents, tokenizer_path(request.param), table_entries=4, cache_entries=16)
+
+
+def own_ids(lookup: TokenLookup, text: str) -> list[int]:
+    return lookup.tiers.value.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join), max_size=6))
-def test_ids_are_the_tokenizers_own_for_any_text(tiny_lookup, encode, texts):
+def test_ids_are_the_tokenizers_own_for_any_text(tiny_lookup, texts):
     ids, ends = tiny_lookup.encode(pa.array(["sliced, off", *texts], pa.string())[1:])
-    assert [ids[begin:end].tolist() for begin, end in zip(ends, ends[1:])] == list(map(encode, texts))
+    expected = [own_ids(tiny_lookup, text) for text in texts]
+    assert [ids[begin:end].tolist() for begin, end in zip(ends, ends[1:])] == expected
     assert len(tiny_lookup.tiers.value.cache) <= 16
 
 
@@ -44,19 +51,22 @@ def test_odd_rows_are_counted_whole(frame, encode):
     assert_rows(counted.select("doc_id", "n_tokens"), [(number, len(encode(text))) for number, text in documents])
 
 
-def test_bytes_that_are_not_utf_8_count_as_replacement_characters(spark, tiny_lookup, encode):
+def test_bytes_that_are_not_utf_8_count_as_replacement_characters(spark, tiny_lookup):
     # Deliberately corrupted text, made up for the test.
     rows = spark.sql("SELECT CAST(X'6120FF' AS string) AS text")
-    assert count_tokens(rows, tiny_lookup).first().n_tokens == len(encode("a �"))
+    assert count_tokens(rows, tiny_lookup).first().n_tokens == len(own_ids(tiny_lookup, "a \ufffd"))
 
 
 def test_no_rows_give_no_counts(frame):
     assert count_tokens(frame(DOCUMENTS), TokenLookup.build(frame(DOCUMENTS), tokenizer_path())).collect() == []
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused(frame):
+def test_a_tokenizer_that_does_not_part_words_is_refused(frame, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    tokenizer.pre_tokenizer = ByteLevel(use_regex=False)
+    tokenizer.save(str(tmp_path / "whole.json"))
     with pytest.raises(ValueError, match="one by one"):
-        TokenLookup.build(frame(DOCUMENTS), tokenizer_path("byte_bpe_50k.json"))
+        TokenLookup.build(frame(DOCUMENTS), str(tmp_path / "whole.json"))
 
 
 def test_the_corpus_is_counted_without_a_shuffle(spark, data_dir, corpus, encode):
