@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from lakekit import Database, download_table, export_csv, get_table, preview_table, publish_table, upload_table
 from lakekit.jobs.workspace import dashboard_database
@@ -147,3 +148,12 @@ def test_publishing_the_same_columns_again_keeps_the_views_on_the_table(spark, d
     database.execute('CREATE VIEW "v" AS SELECT "id" FROM "t"')
     database.publish(spark.range(2), "t", keys=["id"])
     assert_rows(database.read("v"), [(0,), (1,)])
+
+
+def test_a_table_with_another_type_of_key_is_compared_over_several_connections(spark, database, monkeypatch):
+    days = spark.range(500).selectExpr("DATE '2024-01-01' + int(id) AS day", "id AS n")
+    database.publish(days, "t", keys=["day"])
+    reads, read = [], Database.read
+    monkeypatch.setattr(Database, "read", lambda *request: reads.append(read(*request)) or reads[-1])
+    assert database.publish_changes(days.where("n > 0"), "t", "day") == {"insert": 0, "update": 0, "delete": 1}
+    assert reads[0].select(F.spark_partition_id()).distinct().count() == database.max_connections
