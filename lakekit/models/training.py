@@ -132,7 +132,9 @@ def fit_models(rows: DataFrame, task: Task, learners: Sequence[Learner]) -> list
         else:
             facts, target = _number_facts(training, task.label), column(task.label)
         preparation = fit_preparation(training, features, task.text_features, task.encoding)
-        with cached(preparation.apply(training).select(FEATURES, target.cast("double").alias(_TARGET))) as prepared:
+        # The vector's metadata names every entry, and would travel with each task of each iteration.
+        vectors = preparation.apply(training).withMetadata(FEATURES, {})
+        with cached(vectors.select(FEATURES, target.cast("double").alias(_TARGET))) as prepared:
             fitted = concurrently(rows.sparkSession, lambda estimator: estimator.fit(prepared), estimators)
 
     def card(learner: Learner) -> ModelCard:
