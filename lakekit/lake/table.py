@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from lakekit.functions.columns import column, small_frame, touched_by
 from lakekit.lake.details import Metadata, TableDetails, TableVersion
-from lakekit.scratch import materialize
+from lakekit.scratch import materialize, short_lived
 from lakekit.storage import Journal
 
 if TYPE_CHECKING:
@@ -176,8 +176,9 @@ class Table:
             raise ValueError(f"{self.sql_name} has the columns {base.schema.names}, not {rows.columns}")
         rows = rows.to(base.schema)
         if partition_by := base.details.partition_by:
-            rows = materialize(rows)
-            return self.write_partitions(self.read().where(touched_by(rows, partition_by)).unionByName(rows))
+            with short_lived(self.lake.spark):
+                rows = materialize(rows)
+                return self.write_partitions(self.read().where(touched_by(rows, partition_by)).unionByName(rows))
         write = self._new_folder(rows, base.number + 1, []).rpartition("/")[2]
         return self._commit(replace(base, number=base.number + 1, appended=[*base.appended, write]))
 

@@ -1,13 +1,16 @@
 """Intermediate results, kept in storage that all executors share so that losing one loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakekit.storage import OwnFolders, Storage, unique_name
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -21,9 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _short_lived_folder.get() or shared_folder(spark)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+    return f"{_current_folder(spark)}/{unique_name(purpose)}"
 
 
 def _written(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
@@ -36,6 +43,18 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     return _written(df, scratch_folder(df.sparkSession, "result"), *partition_by)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the intermediate results of a block at its end. The yielded function materializes one that stays."""
+    outer, folders = _current_folder(spark), OwnFolders(Storage(spark))
+    token = _short_lived_folder.set(inner := folders.new(outer, "block"))
+    try:
+        yield lambda df: _written(df, f"{outer}/{unique_name('result')}")
+    finally:
+        _short_lived_folder.reset(token)
+        folders.discard(inner)
+
+
 def divided(df: DataFrame, part: Column, n_parts: int) -> list[DataFrame]:
     """The rows for each value of `part` from 0, stored apart so that reading one part does not scan the others."""
     stored = materialize(df.withColumn("_part", part), "_part")
@@ -55,7 +74,7 @@ class LoopState:
     """Materializes the state of an iterative job, keeping only the newest copy in storage."""
 
     def __init__(self, spark: SparkSession):
-        self._parent = shared_folder(spark)
+        self._parent = _current_folder(spark)
         self._folders = OwnFolders(Storage(spark))
         self._previous: str | None = None
 

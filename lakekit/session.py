@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,8 +58,8 @@ def concurrently(
 ) -> list[Result]:
     """Submit one independent Spark action per item, so that small ones do not leave the cluster idle.
 
-    Results keep the order of `items`, and the caller's job group and tags apply to every action.
+    Results keep the order of `items`, and the caller's job group, tags and context apply to every action.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

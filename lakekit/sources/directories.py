@@ -17,6 +17,7 @@ from lakekit.lake import Lake, Table
 from lakekit.lake.details import Metadata, as_schema, declared_schema
 from lakekit.lake.lake import Groups
 from lakekit.lake.names import name_from
+from lakekit.scratch import short_lived
 from lakekit.session import concurrently
 from lakekit.sources.csv_format import CsvFormat
 from lakekit.sources.csv_records import (
@@ -171,16 +172,17 @@ def initialize_dataset(
     """
     dataset, details = lake.dataset(name, groups), table_details or {}
     reader = _TableReader(details, infer_types, max_columns)
-    if isinstance(directory, DataFrame):
-        listing = _without_empty(_classified(directory, "csv").withColumn("n_bytes", F.octet_length(TEXT_COLUMN)))
-        found = reader.of_frame(directory)
-    else:
-        folder = within_reach(lake, directory)
-        files = small_frame(lake.spark, lake.storage.sizes(folder), "rel_path string, n_bytes long")
-        listing = _without_empty(_classified(files, *DELIMITED_FORMATS, "parquet"))
-        found = reader.of_folder(folder, listing)
-    tables = {entry: dataset.table(name_from(entry), zone) for entry in sorted(found)}
-    for table in tables.values():
-        table.require_absent()
-    concurrently(lake.spark, lambda entry: tables[entry].write(found[entry], details.get(entry)), tables)
+    with short_lived(lake.spark):
+        if isinstance(directory, DataFrame):
+            listing = _without_empty(_classified(directory, "csv").withColumn("n_bytes", F.octet_length(TEXT_COLUMN)))
+            found = reader.of_frame(directory)
+        else:
+            folder = within_reach(lake, directory)
+            files = small_frame(lake.spark, lake.storage.sizes(folder), "rel_path string, n_bytes long")
+            listing = _without_empty(_classified(files, *DELIMITED_FORMATS, "parquet"))
+            found = reader.of_folder(folder, listing)
+        tables = {entry: dataset.table(name_from(entry), zone) for entry in sorted(found)}
+        for table in tables.values():
+            table.require_absent()
+        concurrently(lake.spark, lambda entry: tables[entry].write(found[entry], details.get(entry)), tables)
     return InitializedDataset(tables, listing.select("rel_path", "reason").dropna())

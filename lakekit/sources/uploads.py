@@ -17,7 +17,7 @@ from lakekit.lake.details import Metadata, declared_schema
 from lakekit.lake.lake import Groups
 from lakekit.operators.joins import lookup
 from lakekit.operators.ranking import latest_per_key
-from lakekit.scratch import materialize, scratch_folder
+from lakekit.scratch import materialize, scratch_folder, short_lived
 from lakekit.session import concurrently
 from lakekit.sources.csv_format import CsvFormat
 from lakekit.sources.csv_records import records_of_files
@@ -69,20 +69,21 @@ def upload_table(
     target = lake.table(dataset, name, zone, groups)
     if not replace:
         target.require_absent()
-    records = records_of_files(lake.spark, without_wildcards(within_reach(lake, local_path)), csv=csv)
-    schema = declared_schema(metadata) or infer_schema(records, max_columns)
-    if not schema.fields:
-        raise UploadError(f"{local_path} holds no CSV header")
-    checked = CheckedRecords.of(records, schema, "file_path", csv)
-    if dry_run:
-        return materialize(checked.verdicts())
-    checked = checked.staged()
-    report = checked.verdicts()
-    worst = report.orderBy(F.col("verdict") == "ok", "file_path").first()
-    if worst is None or worst.verdict != "ok":
-        raise UploadError(f"{local_path} was not loaded: {worst.asDict() if worst else 'it is empty'}", report)
-    target.write(checked.valid(), metadata)
-    return report
+    with short_lived(lake.spark) as keep:
+        records = records_of_files(lake.spark, without_wildcards(within_reach(lake, local_path)), csv=csv)
+        schema = declared_schema(metadata) or infer_schema(records, max_columns)
+        if not schema.fields:
+            raise UploadError(f"{local_path} holds no CSV header")
+        checked = CheckedRecords.of(records, schema, "file_path", csv)
+        if dry_run:
+            return keep(checked.verdicts())
+        checked = checked.staged()
+        report = keep(checked.verdicts())
+        worst = report.orderBy(F.col("verdict") == "ok", "file_path").first()
+        if worst is None or worst.verdict != "ok":
+            raise UploadError(f"{local_path} was not loaded: {worst.asDict() if worst else 'it is empty'}", report)
+        target.write(checked.valid(), metadata)
+        return report
 
 
 def load_uploads(
@@ -102,11 +103,12 @@ def load_uploads(
     target = lake.table(dataset, table, zone, groups)
     target.require_absent()
     checked = CheckedRecords.of_uploads(uploads, metadata)
-    checked = checked if dry_run else checked.staged()
-    failed = materialize(checked.verdicts().where("verdict <> 'ok'"))
-    if not dry_run:
-        target.write(lookup(checked.valid("upload_id"), failed, ["upload_id"], "left_anti"), metadata)
-    return failed
+    with short_lived(lake.spark) as keep:
+        checked = checked if dry_run else checked.staged()
+        failed = keep(checked.verdicts().where("verdict <> 'ok'"))
+        if not dry_run:
+            target.write(lookup(checked.valid("upload_id"), failed, ["upload_id"], "left_anti"), metadata)
+        return failed
 
 
 def load_with_quarantine(
@@ -116,12 +118,13 @@ def load_with_quarantine(
 
     Loading again under the same `load_no` replaces that load in both tables, so a retry adds nothing twice.
     """
-    checked = CheckedRecords.of_uploads(uploads, metadata).staged()
-    loads = [
-        (target, checked.valid("upload_id"), metadata),
-        (quarantine, checked.rejects(uploads), {"description": f"What could not be loaded into {target.name}"}),
-    ]
-    concurrently(uploads.sparkSession, lambda load: load[0].write_load(load[1], load_no, load[2]), loads)
+    with short_lived(uploads.sparkSession):
+        checked = CheckedRecords.of_uploads(uploads, metadata).staged()
+        loads = [
+            (target, checked.valid("upload_id"), metadata),
+            (quarantine, checked.rejects(uploads), {"description": f"What could not be loaded into {target.name}"}),
+        ]
+        concurrently(uploads.sparkSession, lambda load: load[0].write_load(load[1], load_no, load[2]), loads)
 
 
 def newest_records(uploads: DataFrame, schema: StructType | str, keys: Sequence[str]) -> DataFrame:

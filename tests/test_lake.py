@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from lakekit import Lake, TableNotFoundError, get_table, list_datasets, register_table
 from lakekit.lake.names import is_name, name_from, resolve_groups
 from lakekit.operators import inventory
-from lakekit.scratch import LoopState, materialize
+from lakekit.scratch import LoopState, materialize, short_lived
+from lakekit.session import concurrently
 from lakekit.storage import ConcurrentWriteError, Journal
 from tests.support import assert_rows, local, plan_of, reopened
 
@@ -176,3 +177,12 @@ def test_intermediate_results_lie_in_the_folder_that_the_cluster_names(spark):
     first_files = first.inputFiles()
     assert_rows(state.advance(first.selectExpr("id + 1")), [(1,), (2,), (3,)])
     assert not any(local(file).exists() for file in first_files)
+
+
+def test_a_block_removes_its_intermediate_results_except_those_it_keeps(spark):
+    earlier = materialize(spark.range(1))
+    with short_lived(spark) as keep:
+        [passing] = concurrently(spark, materialize, [earlier])
+        files, kept = passing.inputFiles(), keep(passing)
+    assert files and not any(local(file).exists() for file in files)
+    assert_rows(kept, earlier)
