@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.columns import as_column
 from lakekit.llm.ranges import OrderedRows, by_range
 from lakekit.llm.texts import whole_text
+from lakekit.scratch import short_lived
 
 RECORD_OVERHEAD_BYTES = 16
 
@@ -32,7 +33,8 @@ def assign_shards(
 
     Null keys and ids sort last, a size that is null or below 1 counts as 1, and repeated rows get a slot each.
     With few rows, or a row larger than a shard, some shards stay empty. Input columns named `shard` or `slot`
-    are replaced. The rows are stored once, so pass only the columns that you need back.
+    are replaced. The rows are stored once, so pass only the columns that you need back. Several hundred keys are
+    collected for each shard, which suits up to some thousands of shards; a large one is shared by many tasks.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
@@ -52,5 +54,6 @@ def assign_shards(
 
 def write_shards(documents: DataFrame, folder: str, n_shards: int, text: str = "text", row_id: str = "doc_id") -> None:
     """Write documents, with their `slot`, as Parquet under `<folder>/shard=<n>`. The folder must not exist yet."""
-    sharded = assign_shards(documents, n_shards, record_size(text), text_key(text), row_id)
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    with short_lived(documents.sparkSession):
+        sharded = assign_shards(documents, n_shards, record_size(text), text_key(text), row_id)
+        sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
