@@ -8,7 +8,7 @@ from lakekit.llm.mixing import mix_sources, repetition_rates
 from lakekit.llm.pii import mask_pii
 from lakekit.llm.simhash import SimHashDedup
 from lakekit.llm.texts import use_small_batches
-from lakekit.scratch import LoopState
+from lakekit.scratch import LoopState, short_lived
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -56,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a folder. Each writes Parquet under `spark.checkpoint.dir`."""
+    """Apply the stages to the `documents` of a folder.
+
+    Each writes Parquet under `spark.checkpoint.dir`, where only the last one's result stays.
+    """
     docs, stored = read_corpus(spark, sf_dir), LoopState(spark)
     for _, stage in STAGES:
-        docs = stored.advance(stage(spark, docs, sf_dir))
+        with short_lived(spark):
+            docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
