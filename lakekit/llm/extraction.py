@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _HEADER_WORDS = frozenset({"header", "masthead"})
+_ARTICLE_WORDS = frozenset({"article", "content", "entry", "post", "story"})
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -69,7 +70,7 @@ class _Node:
 
     chars = noise = link_chars = tags = links = 0
     density = density_sum = 0.0
-    has_title = has_main = has_blocks = is_hidden = is_furniture = False
+    has_title = has_main = has_blocks = in_article = is_hidden = is_furniture = False
     classes = ""
     names: frozenset[str] = frozenset()
     peak: "_Node | None" = None
@@ -161,27 +162,29 @@ def _count(nodes: list[_Node]) -> None:
             parent.has_blocks |= node.has_blocks or (node.tag in _BLOCKS and node.chars > 0)
 
 
+def _is_furniture(node: _Node, page_prose: int) -> bool:
+    """Whether an element is no part of the article, by its tag, its names or its links.
+
+    A wrapper may be a form, or be named "sidebar-layout", so one around the title and much of the text is spared.
+    """
+    if node.is_hidden or node.tag in _FURNITURE:
+        return True
+    if node.has_main or node.tag in _HEADINGS or (node.tag not in _BLOCKS and node.parent.tag in ("p", "pre", "code")):
+        return False
+    prose, is_headline = node.chars - node.link_chars, node.in_article and node.has_title
+    if node.tag == "header" or node.names & _HEADER_WORDS:
+        return not is_headline
+    if node.tag == "form" or node.names & _FURNITURE_WORDS:
+        return not (node.has_title and 3 * prose > page_prose)
+    is_list = node.tag in _REGIONS or (node.tag in _INSERTS and node.links > 1)
+    return is_list and not is_headline and node.link_chars > MENU_LINK_SHARE * node.chars and 2 * prose <= page_prose
+
+
 def _mark_furniture(nodes: list[_Node]) -> None:
-    """A wrapper may be a form, or be named "sidebar-layout", so one around the title and much of the text is spared."""
-    prose, in_article = nodes[0].chars - nodes[0].link_chars, set()
+    page_prose = nodes[0].chars - nodes[0].link_chars
     for node in nodes[1:]:
-        if node.tag in ("article", "main") or node.parent in in_article or node.names & {"article", "entry", "post"}:
-            in_article.add(node)
-        is_header = node.tag == "header" or node.names & _HEADER_WORDS
-        is_text = node.tag in _HEADINGS or (node.tag not in _BLOCKS and node.parent.tag in ("p", "pre", "code"))
-        is_named = not is_text and node.names & _FURNITURE_WORDS
-        is_headline = node in in_article and node.has_title
-        is_suspect = is_named or node.tag == "form" or (is_header and not is_headline)
-        is_wrapper = node.has_main or (node.has_title and not is_header and 3 * (node.chars - node.link_chars) > prose)
-        is_list = node.tag in _BLOCKS and node.tag not in _PARAGRAPHS and not is_headline
-        is_menu = is_list and (node.links > 1 or node.tag in _REGIONS) and node.link_chars > MENU_LINK_SHARE * node.chars
-        node.is_furniture = (
-            node.parent.is_furniture
-            or node.is_hidden
-            or node.tag in _FURNITURE
-            or bool(is_suspect and not is_wrapper)
-            or (is_menu and 2 * (node.chars - node.link_chars) <= prose)
-        )
+        node.in_article = node.parent.in_article or node.tag in ("article", "main") or bool(node.names & _ARTICLE_WORDS)
+        node.is_furniture = node.parent.is_furniture or _is_furniture(node, page_prose)
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:

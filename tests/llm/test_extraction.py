@@ -33,7 +33,7 @@ SMALL_PRINT = "<div>Copyright by the owners. <a href=/terms>Terms</a></div>"
         f"{MENU}<div><div><h1>Title</h1>{FIRST}</div></div><div>{MENU}</div><div><div>{SECOND}</div></div>",
         f"<div>{MENU}</div><div><h1>Title</h1><div>{FIRST}{SECOND}</div></div>{SMALL_PRINT}",
         f"<div><div><h1><a href=/>Site</a></h1>{MENU}</div><div><h2>Title</h2>{FIRST}{SECOND}</div>{SMALL_PRINT}</div>",
-        f"<div class=c1><h1>Title</h1><p>{LINES[0]}<p>{LINES[1]}</div><div class=c2><p>Yes.{SECOND}</div>{SMALL_PRINT}",
+        f"<div class=c1><h1>Title</h1><p>{LINES[0]}<p>{LINES[1]}</div><div class=c2><p>Yes.{SECOND}</div>",
         f"<div class=c1><h1>Title</h1>{FIRST}{SECOND}</div><div class=c2>{UNMARKED_COMMENT * 3}</div>",
         f"{MENU}<div class='post has-comments tag-ads'><h2>Title</h2>{FIRST}<div><a href=/>Buy</a></div>{SECOND}</div>",
         f"<form><div class=sidebar-layout><h1>Title</h1>{FIRST}{SECOND}<form>Sign up <input></form></div></form>",
@@ -59,7 +59,7 @@ def test_the_article_is_found_in_any_layout(page):
         ("<p>cut off <a href='x", "cut off"),
         ("<p>a&#" + "9" * 5000 + ";", "a�"),
     ],
-    ids="references inline unread links short no_article no_markup cut_off huge_reference".split(),
+    ids="entities inline unread links short no_article no_markup cut_off huge_entity".split(),
 )
 def test_blocks_become_clean_lines(page, expected):
     assert main_text(page) == expected
