@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences. Each stage is stored, and the next works on all that it kept."""
+"""From raw documents to packed training sequences. Each stage is stored, and the next works on all that it kept.
+
+In every stage a null text counts as empty, texts of any length are read whole, null in another column is a value
+like any other, and no rows give no rows. Further input columns are dropped, whatever their names. Repeated rows
+each pass on their own, except that deduplication keeps one of them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
