@@ -8,6 +8,7 @@ by the triangle inequality; they are counted, not compared, so a hot group of co
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,34 @@ def _moved(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return _unit(moved[moved.any(axis=1)]) if moved.any() else centroids
 
 
+def _new_links(threshold: float, cell: int, members: pa.StructArray, n_ones: int) -> tuple[np.ndarray, np.ndarray]:
+    """The linked places of a tile, except pairs that a clique or a cell with a lower number accounts for."""
+    vectors = members.field("vector").flatten().to_numpy().astype(np.float64).reshape(len(members), -1)
+    vectors, skipped = _scaled(vectors), n_ones % len(members)
+    norms, cliques = np.linalg.norm(vectors, axis=1), members.field("clique").to_numpy()
+    linked = vectors[:n_ones] @ vectors[skipped:].T / np.outer(norms[:n_ones], norms[skipped:]) >= threshold
+    linked &= (cliques[:n_ones, None] != cliques[skipped:]) | (cliques[skipped:] == NO_CLIQUE)
+    ones, others = np.nonzero(linked if skipped else np.triu(linked, 1))
+    others = others + skipped
+    cells = members.field("cells").flatten().to_numpy().reshape(len(members), -1)
+    for lower in np.where(cells < cell, cells, -1).T:
+        unmet = (lower[ones, None] != cells[others]).all(axis=1)
+        ones, others = ones[unmet], others[unmet]
+    return ones, others
+
+
+def _compare(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for bucket, ones, others in zip(*batch.columns):
+            members = pa.concat_arrays([side.values for side in (ones, others) if side.is_valid])
+            ends = _new_links(threshold, bucket["cell"].as_py(), members, len(ones))
+            n_links = np.bincount(np.concatenate(ends), minlength=len(members))
+            vertices = members.field("vertex")
+            found = [members.field("serial"), n_links, vertices, vertices.take(spanning_roots(len(members), *ends))]
+            if n_links.any():
+                yield pa.record_batch(found, ["serial", "n_links", "vertex", "root"]).filter(n_links > 0)
+
+
 @dataclass(frozen=True)
 class EmbeddingDedup:
     """Links vectors whose cosine is at least `threshold`.
@@ -124,12 +153,12 @@ class EmbeddingDedup:
     def _placement(self, rows: DataFrame) -> Column:
         """Each vector's `cells`, and as its `clique` the nearest one if it lies within half the linking angle."""
         shared = rows.sparkSession.sparkContext.broadcast(self._centroids(rows.where(F.col("vector").isNotNull())))
-        half_angle = math.sqrt((1 + self.threshold) / 2) + 1e-9
+        probes, half_angle = self.probes, math.sqrt((1 + self.threshold) / 2) + 1e-9
 
         def place(vectors: pa.Array) -> pa.Array:
             centroids = shared.value
             units = _unit(_matrix(vectors, centroids.shape[1]))
-            cells = _nearest(units, centroids, min(self.probes, len(centroids)))
+            cells = _nearest(units, centroids, min(probes, len(centroids)))
             is_whole = vectors.value_lengths().fill_null(0).to_numpy() == centroids.shape[1]
             is_central = is_whole & (np.einsum("ij,ij->i", units, centroids[cells[:, 0]]) >= half_angle)
             listed = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
@@ -138,39 +167,14 @@ class EmbeddingDedup:
 
         return F.arrow_udf(place, "struct<cells: array<int>, clique: int>")("vector")
 
-    def _new_links(self, cell: int, members: pa.StructArray, n_ones: int) -> tuple[np.ndarray, np.ndarray]:
-        """The linked places of a tile, except pairs that a clique or a cell with a lower number accounts for."""
-        vectors = members.field("vector").flatten().to_numpy().astype(np.float64).reshape(len(members), -1)
-        vectors, skipped = _scaled(vectors), n_ones % len(members)
-        norms, cliques = np.linalg.norm(vectors, axis=1), members.field("clique").to_numpy()
-        linked = vectors[:n_ones] @ vectors[skipped:].T / np.outer(norms[:n_ones], norms[skipped:]) >= self.threshold
-        linked &= (cliques[:n_ones, None] != cliques[skipped:]) | (cliques[skipped:] == NO_CLIQUE)
-        ones, others = np.nonzero(linked if skipped else np.triu(linked, 1))
-        others = others + skipped
-        cells = members.field("cells").flatten().to_numpy().reshape(len(members), -1)
-        for lower in np.where(cells < cell, cells, -1).T:
-            unmet = (lower[ones, None] != cells[others]).all(axis=1)
-            ones, others = ones[unmet], others[unmet]
-        return ones, others
-
-    def _compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, ones, others in zip(*batch.columns):
-                members = pa.concat_arrays([side.values for side in (ones, others) if side.is_valid])
-                ends = self._new_links(bucket["cell"].as_py(), members, len(ones))
-                n_links = np.bincount(np.concatenate(ends), minlength=len(members))
-                vertices = members.field("vertex")
-                found = [members.field("serial"), n_links, vertices, vertices.take(spanning_roots(len(members), *ends))]
-                if n_links.any():
-                    yield pa.record_batch(found, ["serial", "n_links", "vertex", "root"]).filter(n_links > 0)
-
     def _compared(self, stored: DataFrame, vector: str) -> DataFrame:
         """For each row and each tile in which it has links: their number, and a vertex that they connect it to."""
         member = F.struct("serial", "vertex", "clique", "cells", F.col(vector).alias("vector")).alias("member")
         in_cells = stored.where("width > 0").select(F.explode("cells").alias("cell"), "width", "clique", member)
         members = in_cells.select(F.struct("cell", "width").alias("bucket"), "clique", "member")
         tiles = tiled_self_join(members, self.chunk_size)
-        return materialize(tiles.mapInArrow(self._compare, "serial long, n_links long, vertex long, root long"))
+        found_type = "serial long, n_links long, vertex long, root long"
+        return materialize(tiles.mapInArrow(partial(_compare, self.threshold), found_type))
 
     def mark(self, rows: DataFrame, row_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """Add `n_links` (rows linked directly), `component_id` (the least id that links lead to) and `kept`.

@@ -186,10 +186,11 @@ class QualityModel:
         `statistics` are by default those of `text`; nothing else enters a score. Every row gets one, also for a
         null or empty text, equal texts get equal ones, and input columns of the added names are replaced.
         """
+        features, weights, knots, chances = self.features, self.weights, self.knots, self.chances
 
         def chance(batch: pa.Array) -> pa.Array:
             # Rounding removes the last bits, in which a matrix product depends on the size of its batch.
-            return pa.array(np.interp(np.round(self.features(batch) @ self.weights, 8), self.knots, self.chances))
+            return pa.array(np.interp(np.round(features(batch) @ weights, 8), knots, chances))
 
         scores = F.arrow_udf(chance, "double")(document_statistics() if statistics is None else statistics)
         return with_derived(rows, scores, lambda score: {"score": score, "predicted": (score >= threshold).cast("int")})

@@ -7,6 +7,7 @@ crawling", 2007). Equal fingerprints take part once, however many documents have
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
@@ -41,6 +42,22 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > n_shingles).view("<i8")[0])
 
 
+def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each tile, links that connect its fingerprints within `max_distance` of each other."""
+    for batch in batches:
+        links = [np.empty((2, 0), np.int64)]
+        for ones, others in zip(batch["ones"], batch["others"]):
+            left = ones.values.to_numpy()
+            members = np.concatenate([left, others.values.to_numpy()]) if others.is_valid else left
+            skipped = len(left) if others.is_valid else 0
+            distances = np.bitwise_count((left[:, None] ^ members[skipped:]).view(np.uint64))
+            rows, columns = np.nonzero((distances <= max_distance) & (distances > 0))
+            if len(rows):
+                roots = members[spanning_roots(len(members), rows, columns + skipped)]
+                links.append(np.stack([members, roots])[:, members != roots])
+        yield pa.record_batch(list(np.ascontiguousarray(np.hstack(links))), ["one", "other"])
+
+
 @dataclass(frozen=True)
 class SimHashDedup:
     """Links documents whose fingerprints differ in at most `max_distance` bits.
@@ -60,20 +77,6 @@ class SimHashDedup:
         masks = [sum(chosen) for chosen in combinations(blocks, self.shared_blocks)]
         return np.array(masks, np.uint64).view(np.int64).tolist()
 
-    def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = [np.empty((2, 0), np.int64)]
-            for ones, others in zip(batch["ones"], batch["others"]):
-                left = ones.values.to_numpy()
-                members = np.concatenate([left, others.values.to_numpy()]) if others.is_valid else left
-                skipped = len(left) if others.is_valid else 0
-                distances = np.bitwise_count((left[:, None] ^ members[skipped:]).view(np.uint64))
-                rows, columns = np.nonzero((distances <= self.max_distance) & (distances > 0))
-                if len(rows):
-                    roots = members[spanning_roots(len(members), rows, columns + skipped)]
-                    links.append(np.stack([members, roots])[:, members != roots])
-            yield pa.record_batch(list(np.ascontiguousarray(np.hstack(links))), ["one", "other"])
-
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Pairs from a column of fingerprints that connect them exactly as all close pairs would."""
 
@@ -84,11 +87,12 @@ class SimHashDedup:
         keys = F.array(*(key(number, mask) for number, mask in enumerate(self._key_masks())))
         distinct = materialize(fingerprints.toDF("member").distinct())
         members = distinct.select("member", F.explode(keys).alias("bucket"), F.lit(NO_CLIQUE).alias("clique"))
-        return tiled_self_join(members, self.chunk_size).mapInArrow(self._verify, "one long, other long")
+        tiles = tiled_self_join(members, self.chunk_size)
+        return tiles.mapInArrow(partial(_verify, self.max_distance), "one long, other long")
 
     def _grouped(self, documents: DataFrame, row_id: str, text: str) -> DataFrame:
         content = whole_text(column(text))
-        fingerprint = per_row(lambda data: simhash(data, self.shingle_words), "long", content.cast("binary"))
+        fingerprint = per_row(partial(simhash, shingle_words=self.shingle_words), "long", content.cast("binary"))
         described = documents.select(column(row_id), F.xxhash64(content), fingerprint)
         rows = materialize(described.toDF("id", "digest", "vertex"))
         return with_components(rows, self.links(rows.select("vertex")))
