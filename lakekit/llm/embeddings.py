@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.columns import column, finite
 from lakekit.llm.carried import Carried
-from lakekit.llm.links import CHUNK_SIZE, NO_CLIQUE, spanning_roots, tiled_self_join, with_components
+from lakekit.llm.links import CHUNK_SIZE, NO_CLIQUE, spanning_roots, tiled_self_join, with_component_ids, with_labels
 from lakekit.llm.texts import uniform
 from lakekit.operators.joins import lookup
 from lakekit.scratch import materialize
@@ -197,8 +197,8 @@ class EmbeddingDedup:
         found = self._compared(stored, carried.name_of(vector))
         compared = found.groupBy("serial").agg(F.sum("n_links").alias("n_compared"))
         cliques = materialize(stored.where(~is_alone).groupBy("clique").agg((F.count("*") - 1).alias("n_known")))
-        grouped = with_components(stored.select("serial", "id", "vertex", "clique"), found.select("vertex", "root"))
-        counted = lookup(grouped, cliques, ["clique"]).join(compared, "serial", "left")
+        labelled = with_labels(stored.select("serial", "id", "vertex", "clique"), found.select("vertex", "root"))
+        counted = lookup(with_component_ids(labelled), cliques, ["clique"]).join(compared, "serial", "left")
         added = {
             "n_links": F.zeroifnull("n_compared") + F.zeroifnull("n_known"),
             "component_id": F.col("component_id"),

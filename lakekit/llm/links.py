@@ -76,9 +76,13 @@ def spanning_roots(n_members: int, ones: np.ndarray, others: np.ndarray) -> np.n
     return roots
 
 
-def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Give rows with a `vertex` and an `id` a `label` for their component and its least id, `component_id`."""
+def with_labels(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Store rows that have a `vertex` with a `label`, which is the same for all that `links` connect."""
     labels = component_labels(links).toDF("vertex", "label")
-    labelled = materialize(lookup(rows, labels, ["vertex"]).withColumn("label", F.coalesce("label", "vertex")))
+    return materialize(lookup(rows, labels, ["vertex"]).withColumn("label", F.coalesce("label", "vertex")))
+
+
+def with_component_ids(labelled: DataFrame) -> DataFrame:
+    """Add `component_id`, the least `id` among the rows with the same `label`."""
     least = materialize(labelled.groupBy("label").agg(F.min("id").alias("component_id")))
     return lookup(labelled, least, ["label"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.columns import column
 from lakekit.llm.carried import Carried
-from lakekit.llm.links import CHUNK_SIZE, NO_CLIQUE, spanning_roots, tiled_self_join, with_components
+from lakekit.llm.links import CHUNK_SIZE, NO_CLIQUE, spanning_roots, tiled_self_join, with_component_ids, with_labels
 from lakekit.llm.texts import per_row, whole_text
 from lakekit.operators.joins import lookup
 from lakekit.scratch import materialize
@@ -90,12 +90,12 @@ class SimHashDedup:
         tiles = tiled_self_join(members, self.chunk_size)
         return tiles.mapInArrow(partial(_verify, self.max_distance), "one long, other long")
 
-    def _grouped(self, documents: DataFrame, row_id: str, text: str) -> DataFrame:
+    def _labelled(self, documents: DataFrame, row_id: str, text: str) -> DataFrame:
         content = whole_text(column(text))
         fingerprint = per_row(partial(simhash, shingle_words=self.shingle_words), "long", content.cast("binary"))
         described = documents.select(column(row_id), F.xxhash64(content), fingerprint)
         rows = materialize(described.toDF("id", "digest", "vertex"))
-        return with_components(rows, self.links(rows.select("vertex")))
+        return with_labels(rows, self.links(rows.select("vertex")))
 
     def groups(self, documents: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
         """One row per document: its id, `fingerprint` and `component_id`, the least id that links lead to.
@@ -104,12 +104,12 @@ class SimHashDedup:
         with a null id links others too; a group without any id has a null `component_id`. Other columns are
         not carried, so texts are read once and never shuffled.
         """
-        grouped = self._grouped(documents, row_id, text)
+        grouped = with_component_ids(self._labelled(documents, row_id, text))
         return grouped.select(F.col("id").alias(row_id), F.col("vertex").alias("fingerprint"), "component_id")
 
     def drop_copies(self, documents: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Exactly one row of each group, with all its columns: the one with the least id, null last."""
-        identities = self._grouped(documents, row_id, text).groupBy("label", "id", "digest").count()
+        identities = self._labelled(documents, row_id, text).groupBy("label", "id", "digest").count()
         first = F.min(F.struct(F.col("id").isNull(), F.struct("id", "digest").alias("identity"), "count"))
         firsts = identities.groupBy("label").agg(first.alias("first"))
         keepers = materialize(firsts.select("first.identity", "first.count"))
