@@ -27,9 +27,9 @@ def run_sql(
 ) -> DataFrame:
     """Run one statement of Spark SQL on the lake. `params` are bound to its `:name` markers.
 
-    Besides queries it takes CREATE and DROP of tables and views, INSERT, SHOW TABLES, SHOW VIEWS, DESCRIBE and
-    EXPLAIN; others are refused. Bare names, and `<table>_latest` for snapshot tables, resolve in `dataset`,
-    preferring `zone`. Any other table is `<tenant>__<sector>__<space>__<dataset>__<zone>.<table>`.
+    Besides queries it takes CREATE and DROP of tables and views, INSERT, DESCRIBE, EXPLAIN, and SHOW of tables,
+    views, columns and functions; others are refused. Bare names, and `<table>_latest` for snapshot tables, resolve
+    in `dataset`, preferring `zone`. Any other table is `<tenant>__<sector>__<space>__<dataset>__<zone>.<table>`.
     """
     connection = Connection(lake, lake.dataset(dataset, groups) if dataset else None, zone)
     return connection.run(Parsed.of(lake.spark, text, params))

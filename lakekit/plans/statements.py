@@ -11,7 +11,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import column, small_frame
+from lakekit.functions.columns import column, quoted, small_frame
 from lakekit.lake import Dataset, Lake, Table, TableExistsError, TableNotFoundError
 from lakekit.plans.namespace import Namespace, Views, table_at
 from lakekit.plans.parsed import Name, Parsed
@@ -118,13 +118,16 @@ class Connection:
         return small_frame(self.lake.spark, by_name, "table_name string, zone string, kind string")
 
     def _describe(self, statement: Parsed) -> DataFrame:
-        if statement.kind == "DescribeRelation":
-            query = Parsed.of(self.lake.spark, "TABLE IDENTIFIER(:t)", {"t": ".".join(statement.part("relation").name)})
-        else:
+        if statement.kind == "DescribeQueryCommand":
             query = statement.part("plan")
+        else:
+            query = Parsed.of(self.lake.spark, f"TABLE {'.'.join(map(quoted, statement.part('child').name))}")
         columns = [(*described, place) for place, described in enumerate(self._query(query).dtypes, 1)]
         return small_frame(self.lake.spark, columns, "column_name string, data_type string, column_position int")
 
+    def _ask_spark(self, statement: Parsed) -> DataFrame:
+        return statement.frame({})
+
     def _explain(self, statement: Parsed) -> DataFrame:
         explained = statement.part("logicalPlan")
         if explained.kind.endswith(("AsSelect", "InsertIntoStatement", "CreateView")):
@@ -147,5 +150,8 @@ _STATEMENTS: dict[str, Callable[[Connection, Parsed], DataFrame | None]] = {
     "ShowViews": Connection._show,
     "DescribeRelation": Connection._describe,
     "DescribeQueryCommand": Connection._describe,
+    "ShowColumns": Connection._describe,
+    "ShowFunctions": Connection._ask_spark,
+    "DescribeFunction": Connection._ask_spark,
     "ExplainCommand": Connection._explain,
 }

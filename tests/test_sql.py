@@ -137,6 +137,8 @@ def test_tables_are_shown_described_and_explained_without_a_change(spark, lake,
     assert_rows(run_sql(lake, "SHOW TABLES LIKE 't*'", "crm").select("table_name"), [("t",)])
     for described in ("t", "t_latest", table.sql_name, "QUERY TABLE t"):
         assert_rows(run_sql(lake, f"DESCRIBE {described}", "crm"), [("id", "int", 1), ("snapshot_date", "date", 2)])
+    assert_rows(run_sql(lake, "SHOW COLUMNS IN t", "crm"), run_sql(lake, "DESCRIBE t", "crm"))
+    assert_rows(run_sql(lake, "SHOW FUNCTIONS LIKE 'crc*'"), [("crc32",)])
     for explained in ("FORMATTED TABLE t", "INSERT INTO t TABLE t"):
         assert "Scan parquet" in run_sql(lake, f"EXPLAIN {explained}", "crm").first().plan
     assert table.version().number == 1
