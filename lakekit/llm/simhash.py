@@ -22,6 +22,7 @@ from lakekit.llm.links import CHUNK_SIZE, NO_CLIQUE, spanning_roots, tiled_self_
 from lakekit.llm.texts import per_row, whole_text
 from lakekit.operators.joins import lookup
 from lakekit.scratch import materialize
+from lakekit.session import shuffle_partitions
 
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
@@ -86,7 +87,9 @@ class SimHashDedup:
 
         keys = F.array(*(key(number, mask) for number, mask in enumerate(self._key_masks())))
         distinct = materialize(fingerprints.toDF("member").distinct())
-        members = distinct.select("member", F.explode(keys).alias("bucket"), F.lit(NO_CLIQUE).alias("clique"))
+        # A fingerprint is small to read but makes many keys, so file splits would be far too few tasks.
+        spread = distinct.repartition(shuffle_partitions(fingerprints.sparkSession), "member")
+        members = spread.select("member", F.explode(keys).alias("bucket"), F.lit(NO_CLIQUE).alias("clique"))
         tiles = tiled_self_join(members, self.chunk_size)
         return tiles.mapInArrow(partial(_verify, self.max_distance), "one long, other long")
 
