@@ -107,13 +107,14 @@ def _blocks(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """
     text = F.col("text")
     block = F.struct(F.col("split"), F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("run"))
+    n_quote_bytes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(csv.quote)))
     return (
         lines.select("_metadata.file_path", F.col("_metadata.file_block_start").alias("split"), "value")
         .withColumn("line_no", F.monotonically_increasing_id())
         .groupBy("file_path", block.alias("block"))
         .agg(_joined_in_order("line_no", "value", "\n").alias("lines"))
         .select("file_path", "block", F.concat(_as_utf8(F.col("lines")), F.lit("\n")).alias("text"))
-        .withColumn("n_quotes", F.length(text) - F.length(F.replace(text, F.lit(csv.quote))))
+        .withColumn("n_quotes", n_quote_bytes / len(csv.quote.encode()))
         .withColumn("n_continuing", F.length(F.regexp_extract(text, csv.rest_of_quoted_record_pattern, 0)))
         .withColumn("has_more", F.col("n_continuing") < F.length(text))
     )
