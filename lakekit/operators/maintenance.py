@@ -102,10 +102,12 @@ class KeyedTable:
     ) -> None:
         """Replace the ranges that `changes` fall in by `combine(stored, changes)`, creating the table if need be.
 
-        When those ranges have grown to several times their size, the table is cut anew.
+        A table that has no ranges yet, or whose touched ones have grown to several times their size, is cut anew.
         """
         if not self.table.exists():
             return self.create(materialize(combine(changes.limit(0), changes)), marks=marks)
+        if "key_range_ends" not in self.table.version().details.properties:
+            self._cut_anew()
         ends, before = self._ends, self.table.version().live_folders(self.table.path)
 
         def within_ranges(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -116,7 +118,11 @@ class KeyedTable:
         written = set(version.live_folders(self.table.path)) - set(before)
         n_bytes = estimated_bytes(changes.sparkSession.read.schema(version.schema).parquet(*written)) if written else 0
         if n_bytes > OVERGROWN * self.range_bytes * len(written) and len(ends) + 1 < MAX_KEY_RANGES:
-            self.create(self.read(), {**version.details.properties, "description": version.details.description})
+            self._cut_anew()
+
+    def _cut_anew(self) -> None:
+        details = self.table.version().details
+        self.create(self.read(), {**details.properties, "description": details.description})
 
     def read(self) -> DataFrame:
         return self.table.read().drop("key_range")

@@ -164,6 +164,12 @@ def test_listings_count_live_and_registered_files_under_their_logical_keys(spark
     assert_rows(inventory.expired_snapshots(objects, 1, date.max).select("snapshot_date", "n_files"), [(MONDAY, 1)])
 
 
+def test_a_table_without_any_partition_is_listed_as_empty(lake, frame):
+    lake.table("crm", "t").write(frame("n int, snapshot_date date"), {"partition_by": ["snapshot_date"]})
+    assert_rows(list_datasets(lake).select("n_tables", "n_rows", "n_files", "n_bytes"), [(1, 0, 0, 0)])
+    assert inventory.list_objects(lake).isEmpty()
+
+
 def test_empty_text_is_refused_as_a_partition_value(lake, frame):
     with pytest.raises(SparkRuntimeException, match="empty text"):
         lake.table("crm", "t").write(frame("n int, code string", (1, "")), {"partition_by": "code"})

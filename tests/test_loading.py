@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from lakekit import (
     Lake,
+    Table,
     TableExistsError,
     UploadError,
     clone_table,
@@ -241,7 +242,9 @@ def test_a_plain_registered_file_is_split_and_its_folders_are_repaired_once(spar
     assert n_rows == 1000 and n_tasks > 3
 
 
-def test_uploads_accumulate_in_the_tables_that_they_name(lake, frame):
+def test_uploads_accumulate_in_the_tables_that_they_name(lake, frame, monkeypatch):
+    plans, append = [], Table.append
+    monkeypatch.setattr(Table, "append", lambda *request: plans.append(plan_of(request[1])) or append(*request))
     names = "user_name string, default_space array<string>, group_names array<string>, dataset_name string"
     requests = frame(
         f"{UPLOADS}, {names}, table_name string, zone_name string, dry_run boolean, file_name string",
@@ -256,6 +259,7 @@ def test_uploads_accumulate_in_the_tables_that_they_name(lake, frame):
     assert_rows(run_sql(lake, "TABLE t", "crm", groups=["a"]), [(1, 1), (1, 1)])
     rejected = [(1, 2, "bad_value", "x"), (2, None, "bad_header", "m\n2"), (4, None, "bad_name", None)]
     assert_rows(delivery.rejected, rejected)
+    assert "folder" in plans[0].partition("PartitionFilters")[2].splitlines()[0]
 
 
 def test_a_folder_becomes_a_dataset(lake, tmp_path):

@@ -49,6 +49,13 @@ def test_an_upsert_by_key_rewrites_only_the_key_ranges_it_hits(spark, lake, fram
     assert all(150 < row.n_rows < 180 for row in partition_sizes(keyed.table).collect())
 
 
+def test_a_plain_table_gets_key_ranges_at_its_first_merge(lake, frame):
+    keyed = KeyedTable(lake.table("crm", "t").write(frame("id long", [1]), {"description": "kept"}), "id")
+    keyed.merge(frame("id long", [2]), lambda stored, new: stored.union(new))
+    assert_rows(keyed.read(), [(1,), (2,)])
+    assert keyed.table.version().details.description == "kept"
+
+
 def test_a_key_may_move_to_another_partition(lake, frame):
     table = lake.table("crm", "t").write(frame(SCHEMA, ("north", 1, "a")), {"partition_by": ["region"]})
     assert_rows(upsert(table, frame(SCHEMA, ("south", 1, "a")), ["id"]).read(), [("south", 1, "a")])

@@ -94,6 +94,12 @@ def test_bare_names_are_found_wherever_spark_finds_them(lake, frame, query):
     assert_rows(run_sql(lake, query, "crm"), [("a",)])
 
 
+def test_parameters_of_every_kind_keep_their_values(lake):
+    # The text is made up for the test, to look like SQL and like a session variable.
+    values = {"text": "\\' ${spark.master} :day", "day": JANUARY, "none": None, "list": [1, 2], "share": 0.1}
+    assert_rows(run_sql(lake, "SELECT :text, :day, :none, :list, :share", params=values), [tuple(values.values())])
+
+
 def test_tables_are_created_filled_and_dropped_by_statements(spark, lake):
     lake.table("crm", "t", "raw").write(spark.range(2))
     run_sql(lake, "CREATE TABLE u COMMENT 'about' AS SELECT id, 'old' AS age FROM t", "crm")
