@@ -1,7 +1,7 @@
 """Preparing a text corpus for training a language model: extracting, filtering, deduplicating, mixing and packing.
 
-Operators take a frame and add columns to it. An input column that has the name of an added one is replaced, and
-all others pass through. A null text counts as empty. `lakekit.llm.jobs` applies each operator to its table.
+Most operators take a frame and add columns to it. An input column that has the name of an added one is replaced,
+and all others pass through. A null text counts as empty. `lakekit.llm.jobs` applies each operator to its table.
 """
 
 from pyspark import cloudpickle
