@@ -28,7 +28,7 @@ SMALL_PRINT = "<div>Copyright by the owners. <a href=/terms>Terms</a></div>"
         f"<table><tr><td>{MENU}<td><h1>Title</h1>{FIRST}{SECOND}<td>Weather: fine</table>{SMALL_PRINT}",
         f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><section>{FIRST}</section>"
         f"<aside>{REMARK}</aside><section>{SECOND}</section><div>{MENU}</div></article>",
-        f"<main><div><h1>Title</h1>{FIRST}{SECOND}</div><div id=readerComments><article>{REMARK}</article></div></main>",
+        f"<main><div><h1>Title</h1>{FIRST}{SECOND}</div><div id=userComments><article>{REMARK}</article></div></main>",
         f"{MENU}<h1>Title</h1><div class=part>{FIRST}</div><div class=ad>{REMARK}</div><div class=part>{SECOND}</div>",
         f"{MENU}<div><div><h1>Title</h1>{FIRST}</div></div><div>{MENU}</div><div><div>{SECOND}</div></div>",
         f"<div>{MENU}</div><div><h1>Title</h1><div>{FIRST}{SECOND}</div></div>{SMALL_PRINT}",
