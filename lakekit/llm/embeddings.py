@@ -16,18 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import column, finite
+from lakekit.functions.columns import column, finite, stack
 from lakekit.llm.carried import Carried
 from lakekit.llm.links import CHUNK_SIZE, NO_CLIQUE, spanning_roots, tiled_self_join, with_component_ids, with_labels
 from lakekit.llm.texts import uniform
 from lakekit.operators.joins import lookup
-from lakekit.scratch import materialize
+from lakekit.scratch import materialize, short_lived
+from lakekit.session import using_settings
 
 # The centroids are broadcast. Beyond this size cells grow instead, and are compared in more tiles.
 CENTROID_BYTES = 32 * 2**20
 _PRODUCTS_AT_ONCE = 2**22
 # Centroids are summed as whole multiples of 1 / this, so the order of the sum does not matter.
 _FIXED_POINT = 2**24
+# Spark otherwise keeps a finished query's shuffle files until its next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -126,10 +129,12 @@ class EmbeddingDedup:
 
     Each vector lies in `probes` cells; more find more links, at a higher cost. The centroids are fitted in
     `iterations` steps on about `sample_per_cell` vectors for each. All vectors are then assigned and compared.
+    The cells take turns in `waves`, so the executors' disks hold `probes / waves` copies of the vectors at a time.
     """
 
     threshold: float = 0.9
     probes: int = 8
+    waves: int = 4
     iterations: int = 3
     sample_per_cell: int = 40
     chunk_size: int = CHUNK_SIZE
@@ -152,7 +157,8 @@ class EmbeddingDedup:
 
     def _placement(self, rows: DataFrame) -> Column:
         """Each vector's `cells`, and as its `clique` the nearest one if it lies within half the linking angle."""
-        shared = rows.sparkSession.sparkContext.broadcast(self._centroids(rows.where(F.col("vector").isNotNull())))
+        with short_lived(rows.sparkSession):
+            shared = rows.sparkSession.sparkContext.broadcast(self._centroids(rows.where(F.col("vector").isNotNull())))
         probes, half_angle = self.probes, math.sqrt((1 + self.threshold) / 2) + 1e-9
 
         def place(vectors: pa.Array) -> pa.Array:
@@ -173,8 +179,10 @@ class EmbeddingDedup:
         in_cells = stored.where("width > 0").select(F.explode("cells").alias("cell"), "width", "clique", member)
         members = in_cells.select(F.struct("cell", "width").alias("bucket"), "clique", "member")
         tiles = tiled_self_join(members, self.chunk_size)
+        waves = (tiles.where(F.col("bucket.cell") % self.waves == wave) for wave in range(self.waves))
         found_type = "serial long, n_links long, vertex long, root long"
-        return materialize(tiles.mapInArrow(partial(_compare, self.threshold), found_type))
+        with using_settings(stored.sparkSession, _FREE_SHUFFLES):
+            return stack(materialize(wave.mapInArrow(partial(_compare, self.threshold), found_type)) for wave in waves)
 
     def mark(self, rows: DataFrame, row_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """Add `n_links` (rows linked directly), `component_id` (the least id that links lead to) and `kept`.
