@@ -3,13 +3,12 @@
 A text's tokens are those of its pre-tokens (words, digits, runs of punctuation) in a row. Each distinct pre-token
 of a batch is sought in two tiers: a broadcast hash table of the frequent ones, then a cache that each worker
 fills as it encodes what both lack. No pre-token is shuffled. The tiers decide only speed: results are always
-those of the `tokenizers` library.
+those of the tokenizer's own library.
 """
 
 import os
-import re
 from dataclasses import dataclass
-from itertools import batched, islice, pairwise
+from itertools import islice
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,9 +18,9 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lakekit.functions.columns import column
+from lakekit.llm.pre_tokens import encoded, load_model, pre_tokens
 from lakekit.llm.texts import whole_text, with_derived
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -34,7 +33,6 @@ SAMPLE_DOCUMENTS = 8192
 SAMPLE_EXCERPT_CHARS = 4096
 
 _SLOTS_PER_ENTRY = 8
-_PROBE = "It's  3.14, DON'T\tstop!!\nNaïve cafés cost $42... 'tis x86_64 J̌ 東京"
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -42,64 +40,6 @@ def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _class_boundaries() -> np.ndarray:
-    """The pairs of ASCII bytes that part pre-tokens: all but two letters, two marks, or the start of "'s"."""
-    characters = [chr(code) if 32 < code < 127 else "" for code in range(256)]
-    visible = np.array([bool(character) for character in characters])
-    letter = np.array([character.isalpha() for character in characters])
-    mark = visible & ~np.array([character.isalnum() for character in characters])
-    between = np.outer(visible, visible) & ~np.outer(letter, letter) & ~np.outer(mark, mark)
-    between[ord("'"), letter] = False
-    return between.ravel()
-
-
-def _space_boundaries() -> np.ndarray:
-    """The pairs of a space and a byte with which no white space begins."""
-    starts = np.zeros((256, 256), bool)
-    starts[ord(" "), 33:] = True
-    starts[ord(" "), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()]] = False
-    return starts.ravel()
-
-
-def _boundary_places(texts: pa.Array, boundaries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all texts, the offsets of the texts, and the places of the pairs of bytes in `boundaries`."""
-    texts = texts.cast(pa.string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return data, offsets - offsets[0], np.flatnonzero(boundaries[(data[:-1].astype(np.uint16) << 8) | data[1:]])
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
-    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
-
-
-def _pre_tokens(texts: pa.Array, tiers: SimpleNamespace) -> pa.ListArray:
-    """Cut texts where a pre-token is sure to end. The tokenizer parts a piece further when it encodes it.
-
-    For a byte-level tokenizer that is before the space that leads a word. For one that folds case, it is at white
-    space and between kinds of ASCII characters; but texts with special tokens or combining accents, where case can
-    matter, are cut at white space only.
-    """
-    if tiers.is_byte_level:
-        data, offsets, places = _boundary_places(texts, tiers.boundaries)
-        cuts = np.sort(np.concatenate([offsets, places]), kind="stable")
-        return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), _strings(data, cuts))
-    data, offsets, places = _boundary_places(pc.ascii_lower(texts), tiers.boundaries)
-    spaced = _strings(np.insert(data, places + 1, ord(" ")), offsets + np.searchsorted(places + 1, offsets))
-    return pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, tiers.verbatim), texts, spaced))
-
-
-def _encoded(tokenizer: Tokenizer, pieces: list[bytes]) -> list[bytes]:
-    """The ids of each piece, as 32-bit numbers."""
-    packed = []
-    for some in batched(pieces, 1024):
-        encoding = tokenizer.encode([piece.decode() for piece in some], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        ends = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        packed += [ids[begin:end] for begin, end in pairwise(ends.tolist())]
-    return packed
-
-
 def _id_lists(packed: list[bytes]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, packed)]) // 4
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
@@ -111,11 +51,11 @@ def _slots(pieces: np.ndarray, n_slots: int) -> np.ndarray:
 
 def _fill_table(tiers: SimpleNamespace, sample: pa.ChunkedArray, n_entries: int) -> None:
     """Each slot names one entry. Of two pre-tokens with one slot the more frequent has it, and the other is a miss."""
-    seen = pa.chunked_array([_pre_tokens(chunk, tiers).flatten().cast("binary") for chunk in sample.chunks], "binary")
+    seen = pa.chunked_array([pre_tokens(tiers, chunk).flatten() for chunk in sample.chunks], "binary")
     counts = pc.value_counts(seen.filter(pc.less_equal(pc.binary_length(seen), LONGEST_ENTRY_BYTES)))
     commonest = np.argsort(-counts.field("counts").to_numpy(), kind="stable")[:n_entries]
     pieces = [b"", *counts.field("values").take(commonest).to_pylist()]
-    tiers.pieces, tiers.ids = pa.array(pieces, pa.binary()), _id_lists(_encoded(tiers.tokenizer, pieces))
+    tiers.pieces, tiers.ids = pa.array(pieces, pa.binary()), _id_lists(encoded(tiers, pieces))
     tiers.lengths = tiers.ids.value_lengths().to_numpy().astype(np.uint16)
     tiers.slots = np.zeros(1 << (_SLOTS_PER_ENTRY * len(commonest) - 1).bit_length(), np.int32)
     taken, entries = np.unique(_slots(pieces, len(tiers.slots)), return_index=True)
@@ -127,7 +67,7 @@ def _through_cache(tiers: SimpleNamespace, pieces: list[bytes]) -> pa.ListArray:
     cache = tiers.cache
     packed = list(map(cache.get, pieces))
     new = [place for place, ids in enumerate(packed) if ids is None]
-    for place, ids in zip(new, _encoded(tiers.tokenizer, [pieces[place] for place in new])):
+    for place, ids in zip(new, encoded(tiers, [pieces[place] for place in new])):
         packed[place] = ids
         if len(pieces[place]) <= LONGEST_ENTRY_BYTES:
             cache[pieces[place]] = ids
@@ -164,41 +104,17 @@ class TokenLookup:
         table_entries: int = TABLE_ENTRIES,
         cache_entries: int = CACHE_ENTRIES,
     ) -> "TokenLookup":
-        """Load a `tokenizers` file and broadcast it with the pre-tokens that are frequent in a sample of documents.
-
-        The tokenizer must be plain byte-level BPE, or else fold case, drop white space and part letters, digits
-        and punctuation. Any other is refused.
-        """
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        added = tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added):
-            raise ValueError(f"{tokenizer_file} has special tokens that reach across words")
-        is_byte_level = getattr(tokenizer.pre_tokenizer, "use_regex", False) and tokenizer.normalizer is None
-        tiers = SimpleNamespace(
-            tokenizer=tokenizer,
-            is_byte_level=is_byte_level,
-            boundaries=_space_boundaries() if is_byte_level else _class_boundaries(),
-            verbatim="|".join([r"[\x{300}-\x{36F}]", *(f"(?i:{re.escape(token.content)})" for token in added)]),
-            cache={},
-            cache_entries=cache_entries,
-        )
-        for probe in (_PROBE, _PROBE.encode("ascii", "ignore").decode()):
-            pieces = _pre_tokens(pa.array([probe]), tiers).flatten().cast("binary").to_pylist()
-            by_pieces = _id_lists(_encoded(tokenizer, pieces)).flatten().to_pylist()
-            if by_pieces != tokenizer.encode(probe, add_special_tokens=False).ids:
-                raise ValueError(f"{tokenizer_file} does not encode words one by one")
-
+        """Load a tokenizer by `load_model`, and broadcast it with the pre-tokens that are frequent in a sample."""
+        tiers = SimpleNamespace(**vars(load_model(tokenizer_file)), cache={}, cache_entries=cache_entries)
         excerpts = documents.select(whole_text(column(text)).substr(1, SAMPLE_EXCERPT_CHARS))
         sample = excerpts.sample(min(1.0, SAMPLE_DOCUMENTS / max(documents.count(), 1)), seed=0)
         _fill_table(tiers, sample.toArrow().column(0), table_entries)
-        return cls(documents.sparkSession.sparkContext.broadcast(tiers), tokenizer.get_vocab_size())
+        return cls(documents.sparkSession.sparkContext.broadcast(tiers), tiers.n_ids)
 
     def _looked_up(self, texts: pa.Array) -> _Batch:
         tiers = self.tiers.value
-        pre_tokens = _pre_tokens(texts, tiers)
-        coded = pre_tokens.flatten().cast("binary").dictionary_encode()
+        pieces = pre_tokens(tiers, texts)
+        coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         entries = tiers.slots[_slots(distinct, len(tiers.slots))]
         is_miss = pc.not_equal(tiers.pieces.take(entries), coded.dictionary).to_numpy(zero_copy_only=False)
@@ -208,7 +124,7 @@ class TokenLookup:
         entries[is_miss] = len(tiers.ids) + np.arange(len(missed))
         occurrences = coded.indices.to_numpy()
         reached = np.concatenate([[0], np.cumsum(lengths[occurrences])])
-        return _Batch(entries[occurrences], missed, reached[pre_tokens.offsets.to_numpy()])
+        return _Batch(entries[occurrences], missed, reached[pieces.offsets.to_numpy()])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""

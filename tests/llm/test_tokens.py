@@ -2,6 +2,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -14,10 +15,11 @@ from tests.support import assert_rows, plan_of
 FRAGMENTS = [
     *"aJIsS'1.!=<>|_ \n\x0b\x1c\x7f\x85\xa0éßİΣ東̸́̌̇가K ",
     *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'re", "'LL", "The", "ing"),
+    *(" ", "  ", "\N{LOWER ONE EIGHTH BLOCK}", "Á", "<s>", "</s>", "<0x41>"),
 ]
 
 
-@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def tiny_lookup(spark, request):
     """Tiers so small that hits, misses and a full cache all occur."""
     documents = small_frame(spark, [(1, "The a a ing 1 . ! 's")], DOCUMENTS)
@@ -25,7 +27,9 @@ def tiny_lookup(spark, request):
 
 
 def own_ids(lookup: TokenLookup, text: str) -> list[int]:
-    return lookup.tiers.value.tokenizer.encode(text, add_special_tokens=False).ids
+    if isinstance(tokenizer := lookup.tiers.value.tokenizer, Tokenizer):
+        return tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer.encode(text)
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
@@ -51,6 +55,13 @@ def test_odd_rows_are_counted_whole(frame, encode):
     assert_rows(counted.select("doc_id", "n_tokens"), [(number, len(encode(text))) for number, text in documents])
 
 
+def test_a_sentencepiece_model_counts_as_its_library_does(frame, corpus):
+    documents, path = [*ODD_DOCUMENTS, *corpus.items()], tokenizer_path("piece_bpe_32k.model")
+    rows, library = frame(DOCUMENTS, *documents), SentencePieceProcessor(model_file=path)
+    counted = count_tokens(rows, TokenLookup.build(rows, path)).select("doc_id", "n_tokens")
+    assert_rows(counted, [(number, len(library.encode(text or ""))) for number, text in documents])
+
+
 def test_bytes_that_are_not_utf_8_count_as_replacement_characters(spark, tiny_lookup):
     # Deliberately corrupted text, made up for the test.
     rows = spark.sql("SELECT CAST(X'6120FF' AS string) AS text")
