@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakekit.functions.columns import as_column, column
 from lakekit.llm.texts import per_row, whole_text, with_derived
@@ -102,15 +103,28 @@ def fingerprint_texts(
     return with_derived(rows, per_row(compare, found_type, *map(whole_text, [column(text), *versions.values()])), named)
 
 
-def common_extension(text: Column | str, start: Column | str, other: Column | str, other_start: Column | str) -> Column:
-    """For how many code points two texts agree from two places, counted from 0; null if a place is null.
+def compare_spans(text: Column | str, other: Column | str, spans: Column | str) -> Column:
+    """Answer any number of questions about two texts, whose prefix hashes are computed once for the row.
 
-    Two spans of length n are equal exactly if this is at least n. A place outside its text gives 0.
+    `spans` is an array of (start, start in `other`, length), in code points from 0. Each gives a struct: whether
+    the two spans are `equal`, and the longest common `extension` from their starts. A span that reaches outside
+    its text equals nothing, and a start outside extends by 0. A null text counts as empty; a span that is or
+    holds null gives null, and so does a null array.
     """
 
-    def extend(one: str, place: int | None, another: str, other_place: int | None) -> int | None:
-        if place is None or other_place is None:
-            return None
-        return PrefixHashes(one).extension(place, PrefixHashes(another), other_place)
+    def compare(one: str, another: str, asked: list[dict | None] | None) -> list[tuple | None] | None:
+        ones, others = PrefixHashes(one), PrefixHashes(another)
+
+        def answer(start: int, other_start: int, length: int) -> tuple[bool, int]:
+            return ones.span_equals(start, others, other_start, length), ones.extension(start, others, other_start)
+
+        return asked and [answer(**span) if span and None not in span.values() else None for span in asked]
 
-    return per_row(extend, "long", whole_text(text), as_column(start), whole_text(other), as_column(other_start))
+    named = as_column(spans).cast("array<struct<start: long, other_start: long, length: long>>")
+    answers_type = "array<struct<equal: boolean, extension: long>>"
+    return per_row(compare, answers_type, whole_text(text), whole_text(other), named)
+
+
+def common_extension(text: Column | str, start: Column | str, other: Column | str, other_start: Column | str) -> Column:
+    """For how many code points two texts agree from two places, by the rules of `compare_spans`."""
+    return compare_spans(text, other, F.array(F.struct(start, other_start, F.lit(0))))[0]["extension"]

@@ -3,7 +3,7 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
-from lakekit.llm.fingerprints import BASE, MODULUS, PrefixHashes, common_extension, fingerprint_texts
+from lakekit.llm.fingerprints import BASE, MODULUS, PrefixHashes, common_extension, compare_spans, fingerprint_texts
 from tests.llm.odd_rows import DOCUMENTS, ODD_DOCUMENTS, with_clashing_columns
 from tests.support import assert_rows
 
@@ -47,6 +47,15 @@ def test_extensions_from_any_place(frame):
     assert_rows(rows.withColumn("n", common_extension("one", "i", "other", "j")), cases)
 
 
+def test_many_spans_of_two_texts_are_compared_at_once(frame):
+    spans = [(1, 0, 3), (1, 0, 4), (2, 1, 0), (4, 3, 9), (0, None, 1), None]
+    schema = "n int, one string, other string, spans array<struct<i: int, j: int, size: int>>"
+    rows = frame(schema, (1, "x🙂bcy", "🙂bcz", spans), (2, None, "", [(0, 0, 0)]), (3, "a", "a", []), (4, "a", "a", None))
+    answers = [(True, 3), (False, 3), (True, 2), (False, 0), None, None]
+    found = dict(rows.select("n", compare_spans("one", "other", "spans")).collect())
+    assert found == {1: answers, 2: [(True, 0)], 3: [], 4: None}
+
+
 def test_odd_rows_get_the_fingerprints_of_their_whole_texts(frame):
     rows = with_clashing_columns(frame(DOCUMENTS, *ODD_DOCUMENTS))
     assert fingerprint_texts(rows).columns == rows.columns
