@@ -7,7 +7,9 @@ those of the tokenizer's own library.
 """
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from types import SimpleNamespace
 
@@ -28,11 +30,11 @@ TABLE_ENTRIES = 2**18
 CACHE_ENTRIES = 2**19
 # Longer pre-tokens are encoded whenever they occur, so both tiers have a bound in bytes.
 LONGEST_ENTRY_BYTES = 48
-# The table is filled from excerpts of about this many documents.
 SAMPLE_DOCUMENTS = 8192
-SAMPLE_EXCERPT_CHARS = 4096
 
 _SLOTS_PER_ENTRY = 8
+# For each sampled document, its task reports at most this many distinct pre-tokens.
+_REPORTED_PER_DOCUMENT = 64
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -49,12 +51,25 @@ def _slots(pieces: np.ndarray, n_slots: int) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh32_intdigest, pieces), np.int64, len(pieces)) & (n_slots - 1)
 
 
-def _fill_table(tiers: SimpleNamespace, sample: pa.ChunkedArray, n_entries: int) -> None:
+def _commonest(model: SimpleNamespace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        seen = pre_tokens(model, batch.column(0)).flatten()
+        counts = pc.value_counts(seen.filter(pc.less_equal(pc.binary_length(seen), LONGEST_ENTRY_BYTES)))
+        ranked = pa.record_batch(counts.flatten(), ["piece", "n"]).sort_by([("n", "descending")])
+        yield ranked[: _REPORTED_PER_DOCUMENT * len(batch)]
+
+
+def _frequent_pre_tokens(model: SimpleNamespace, sample: DataFrame, n_entries: int) -> list[bytes]:
+    """The commonest pre-tokens of a column of texts, in order. Tasks count them, and only their reports are merged."""
+    cutter = SimpleNamespace(**vars(model) | {"tokenizer": None})
+    reports = sample.mapInArrow(partial(_commonest, cutter), "piece binary, n long").toArrow()
+    totals = reports.group_by("piece", use_threads=False).aggregate([("n", "sum")])
+    return totals.sort_by([("n_sum", "descending")])["piece"][:n_entries].to_pylist()
+
+
+def _fill_table(tiers: SimpleNamespace, commonest: list[bytes]) -> None:
     """Each slot names one entry. Of two pre-tokens with one slot the more frequent has it, and the other is a miss."""
-    seen = pa.chunked_array([pre_tokens(tiers, chunk).flatten() for chunk in sample.chunks], "binary")
-    counts = pc.value_counts(seen.filter(pc.less_equal(pc.binary_length(seen), LONGEST_ENTRY_BYTES)))
-    commonest = np.argsort(-counts.field("counts").to_numpy(), kind="stable")[:n_entries]
-    pieces = [b"", *counts.field("values").take(commonest).to_pylist()]
+    pieces = [b"", *commonest]
     tiers.pieces, tiers.ids = pa.array(pieces, pa.binary()), _id_lists(encoded(tiers, pieces))
     tiers.lengths = tiers.ids.value_lengths().to_numpy().astype(np.uint16)
     tiers.slots = np.zeros(1 << (_SLOTS_PER_ENTRY * len(commonest) - 1).bit_length(), np.int32)
@@ -103,12 +118,15 @@ class TokenLookup:
         text: str = "text",
         table_entries: int = TABLE_ENTRIES,
         cache_entries: int = CACHE_ENTRIES,
+        sample_documents: int = SAMPLE_DOCUMENTS,
     ) -> "TokenLookup":
-        """Load a tokenizer by `load_model`, and broadcast it with the pre-tokens that are frequent in a sample."""
+        """Load a tokenizer by `load_model`, and broadcast it with a table of at most `table_entries` pre-tokens.
+
+        They are the commonest in about `sample_documents` whole texts. That choice decides speed, never a result.
+        """
         tiers = SimpleNamespace(**vars(load_model(tokenizer_file)), cache={}, cache_entries=cache_entries)
-        excerpts = documents.select(whole_text(column(text)).substr(1, SAMPLE_EXCERPT_CHARS))
-        sample = excerpts.sample(min(1.0, SAMPLE_DOCUMENTS / max(documents.count(), 1)), seed=0)
-        _fill_table(tiers, sample.toArrow().column(0), table_entries)
+        sample = documents.sample(min(1.0, sample_documents / max(documents.count(), 1)), seed=0)
+        _fill_table(tiers, _frequent_pre_tokens(tiers, sample.select(whole_text(column(text))), table_entries))
         return cls(documents.sparkSession.sparkContext.broadcast(tiers), tiers.n_ids)
 
     def _looked_up(self, texts: pa.Array) -> _Batch:

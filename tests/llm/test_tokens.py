@@ -47,6 +47,12 @@ def test_frequent_pre_tokens_never_reach_the_cache(frame):
     assert set(lookup.tiers.value.cache) == {b"seldom"}
 
 
+def test_the_table_holds_what_is_frequent_anywhere_in_the_texts(frame):
+    documents = frame(DOCUMENTS, (1, "early " * 2000 + "late " * 1500), (2, "other " * 2000 + "late " * 1500))
+    lookup = TokenLookup.build(documents.repartition(2), tokenizer_path(), table_entries=1)
+    assert lookup.tiers.value.pieces.to_pylist() == [b"", b"late"]
+
+
 def test_odd_rows_are_counted_whole(frame, encode):
     documents = [*ODD_DOCUMENTS, (8, "x" * 50_000)]
     rows = with_clashing_columns(frame(DOCUMENTS, *documents))
