@@ -8,7 +8,7 @@ each pass on their own, except that deduplication keeps one of them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm.jobs import MIX_EXPONENT, fit_quality_model, packed_pieces, read_corpus
+from lakekit.llm.jobs import MIX_EXPONENT, good_documents, packed_pieces, read_corpus
 from lakekit.llm.mixing import mix_sources, repetition_rates
 from lakekit.llm.pii import mask_pii
 from lakekit.llm.simhash import SimHashDedup
@@ -21,9 +21,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier accepts. If none of them has a label, all stay."""
     use_small_batches(spark)
-    model, _ = fit_quality_model(docs, sf_dir)
-    # Measuring the texts again costs less at scale than shuffling them to their stored statistics.
-    return model.score(docs).where(F.col("predicted") == 1).select(*DOCUMENT_COLUMNS)
+    return good_documents(docs, sf_dir).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from lakekit.llm.extraction import extract_main_text
 from lakekit.llm.mixing import mix_sources, repetition_rates
 from lakekit.llm.packing import SEQUENCE_LENGTH, pack_documents
 from lakekit.llm.pii import CORE_KINDS, find_pii
-from lakekit.llm.quality import QualityModel, document_statistics
+from lakekit.llm.quality import QualityModel, describe
 from lakekit.llm.sharding import assign_shards, record_size, text_key
 from lakekit.llm.simhash import SimHashDedup
 from lakekit.llm.texts import use_small_batches, whole_text
@@ -37,11 +37,14 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0, F.lit(False))
 
 
-def fit_quality_model(documents: DataFrame, data_dir: str) -> tuple[QualityModel, DataFrame]:
-    """The classifier for the labels that are not held out, and every document's id and statistics."""
-    described = materialize(documents.select("doc_id", document_statistics().alias("statistics")))
-    labels = read_input(documents.sparkSession, data_dir, "labels")
-    return QualityModel.fit(described, labels.where(~is_held_out())), described
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "labels").where(~is_held_out())
+
+
+def good_documents(documents: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that a classifier accepts, which learns from those of them whose label is not held out."""
+    labels = training_labels(documents.sparkSession, data_dir)
+    return QualityModel.fit(describe(documents, labels), labels).score(documents).where(F.col("predicted") == 1)
 
 
 def _ids_crc32(pieces: pa.Array) -> pa.Array:
@@ -59,8 +62,8 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good, the verdict, and whether its label was held out."""
-    model, described = fit_quality_model(read_corpus(spark, data_dir), data_dir)
-    scored = model.score(described, F.col("statistics"))
+    described = describe(read_corpus(spark, data_dir))
+    scored = QualityModel.fit(described, training_labels(spark, data_dir)).score(described, F.col("statistics"))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.columns import column
 from lakekit.llm.texts import per_row, whole_text, with_derived
 from lakekit.operators.joins import lookup
+from lakekit.operators.sizing import fits_broadcast
 from lakekit.scratch import materialize
 
 THRESHOLD = 0.3
@@ -71,6 +72,17 @@ def document_statistics(text: Column | str = "text") -> Column:
     return per_row(lambda data: list(text_statistics(data).values()), "array<double>", whole_text(text).cast("binary"))
 
 
+def describe(documents: DataFrame, needed: DataFrame | None = None, row_id: str = "doc_id") -> DataFrame:
+    """Store the id and `statistics` of all documents, or of at least those whose id is in `needed`.
+
+    The others are skipped if those ids fit a broadcast. Beyond that, measuring texts costs less than shuffling them.
+    """
+    texts = documents.select(column(row_id), "text")
+    if needed is not None and fits_broadcast(ids := needed.select(column(row_id))):
+        texts = texts.join(ids, row_id, "left_semi")
+    return materialize(texts.select(column(row_id), document_statistics().alias("statistics")))
+
+
 @dataclass(frozen=True)
 class FourierFeatures:
     """Cosines whose dot products approximate a Gaussian kernel on standardised statistics, and a constant."""

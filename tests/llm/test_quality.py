@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakekit.llm import jobs
-from lakekit.llm.quality import QualityModel, document_statistics, isotonic_fit, text_statistics
+from lakekit.llm.quality import QualityModel, describe, document_statistics, isotonic_fit, text_statistics
 from tests.llm.odd_rows import DOCUMENTS, ODD_DOCUMENTS, with_clashing_columns
 from tests.support import area_under_curve, assert_rows
 
@@ -50,6 +50,15 @@ def test_partition_sums_give_the_ridge_weights_of_one_matrix(frame, corpus):
     assert (rows.T @ rows + 0.5 * np.eye(21)) @ model.weights == pytest.approx(rows.T @ labels)
 
 
+def test_only_needed_texts_are_measured(frame):
+    described = describe(frame(DOCUMENTS, *ODD_DOCUMENTS), frame(LABELS, (4, 1), (4, 0), (7, 1), (None, 1)))
+    assert_rows(described.select("doc_id"), [(4,), (7,), (7,), (7,)])
+
+
+def test_all_texts_are_measured_rather_than_shuffled_to_many_labels(frame, as_if_large):
+    assert describe(frame(DOCUMENTS, *ODD_DOCUMENTS), frame(LABELS, (4, 1))).count() == len(ODD_DOCUMENTS)
+
+
 def test_violators_are_pooled_by_their_counts():
     knots, chances = isotonic_fit(np.arange(4.0), np.array([0.0, 3, 0, 2]), np.array([2.0, 3, 1, 2]))
     assert (knots.tolist(), chances.tolist()) == ([0, 1.25, 3], [0, 0.75, 1])
