@@ -120,6 +120,14 @@ def _blocks(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     )
 
 
+def _stored(blocks: DataFrame) -> DataFrame:
+    """Store blocks so that all uses of the same columns share one scan and one shuffle.
+
+    Their keys are read back as nullable. Spark would add this filter below inner joins alone, and run those apart.
+    """
+    return materialize(blocks).where("file_path IS NOT NULL AND block IS NOT NULL")
+
+
 def _earlier_in_file() -> WindowSpec:
     return Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -148,10 +156,11 @@ def records_of_files(spark: SparkSession, path: str, names: str = "*", csv: CsvF
     """The records of one file, or of the files under a folder that match `names`, each with its `file_path`.
 
     Files of any size are read in splits. Their records are stored, so further passes do not cut them again.
+    `is_header` marks the rows at position 0. Filtering by it reads none of the other records.
     """
     lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names).text(path, lineSep="\n")
-    mended = _mended(materialize(_blocks(lines, csv)), csv)
-    blocks = materialize(mended.withColumns({"n_records": F.size("records"), "first": F.get("records", 0)}))
+    mended = _mended(_stored(_blocks(lines, csv)), csv)
+    blocks = _stored(mended.withColumns({"n_records": F.size("records"), "first": F.get("records", 0)}))
 
     # The header is handed to every block here, because a join on the file alone would send it all to one task.
     filled = blocks.where("n_records > 0")
@@ -159,14 +168,18 @@ def records_of_files(spark: SparkSession, path: str, names: str = "*", csv: CsvF
         "file_path",
         "block",
         F.zeroifnull(F.sum("n_records").over(_earlier_in_file())).alias("n_before"),
-        F.coalesce(F.first("first").over(_earlier_in_file()), "first").alias("header"),
-    )
+        F.coalesce(F.first("first").over(_earlier_in_file()), "first").alias("header_text"),
+    ).withColumn("header", csv.fields(F.col("header_text")))
     records = (
-        blocks.join(places.withColumn("header", csv.fields(F.col("header"))), ["file_path", "block"])
+        blocks.join(places, ["file_path", "block"])
         .select("file_path", "header", "n_before", F.posexplode("records").alias("offset", "record"))
         .select("file_path", "header", (F.col("n_before") + F.col("offset")).alias("position"), "record")
+        .where("position > 0")
+        .withColumn("is_header", F.lit(False))
     )
     # Spark lists an empty file but reads nothing from it. Its list spells "file:/" with three slashes.
     listed = small_frame(spark, ([uri.replace(":///", ":/", 1)] for uri in lines.inputFiles()), "file_path string")
     empty = listed.join(filled.select("file_path").distinct(), "file_path", "left_anti")
-    return _with_fields(stack([records, empty.withColumn("position", F.lit(0))]), csv)
+    firsts = places.where("n_before = 0").select("file_path", "header", F.col("header_text").alias("record"))
+    headers = stack([firsts, empty]).withColumns({"position": F.lit(0), "is_header": F.lit(True)})
+    return _with_fields(stack([records, headers]), csv)

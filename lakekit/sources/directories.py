@@ -144,7 +144,7 @@ class _TableReader:
             usual = {"sep": "\t"} if entry.format == "tsv" else {}
             csv = CsvFormat.of({**metadata, "options": {**usual, **metadata.get("options", {})}})
             records = records_of_files(spark, path, f"*.{entry.format}", csv)
-            found = infer_column_types(records) if self.infer_types else header_columns(records.where("position = 0"))
+            found = infer_column_types(records) if self.infer_types else header_columns(records.where("is_header"))
             columns = collect_columns(found, self.max_columns)
             return align_by_name(records, _schema_of(columns, metadata), csv=csv) if columns else None
 

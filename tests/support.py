@@ -53,6 +53,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def final_plan_of(rows: DataFrame) -> str:
+    """Run the frame and give the plan that adaptive execution ended with, in which a reused shuffle has no input."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 

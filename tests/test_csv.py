@@ -9,11 +9,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from lakekit import initialize_dataset
 from lakekit.functions.parsing import parse_as
+from lakekit.scratch import materialize
 from lakekit.session import using_settings
 from lakekit.sources.csv_records import RECORDS_PER_CHUNK, records_of_files, records_of_texts
+from lakekit.sources.inference import collect_columns
 from lakekit.sources.validation import CheckedRecords
-from tests.support import assert_rows, write_tree
+from tests.support import assert_rows, final_plan_of, plan_of, write_tree
 
 
 def random_csv(seed: int, n_records: int) -> tuple[str, list[list[str]]]:
@@ -74,6 +77,54 @@ def test_the_records_of_one_large_file_are_shared_by_the_tasks(spark, tmp_path):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_mending_cut_records_scans_the_text_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows):
+        plans.append(final_plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("lakekit.sources.csv_records.materialize", noting_the_plan)
+    folder = write_tree(tmp_path, {"t.csv": "h\n" + '"a\nb"\n' * 2000})
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records_of_files(spark, folder)
+    assert sum("FileScan parquet" in line and "text#" in line for plan in plans for line in plan.splitlines()) == 1
+
+
+def test_a_folders_columns_are_found_without_reading_its_records(lake, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_the_plan(columns, max_columns):
+        plans.append(plan_of(columns))
+        return collect_columns(columns, max_columns)
+
+    monkeypatch.setattr("lakekit.sources.directories.collect_columns", noting_the_plan)
+    folder = write_tree(tmp_path / "sent", {"t/1.csv": "a,b\n1,2\n1,2", "t/2.csv": "c,a\n3,", "t/3.csv": "d"})
+    rows = initialize_dataset(lake, "crm", folder).tables["t"].read()
+    assert rows.columns == ["a", "c", "d", "b"]
+    assert_rows(rows, [("1", None, None, "2"), ("1", None, None, "2"), (None, "3", None, None)])
+    assert "records:array" not in plans[0] and "Join" not in plans[0]
+
+
+@pytest.mark.parametrize("lines_per_block", [1, 1000])
+def test_every_file_has_one_header_row_however_little_it_holds(spark, tmp_path, monkeypatch, lines_per_block):
+    monkeypatch.setattr("lakekit.sources.csv_records.LINES_PER_BLOCK", lines_per_block)
+    # These files, the one with an unclosed quote included, are made up for the test.
+    files = {"empty": "", "blank": "\ufeff\n\r\n", "bare": "a,b", "late": '\n\n"a\nb"\n1\n1', "open": '"a\n1'}
+    records = records_of_files(spark, write_tree(tmp_path, files))
+    expected = [
+        ("empty", None, 0, None, None),
+        ("blank", None, 0, None, None),
+        ("bare", ["a", "b"], 0, "a,b", ["a", "b"]),
+        ("late", ["a\nb"], 0, '"a\nb"', ["a\nb"]),
+        ("late", ["a\nb"], 1, "1", ["1"]),
+        ("late", ["a\nb"], 2, "1", ["1"]),
+        ("open", ["a\n1\n"], 0, '"a\n1\n', ["a\n1\n"]),
+    ]
+    name = F.substring_index("file_path", "/", -1)
+    assert_rows(records.select(name, "header", "position", "record", "fields"), expected)
+
+
 def test_another_encoding_is_refused_rather_than_garbled(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes("name\ncafé".encode("latin-1"))
     with pytest.raises(SparkRuntimeException, match="Not UTF-8 text: .*t.csv"):
