Shuffle interactions only once when building sessions

Symptom: sessionize_interactions shuffled 89 MB for 37 MB of input, in three exchanges.
Evidence: Dropping copies (27 MB) scattered each contact's rows, so the half-hour summaries were hardly reduced before their own shuffle (999,034 rows, 44 MB) and then carried interaction ids on (18 MB).
Fix: Use the interaction id within one shuffle by contact and half hour, which drops copies and breaks ties, so only times, counts and activities move on; a busy contact is still spread over its half hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 475 -> 370 s, shuffle 0.96 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1472 -> 1006 s, shuffle 5.97 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 477 -> 365 s, shuffle 0.89 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -23,9 +23,8 @@ def time_of(activity: str) -> Column:
 
 def sessions(interactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each contact's numbered sessions over all channels, with their first and last activity."""
-    carried = ["interaction_id", "activity"]
-    events = interactions.select("contact_id", "occurred_at", *carried).dropna(subset=["contact_id", "occurred_at"])
-    return sessionize(events.distinct(), ["contact_id"], "occurred_at", gap, carried).select(
+    events = interactions.dropna(subset=["contact_id", "occurred_at"])
+    return sessionize(events, ["contact_id"], "occurred_at", gap, ["activity"], event_id="interaction_id").select(
         "contact_id",
         "session_no",
         "started_at",

@@ -17,11 +17,24 @@ from lakekit.operators.joins import HOT_ROWS, HotKeys
 SLOTS_PER_SPAN = 168
 
 
-def activity_spans(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *measures: Column) -> DataFrame:
-    """One span (`started_at`, `ended_at`, `n_events`) per key and slot. A slot is too short to hold a `gap`."""
-    slots = events.groupBy(*keys, time_slot(time, gap).alias("_slot"))
+def activity_spans(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *measures: Column, unique_by: Sequence[str] = ()
+) -> DataFrame:
+    """One span (`started_at`, `ended_at`, `n_events`) per key and slot. A slot is too short to hold a `gap`.
+
+    A key's events that agree in time and in the columns `unique_by`, if any are named, count once. Such copies
+    fall in one slot, so dropping them takes no shuffle of its own.
+    """
+    slot = time_slot(time, gap)
+    if unique_by:
+        # Unlike `distinct`, a window needs no hash table beside the sort that the spans take anyway.
+        copies = Window.partitionBy(*keys, "_slot", time, *unique_by).orderBy(time)
+        slotted = events.repartition(*keys, slot).withColumn("_slot", slot)
+        slotted = slotted.withColumn("_copy_no", F.row_number().over(copies)).where("_copy_no = 1")
+    else:
+        slotted = events.withColumn("_slot", slot)
     bounds = [F.min(time).alias("started_at"), F.max(time).alias("ended_at")]
-    return slots.agg(*bounds, F.count("*").alias("n_events"), *measures).drop("_slot")
+    return slotted.groupBy(*keys, "_slot").agg(*bounds, F.count("*").alias("n_events"), *measures).drop("_slot")
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, *measures: Column) -> DataFrame:
@@ -34,14 +47,29 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, *measures
     return numbered.groupBy(*keys, "session_no").agg(*bounds, F.sum("n_events").alias("n_events"), *measures)
 
 
-def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, carried: Sequence[str]) -> DataFrame:
+def sessionize(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: timedelta,
+    carried: Sequence[str],
+    event_id: str | None = None,
+) -> DataFrame:
     """One row per run of a key's events with no pause longer than `gap`.
 
-    `first_event` and `last_event` hold the `carried` columns, which also break ties in time.
+    `first_event` and `last_event` hold the time and the `carried` columns, which also break ties in time.
+    A column `event_id` breaks ties before they do, and makes copies count once: rows equal in all of these columns.
     """
-    event = F.struct(time, *carried)
-    spans = activity_spans(events, keys, time, gap, F.min(event).alias("first"), F.max(event).alias("last"))
-    return merge_spans(spans, keys, gap, F.min("first").alias("first_event"), F.max("last").alias("last_event"))
+    ties = [event_id, *carried] if event_id else carried
+    event = F.struct(time, *ties)
+    # A key's spans never tie in time, so only the carried columns of their ends are shuffled again.
+    firsts = {f"_first_{name}": F.min(event)[name] for name in carried}
+    lasts = {f"_last_{name}": F.max(event)[name] for name in carried}
+    ends = (value.alias(name) for name, value in (firsts | lasts).items())
+    spans = activity_spans(events, keys, time, gap, *ends, unique_by=ties if event_id else ())
+    first = F.struct(F.col("started_at").alias(time), *(F.col(f"_first_{name}").alias(name) for name in carried))
+    last = F.struct(F.col("ended_at").alias(time), *(F.col(f"_last_{name}").alias(name) for name in carried))
+    return merge_spans(spans, keys, gap, F.min(first).alias("first_event"), F.max(last).alias("last_event"))
 
 
 def _events_by_slot(

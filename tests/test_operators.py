@@ -8,6 +8,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
+from lakekit.crm import journeys
 from lakekit.operators import components
 from lakekit.operators.companions import top_companions
 from lakekit.operators.components import connected_components
@@ -15,12 +16,13 @@ from lakekit.operators.hierarchy import find_roots, roll_up
 from lakekit.operators.joins import lookup
 from lakekit.operators.ranking import latest_per_key, number_rows, top_per_group, with_quantile_scores
 from lakekit.operators.similarity import near_duplicates
-from lakekit.operators.timelines import look_back, sessionize
+from lakekit.operators.timelines import activity_spans, look_back, sessionize
 from lakekit.scratch import materialize
 from lakekit.session import using_settings
 from tests.support import assert_rows, plan_of
 
 START = datetime(2024, 1, 1)
+INTERACTIONS = "interaction_id long, contact_id long, occurred_at timestamp_ntz, activity string"
 
 
 @pytest.fixture(autouse=True)
@@ -90,6 +92,49 @@ def test_sessions_split_only_at_longer_gaps(frame, chance):
     )
 
 
+def test_sessions_shuffle_the_interactions_once_and_then_only_their_spans(frame):
+    plan = plan_of(journeys.sessions(materialize(frame(INTERACTIONS, (1, 1, START, "view")))))
+    shuffles = [node for node in plan.split("\n\n") if ") Exchange\n" in node]
+    assert ["interaction_id" in node for node in shuffles] == [True, False]
+
+
+def test_sessions_count_copies_once_and_keep_rows_that_only_share_an_id(frame):
+    soon, later = START + timedelta(minutes=30), START + timedelta(minutes=60, microseconds=1)
+    rows = [
+        (2, 1, START, "cart"),
+        (1, 1, START, "view"),
+        (3, 1, soon, None),
+        (3, 1, later, "click"),
+        (4, 2, START, "view"),
+        (4, 2, START, "cart"),
+        (None, 2, START, None),
+        (5, None, START, "view"),
+        (6, 3, None, "view"),
+    ]
+    expected = [
+        (1, 1, START, soon, 3, "view", None),
+        (1, 2, later, later, 1, "click", "click"),
+        (2, 1, START, START, 3, None, "view"),
+    ]
+    assert_rows(journeys.sessions(frame(INTERACTIONS, *rows, *rows)), expected)
+    assert_rows(journeys.sessions(frame(INTERACTIONS)), [])
+
+
+def test_equal_events_without_an_id_all_count(frame):
+    events = frame("key int, at timestamp_ntz, n int", (None, START, 1), (None, START, 1))
+    found = sessionize(events, ["key"], "at", timedelta(minutes=30), ["n"])
+    assert_rows(found.select("key", "n_events", "first_event.*", "last_event.*"), [(None, 2, START, 1, START, 1)])
+
+
+def test_a_busy_key_drops_its_copies_in_many_tasks(frame):
+    rows = [(1, START + timedelta(minutes=5 * n), n) for n in range(2000)]
+    events = frame("key int, at timestamp_ntz, n int", *rows, *rows)
+    spans = activity_spans(events, ["key"], "at", timedelta(minutes=30), unique_by=["n"])
+    sizes = [size for _, size in spans.groupBy(F.spark_partition_id()).sum("n_events").collect()]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < 0.3 * len(rows)
+
+
 @pytest.mark.parametrize("hot_rows", [100, 10_000])
 def test_looking_back_counts_both_ends_of_the_span(frame, chance, hot_rows):
     def rows(count: int) -> list[tuple]:
