Pass over each landed batch twice instead of four times

Symptom: stream_land_interactions scanned each batch up to four times.
Evidence: A count, the list of touched months and the key range each ran as a job before the write, which made 10 scans of the cached rows for three batches.
Fix: Make one pass before the write: it finds the months and the key range together, and no count is needed because landing reads its batch to the end.
Effect: at 1 GB of input CPU 757 -> 742 s, shuffle 1.78 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.77 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2759 -> 2646 s, shuffle 10.82 -> 10.82 GB, spill 0.00 -> 0.00 GB, read 25.69 -> 16.60 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 754 -> 753 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.76 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -40,10 +40,17 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def touched_by(changes: DataFrame, partition_by: Sequence[str]) -> Column:
-    """A filter for the partitions that `changes` fall in. It is a literal list, so it prunes folders."""
-    touched = changes.select(*map(column, partition_by)).distinct()
-    as_text = touched.select(*(column(name).cast("string") for name in partition_by)).collect()
+def touched_by(changes: DataFrame, partition_by: Sequence[str], key: str | None = None) -> Column:
+    """A filter for the partitions that `changes` fall in. It is a literal list, so it prunes folders.
+
+    With a `key`, the same pass finds that column's range in `changes`, and the filter keeps only rows within it.
+    """
+    partitions = [column(name) for name in partition_by]
+    if key is None:
+        touched = changes.select(*partitions).distinct()
+    else:
+        touched = changes.groupBy(*partitions).agg(F.array(F.min(column(key)), F.max(column(key))).alias("_ends"))
+    as_text = touched.withColumns({name: column(name).cast("string") for name in partition_by}).collect()
 
     def among(field: StructField) -> Column:
         values = {row[field.name] for row in as_text}
@@ -51,7 +58,11 @@ def touched_by(changes: DataFrame, partition_by: Sequence[str]) -> Column:
         is_listed = F.expr(f"{quoted(field.name)} IN ({', '.join(listed) or 'NULL'})")
         return is_listed | column(field.name).isNull() if None in values else is_listed
 
-    return all_of(map(among, touched.schema))
+    is_touched = all_of(among(touched.schema[name]) for name in partition_by)
+    if key is None:
+        return is_touched
+    ends = F.lit([end for row in as_text for end in row["_ends"]])
+    return is_touched & column(key).between(F.array_min(ends), F.array_max(ends))
 
 
 def computed_once(expression: Column) -> Column:

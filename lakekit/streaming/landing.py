@@ -41,15 +41,14 @@ def land_once(events: DataFrame, table: Table, key: str, partition: str, every:
     def land(batch: DataFrame, number: int) -> None:
         new = batch.dropDuplicates([key])
         if table.exists():
-            earlier = table.read().where(touched_by(batch, [partition]) & (F.col(LOAD_COLUMN) < number))
-            keys = batch.select(column(key))
-            seen = earlier.select(column(key)).where(column(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+            earlier = table.read().where(touched_by(batch, [partition], key) & (F.col(LOAD_COLUMN) < number))
+            keys, seen = batch.select(column(key)), earlier.select(column(key))
             if fits_broadcast(keys):
                 seen = seen.join(F.broadcast(keys), key, "left_semi")
             new = new.join(seen, key, "left_anti")
         table.write_load(new.select(*batch.columns), number, {"partition_by": [partition]})
 
-    return for_each_batch(events, table, land, every)
+    return for_each_batch(events, table, land, every, reads_all=True)
 
 
 def keep_latest(

@@ -26,17 +26,21 @@ def for_each_batch(
     apply: Callable[[DataFrame, int], object],
     every: str | None = None,
     output_mode: str = "append",
+    reads_all: bool = False,
 ) -> StreamingQuery:
     """Start a query that calls `apply(batch, number)` and keeps its progress in the folder of `table`.
 
-    Batches up to the table's `stream_batch` mark are not applied again.
+    Batches up to the table's `stream_batch` mark are not applied again. Pass `reads_all=True` if `apply` always reads
+    its batch to the end, which saves a pass over it.
     """
 
     def run(batch: DataFrame, number: int) -> None:
+        is_new = number > table.mark(BATCH_MARK, -1)
         with cached(batch):
             # Stateful operators must run once and to the end, however `apply` uses the batch.
-            batch.count()
-            if number > table.mark(BATCH_MARK, -1):
+            if not (is_new and reads_all):
+                batch.count()
+            if is_new:
                 apply(batch, number)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)

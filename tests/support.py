@@ -5,7 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakekit import Lake
 
@@ -59,6 +59,13 @@ def final_plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def last_plans(spark: SparkSession, n: int = 50) -> list[str]:
+    """The plans of the last `n` actions, oldest first, those of streaming queries included."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    actions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(n)
+    return [actions.apply(place).physicalPlanDescription() for place in range(actions.size())]
+
+
 def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 

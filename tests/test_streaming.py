@@ -13,7 +13,7 @@ from lakekit.session import using_settings
 from lakekit.streaming import activity, landing
 from lakekit.streaming.replay import Replay, play
 from lakekit.streaming.writers import append_stream
-from tests.support import assert_rows, local, plan_of
+from tests.support import assert_rows, last_plans, local, plan_of
 
 INTERACTIONS = "interaction_id long, contact_id long, occurred_at timestamp_ntz, received_at timestamp_ntz"
 MIDNIGHT = datetime(2024, 5, 1)
@@ -84,6 +84,37 @@ def test_a_copy_in_a_later_batch_is_not_landed_again(lake, feed):
     assert_rows(table.read().select("id", "load_no"), [(1, 0), (2, 0), (3, 1)])
 
 
+def test_landing_reads_a_batch_once_to_find_its_reach_and_once_to_store_it(spark, lake, feed):
+    events = feed("landed_id int, month string", [(1, "may")], [(1, "may"), (2, "june")])
+    play(lambda stream: landing.land_once(stream.drop("due"), lake.table("crm", "t"), "landed_id", "month"), events)
+    passes = [plan for plan in last_plans(spark) if "InMemoryTableScan" in plan and "landed_id" in plan]
+    assert ["WriteFiles" in plan for plan in passes] == [True, False, True]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_landing_takes_empty_batches_null_keys_and_ids_repeated_in_other_months(spark, lake, feed, broadcast_limit):
+    table = lake.table("crm", "t")
+    events = feed(
+        "id int, month string",
+        [],
+        [(9, "may"), (9, "june"), (10, "june"), (-3, None), (None, "may"), (None, "may")],
+        [],
+        [(None, "may")],
+        [(9, "may"), (10, "may"), (-3, None), (4, "june"), (None, "july")],
+    )
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        play(lambda stream: landing.land_once(stream.drop("due"), table, "id", "month"), events)
+    expected = [(9, 1), (10, 1), (-3, 1), (None, 1), (None, 3), (4, 4), (None, 4)]
+    assert_rows(table.read().select("id", "load_no"), expected)
+
+
+def test_a_stream_with_state_of_its_own_is_landed(lake, feed):
+    table = lake.table("crm", "t")
+    events = feed("id int, month string", [(1, "may"), (1, "may")], [(1, "may")], [(1, "may"), (2, "may")])
+    play(lambda stream: landing.land_once(stream.drop("due").distinct(), table, "id", "month"), events)
+    assert_rows(table.read().select("id", "load_no"), [(1, 0), (2, 2)])
+
+
 def test_a_small_batch_shuffles_no_stored_key(spark, lake, feed, monkeypatch):
     plans, write_load = [], Table.write_load
 
